@@ -1,3 +1,11 @@
 """Card-fraud detection on Spark: ingest, repair, train, score, evaluate and report."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their jobs, so executors need numpy and
+# pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -41,9 +41,13 @@ def split_fields(line: str, dialect: Dialect = Dialect()) -> str:
     # Java splits on a plain single character without compiling a pattern.
     separator = literal(dialect.delimiter) if dialect.delimiter in (",", ";") else f"r'{delimiter}'"
     terminated = f"concat({line}, {literal(dialect.delimiter)})"
+    # Most quotes enclose a whole field with nothing special in it, and can simply be taken out.
+    harmless = rf"(?<=^|{delimiter}){quote}[^{quote}{opener}]*+{quote}(?={delimiter}|\z)"
     return f"""
         CASE
           WHEN NOT contains({line}, {mark}) THEN split({line}, {separator}, -1)
+          WHEN {line} RLIKE r'^(?:[^{quote}]++|{harmless})*+\\z' THEN
+            split(replace({line}, {mark}, ''), {separator}, -1)
           WHEN regexp_count({line}, r'{quote}') % 2 = 0 THEN
             transform(regexp_extract_all({terminated}, r'({field}){delimiter}', 1),
                       field -> if(contains(field, {mark}), {unquoted}, field))

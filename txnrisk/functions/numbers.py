@@ -56,8 +56,12 @@ def as_mixed(text: str) -> str:
 
 def as_finite_decimals(texts: str) -> str:
     """An array of texts as doubles, with null for all that is no finite decimal number."""
+    # For short texts of digits and punctuation alone the cast is strict enough and can't overflow.
+    # That is nearly every line, and one match then serves the whole array.
+    plain = rf"concat_ws('|', {texts}) RLIKE r'^(?:[ -9]{{0,300}}+(?:\||\z))*+\z'"
     numbers = f"transform({texts}, text -> {as_decimal('text')})"
-    return f"transform({numbers}, number -> {finite_or_null('number')})"
+    one_by_one = f"transform({numbers}, number -> {finite_or_null('number')})"
+    return f"if({plain}, try_cast({texts} AS array<double>), {one_by_one})"
 
 
 def is_finite(value: str) -> str:

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import COMPONENTS, KEY, LABEL
 from txnrisk.functions.numbers import quoted
-from txnrisk.models.classifier import training_set
 from txnrisk.models.fitting import side_by_side, stable_layout
 from txnrisk.operators.cleaning import filter_label
-from txnrisk.operators.features import feature_vector, is_scorable
-from txnrisk.operators.scaling import fit_scaler
+from txnrisk.operators.covariance import spread_of
+from txnrisk.operators.features import feature_columns, feature_vector, is_scorable
+from txnrisk.operators.scaling import fit_scaler_with_label
 from txnrisk.operators.splitting import SEED
-from txnrisk.operators.statistics import correlation_matrix
 from txnrisk.sources.tables import small_table
 
 # A correlation matrix whose eigenvalues differ by more than this factor counts as singular.
@@ -34,34 +33,37 @@ def odds_ratios(usable: DataFrame, penalty: float = 0.005) -> DataFrame:
     The fit minimises the mean logistic loss plus ``penalty`` times the squared coefficients. There
     are no rows unless both classes occur.
     """
+    scaler, frauds = fit_scaler_with_label(usable, feature_columns(usable))
     terms = []
-    with training_set(usable) as training:
-        scaler = training.scaler
-        if 0 < training.frauds < scaler.rows:
-            examples = training.rows.select(
-                array_to_vector(scaler.scaled(center=True)).alias("features"),
-                F.col(LABEL).cast("double").alias("label"),
-            )
+    if 0 < frauds < scaler.rows:
+        examples = usable.select(
+            array_to_vector(scaler.scaled(center=True)).alias("features"),
+            F.col(LABEL).cast("double").alias("label"),
+        )
+        # MLlib keeps its own compact copy for the iterations; this one serves its opening passes.
+        examples.persist()
+        try:
             model = LogisticRegression(
-                regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500, family="binomial"
+                regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
             ).fit(examples)
-            terms = [*zip(scaler.features, model.coefficients), ("intercept", model.intercept)]
+        finally:
+            examples.unpersist()
+        terms = [*zip(scaler.features, model.coefficients), ("intercept", model.intercept)]
     rows = [(term, math.exp(coefficient)) for term, coefficient in terms]
     return small_table(usable.sparkSession, rows, "term string, odds_ratio double")
 
 
 def _squared_mahalanobis(normal: DataFrame, components: Sequence[str]) -> Column:
-    scaler = fit_scaler(normal, components)
+    spread = spread_of(normal, components)
     undefined = F.lit(None).cast("double")
-    if scaler.rows <= len(components) or min(scaler.deviations) == 0:
+    if spread.rows <= len(components) or spread.deviations.min() == 0:
         return undefined
     # Working with correlations, not covariances, makes the test for singularity free of units.
-    matrix = sorted(correlation_matrix(normal, scaler).collect())
-    eigenvalues, eigenvectors = np.linalg.eigh([row.coefficients for row in matrix])
+    eigenvalues, eigenvectors = np.linalg.eigh(spread.correlation)
     if eigenvalues[0] * _MAX_CONDITION <= eigenvalues[-1]:
         return undefined
-    means = np.array(scaler.means)
-    whitening = eigenvectors / np.sqrt(eigenvalues) / np.array(scaler.deviations)[:, None]
+    means = spread.means
+    whitening = eigenvectors / np.sqrt(eigenvalues) / spread.deviations[:, None]
 
     @F.arrow_udf("double")
     def distance(points: pa.Array) -> pa.Array:

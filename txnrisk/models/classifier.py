@@ -5,36 +5,35 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.models.fitting import stable_layout
-from txnrisk.operators.features import FeatureOptions, feature_columns, is_scorable
-from txnrisk.operators.scaling import Scaler, fit_scaler
+from txnrisk.operators.features import FeatureOptions, feature_columns
+from txnrisk.operators.scaling import Scaler, fit_scaler_with_label
 from txnrisk.operators.splitting import SEED
 from txnrisk.sources import files
 
 FLAG_ABOVE = 0.5
 
-_VECTOR = "_features"
-_SCALED = "_scaled_features"
-_COLUMNS = {
-    "featuresCol": _SCALED,
-    "predictionCol": "_prediction",
-}
+Classifier = RandomForestClassificationModel | GBTClassificationModel
+
+_CLASSIFIERS = {kind.__name__: kind for kind in Classifier.__args__}
+_SCALED = "_scaled"
+_VECTOR = "_vector"
 _PROBABILITY = "_probability"
-_RAW_PREDICTION = "_raw_prediction"
-# Declaring both classes saves MLlib a pass, and gives two probabilities even if one class is absent.
+# Declaring both classes saves MLlib a pass over the rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_OPTIONS_FILE = "feature_options.json"
 
 
 @dataclass(frozen=True)
@@ -46,66 +45,82 @@ class ForestSettings:
     seed: int = SEED
 
 
+def prediction_of(score: str) -> Column:
+    """1.0 if the score is high enough to flag the payment, else 0.0; null without a score."""
+    return (F.col(score) > FLAG_ABOVE).cast("double")
+
+
 @dataclass(frozen=True)
 class FraudModel:
-    """The feature order, the scaler and a classifier.
+    """A scaler, which also fixes the order of the features, and a classifier on its output.
 
     A model that had no fraud to learn from has no classifier, and scores every payment 0.
     """
 
-    stages: PipelineModel
+    scaler: Scaler
+    classifier: Classifier | None
     options: FeatureOptions = FeatureOptions()
 
     @property
-    def features(self) -> list[str]:
-        return self.stages.stages[0].getInputCols()
+    def features(self) -> tuple[str, ...]:
+        return self.scaler.features
 
-    @property
-    def classifier(self) -> Transformer | None:
-        return self.stages.stages[2] if len(self.stages.stages) > 2 else None
-
-    def scale(self, prepared: DataFrame) -> DataFrame:
-        """Add the vector column that the classifier reads."""
-        return PipelineModel(self.stages.stages[:2]).transform(prepared)
+    def score(self, prepared: DataFrame) -> DataFrame:
+        """Add ``fraud_score`` and ``prediction``. This works on streams as well."""
+        return self.add_score(prepared).withColumn("prediction", prediction_of("fraud_score"))
 
     def add_score(self, prepared: DataFrame, name: str = "fraud_score") -> DataFrame:
         """Add the fraud probability. It is null where a feature is null, NaN or infinite."""
-        score = vector_to_array(F.col(_PROBABILITY))[1] if self.classifier else F.lit(0.0)
-        return self.stages.transform(prepared).select(
-            "*", F.when(is_scorable(self.features), score).alias(name)
-        ).drop(_VECTOR, _SCALED, _PROBABILITY, _RAW_PREDICTION, _COLUMNS["predictionCol"])
-
-    def score(self, prepared: DataFrame) -> DataFrame:
-        """Add ``fraud_score`` and ``prediction``. This works on streams as well."""
-        flagged = F.col("fraud_score") > FLAG_ABOVE
-        return self.add_score(prepared).withColumn("prediction", flagged.cast("double"))
+        scaled = prepared.withColumn(_SCALED, self.scaler.scaled())
+        return self.score_scaled(scaled, _SCALED, name).drop(_SCALED)
+
+    def score_scaled(self, rows: DataFrame, scaled: str, name: str = "fraud_score") -> DataFrame:
+        """Like :meth:`add_score`, for rows that already hold the scaler's array."""
+        finite = F.expr(f"array_min({scaled}) > double('-inf') AND array_max({scaled}) < double('inf')")
+        if self.classifier is None:
+            return rows.withColumn(name, F.when(finite, 0.0))
+        scored = self.classifier.transform(rows.withColumn(_VECTOR, array_to_vector(F.col(scaled))))
+        probability = vector_to_array(F.col(_PROBABILITY))[1]
+        return scored.withColumn(name, F.when(finite, probability)).drop(_VECTOR, _PROBABILITY)
+
+    def add_leaves(self, prepared: DataFrame, name: str = "leaves") -> DataFrame:
+        """Add an array with the number of the leaf that a row reaches in each tree."""
+        vectors = prepared.withColumn(_VECTOR, array_to_vector(self.scaler.scaled()))
+        with_leaves = self.classifier.copy().setLeafCol(name).transform(vectors)
+        leaves = vector_to_array(F.col(name)).cast("array<bigint>")
+        return with_leaves.withColumn(name, leaves).drop(_VECTOR, _PROBABILITY)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that scoring needs into a new folder."""
-        self.stages.write().session(spark).save(folder)
-        options = json.dumps(asdict(self.options))
-        files.create_text(spark, files.join(folder, _OPTIONS_FILE), options)
+        if self.classifier:
+            self.classifier.write().session(spark).save(files.join(folder, "classifier"))
+        description = {
+            "classifier": type(self.classifier).__name__ if self.classifier else None,
+            "scaler": asdict(self.scaler),
+            "options": asdict(self.options),
+        }
+        files.create_text(spark, files.join(folder, "model.json"), json.dumps(description, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
         """Read a model that :meth:`save` wrote."""
-        options = json.loads(files.read_text(spark, files.join(folder, _OPTIONS_FILE)))
-        return cls(PipelineModel.read().session(spark).load(folder), FeatureOptions(**options))
-
-
-def _scaling_stages(scaler: Scaler) -> list[Transformer]:
-    # Keeping nine digits hides the order in which partial sums arrived. In the last digits, that
-    # order would decide the side of every value that lies exactly on a split threshold.
-    factors = [1 / float(f"{std:.9g}") if std > 0 else 0.0 for std in scaler.deviations]
-    return [
-        VectorAssembler(inputCols=list(scaler.features), outputCol=_VECTOR, handleInvalid="keep"),
-        ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=_VECTOR, outputCol=_SCALED),
-    ]
+        description = json.loads(files.read_text(spark, files.join(folder, "model.json")))
+        classifier = None
+        if description["classifier"]:
+            reader = _CLASSIFIERS[description["classifier"]].read().session(spark)
+            classifier = reader.load(files.join(folder, "classifier"))
+        scaler = Scaler(
+            **{
+                name: tuple(value) if isinstance(value, list) else value
+                for name, value in description["scaler"].items()
+            }
+        )
+        return cls(scaler, classifier, FeatureOptions(**description["options"]))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached training rows and the scaler fitted to them, for any number of fits."""
+    """Cached, scaled training rows, for any number of fits."""
 
     rows: DataFrame
     scaler: Scaler
@@ -114,8 +129,7 @@ class TrainingSet:
 
     def class_weight(self) -> Column:
         """The weight that gives both classes the same total; null for a class without rows."""
-        frauds, normal = self.frauds, self.scaler.rows - self.frauds
-        class_rows = F.when(F.col(LABEL) == 1, frauds).otherwise(normal)
+        class_rows = F.when(F.col(LABEL) == 1, self.frauds).otherwise(self.scaler.rows - self.frauds)
         return F.try_divide(F.lit(self.scaler.rows), class_rows * 2.0)
 
     def fit_forest(
@@ -131,26 +145,25 @@ class TrainingSet:
         return self._fit(forest.setWeightCol("weight") if balanced else forest)
 
     def fit_boosted_trees(
-        self, trees: int = 30, max_depth: int = 4, step_size: float = 0.2, seed: int = SEED
+        self, trees: int = 20, max_depth: int = 4, step_size: float = 0.3, seed: int = SEED
     ) -> FraudModel:
         """Fit gradient-boosted trees."""
-        return self._fit(
-            GBTClassifier(
-                maxIter=trees, maxDepth=max_depth, stepSize=step_size, minInstancesPerNode=10, seed=seed
-            )
+        boosting = GBTClassifier(
+            maxIter=trees, maxDepth=max_depth, stepSize=step_size, minInstancesPerNode=10, seed=seed
         )
+        return self._fit(boosting)
 
     def _fit(self, estimator: RandomForestClassifier | GBTClassifier) -> FraudModel:
-        stages = _scaling_stages(self.scaler)
-        if self.frauds:
-            examples = PipelineModel(stages).transform(self.rows).select(
-                _SCALED,
-                F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-                self.class_weight().alias("weight"),
-            )
-            classifier = estimator.setParams(**_COLUMNS).fit(examples)
-            stages.append(classifier.setProbabilityCol(_PROBABILITY).setRawPredictionCol(_RAW_PREDICTION))
-        return FraudModel(PipelineModel(stages), self.options)
+        if not self.frauds:
+            return FraudModel(self.scaler, None, self.options)
+        examples = self.rows.select(
+            array_to_vector(F.col(_SCALED)).alias(_VECTOR),
+            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+            self.class_weight().alias("weight"),
+        )
+        classifier = estimator.setFeaturesCol(_VECTOR).fit(examples)
+        classifier.setProbabilityCol(_PROBABILITY).setRawPredictionCol("").setPredictionCol("")
+        return FraudModel(self.scaler, classifier, self.options)
 
 
 @contextmanager
@@ -158,10 +171,12 @@ def training_set(
     usable: DataFrame, options: FeatureOptions = FeatureOptions()
 ) -> Iterator[TrainingSet]:
     """Hold usable rows ready for fitting. Every column but the label and the ids is a feature."""
-    features = feature_columns(usable)
-    count, frauds = usable.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
-    with stable_layout(usable.select(KEY, LABEL, *features), count) as rows:
-        yield TrainingSet(rows, fit_scaler(rows, features), frauds, options)
+    scaler, frauds = fit_scaler_with_label(usable, feature_columns(usable))
+    # Keeping nine digits hides the order in which partial sums arrived. In the last digits, that
+    # order would decide the side of every value that lies exactly on a split threshold.
+    scaler = replace(scaler, deviations=tuple(float(f"{std:.9g}") for std in scaler.deviations))
+    with stable_layout(usable.select(KEY, LABEL, scaler.scaled().alias(_SCALED)), scaler.rows) as rows:
+        yield TrainingSet(rows, scaler, frauds, options)
 
 
 def train_forest(

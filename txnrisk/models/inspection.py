@@ -6,12 +6,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
-from txnrisk.functions.numbers import quoted
 from txnrisk.models.classifier import FLAG_ABOVE, FraudModel
 from txnrisk.operators.features import every_feature, feature_name, feature_vector
 from txnrisk.operators.splitting import SEED
@@ -19,8 +17,10 @@ from txnrisk.sources import files
 from txnrisk.sources.tables import small_table
 from txnrisk.sources.workspace import new_folder
 
-_ROWS_PER_SHUFFLE_GROUP = 50_000
-_MIN_ROWS_PER_SHUFFLE_GROUP = 100
+# The groups within which values are shuffled: their usual number, and the limits of their size.
+_USUAL_GROUPS = 64
+_SMALLEST_GROUP = 100
+_LARGEST_GROUP = 50_000
 
 
 def impurity_importance(spark: SparkSession, model: FraudModel) -> DataFrame:
@@ -42,33 +42,31 @@ def permutation_importance(model: FraudModel, held_out: DataFrame, seed: int = S
     """
     features = model.features
     rows = held_out.count()
+    groups = max(min(rows // _SMALLEST_GROUP, _USUAL_GROUPS), math.ceil(rows / _LARGEST_GROUP), 1)
+    dealt = held_out.select(
+        LABEL,
+        model.scaler.scaled().alias("own"),
+        F.pmod(F.xxhash64(F.lit(seed), KEY), F.lit(groups)).alias("group"),
+        F.xxhash64(KEY, F.lit(seed)).alias("turn"),
+    )
+    # A fixed number of partitions keeps Spark from merging them by size before the rows multiply.
     cores = held_out.sparkSession.sparkContext.defaultParallelism
-    groups = max(1, min(rows // _MIN_ROWS_PER_SHUFFLE_GROUP, 64), math.ceil(rows / _ROWS_PER_SHUFFLE_GROUP))
-
-    dealt = held_out.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), KEY), F.lit(groups)))
     spread = dealt.repartition(max(min(cores, groups), groups // 8), "group")
-    in_order = Window.partitionBy("group").orderBy(F.xxhash64(KEY, F.lit(seed)), KEY)
-    paired = model.add_score(spread, "base_score").withColumn("own", feature_vector(features)).select(
-        LABEL,
-        "base_score",
-        "own",
-        F.coalesce(F.lead("own").over(in_order), F.first("own").over(in_order)).alias("other"),
+    in_turn = Window.partitionBy("group").orderBy("turn")
+    paired = model.score_scaled(spread, "own", "base_score").withColumn(
+        "other", F.coalesce(F.lead("own").over(in_turn), F.first("own").over(in_turn))
+    )
+    swapped = ", ".join(
+        f"if(feature_no = {index + 1}, other, own)[{index}]" for index in range(len(features))
     )
     variants = paired.selectExpr(
         "*", f"explode(sequence(1, {len(features)})) AS feature_no"
-    ).selectExpr(
-        LABEL,
-        "base_score",
-        "feature_no",
-        *(
-            f"if(feature_no = {index + 1}, other[{index}], own[{index}]) AS {quoted(name)}"
-            for index, name in enumerate(features)
-        ),
-    )
+    ).selectExpr(LABEL, "base_score", "feature_no", f"array({swapped}) AS variant")
+
     base_error = F.pow(F.col("base_score") - F.col(LABEL), 2)
     error = F.pow(F.col("fraud_score") - F.col(LABEL), 2)
     losses = (
-        model.add_score(variants)
+        model.score_scaled(variants, "variant")
         .groupBy("feature_no")
         .agg(F.avg(base_error).alias("base_brier"), F.avg(error - base_error).alias("brier_rise"))
     )
@@ -137,12 +135,8 @@ def explain_flags(model: FraudModel, prepared: DataFrame, reasons: int = 3) -> D
         return small_table(spark, [], schema)
 
     flagged = model.add_score(prepared).where(F.col("fraud_score") > FLAG_ABOVE)
-    with_leaves = model.classifier.copy().setLeafCol("leaves").transform(model.scale(flagged))
-    visits = with_leaves.select(
-        KEY,
-        "fraud_score",
-        *features,
-        F.posexplode(vector_to_array(F.col("leaves")).cast("array<bigint>")).alias("tree", "leaf"),
+    visits = model.add_leaves(flagged).select(
+        KEY, "fraud_score", *features, F.posexplode("leaves").alias("tree", "leaf")
     )
     means = ", ".join(f"avg(moved[{index}])" for index in range(len(features)))
     payments = (

@@ -32,6 +32,31 @@ def reliability(scored: DataFrame, bins: int = 10, by: Sequence[str] = BY_RUN) -
     )
 
 
+def _pool_numbers(spans: pd.DataFrame) -> np.ndarray:
+    """Pool neighbours until the fraud share rises from pool to pool; return each span's pool."""
+    frauds, txns = spans["frauds"].to_numpy(), spans["txns"].to_numpy()
+    starts = np.arange(len(spans))
+    while True:
+        shares = frauds / txns
+        rises = np.flatnonzero(np.r_[True, shares[1:] > shares[:-1]])
+        if len(rises) == len(starts):
+            return np.searchsorted(starts, np.arange(len(spans)), side="right")
+        starts = starts[rises]
+        frauds, txns = np.add.reduceat(frauds, rises), np.add.reduceat(txns, rises)
+
+
+def _pool_block(spans: pd.DataFrame) -> pd.DataFrame:
+    spans = spans.sort_values("low")
+    merges = dict.fromkeys(spans, "first") | {"high": "last", "txns": "sum", "frauds": "sum"}
+    return spans.groupby(_pool_numbers(spans)).agg(merges)
+
+
+def _fit_pools(pools: pd.DataFrame) -> pd.DataFrame:
+    pools = pools.sort_values("low")
+    totals = pools[["frauds", "txns"]].groupby(_pool_numbers(pools)).transform("sum")
+    return pools.assign(calibrated=totals["frauds"] / totals["txns"])
+
+
 def isotonic_map(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Each distinct score with its value under the least-squares non-decreasing fit to the class.
 
@@ -46,31 +71,12 @@ def isotonic_map(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     spans = blocks.selectExpr(
         *by, "block", "fraud_score AS low", "fraud_score AS high", "txns", "frauds"
     )
-
-    # Defined here so that they travel with the job, and executors need not have this package.
-    def pool_numbers(frame: pd.DataFrame) -> np.ndarray:
-        frauds, txns = frame["frauds"].to_numpy(), frame["txns"].to_numpy()
-        starts = np.arange(len(frame))
-        while True:
-            shares = frauds / txns
-            rises = np.flatnonzero(np.r_[True, shares[1:] > shares[:-1]])
-            if len(rises) == len(starts):
-                return np.searchsorted(starts, np.arange(len(frame)), side="right")
-            starts = starts[rises]
-            frauds, txns = np.add.reduceat(frauds, rises), np.add.reduceat(txns, rises)
-
-    def pool_block(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("low")
-        merges = {name: "first" for name in frame} | {"high": "last", "txns": "sum", "frauds": "sum"}
-        return frame.groupby(pool_numbers(frame)).agg(merges)
-
-    def fit_pools(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("low")
-        totals = frame[["frauds", "txns"]].groupby(pool_numbers(frame)).transform("sum")
-        return frame.assign(calibrated=totals["frauds"] / totals["txns"])
-
-    pools = spans.groupBy(*by, "block").applyInPandas(pool_block, spans.schema)
-    fitted = pools.groupBy(*by).applyInPandas(fit_pools, f"{spans.schema.toDDL()}, calibrated double")
+    fitted = (
+        spans.groupBy(*by, "block")
+        .applyInPandas(_pool_block, spans.schema)
+        .groupBy(*by)
+        .applyInPandas(_fit_pools, f"{spans.schema.toDDL()}, calibrated double")
+    )
     return (
         blocks.join(fitted.drop("txns", "frauds"), [*by, "block"])
         .where("fraud_score BETWEEN low AND high")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import MIXED_TYPE
-from txnrisk.functions.numbers import as_decimal, as_double, as_integer, as_mixed, is_finite, quoted
+from txnrisk.functions.numbers import as_finite_decimals, as_integer, as_mixed, quoted
 from txnrisk.operators.uploads import file_layouts, split_lines
 from txnrisk.sources.text_files import TextFiles
 
@@ -35,15 +35,16 @@ def profile_columns(uploads: TextFiles, layouts: DataFrame) -> DataFrame:
     ``position`` is the earliest place of the column in any header.
     """
     kind = f"""
-        CASE WHEN trim(value) = '' THEN 0
-             WHEN NOT contains(value, '.') AND {as_integer("value")} IS NOT NULL THEN 1
-             WHEN {is_finite(as_decimal("value"))} THEN 2
-             ELSE 3
+        CASE WHEN number IS NULL THEN if(trim(text) = '', 0, 3)
+             WHEN contains(text, '.') OR {as_integer("text")} IS NULL THEN 2
+             ELSE 1
         END"""
     values = (
         split_lines(uploads, layouts)
         .where("reason IS NULL")
-        .selectExpr("inline(arrays_zip(names, fields)) AS (column_name, value)")
+        .selectExpr("names", "fields", f"{as_finite_decimals('fields')} AS numbers")
+        .selectExpr("names", "fields", "posexplode(numbers) AS (position, number)")
+        .selectExpr("names[position] AS column_name", "fields[position] AS text", "number")
         .groupBy("column_name", F.expr(f"{kind} AS kind"))
         .count()
         .groupBy("column_name")
@@ -71,15 +72,19 @@ def column_types(profile: DataFrame) -> dict[str, str]:
 def typed_rows(uploads: TextFiles, layouts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The good lines as a table of the given column types. Empty fields are null."""
     readers = {
-        "bigint": as_integer,
-        "double": as_double,
-        MIXED_TYPE: as_mixed,
-        "string": lambda text: f"nullif({text}, '')",
+        "bigint": lambda index: as_integer(f"texts[{index}]"),
+        "double": lambda index: f"numbers[{index}]",
+        MIXED_TYPE: lambda index: as_mixed(f"texts[{index}]"),
+        "string": lambda index: f"nullif(texts[{index}], '')",
     }
-    lines = split_lines(uploads, layouts, list(types)).where("reason IS NULL")
-    return lines.selectExpr(
-        *(
-            f"{readers[data_type](f'values[{index}]')} AS {quoted(name or '_unnamed')}"
-            for index, (name, data_type) in enumerate(types.items())
+    return (
+        split_lines(uploads, layouts, list(types))
+        .where("reason IS NULL")
+        .selectExpr("texts", f"{as_finite_decimals('texts')} AS numbers")
+        .selectExpr(
+            *(
+                f"{readers[data_type](index)} AS {quoted(name or '_unnamed')}"
+                for index, (name, data_type) in enumerate(types.items())
+            )
         )
     )

@@ -7,77 +7,90 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import finite_or_null, is_finite, quoted
+from txnrisk.functions.numbers import is_finite, literal, quoted
 from txnrisk.operators.features import feature_name, melt
 from txnrisk.operators.ordering import running_totals
-from txnrisk.sources.tables import small_table
+from txnrisk.sources.workspace import checkpoint
 
+# A KLL sketch of this size holds about 400 KB and is off by about 0.02% of the ranks at most.
+_SKETCH_SIZE = 16_384
+# Task sketches are merged in this many groups first, so that no one task receives them all.
+_MERGE_GROUPS = 64
 
-def finite_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
+
+def finite_values(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``feature_no`` and ``value`` of every finite value, whatever the rest of its row holds."""
-    return melt(df, features).where(is_finite("value"))
+    return melt(df, features, keep).where(is_finite("value"))
 
 
-def _sketch(
-    df: DataFrame, features: Sequence[str], probabilities: list[float], rank_error: float
-) -> DataFrame:
-    """``feature_no`` and ``marks``, its approximate quantiles, for the features that have values."""
-    finite = df.selectExpr(*(f"{finite_or_null(quoted(name))} AS {quoted(name)}" for name in features))
-    marks = finite.approxQuantile(list(features), probabilities, rank_error)
-    rows = [(number, found) for number, found in enumerate(marks, start=1) if found]
-    return small_table(df.sparkSession, rows, "feature_no int, marks array<double>")
+def sketch_quantiles(df: DataFrame, features: Sequence[str], ranks: Sequence[float]) -> DataFrame:
+    """Per ``feature_no`` that has any: its exact ``finite_values``, and ``marks`` near the ranks.
 
+    Each mark is one of the feature's values. Ranks run from 0 to 1.
+    """
+    grouped = df.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketches = (
+        finite_values(grouped, features, keep=["group"])
+        .groupBy("feature_no", "group")
+        .agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+        .groupBy("feature_no")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+    )
+    return sketches.selectExpr(
+        "feature_no",
+        "kll_sketch_get_n_double(sketch) AS finite_values",
+        f"kll_sketch_get_quantile_double(sketch, array({', '.join(map(literal, ranks))})) AS marks",
+    )
 
-def approximate_bin_edges(
-    df: DataFrame, features: Sequence[str], bins: int = 32, rank_error: float = 0.0005
-) -> DataFrame:
-    """The values that cut each feature into equally filled bins, each within ``rank_error``."""
-    edges = _sketch(df, features, [k / bins for k in range(1, bins)], rank_error)
-    counts = finite_values(df, features).groupBy("feature_no").count()
-    return (
-        counts.join(F.broadcast(edges), "feature_no")
-        .selectExpr("feature_no", "count", "posexplode(marks) AS (position, edge)")
-        .select(
-            feature_name(features).alias("feature"),
-            (F.col("position") + 1).alias("edge_no"),
-            F.col("count").alias("finite_values"),
-            "edge",
-        )
+
+def approximate_bin_edges(df: DataFrame, features: Sequence[str], bins: int = 32) -> DataFrame:
+    """The values that cut each feature into bins that are equally filled to within 0.1% of it."""
+    sketched = sketch_quantiles(df, features, [k / bins for k in range(1, bins)])
+    return sketched.selectExpr("*", "posexplode(marks) AS (position, edge)").select(
+        feature_name(features).alias("feature"),
+        (F.col("position") + 1).alias("edge_no"),
+        "finite_values",
+        "edge",
     )
 
 
 def exact_bin_edges(
-    df: DataFrame, features: Sequence[str], bins: int = 10, rank_error: float = 0.001
+    df: DataFrame, features: Sequence[str], bins: int = 10, margin: float = 0.001
 ) -> DataFrame:
     """Per ``feature_no``: ``edges``, the counts ``at_or_below`` them, and its ``finite_values``.
 
-    Edge k is the smallest value with at least k / bins of the values at or below it. A sketch
-    first brackets each edge. Values between two brackets are then moved up to the next one, which
-    keeps every count that matters and leaves only the few values inside the brackets to sort.
+    Edge k is the smallest value with at least k / bins of the values at or below it. A sketch first
+    brackets each edge to within ``margin`` of the ranks. The values between two brackets are only
+    counted, which leaves just those inside the brackets to sort. Should an edge turn out to lie
+    between two brackets, they are widened, so the result never depends on the sketch.
     """
-    margins = (-2 * rank_error, 2 * rank_error)
-    probabilities = [min(max(k / bins + m, 0.0), 1.0) for k in range(1, bins) for m in margins]
-    brackets = _sketch(df, features, probabilities, rank_error)
-    moves = " ".join(
-        f"WHEN value <= marks[{2 * k + 1}] THEN greatest(value, marks[{2 * k}])"
-        for k in range(bins - 1)
+    ranks = [min(max(k / bins + gap, 0), 1) for k in range(1, bins) for gap in (-margin, margin)]
+    brackets = sketch_quantiles(df, features, ranks).select("feature_no", "marks")
+    cells = " ".join(
+        f"WHEN value <= marks[{2 * k + 1}] THEN greatest(value, marks[{2 * k}])" for k in range(bins - 1)
     )
     counts = (
         finite_values(df, features)
-        .join(F.broadcast(brackets), "feature_no")
-        .groupBy("feature_no", F.expr(f"CASE {moves} ELSE double('inf') END AS value"))
+        .join(F.broadcast(checkpoint(brackets)), "feature_no")
+        .withColumn("cell", F.expr(f"CASE {cells} ELSE double('inf') END"))
+        .groupBy("feature_no", "cell", F.expr("value = cell AS bracketed"))
         .count()
     )
-    ranked = running_totals(counts, ["feature_no"], [F.col("value")], ["count"])
-
-    def at_each_edge(column: str) -> str:
-        reached = "min(if(count_running * {bins} >= count_total * {k}, {column}, NULL))"
-        return ", ".join(reached.format(bins=bins, k=k, column=column) for k in range(1, bins))
-
-    return ranked.groupBy("feature_no").agg(
-        F.expr(f"array({at_each_edge('value')}) AS edges"),
-        F.expr(f"array({at_each_edge('count_running')}) AS at_or_below"),
-        F.max("count_total").alias("finite_values"),
+    ranked = running_totals(counts, ["feature_no"], [F.col("cell"), F.col("bracketed")], ["count"])
+    first_to_reach = ", ".join(
+        f"min(if(count_running * {bins} >= count_total * {k}, "
+        "struct(count_running, cell, bracketed), NULL))"
+        for k in range(1, bins)
+    )
+    found = checkpoint(
+        ranked.groupBy("feature_no").agg(
+            F.expr(f"array({first_to_reach}) AS found"), F.max("count_total").alias("finite_values")
+        )
+    )
+    if not found.where("array_contains(found.bracketed, false)").isEmpty():
+        return exact_bin_edges(df, features, bins, margin * 10)
+    return found.selectExpr(
+        "feature_no", "found.cell AS edges", "found.count_running AS at_or_below", "finite_values"
     )
 
 

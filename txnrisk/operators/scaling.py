@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.columns import LABEL
 from txnrisk.functions.numbers import literal, quoted
 from txnrisk.operators.features import feature_name, melt
 
@@ -20,8 +21,8 @@ def exact_mean(value: str) -> Column:
 def exact_std(value: str) -> Column:
     """Aggregate: the sample standard deviation; 0 for a constant and null below two values.
 
-    Merging partial results leaves a constant with a deviation near 1e-17, which dividing by it
-    would blow up.
+    Merging partial results can leave a constant with a deviation near 1e-17, and dividing by that
+    would blow it up.
     """
     constant = f"min({value}) = max({value}) AND count({value}) > 1"
     return F.expr(f"if({constant}, 0D, stddev_samp({value}))")
@@ -43,24 +44,27 @@ def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and deviation of each feature over ``rows`` rows."""
+    """The mean and the deviation of each feature over a number of rows."""
 
     features: tuple[str, ...]
     means: tuple[float, ...]
     deviations: tuple[float, ...]
     rows: int
 
-    def expressions(self, center: bool = False) -> list[str]:
-        """SQL for each scaled feature. A feature without spread becomes 0."""
-        scaled = []
-        for name, mean, deviation in zip(self.features, self.means, self.deviations):
-            value = f"({quoted(name)} - {literal(mean)})" if center else quoted(name)
-            scaled.append(f"{value} / {literal(deviation)}" if deviation > 0 else "0D")
-        return scaled
-
     def scaled(self, center: bool = False) -> Column:
-        """The array of features divided by their deviations, after centring if asked for."""
-        return F.expr(f"array({', '.join(self.expressions(center))})")
+        """The array of features divided by their deviations, after centring if asked for.
+
+        A feature without spread becomes 0. A missing value becomes NaN.
+        """
+        entries = []
+        for name, mean, deviation in zip(self.features, self.means, self.deviations):
+            value = f"nvl(double({quoted(name)}), double('nan'))"
+            if deviation > 0:
+                shifted = f"({value} - {literal(mean)})" if center else value
+                entries.append(f"{shifted} / {literal(deviation)}")
+            else:
+                entries.append(f"abs({value}) * 0D")
+        return F.expr(f"array({', '.join(entries)})")
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> Scaler:
@@ -75,3 +79,10 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> Scaler:
         deviations=tuple(row.std for row in moments),
         rows=moments[0].txns,
     )
+
+
+def fit_scaler_with_label(usable: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
+    """Fit a scaler to usable rows, and count their frauds in the same pass."""
+    both = fit_scaler(usable, [*features, LABEL])
+    scaler = Scaler(tuple(features), both.means[:-1], both.deviations[:-1], both.rows)
+    return scaler, round(both.means[-1] * both.rows)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ _PAIR_COUNTS = {
     "only_run_right": f"ours = {LABEL} AND theirs != {LABEL}",
     "only_baseline_right": f"theirs = {LABEL} AND ours != {LABEL}",
 }
+_INTERVALS = """run_id bigint, metric string, denominator bigint,
+                estimate_pct double, low_pct double, high_pct double"""
 
 
 def compare_with_baselines(scored: DataFrame, runs: DataFrame) -> DataFrame:
@@ -58,6 +61,32 @@ def compare_with_baselines(scored: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _resample(
+    resamples: int, level_pct: float, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tails = [(100 - level_pct) / 2, (100 + level_pct) / 2]
+    for run in (row for batch in batches for row in batch.to_pylist()):
+        counts = np.array([run[cell] for cell in CELLS])
+        generator = np.random.default_rng([seed, run["run_id"] % 2**64])
+        draws = generator.multinomial(counts.sum(), counts / counts.sum(), resamples)
+        drawn = dict(zip(CELLS, draws.T))
+        for metric, errors in (("precision", "fp"), ("recall", "fn")):
+            denominator = run["tp"] + run[errors]
+            if denominator:
+                wholes = drawn["tp"] + drawn[errors]
+                low, high = np.percentile(100 * drawn["tp"][wholes > 0] / wholes[wholes > 0], tails)
+                yield pa.record_batch(
+                    {
+                        "run_id": [run["run_id"]],
+                        "metric": [metric],
+                        "denominator": [denominator],
+                        "estimate_pct": [100 * run["tp"] / denominator],
+                        "low_pct": [low],
+                        "high_pct": [high],
+                    }
+                )
+
+
 def bootstrap_intervals(
     scored: DataFrame, resamples: int = 500, level_pct: float = 95.0, seed: int = SEED
 ) -> DataFrame:
@@ -67,30 +96,6 @@ def bootstrap_intervals(
     draws those counts from a multinomial distribution. The data is therefore read once, however
     many resamples are asked for.
     """
-    counts = (
-        distinct_predictions(scored.where(is_labelled())).groupBy("run_id").agg(*confusion_counts())
-    )
-    tails = [(100 - level_pct) / 2, (100 + level_pct) / 2]
-    columns = ["run_id", "metric", "denominator", "estimate_pct", "low_pct", "high_pct"]
-
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for run_id, cells in zip(batch["run_id"], batch[list(CELLS)].to_numpy()):
-                generator = np.random.default_rng([seed, run_id % 2**64])
-                draws = generator.multinomial(cells.sum(), cells / cells.sum(), resamples)
-                for metric, other in (("precision", CELLS.index("fp")), ("recall", CELLS.index("fn"))):
-                    denominator = cells[0] + cells[other]
-                    if denominator:
-                        wholes = draws[:, 0] + draws[:, other]
-                        values = 100 * draws[wholes > 0, 0] / wholes[wholes > 0]
-                        estimate = 100 * cells[0] / denominator
-                        rows.append((run_id, metric, denominator, estimate, *np.percentile(values, tails)))
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
-
-    return counts.mapInPandas(
-        resample,
-        "run_id bigint, metric string, denominator bigint, "
-        "estimate_pct double, low_pct double, high_pct double",
-    )
+    rows = distinct_predictions(scored.where(is_labelled()))
+    counts = rows.groupBy("run_id").agg(*confusion_counts())
+    return counts.mapInArrow(partial(_resample, resamples, level_pct, seed), _INTERVALS)

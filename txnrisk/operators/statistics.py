@@ -1,4 +1,4 @@
-"""How features relate to the class, to each other, and to their own past."""
+"""How features differ between the classes, and between the past and the present."""
 
 from __future__ import annotations
 
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.columns import LABEL
 from txnrisk.operators.features import every_feature, feature_name, melt
 from txnrisk.operators.quantiles import exact_bin_edges, finite_values
-from txnrisk.operators.ranking import ranking_quality
-from txnrisk.operators.scaling import Scaler, exact_mean, exact_std, fit_scaler
-from txnrisk.sources.workspace import checkpoint
+from txnrisk.operators.scaling import exact_mean, exact_std
 
 
 def class_separation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -37,62 +35,14 @@ def class_separation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def correlation_matrix(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Pearson's matrix of the scaler's features: ``feature_no`` and its row of ``coefficients``.
-
-    The scaler must have been fitted to these rows. Products of standardised values lose no digits
-    to cancellation, and each task sends one matrix however many rows it read.
-    """
-    names = [f"z{number}" for number in range(len(scaler.features))]
-    standardized = rows.selectExpr(
-        *(f"{value} AS {name}" for value, name in zip(scaler.expressions(center=True), names))
-    )
-    products = ", ".join(f"sum(value * {name}) / {max(scaler.rows - 1, 1)}L" for name in names)
-    return (
-        melt(standardized, names, keep=names)
-        .groupBy("feature_no")
-        .agg(F.expr(f"array({products}) AS coefficients"))
-    )
-
-
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of each two different columns; null if one of them is constant."""
-    scaler = fit_scaler(rows, columns)
-    varies = F.lit([deviation > 0 for deviation in scaler.deviations])
-    coefficient = F.expr("greatest(-1D, least(1D, element_at(coefficients, later_no)))")
-    defined = F.element_at(varies, F.col("feature_no")) & F.element_at(varies, F.col("later_no"))
-    return (
-        every_feature(correlation_matrix(rows, scaler), columns)
-        .where(F.col("feature_no") < len(columns))
-        .selectExpr("*", f"explode(sequence(feature_no + 1, {len(columns)})) AS later_no")
-        .select(
-            feature_name(columns).alias("column_a"),
-            feature_name(columns, "later_no").alias("column_b"),
-            F.when(defined, coefficient).alias("correlation"),
-        )
-    )
-
-
-def leak_screen(rows: DataFrame, features: Sequence[str], limit: float = 0.99) -> DataFrame:
-    """Each feature's exact ROC AUC as a classifier of its own; ``suspect`` if it is near perfect."""
-    quality = ranking_quality(melt(rows, features, keep=[LABEL]), by=["feature_no"], score="value")
-    strength = F.greatest("roc_auc", 1 - F.col("roc_auc"))
-    return every_feature(quality, features).select(
-        feature_name(features).alias("feature"),
-        F.col("roc_auc").alias("auc"),
-        strength.alias("strength"),
-        (strength >= limit).alias("suspect"),
-    )
-
-
 def population_stability(
     old: DataFrame, new: DataFrame, features: Sequence[str], bins: int = 10
 ) -> DataFrame:
-    """Each feature's population stability index, over bins that hold equal shares of the old values.
+    """Each feature's population stability index, over bins with equal shares of the old values.
 
     Half a value is added to every bin, so that an empty bin gives a finite index.
     """
-    old_bins = checkpoint(exact_bin_edges(old, features, bins))
+    old_bins = exact_bin_edges(old, features, bins)
     new_counts = ", ".join(f"count_if(value <= edges[{k}])" for k in range(bins - 1))
     new_bins = (
         finite_values(new, features)
@@ -101,12 +51,13 @@ def population_stability(
         .agg(F.expr(f"array({new_counts}) AS new_at_or_below"), F.count("*").alias("new_values"))
     )
 
-    def shares(at_or_below: str, values: str) -> str:
-        upper, lower = f"array_append({at_or_below}, {values})", f"array_prepend({at_or_below}, 0L)"
-        return f"zip_with({upper}, {lower}, (a, b) -> (a - b + 0.5D) / ({values} + {bins / 2}D))"
+    def shares(at_or_below: str, total: str) -> str:
+        upper, lower = f"array_append({at_or_below}, {total})", f"array_prepend({at_or_below}, 0L)"
+        return f"zip_with({upper}, {lower}, (a, b) -> (a - b + 0.5D) / ({total} + {bins / 2}D))"
 
-    terms = f"""zip_with({shares("new_at_or_below", "new_values")}, {shares("at_or_below", "finite_values")},
-                         (later, earlier) -> (later - earlier) * ln(later / earlier))"""
+    new_shares = shares("new_at_or_below", "new_values")
+    old_shares = shares("at_or_below", "finite_values")
+    terms = f"zip_with({new_shares}, {old_shares}, (now, past) -> (now - past) * ln(now / past))"
     return (
         every_feature(old_bins, features)
         .join(new_bins, "feature_no", "left")

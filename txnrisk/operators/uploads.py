@@ -60,7 +60,7 @@ def audit_headers(uploads: TextFiles, expected: Sequence[str] = RAW_COLUMNS) ->
 def split_lines(uploads: TextFiles, layouts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Every line that is neither blank nor a header, with its ``fields`` or a ``reason`` why not.
 
-    ``values`` holds the fields of the given columns in that order, with null for a column that the
+    ``texts`` holds the fields of the given columns in that order, with null for a column that the
     file lacks. Names are looked up once per file, not once per line.
     """
     positions = f"transform({_string_array(columns)}, name -> int(array_position(names, name)) - 1)"
@@ -72,6 +72,7 @@ def split_lines(uploads: TextFiles, layouts: DataFrame, columns: Sequence[str] =
         "size(clashing) > 0 AS clashes",
         "if(size(clashing) > 0, -1, size(names)) AS width",
         f"{positions} AS positions",
+        f"names = {_string_array(columns)} AS in_order",
     )
     reason = f"CASE WHEN clashes THEN '{CLASHING_HEADER}' WHEN fields IS NULL THEN '{MALFORMED}' END"
     return (
@@ -84,7 +85,7 @@ def split_lines(uploads: TextFiles, layouts: DataFrame, columns: Sequence[str] =
             "names",
             "fields",
             "array_contains(positions, -1) AS lacks_column",
-            "transform(positions, position -> get(fields, position)) AS values",
+            "if(in_order, fields, transform(positions, at -> get(fields, at))) AS texts",
             f"{reason} AS reason",
         )
     )
@@ -96,7 +97,7 @@ def typed_lines(uploads: TextFiles) -> DataFrame:
     A field that is no finite decimal number is null, and so is a column that the file lacks.
     """
     lines = split_lines(uploads, file_layouts(uploads), RAW_COLUMNS)
-    return lines.withColumn("numbers", F.expr(as_finite_decimals("values"))).selectExpr(
+    return lines.withColumn("numbers", F.expr(as_finite_decimals("texts"))).selectExpr(
         "file_path",
         *(f"numbers[{index}] AS {name}" for index, name in enumerate(STAGED_COLUMNS)),
         "if(reason IS NULL, NULL, line) AS line",
@@ -116,26 +117,25 @@ def quarantined_lines(typed: DataFrame) -> DataFrame:
 
 def line_faults(uploads: TextFiles) -> DataFrame:
     """Every data line that a model could not learn from, with the first reason that applies."""
-    lines = split_lines(uploads, file_layouts(uploads), RAW_COLUMNS)
-    numbers = as_finite_decimals(f"slice(values, 2, {len(MEASURES)})")
-    first_bad = f"array_position(transform({numbers}, number -> number IS NULL), true)"
+    numbers = as_finite_decimals("texts")
+    not_numbers = f"slice(transform({numbers}, number -> number IS NULL), 2, {len(MEASURES)})"
+    bad_column = f"get({_string_array(MEASURES)}, int(array_position({not_numbers}, true)) - 1)"
     reason = f"""
         CASE WHEN reason = '{CLASHING_HEADER}' THEN reason
              WHEN lacks_column THEN 'missing_column'
              WHEN reason IS NOT NULL THEN reason
-             WHEN {as_integer("values[0]")} IS NULL THEN 'bad_time'
+             WHEN {as_integer("texts[0]")} IS NULL THEN 'bad_time'
              WHEN bad_column IS NOT NULL THEN 'bad_number'
-             WHEN trim(element_at(values, -1)) NOT IN ('0', '1') THEN 'bad_class'
+             WHEN trim(element_at(texts, -1)) NOT IN ('0', '1') THEN 'bad_class'
         END"""
-    # As generators, these two are worked out once per line instead of again inside the filter.
+    # Coming from a generator, the column is worked out once instead of again inside the filter.
     return (
-        lines.selectExpr("file_path", "line", "reason", "lacks_column", "explode(array(values)) AS values")
-        .selectExpr("*", f"explode(array(get({_string_array(MEASURES)}, int({first_bad}) - 1))) AS bad_column")
+        split_lines(uploads, file_layouts(uploads), RAW_COLUMNS)
+        .selectExpr("*", f"explode(array({bad_column})) AS bad_column")
         .withColumn("reason", F.expr(reason))
         .where("reason IS NOT NULL")
-        .selectExpr(
-            "file_path", "line", "reason", "if(reason = 'bad_number', bad_column, NULL) AS bad_column"
-        )
+        .withColumn("bad_column", F.expr("if(reason = 'bad_number', bad_column, NULL)"))
+        .select("file_path", "line", "reason", "bad_column")
     )
 
 
@@ -143,4 +143,4 @@ def mixed_column(uploads: TextFiles, column: str) -> DataFrame:
     """One column of the good lines, with integers in ``long`` and all other text in ``string``."""
     layouts = file_layouts(uploads).where(F.array_contains("names", column))
     lines = split_lines(uploads, layouts, [column]).where("reason IS NULL")
-    return split_mixed_types(lines.select("file_path", F.col("values")[0].alias(column)), [column])
+    return split_mixed_types(lines.select("file_path", F.col("texts")[0].alias(column)), [column])

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.columns import KEY, LABEL, MEASURES
-from txnrisk.operators import cleaning, splitting, statistics, velocity
+from txnrisk.operators import cleaning, covariance, leakage, splitting, statistics, velocity
 from txnrisk.operators.features import assemble, feature_columns, prepare
 from txnrisk.operators.scaling import feature_moments, fit_scaler
 from txnrisk.plans.inputs import (
@@ -92,13 +92,13 @@ def feature_class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each feature with the others and with the class."""
     rows = usable_transactions(spark, data_dir)
-    return statistics.correlations(rows, [*feature_columns(rows), LABEL])
+    return covariance.correlations(rows, [*feature_columns(rows), LABEL])
 
 
 def label_leak_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag any feature that predicts the class so well by itself that it probably leaks it."""
     rows = usable_transactions(spark, data_dir)
-    return statistics.leak_screen(rows, feature_columns(rows))
+    return leakage.leak_screen(rows, feature_columns(rows))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.models import baselines, inspection, promotion, validation
-from txnrisk.models.classifier import FLAG_ABOVE, TrainingSet, train_forest, training_set
+from txnrisk.models.classifier import TrainingSet, prediction_of, train_forest, training_set
 from txnrisk.models.fitting import side_by_side
 from txnrisk.models.promotion import ModelStore
 from txnrisk.operators import splitting
@@ -87,15 +87,13 @@ def forest_versus_boosted_trees(
         fits = [TrainingSet.fit_forest, TrainingSet.fit_boosted_trees]
         forest, boosted = side_by_side(spark, lambda fit: fit(training), fits)
     both = boosted.add_score(forest.add_score(test, "forest_score"), "boosted_score")
-    flags = {name: F.col(f"{name}_score") > FLAG_ABOVE for name in ("forest", "boosted")}
+    flags = {name: prediction_of(f"{name}_score") for name in ("forest", "boosted")}
     disagree = (flags["forest"] != flags["boosted"]).alias("disagree")
 
     with OutputFolder(spark, output_folder(spark, output_dir, "challenger")).publish() as version:
         version.write("scores", both.select(KEY, LABEL, "forest_score", "boosted_score", disagree))
         scores = version.read("scores")
-        by_model = scores.select(
-            LABEL, *(flag.cast("double").alias(name) for name, flag in flags.items())
-        ).unpivot(LABEL, list(flags), "model", "prediction")
+        by_model = scores.withColumns(flags).unpivot(LABEL, list(flags), "model", "prediction")
         metrics = metrics_table(by_model, by=["model"]).groupBy("metric").pivot("model", list(flags))
         version.write("metrics", metrics.max("value"))
     return scores

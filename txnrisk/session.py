@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,25 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that Spark has no option for to one call, and then restore the caller's."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many folders with a few tasks per core. Spark's one task per folder costs far more."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return {key: spark.conf.get(key, None) or str(2 * spark.sparkContext.defaultParallelism)}

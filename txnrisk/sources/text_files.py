@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.delimited import without_mark
+from txnrisk.session import listing_settings, temporary_settings
 from txnrisk.sources import files
 from txnrisk.sources.workspace import broadcast_if_small
 
@@ -72,7 +73,8 @@ def file_path_of(spark: SparkSession, root: str, part: Column) -> Column:
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """``part`` and ``file_path`` of all non-empty files below a folder. No content is read."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    with temporary_settings(spark, listing_settings(spark)):
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     part = F.col("_metadata.file_path")
     return found.select(part.alias("part"), file_path_of(spark, root, part).alias("file_path"))
 
@@ -87,7 +89,8 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def read_tree(spark: SparkSession, root: str, patterns: Sequence[str] | None = None) -> TextFiles:
     """The files below a folder, at any depth, or those of them that match the glob patterns."""
-    text = spark.read.options(**_TREE_OPTIONS).text(list(patterns or [root]))
+    with temporary_settings(spark, listing_settings(spark)):
+        text = spark.read.options(**_TREE_OPTIONS).text(list(patterns or [root]))
     return from_scan(_with_origin(text), root)
 
 

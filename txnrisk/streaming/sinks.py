@@ -6,8 +6,7 @@ Each table keeps its stream's checkpoint in its own folder, so the two can't get
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from txnrisk.session import listing_settings, temporary_settings
 from txnrisk.sources import files
 from txnrisk.sources.versions import OutputFolder
 
@@ -38,21 +38,6 @@ class Schedule:
     """Fixed for good at the first start. Without it, ``spark.sql.shuffle.partitions`` applies."""
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _start(
     spark: SparkSession, writer: DataStreamWriter, root: str, schedule: Schedule
 ) -> StreamingQuery:
@@ -62,7 +47,7 @@ def _start(
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.join(root, "_checkpoint")).trigger(**trigger)
     # A query copies the session's settings as it starts, so the caller gets them back at once.
-    with _settings(spark, settings):
+    with temporary_settings(spark, settings | listing_settings(spark)):
         return writer.start()
 
 
