@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import made_up
 from txnrisk.session import build_session
 
 
@@ -41,3 +42,20 @@ def many_partitions(spark):
     spark.conf.set(key, "false")
     yield
     spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory) -> Path:
+    """A data folder of small tables with every kind of dirt."""
+    folder = tmp_path_factory.mktemp("dirty")
+    made_up.write_dirty_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in made_up.SCHEMAS:
+        made_up.write_table(folder, name, [])
+    return folder

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
@@ -24,6 +24,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=_sort_key)
 
 
+def tables_in(spark: SparkSession, database: str) -> set[str]:
+    """The names of a database's tables, without the session's temporary views."""
+    return {table.name for table in spark.catalog.listTables(database) if not table.isTemporary}
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -122,8 +122,7 @@ def fraud_patterns(
         [(row[0], number, *row[2:]) for number, row in enumerate(by_first_id, start=1)],
         f"cluster int, cluster_no int, txns bigint, {means}",
     )
-    gaps = [f"({quoted(name)} - {quoted(f'mean_{name}')})" for name in components]
-    distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+    distance = " + ".join(f"pow({quoted(name)} - {quoted(f'mean_{name}')}, 2)" for name in components)
     members = assigned.join(F.broadcast(summary), "cluster").selectExpr(
         KEY, "cluster_no", f"{distance} AS squared_distance"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
+from txnrisk.functions.numbers import holds_only_finite
 from txnrisk.models.fitting import stable_layout
 from txnrisk.operators.features import FeatureOptions, feature_columns
 from txnrisk.operators.scaling import Scaler, fit_scaler_with_label
@@ -76,7 +77,7 @@ class FraudModel:
 
     def score_scaled(self, rows: DataFrame, scaled: str, name: str = "fraud_score") -> DataFrame:
         """Like :meth:`add_score`, for rows that already hold the scaler's array."""
-        finite = F.expr(f"array_min({scaled}) > double('-inf') AND array_max({scaled}) < double('inf')")
+        finite = F.expr(holds_only_finite(scaled))
         if self.classifier is None:
             return rows.withColumn(name, F.when(finite, 0.0))
         scored = self.classifier.transform(rows.withColumn(_VECTOR, array_to_vector(F.col(scaled))))

@@ -42,6 +42,12 @@ def stable_layout(df: DataFrame, rows: int) -> Iterator[DataFrame]:
         laid_out.unpersist()
 
 
+def spread_for_scoring(df: DataFrame) -> DataFrame:
+    """Deal out the rows of a table with fewer files than cores. Scoring costs far more than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, KEY) if len(df.inputFiles()) < cores else df
+
+
 def side_by_side(
     spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

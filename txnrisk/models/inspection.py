@@ -134,7 +134,9 @@ def explain_flags(model: FraudModel, prepared: DataFrame, reasons: int = 3) -> D
                     feature string, value double, contribution double"""
         return small_table(spark, [], schema)
 
-    flagged = model.add_score(prepared).where(F.col("fraud_score") > FLAG_ABOVE)
+    # Coming from a generator, the score is worked out once instead of again inside the filter.
+    scored = model.add_score(prepared).withColumn("fraud_score", F.explode(F.array("fraud_score")))
+    flagged = scored.where(F.col("fraud_score") > FLAG_ABOVE)
     visits = model.add_leaves(flagged).select(
         KEY, "fraud_score", *features, F.posexplode("leaves").alias("tree", "leaf")
     )

@@ -54,16 +54,13 @@ class Scaler:
     def scaled(self, center: bool = False) -> Column:
         """The array of features divided by their deviations, after centring if asked for.
 
-        A feature without spread becomes 0. A missing value becomes NaN.
+        A feature without spread becomes 0. What is null or not finite stays so.
         """
         entries = []
         for name, mean, deviation in zip(self.features, self.means, self.deviations):
-            value = f"nvl(double({quoted(name)}), double('nan'))"
-            if deviation > 0:
-                shifted = f"({value} - {literal(mean)})" if center else value
-                entries.append(f"{shifted} / {literal(deviation)}")
-            else:
-                entries.append(f"abs({value}) * 0D")
+            value = f"({quoted(name)} - {literal(mean)})" if center else quoted(name)
+            factor = literal(1 / deviation) if deviation > 0 else None
+            entries.append(f"{value} * {factor}" if factor else f"abs({quoted(name)}) * 0D")
         return F.expr(f"array({', '.join(entries)})")
 
 

@@ -20,6 +20,9 @@ from txnrisk.sources.text_files import TextFiles
 
 # The columns of staged rows. All of them are doubles.
 STAGED_COLUMNS = ("time_seconds", *MEASURES, LABEL)
+TYPED_SCHEMA = ", ".join(
+    ["file_path string", *(f"{name} double" for name in STAGED_COLUMNS), "line string, reason string"]
+)
 
 CLASHING_HEADER = "clashing_header"
 MALFORMED = "malformed"

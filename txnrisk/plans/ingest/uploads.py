@@ -49,7 +49,7 @@ def watch_folder(
         return _with_status(uploads.typed_lines(text_files.from_scan(batch, raw_dir)))
 
     lines = text_files.watch_tree(spark, raw_dir, max_files)
-    return table.start(lines, parse, schedule, partition_by=["status"])
+    return table.start(lines, parse, uploads.TYPED_SCHEMA, schedule, partition_by=["status"])
 
 
 @dataclass(frozen=True)

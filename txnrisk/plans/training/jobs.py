@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.columns import KEY, LABEL
 from txnrisk.models import baselines, inspection, promotion, validation
 from txnrisk.models.classifier import TrainingSet, prediction_of, train_forest, training_set
-from txnrisk.models.fitting import side_by_side
+from txnrisk.models.fitting import side_by_side, spread_for_scoring
 from txnrisk.models.promotion import ModelStore
 from txnrisk.operators import splitting
 from txnrisk.operators.evaluation import metrics_table
@@ -75,7 +75,8 @@ def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     with training_set(training_rows) as training:
         model = training.fit_forest(balanced=True)
     weight = training.class_weight().alias("class_weight")
-    return model.score(test).select(KEY, LABEL, weight, "fraud_score", "prediction")
+    scored = model.score(spread_for_scoring(test))
+    return scored.select(KEY, LABEL, weight, "fraud_score", "prediction")
 
 
 def forest_versus_boosted_trees(
@@ -86,7 +87,7 @@ def forest_versus_boosted_trees(
     with training_set(training_rows) as training:
         fits = [TrainingSet.fit_forest, TrainingSet.fit_boosted_trees]
         forest, boosted = side_by_side(spark, lambda fit: fit(training), fits)
-    both = boosted.add_score(forest.add_score(test, "forest_score"), "boosted_score")
+    both = boosted.add_score(forest.add_score(spread_for_scoring(test), "forest_score"), "boosted_score")
     flags = {name: prediction_of(f"{name}_score") for name in ("forest", "boosted")}
     disagree = (flags["forest"] != flags["boosted"]).alias("disagree")
 
@@ -117,7 +118,7 @@ def explain_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFram
     """
     prepared = prepare(transactions(spark, data_dir))
     training, held_out = splitting.sides(prepared, splitting.keyed_side())
-    return inspection.explain_flags(train_forest(usable_rows(training)), held_out)
+    return inspection.explain_flags(train_forest(usable_rows(training)), spread_for_scoring(held_out))
 
 
 def tune_forest_by_cross_validation(
@@ -144,7 +145,7 @@ def score_new_payments(
     """Score, with the model in use, the newest message of each payment that the table lacks."""
     model = store.load()
     new = latest_messages(feed).join(txns.select(KEY), KEY, "left_anti")
-    scores = model.score(prepare(new, model.options)).selectExpr(
+    scores = model.score(prepare(spread_for_scoring(new), model.options)).selectExpr(
         KEY, "message_id", "fraud_score IS NOT NULL AS scorable", "fraud_score", "prediction"
     )
     return OutputFolder(store.spark, output_dir).replace("scores", scores)
@@ -186,7 +187,7 @@ def retrain_and_promote_model(
         in_use, retrained = store.load(), train_forest(training)
 
     decisions = OutputFolder(spark, files.join(output_dir, "decisions"))
-    comparison = decisions.replace("comparison", promotion.compare_models(in_use, retrained, held_out))
+    comparison = decisions.replace("comparison", promotion.compare_models(in_use, retrained, spread_for_scoring(held_out)))
     if not comparison.where(F.col("chosen") & (F.col("model") == promotion.RETRAINED)).isEmpty():
         store.publish(retrained)
     return comparison

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL, MEASURES, MIXED_TYPE, RAW_COLUMNS
 from txnrisk.models.classifier import ForestSettings, train_forest
+from txnrisk.models.fitting import spread_for_scoring
 from txnrisk.operators import splitting
 from txnrisk.operators.evaluation import metrics_table
 from txnrisk.operators.features import FeatureOptions, feature_columns, is_usable, prepare, usable_rows
@@ -34,8 +35,8 @@ class JobSettings:
     predictions_folder: str = PREDICTIONS.name
     metrics_folder: str = METRICS.name
 
-    single_file: bool = False
-    """Export the predictions as one file. That takes one task, so leave it off for large tables."""
+    single_file_rows: int = 2_000_000
+    """Up to this many predictions are exported as one file. More are written in parallel parts."""
 
     save_model: bool = False
     """Keep the model too, in ``model``."""
@@ -105,7 +106,7 @@ def _train_and_publish(
 
     training, test = splitting.sides(usable_rows(prepared), side)
     model = train_forest(training, settings.forest, settings.features)
-    scores = model.score(test).selectExpr(
+    scores = model.score(spread_for_scoring(test)).selectExpr(
         KEY,
         *(f"double({name}) AS {name}" for name in ("time_seconds", "amount", LABEL)),
         "fraud_score",
@@ -117,7 +118,8 @@ def _train_and_publish(
         # Both exports derive from the stored scores, so the forest is applied only once.
         version.write("scores", scores)
         stored = version.read("scores")
-        PREDICTIONS.write(stored, version.folder(settings.predictions_folder), settings.single_file)
+        single_file = counts["test"] <= settings.single_file_rows
+        PREDICTIONS.write(stored, version.folder(settings.predictions_folder), single_file)
         METRICS.write(metrics_table(stored), version.folder(settings.metrics_folder))
         version.write("row_counts", small_table(spark, report, "job string, kind string, txns bigint"))
         if settings.save_model:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txnrisk.sources import files
+from txnrisk.sources.tables import small_table
 
 _MARKERS = "_published"
 _SCHEMA_FILE = "_schema.json"
@@ -118,9 +119,9 @@ class OutputFolder:
             version.write(dataset, df)
         return version.read(dataset)
 
-    def read_live(self, dataset: str) -> DataFrame:
-        """A dataset's rows in all live versions, without the columns it is partitioned by."""
-        versions = self.live() or [self.current()]
-        reader = self.spark.read.schema(versions[-1].schema(dataset))
-        folders = [version.folder(dataset) for version in versions]
-        return reader.option("recursiveFileLookup", True).parquet(*folders)
+    def read_live(self, dataset: str, schema: StructType) -> DataFrame:
+        """A dataset's rows in all live versions. Partition columns are not read."""
+        folders = [version.folder(dataset) for version in self.live()]
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -105,7 +105,7 @@ def daily_quality(feed: DataFrame) -> DataFrame:
         "message_id",
         clock.period_no(arrival, clock.DAY * clock.MICROS).alias("day_no"),
         F.expr("time_seconds IS NULL AS bad_time"),
-        F.expr(f"NOT {all_finite(COMPONENTS)} AS bad_component"),
+        F.expr(f"{all_finite(COMPONENTS)} IS NOT TRUE AS bad_component"),
         F.expr(f"{is_unusable('amount')} AS bad_amount"),
     )
     # A stream has no distinct count. One aggregation over all deliveries and, beside them, the

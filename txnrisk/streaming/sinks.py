@@ -38,71 +38,91 @@ class Schedule:
     """Fixed for good at the first start. Without it, ``spark.sql.shuffle.partitions`` applies."""
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, root: str, schedule: Schedule
-) -> StreamingQuery:
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    if schedule.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
-    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", files.join(root, "_checkpoint")).trigger(**trigger)
-    # A query copies the session's settings as it starts, so the caller gets them back at once.
-    with temporary_settings(spark, settings | listing_settings(spark)):
-        return writer.start()
-
-
-class AppendTable:
-    """A Parquet table that only grows. Spark's file sink hides the files of unfinished batches."""
+class _StreamTable:
+    """A folder with a stream's checkpoint, the schema of its rows, and the rows."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root
-        self._schema_file = files.join(root, "_schema.json")
+        self.root = str(root)
+        self._schema_file = files.join(self.root, "_schema.json")
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
+
+    def _start(
+        self, writer: DataStreamWriter, schema: StructType, schedule: Schedule
+    ) -> StreamingQuery:
+        spark = self.spark
+        if not files.exists(spark, self._schema_file):
+            files.create_text(spark, self._schema_file, schema.json())
+        settings = {key: spark.conf.get(key, None) or ours for key, ours in _STATE_SETTINGS.items()}
+        if schedule.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
+        if schedule.interval:
+            writer = writer.trigger(processingTime=schedule.interval)
+        else:
+            writer = writer.trigger(availableNow=True)
+        # A query copies the session's settings as it starts, so the caller gets them back at once.
+        with temporary_settings(spark, settings | listing_settings(spark)):
+            return writer.option("checkpointLocation", files.join(self.root, "_checkpoint")).start()
+
+
+class AppendTable(_StreamTable):
+    """A Parquet table that only grows. Spark's file sink hides the files of unfinished batches."""
 
     def start(
         self, stream: DataFrame, schedule: Schedule = Schedule(), partition_by: Sequence[str] = ()
     ) -> StreamingQuery:
         """Start or resume appending the stream's rows."""
-        if not files.exists(self.spark, self._schema_file):
-            files.create_text(self.spark, self._schema_file, stream.schema.json())
         writer = stream.writeStream.format("parquet").option("path", files.join(self.root, _ROWS))
-        return _start(self.spark, writer.partitionBy(*partition_by), self.root, schedule)
+        return self._start(writer.partitionBy(*partition_by), stream.schema, schedule)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
-        return self.spark.read.schema(schema).parquet(files.join(self.root, _ROWS))
+        return self.spark.read.schema(self._schema()).parquet(files.join(self.root, _ROWS))
 
 
-class BatchLog:
-    """A table of rows that a batch job derives from each batch of a stream, numbered like them."""
+class _VersionedTable(_StreamTable):
+    """A table to which each batch publishes one version, under the batch's number."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        super().__init__(spark, root)
         self.output = OutputFolder(spark, root)
 
+    def _has_batch(self, batch_no: int) -> bool:
+        latest = self.output.latest()
+        return latest is not None and latest.number >= batch_no
+
+
+class BatchLog(_VersionedTable):
+    """A Parquet table that grows by the rows that a batch job derives from each batch."""
+
     def start(
         self,
         stream: DataFrame,
         derive: Callable[[DataFrame], DataFrame],
+        schema: str,
         schedule: Schedule = Schedule(),
         partition_by: Sequence[str] = (),
     ) -> StreamingQuery:
-        """Start or resume appending ``derive(batch)`` for each batch of a stateless stream."""
+        """Start or resume appending ``derive(batch)`` for each batch of a stateless stream.
+
+        ``schema`` declares the derived columns, apart from those to partition by.
+        """
 
         def append(batch: DataFrame, batch_no: int) -> None:
-            if not _is_published(self.output, batch_no):
+            if not self._has_batch(batch_no):
                 with self.output.publish(batch_no, increment=True) as version:
                     version.write(_ROWS, derive(batch), partition_by)
 
-        return _start(self.spark, stream.writeStream.foreachBatch(append), self.output.root, schedule)
+        return self._start(stream.writeStream.foreachBatch(append), StructType.fromDDL(schema), schedule)
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches, without the columns they are partitioned by."""
-        return self.output.read_live(_ROWS)
+        """The rows of all finished batches."""
+        return self.output.read_live(_ROWS, self._schema())
 
 
-class UpsertTable:
+class UpsertTable(_VersionedTable):
     """A Parquet table with one current row per key.
 
     A batch writes only the rows that it changed, so its cost does not grow with the table, and
@@ -113,38 +133,38 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 50
     ) -> None:
-        self.spark = spark
-        self.output = OutputFolder(spark, root)
+        super().__init__(spark, root)
         self.keys = keys
         self.compact_every = compact_every
 
     def start(self, stream: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume storing the changed rows of a streaming aggregation."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(self.upsert)
-        return _start(self.spark, writer, self.output.root, schedule)
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._upsert)
+        return self._start(writer, self._numbered(stream, 0).schema, schedule)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self._stored()).drop("batch_no")
 
-    def upsert(self, changes: DataFrame, batch_no: int) -> None:
-        """Store rows in place of those with the same keys. A replayed batch changes nothing."""
-        if _is_published(self.output, batch_no):
-            # The stream only commits its state for a batch that was computed to the end.
+    def _upsert(self, changes: DataFrame, batch_no: int) -> None:
+        if self._has_batch(batch_no):
+            # A replayed batch has nothing to store, but its state is only saved once it is computed.
             changes.write.format("noop").mode("append").save()
             return
-        rows = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        rows = self._numbered(changes, batch_no)
         compact = len(self.output.live()) >= self.compact_every
         if compact:
-            rows = self._newest(rows.unionByName(self.output.read_live(_ROWS)))
+            rows = self._newest(rows.unionByName(self._stored()))
         with self.output.publish(batch_no, increment=not compact) as version:
             version.write(_ROWS, rows)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self.output.read_live(_ROWS)).drop("batch_no")
+    @staticmethod
+    def _numbered(rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+
+    def _stored(self) -> DataFrame:
+        return self.output.read_live(_ROWS, self._schema())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_no")))
         return rows.withColumn("age", age).where("age = 1").drop("age")
-
-
-def _is_published(output: OutputFolder, batch_no: int) -> bool:
-    latest = output.latest()
-    return latest is not None and latest.number >= batch_no
