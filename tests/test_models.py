@@ -1,6 +1,7 @@
 """The fitted models: held-out quality, no leaks, repeatability, and agreement with numpy."""
 
 import random
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -164,6 +165,11 @@ def test_one_class_alone_gives_a_constant_score(spark, usable, tmp_path, label,
     assert rows_of(store.load().score(usable).select("fraud_score").distinct()) == [(score,)]
 
 
+def test_the_largest_finite_value_is_still_scored(model, held_out):
+    extreme = held_out.withColumns(dict.fromkeys(COMPONENTS, F.lit(sys.float_info.max)))
+    assert model.score(extreme).toPandas().fraud_score.between(0, 1).all()
+
+
 def test_only_new_payments_are_scored_from_their_latest_message(spark, dirty_dir):
     scores = jobs.score_with_saved_model(spark, str(dirty_dir)).toPandas().set_index("txn_id")
     messages = prepare(read_table(spark, str(dirty_dir), "txn_feed")).toPandas()

@@ -61,12 +61,6 @@ def test_arrays_read_alike_on_the_fast_and_the_slow_path(spark):
     assert found == [[finite_decimal(text) for text in texts] for texts in arrays]
 
 
-def test_holds_only_finite(spark):
-    arrays = [[1.0, -2.0], [1.0, None], [math.nan, 1.0], [math.inf], [0.0, -math.inf]]
-    found = evaluate(spark, arrays, numbers.holds_only_finite("text") + " IS TRUE", "array<double>")
-    assert found == [True, False, False, False, False]
-
-
 def test_literals_survive_the_trip_through_sql(spark):
     values = ["it's", "back\\slash\\", '"', "é\n", 0.1 + 0.2, -1e-300, math.inf]
     row = spark.sql("SELECT " + ", ".join(map(numbers.literal, values))).first()

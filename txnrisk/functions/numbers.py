@@ -79,12 +79,6 @@ def all_finite(names: Iterable[str]) -> str:
     return "(" + " AND ".join(is_finite(quoted(name)) for name in names) + ")"
 
 
-def holds_only_finite(array: str) -> str:
-    """True if no entry of an array of doubles is null, NaN or infinite; otherwise false or null."""
-    # A search that finds nothing gives null, not false, if the array holds a null.
-    return f"(NOT array_contains({array}, double('-inf')) AND array_max({array}) < double('inf'))"
-
-
 def finite_or_null(value: str) -> str:
     """The value if it is finite, else null."""
     return f"if({is_finite(value)}, {value}, NULL)"

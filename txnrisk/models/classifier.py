@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
-from txnrisk.functions.numbers import holds_only_finite
 from txnrisk.models.fitting import stable_layout
-from txnrisk.operators.features import FeatureOptions, feature_columns
+from txnrisk.operators.features import FeatureOptions, feature_columns, is_scorable
 from txnrisk.operators.scaling import Scaler, fit_scaler_with_label
 from txnrisk.operators.splitting import SEED
 from txnrisk.sources import files
@@ -72,17 +71,16 @@ class FraudModel:
 
     def add_score(self, prepared: DataFrame, name: str = "fraud_score") -> DataFrame:
         """Add the fraud probability. It is null where a feature is null, NaN or infinite."""
-        scaled = prepared.withColumn(_SCALED, self.scaler.scaled())
-        return self.score_scaled(scaled, _SCALED, name).drop(_SCALED)
+        scored = self.score_scaled(prepared, self.scaler.scaled(), name)
+        return scored.withColumn(name, F.when(is_scorable(self.features), F.col(name)))
 
-    def score_scaled(self, rows: DataFrame, scaled: str, name: str = "fraud_score") -> DataFrame:
-        """Like :meth:`add_score`, for rows that already hold the scaler's array."""
-        finite = F.expr(holds_only_finite(scaled))
+    def score_scaled(self, rows: DataFrame, scaled: Column, name: str = "fraud_score") -> DataFrame:
+        """Add the fraud probability of an array of finite features that are already scaled."""
         if self.classifier is None:
-            return rows.withColumn(name, F.when(finite, 0.0))
-        scored = self.classifier.transform(rows.withColumn(_VECTOR, array_to_vector(F.col(scaled))))
+            return rows.withColumn(name, F.lit(0.0))
+        scored = self.classifier.transform(rows.withColumn(_VECTOR, array_to_vector(scaled)))
         probability = vector_to_array(F.col(_PROBABILITY))[1]
-        return scored.withColumn(name, F.when(finite, probability)).drop(_VECTOR, _PROBABILITY)
+        return scored.withColumn(name, probability).drop(_VECTOR, _PROBABILITY)
 
     def add_leaves(self, prepared: DataFrame, name: str = "leaves") -> DataFrame:
         """Add an array with the number of the leaf that a row reaches in each tree."""
@@ -142,6 +140,8 @@ class TrainingSet:
             maxDepth=settings.max_depth,
             seed=settings.seed,
             cacheNodeIds=True,
+            # The lineage is one narrow step per level, cheaper to replay than to write down.
+            checkpointInterval=-1,
         )
         return self._fit(forest.setWeightCol("weight") if balanced else forest)
 

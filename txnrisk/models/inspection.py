@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.models.classifier import FLAG_ABOVE, FraudModel
-from txnrisk.operators.features import every_feature, feature_name, feature_vector
+from txnrisk.operators.features import feature_name, feature_vector
 from txnrisk.operators.splitting import SEED
 from txnrisk.sources import files
 from txnrisk.sources.tables import small_table
@@ -40,7 +41,7 @@ def permutation_importance(model: FraudModel, held_out: DataFrame, seed: int = S
     a random order. That permutes every column without sorting all rows in one place, and all
     features are measured in one pass.
     """
-    features = model.features
+    spark, features = held_out.sparkSession, model.features
     rows = held_out.count()
     groups = max(min(rows // _SMALLEST_GROUP, _USUAL_GROUPS), math.ceil(rows / _LARGEST_GROUP), 1)
     dealt = held_out.select(
@@ -50,31 +51,28 @@ def permutation_importance(model: FraudModel, held_out: DataFrame, seed: int = S
         F.xxhash64(KEY, F.lit(seed)).alias("turn"),
     )
     # A fixed number of partitions keeps Spark from merging them by size before the rows multiply.
-    cores = held_out.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     spread = dealt.repartition(max(min(cores, groups), groups // 8), "group")
     in_turn = Window.partitionBy("group").orderBy("turn")
-    paired = model.score_scaled(spread, "own", "base_score").withColumn(
+    paired = model.score_scaled(spread, F.col("own"), "base_score").withColumn(
         "other", F.coalesce(F.lead("own").over(in_turn), F.first("own").over(in_turn))
     )
     swapped = ", ".join(
         f"if(feature_no = {index + 1}, other, own)[{index}]" for index in range(len(features))
     )
-    variants = paired.selectExpr(
-        "*", f"explode(sequence(1, {len(features)})) AS feature_no"
-    ).selectExpr(LABEL, "base_score", "feature_no", f"array({swapped}) AS variant")
+    variants = paired.selectExpr("*", f"explode(sequence(1, {len(features)})) AS feature_no")
 
     base_error = F.pow(F.col("base_score") - F.col(LABEL), 2)
     error = F.pow(F.col("fraud_score") - F.col(LABEL), 2)
-    losses = (
-        model.score_scaled(variants, "variant")
+    losses = sorted(
+        model.score_scaled(variants, F.expr(f"array({swapped})"))
         .groupBy("feature_no")
-        .agg(F.avg(base_error).alias("base_brier"), F.avg(error - base_error).alias("brier_rise"))
-    )
-    # Every feature averages the same errors, but not in the same order. Report one of the results.
-    base_brier = F.max("base_brier").over(Window.partitionBy())
-    return every_feature(losses, features).select(
-        feature_name(features).alias("feature"), base_brier.alias("base_brier"), "brier_rise"
+        .agg(F.avg(base_error).alias("base"), F.avg(error - base_error).alias("rise"))
+        .collect()
     )
+    base = losses[0].base if losses else None
+    report = [(name, base, loss and loss.rise) for name, loss in zip_longest(features, losses)]
+    return small_table(spark, report, "feature string, base_brier double, brier_rise double")
 
 
 def _leaf_contributions(spark: SparkSession, model: FraudModel) -> DataFrame:

@@ -34,7 +34,8 @@ def normalize_names(df: DataFrame) -> DataFrame:
 
 def is_mixed(data_type: DataType) -> bool:
     """Whether a column keeps integers in a ``long`` member and other text in a ``string`` one."""
-    return isinstance(data_type, StructType) and {"long", "string"} <= set(data_type.names)
+    members = data_type.names if isinstance(data_type, StructType) else []
+    return {"long", "string"} <= {name.lower() for name in members}
 
 
 def split_mixed_types(df: DataFrame, columns: Collection[str]) -> DataFrame:

@@ -54,13 +54,12 @@ class Scaler:
     def scaled(self, center: bool = False) -> Column:
         """The array of features divided by their deviations, after centring if asked for.
 
-        A feature without spread becomes 0. What is null or not finite stays so.
+        A feature without spread becomes 0.
         """
         entries = []
         for name, mean, deviation in zip(self.features, self.means, self.deviations):
             value = f"({quoted(name)} - {literal(mean)})" if center else quoted(name)
-            factor = literal(1 / deviation) if deviation > 0 else None
-            entries.append(f"{value} * {factor}" if factor else f"abs({quoted(name)}) * 0D")
+            entries.append(f"{value} * {literal(1 / deviation)}" if deviation > 0 else "0D")
         return F.expr(f"array({', '.join(entries)})")
 
 

@@ -16,6 +16,8 @@ from txnrisk.functions.amounts import total_paid
 BURST_GAP_SECONDS = 60
 BURST_MIN_EVENTS = 3
 
+_SALTS = 32
+
 
 def last_hour_activity(txns: DataFrame) -> DataFrame:
     """For each payment, its merchant's payments in the 3,600 seconds before, and the gap to the last.
@@ -25,9 +27,14 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
     """
     second = F.col("time_seconds")
     hour_no = clock.period_no(second, clock.HOUR)
-    known = txns.where("merchant_id IS NOT NULL AND time_seconds IS NOT NULL")
+    # Even one second can hold a flood of copies, so the results are joined back under a salt. Each
+    # second notes, as bits, which salts its payments have, and is repeated for those alone.
+    salted = txns.withColumn("salt", F.pmod(F.hash(KEY), F.lit(_SALTS)))
+    known = salted.where("merchant_id IS NOT NULL AND time_seconds IS NOT NULL")
     seconds = known.groupBy("merchant_id", "time_seconds").agg(
-        F.count("*").alias("txns"), total_paid(F.col("amount")).alias("amount")
+        F.count("*").alias("txns"),
+        total_paid(F.col("amount")).alias("amount"),
+        F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
     )
 
     # The hour before a payment is the start of its own clock hour and the end of the previous one.
@@ -52,6 +59,7 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
         "merchant_id",
         "hour_no",
         "time_seconds",
+        "salts",
         "carried",
         last_hour("txns"),
         last_hour("amount"),
@@ -65,15 +73,15 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
     measures = activity.join(gaps, ["merchant_id", "hour_no"]).select(
         "merchant_id",
         "time_seconds",
+        "salts",
+        F.explode(F.lit(list(range(_SALTS)))).alias("salt"),
         "txns_last_hour",
         "amount_last_hour",
         (second - F.coalesce("last_in_hour", "last_before_hour")).alias("seconds_since_last"),
     )
-    return (
-        txns.select(KEY, "merchant_id", "time_seconds")
-        .join(measures, ["merchant_id", "time_seconds"], "left")
-        .drop("merchant_id", "time_seconds")
-    )
+    return salted.join(
+        measures.where("getbit(salts, salt) = 1"), ["merchant_id", "time_seconds", "salt"], "left"
+    ).select(KEY, "txns_last_hour", "amount_last_hour", "seconds_since_last")
 
 
 def activity_slots(events: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:

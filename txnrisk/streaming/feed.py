@@ -18,13 +18,14 @@ from txnrisk.models.classifier import FraudModel
 from txnrisk.operators import cleaning, velocity
 from txnrisk.operators.features import FeatureOptions, feature_columns, feature_vector, is_scorable, prepare
 from txnrisk.operators.updates import MESSAGE_ORDER
+from txnrisk.streaming.repeats import first_deliveries
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
 def _once(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(["message_id"])
+    return first_deliveries(messages, ["message_id"])
 
 
 def _triage(feed: DataFrame, options: FeatureOptions) -> DataFrame:
@@ -131,7 +132,7 @@ def merchant_slots(feed: DataFrame) -> DataFrame:
     a payment that comes weeks late still join two bursts into one.
     """
     events = cleaning.flatten_time(feed).select("merchant_id", KEY, "time_seconds")
-    return velocity.activity_slots(events.dropna().dropDuplicates())
+    return velocity.activity_slots(first_deliveries(events.dropna(), events.columns))
 
 
 def match_verdicts(
@@ -145,11 +146,9 @@ def match_verdicts(
     messages = _once(feed.select("message_id", KEY, "received_at", "amount")).withColumn(
         "salt", F.pmod(F.hash("message_id"), F.lit(salts))
     )
-    verdicts = (
-        updates.where(is_labelled())
-        .select("update_id", KEY, "reported_at", LABEL)
-        .dropDuplicates(["update_id"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    decided = updates.where(is_labelled()).select("update_id", KEY, "reported_at", LABEL)
+    verdicts = first_deliveries(decided, ["update_id"]).withColumn(
+        "salt", F.explode(F.lit(list(range(salts))))
     )
     delay = F.unix_micros("reported_at") - F.unix_micros("received_at")
     day = clock.DAY * clock.MICROS

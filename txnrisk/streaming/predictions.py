@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.functions.rates import confusion_counts, is_labelled, rates
-from txnrisk.operators.evaluation import distinct_predictions, filter_outcome
+from txnrisk.operators.evaluation import filter_outcome
+from txnrisk.streaming.repeats import first_deliveries
+
+_PREDICTION_KEY = ("run_id", KEY)
 
 
 def alerts(scored: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run and payment that it flags. An unknown run still raises its alerts."""
     details = ["merchant_id", "amount", "fraud_score"]
-    flagged = distinct_predictions(filter_outcome(scored, "flagged").select("run_id", KEY, *details))
-    named = flagged.join(runs.select("run_id", "model_name"), "run_id", "left")
+    flagged = filter_outcome(scored, "flagged").select(*_PREDICTION_KEY, *details)
+    names = runs.select("run_id", "model_name")
+    named = first_deliveries(flagged, _PREDICTION_KEY).join(names, "run_id", "left")
     return named.select("run_id", KEY, "model_name", *details)
 
 
 def running_metrics(scored: DataFrame) -> DataFrame:
     """Each run's confusion counts so far, and the rates that follow from those totals."""
-    labelled = scored.where(is_labelled()).select("run_id", KEY, LABEL, "prediction")
-    counts = distinct_predictions(labelled).groupBy("run_id").agg(*confusion_counts())
+    labelled = scored.where(is_labelled()).select(*_PREDICTION_KEY, LABEL, "prediction")
+    counts = first_deliveries(labelled, _PREDICTION_KEY).groupBy("run_id").agg(*confusion_counts())
     return counts.select("*", *rates("accuracy_pct", "precision_pct", "recall_pct"))
