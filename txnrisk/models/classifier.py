@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
+from txnrisk.functions.numbers import quoted
 from txnrisk.models.fitting import stable_layout
 from txnrisk.operators.features import FeatureOptions, feature_columns, is_scorable
 from txnrisk.operators.scaling import Scaler, fit_scaler_with_label
@@ -29,6 +30,7 @@ FLAG_ABOVE = 0.5
 Classifier = RandomForestClassificationModel | GBTClassificationModel
 
 _CLASSIFIERS = {kind.__name__: kind for kind in Classifier.__args__}
+_SCORABLE = "_scorable"
 _SCALED = "_scaled"
 _VECTOR = "_vector"
 _PROBABILITY = "_probability"
@@ -71,8 +73,8 @@ class FraudModel:
 
     def add_score(self, prepared: DataFrame, name: str = "fraud_score") -> DataFrame:
         """Add the fraud probability. It is null where a feature is null, NaN or infinite."""
-        scored = self.score_scaled(prepared, self.scaler.scaled(), name)
-        return scored.withColumn(name, F.when(is_scorable(self.features), F.col(name)))
+        scored = self.score_scaled(self._with_scaled(prepared), F.col(_SCALED), name)
+        return scored.withColumn(name, F.when(F.col(_SCORABLE), F.col(name))).drop(_SCORABLE, _SCALED)
 
     def score_scaled(self, rows: DataFrame, scaled: Column, name: str = "fraud_score") -> DataFrame:
         """Add the fraud probability of an array of finite features that are already scaled."""
@@ -84,10 +86,16 @@ class FraudModel:
 
     def add_leaves(self, prepared: DataFrame, name: str = "leaves") -> DataFrame:
         """Add an array with the number of the leaf that a row reaches in each tree."""
-        vectors = prepared.withColumn(_VECTOR, array_to_vector(self.scaler.scaled()))
+        vectors = self._with_scaled(prepared).withColumn(_VECTOR, array_to_vector(F.col(_SCALED)))
         with_leaves = self.classifier.copy().setLeafCol(name).transform(vectors)
-        leaves = vector_to_array(F.col(name)).cast("array<bigint>")
-        return with_leaves.withColumn(name, leaves).drop(_VECTOR, _PROBABILITY)
+        leaves = F.when(F.col(_SCORABLE), vector_to_array(F.col(name)).cast("array<bigint>"))
+        return with_leaves.select(*map(quoted, prepared.columns), leaves.alias(name))
+
+    def _with_scaled(self, prepared: DataFrame) -> DataFrame:
+        # MLlib fails on a null entry, so a row that can't be scored goes through it as zeros.
+        zeros = F.array_repeat(F.lit(0.0), len(self.features))
+        scaled = F.when(F.col(_SCORABLE), self.scaler.scaled()).otherwise(zeros)
+        return prepared.withColumn(_SCORABLE, is_scorable(self.features)).withColumn(_SCALED, scaled)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that scoring needs into a new folder."""

@@ -14,6 +14,7 @@ from txnrisk.columns import KEY, LABEL
 from txnrisk.functions.rates import CELLS, confusion_counts, is_labelled, percent
 from txnrisk.operators.evaluation import distinct_predictions
 from txnrisk.operators.splitting import SEED
+from txnrisk.sources.workspace import broadcast_if_small
 
 _PAIR_COUNTS = {
     "paired": "true",
@@ -40,7 +41,7 @@ def compare_with_baselines(scored: DataFrame, runs: DataFrame) -> DataFrame:
     )
     pairs = (
         scored.where(is_labelled())
-        .join(roles, "run_id")
+        .join(broadcast_if_small(roles), "run_id")
         .groupBy("comparison", KEY, LABEL)
         .agg(
             F.expr("max(if(is_baseline, NULL, prediction)) AS ours"),

@@ -11,6 +11,7 @@ from txnrisk.sources import files, manifests
 from txnrisk.sources.manifests import Selection
 from txnrisk.sources.tables import read_table, register_table, table_path
 from txnrisk.sources.versions import OutputFolder
+from txnrisk.sources.workspace import broadcast_if_small
 
 OUTCOME_QUESTION = """
     SELECT run_id,
@@ -139,8 +140,9 @@ def import_parquet_manifests(
         "run_id", KEY, "time_seconds", "amount", LABEL, "prediction"
     )
     folders = model_runs(spark, data_dir).selectExpr("run_id", "output_folder AS file_path")
+    placed = scored.join(broadcast_if_small(folders), "run_id")
     with OutputFolder(spark, files.join(output_dir, "runs")).publish() as version:
-        version.write("folders", scored.join(folders, "run_id"), partition_by=["file_path"])
+        version.write("folders", placed, partition_by=["file_path"])
     table = read_table(spark, data_dir, "manifests")
     selection = manifests.select_prefixes(table, version.folder("folders"), "parquet")
     reported = _reported(selection, files.join(output_dir, "import"))

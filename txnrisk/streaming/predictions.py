@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from txnrisk.columns import KEY, LABEL
 from txnrisk.functions.rates import confusion_counts, is_labelled, rates
 from txnrisk.operators.evaluation import filter_outcome
+from txnrisk.sources.workspace import broadcast_if_small
 from txnrisk.streaming.repeats import first_deliveries
 
 _PREDICTION_KEY = ("run_id", KEY)
@@ -16,7 +17,7 @@ def alerts(scored: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run and payment that it flags. An unknown run still raises its alerts."""
     details = ["merchant_id", "amount", "fraud_score"]
     flagged = filter_outcome(scored, "flagged").select(*_PREDICTION_KEY, *details)
-    names = runs.select("run_id", "model_name")
+    names = broadcast_if_small(runs.select("run_id", "model_name"))
     named = first_deliveries(flagged, _PREDICTION_KEY).join(names, "run_id", "left")
     return named.select("run_id", KEY, "model_name", *details)
 
