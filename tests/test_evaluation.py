@@ -80,12 +80,14 @@ def test_calibration_is_the_least_squares_fit(spark, many_partitions, dirty_dir)
     assert rows_of(fit.select("run_id", "fraud_score", "txns")) == rows_of(expected)
 
 
-def test_calibration_pools_across_all_blocks(spark, many_partitions):
+@pytest.mark.parametrize("merged_at_once", [2, 32])
+def test_calibration_pools_across_all_blocks(spark, many_partitions, merged_at_once):
     rng = random.Random(3)
-    rows = [(1, n / 300, float(rng.random() < n / 300)) for n in range(300)] + [(1, 1.0, 0.0)] * 5_000
-    assert_isotonic(
-        calibration.isotonic_map(small_table(spark, rows, "run_id int, fraud_score double, class double"))
+    rising = [(1, n / 300, float(rng.random() < n / 300)) for n in range(300)]
+    rows = small_table(
+        spark, rising + [(1, 1.0, 0.0)] * 5_000, "run_id int, fraud_score double, class double"
     )
+    assert_isotonic(calibration.isotonic_map(rows, merged_at_once=merged_at_once))
 
 
 def test_bootstrap_agrees_with_resampling_the_rows(spark):

@@ -14,6 +14,7 @@ from tests.helpers import assert_same_table, rows_of
 from txnrisk.columns import COMPONENTS, FEATURES
 from txnrisk.models import baselines, inspection, promotion, validation
 from txnrisk.models.classifier import ForestSettings, FraudModel, train_forest, training_set
+from txnrisk.models.fitting import partitions_for
 from txnrisk.models.promotion import ModelStore
 from txnrisk.operators import splitting
 from txnrisk.operators.features import FeatureOptions, prepare, usable_rows
@@ -78,6 +79,11 @@ def test_the_model_job_detects_fraud_and_exports_what_it_scored(spark, data_root
     assert counts["usable"] == counts["training"] + counts["test"] and counts["test"] == len(rows)
 
 
+@pytest.mark.parametrize("rows", [0, 1, 5_000, 10**5, 10**7, 10**9, 10**12])
+def test_training_partitions_are_neither_tiny_nor_huge(rows):
+    assert min(rows, 2_000) <= rows / partitions_for(rows) <= 2_000_000
+
+
 def test_the_default_forest_has_its_stated_shape(usable):
     fitted = train_forest(usable)
     assert fitted.features == FEATURES

@@ -12,9 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.columns import KEY
+from txnrisk.sources import files
 
-_MAX_ROWS_PER_PARTITION = 250_000
 _MIN_ROWS_PER_PARTITION = 2_000
+_MAX_ROWS_PER_PARTITION = 2_000_000
 _PARTITION_STEP = 8
 _PARALLEL_FITS = 4
 
@@ -23,9 +24,14 @@ Result = TypeVar("Result")
 
 
 def partitions_for(rows: int) -> int:
-    """How many partitions to fit on. It depends on the data alone, so every cluster agrees."""
-    steps = math.ceil(rows / (_PARTITION_STEP * _MAX_ROWS_PER_PARTITION))
-    return max(1, min(steps * _PARTITION_STEP, rows // _MIN_ROWS_PER_PARTITION))
+    """How many partitions to fit on. It depends on the data alone, so every cluster agrees.
+
+    For each level of the trees, a task shuffles split statistics whose size is set by the forest,
+    not by its rows. Partitions therefore grow with the table, as far as memory allows.
+    """
+    wanted = max(math.sqrt(rows) / 100, rows / _MAX_ROWS_PER_PARTITION)
+    rounded = math.ceil(wanted / _PARTITION_STEP) * _PARTITION_STEP
+    return max(1, min(rounded, rows // _MIN_ROWS_PER_PARTITION))
 
 
 @contextmanager
@@ -45,7 +51,7 @@ def stable_layout(df: DataFrame, rows: int) -> Iterator[DataFrame]:
 def spread_for_scoring(df: DataFrame) -> DataFrame:
     """Deal out the rows of a table with fewer files than cores. Scoring costs far more than that."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, KEY) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores, KEY) if files.count_inputs(df) < cores else df
 
 
 def side_by_side(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL
@@ -15,6 +15,8 @@ from txnrisk.operators.evaluation import BY_RUN
 from txnrisk.operators.ordering import ordered_blocks
 from txnrisk.operators.ranking import class_counts
 
+_MERGED_AT_ONCE = 32
+
 
 def reliability(scored: DataFrame, bins: int = 10, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Mean score, observed fraud share and Brier score in equally wide score bins."""
@@ -45,40 +47,47 @@ def _pool_numbers(spans: pd.DataFrame) -> np.ndarray:
         frauds, txns = np.add.reduceat(frauds, rises), np.add.reduceat(txns, rises)
 
 
-def _pool_block(spans: pd.DataFrame) -> pd.DataFrame:
-    spans = spans.sort_values("low")
-    merges = dict.fromkeys(spans, "first") | {"high": "last", "txns": "sum", "frauds": "sum"}
+def _pool(spans: pd.DataFrame) -> pd.DataFrame:
+    spans = spans.sort_values("fraud_score")
+    merges = dict.fromkeys(spans, "first") | {"last_block": "last", "txns": "sum", "frauds": "sum"}
     return spans.groupby(_pool_numbers(spans)).agg(merges)
 
 
-def _fit_pools(pools: pd.DataFrame) -> pd.DataFrame:
-    pools = pools.sort_values("low")
-    totals = pools[["frauds", "txns"]].groupby(_pool_numbers(pools)).transform("sum")
-    return pools.assign(calibrated=totals["frauds"] / totals["txns"])
-
-
-def isotonic_map(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
+def isotonic_map(
+    scored: DataFrame, by: Sequence[str] = BY_RUN, merged_at_once: int = _MERGED_AT_ONCE
+) -> DataFrame:
     """Each distinct score with its value under the least-squares non-decreasing fit to the class.
 
     Pooling adjacent violators gives the same fit in whatever order it is done. So each block of
-    scores is pooled by itself, and only the pools meet in one task. A block of m rows leaves on
-    the order of m^(2/3) pools at worst, since their fraud shares are different fractions.
+    scores is pooled by itself, and the pools are then merged up a tree. A task sees one block, or
+    the pools that ``merged_at_once`` neighbours left. Those are few, since their fraud shares are
+    all different fractions.
     """
     counts = class_counts(scored, *by, "fraud_score").selectExpr(
         *by, "fraud_score", "frauds + normal AS txns", "frauds"
     )
     blocks = ordered_blocks(counts, by, [F.col("fraud_score")])
-    spans = blocks.selectExpr(
-        *by, "block", "fraud_score AS low", "fraud_score AS high", "txns", "frauds"
-    )
-    fitted = (
-        spans.groupBy(*by, "block")
-        .applyInPandas(_pool_block, spans.schema)
-        .groupBy(*by)
-        .applyInPandas(_fit_pools, f"{spans.schema.toDDL()}, calibrated double")
+    last_block = blocks.agg(F.max("block")).first()[0] or 0
+
+    spans = blocks.withColumn("last_block", F.col("block"))
+    pools, covered = spans.groupBy(*by, "block").applyInPandas(_pool, spans.schema), 1
+    while covered <= last_block:
+        covered *= merged_at_once
+        neighbours = pools.groupBy(*by, F.expr(f"block DIV {covered:d} AS branch"))
+        pools = neighbours.applyInPandas(_pool, spans.schema)
+
+    # A pool is marked at its lowest score in every block that it reaches, and a score takes the
+    # value of the last mark before it.
+    marks = pools.selectExpr(
+        *by,
+        "explode(sequence(block, last_block)) AS block",
+        "fraud_score",
+        "frauds / txns AS calibrated",
     )
+    marks_first = Window.partitionBy(*by, "block").orderBy("fraud_score", F.asc_nulls_first("txns"))
     return (
-        blocks.join(fitted.drop("txns", "frauds"), [*by, "block"])
-        .where("fraud_score BETWEEN low AND high")
-        .select(*by, "fraud_score", "txns", "frauds", "calibrated")
+        blocks.unionByName(marks, allowMissingColumns=True)
+        .withColumn("calibrated", F.last("calibrated", ignorenulls=True).over(marks_first))
+        .where("txns IS NOT NULL")
+        .drop("block")
     )

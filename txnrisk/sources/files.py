@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -54,6 +54,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_inputs(df: DataFrame) -> int:
+    """How many files a DataFrame reads. Unlike ``inputFiles``, this fetches none of their names."""
+    return len(df._jdf.inputFiles())
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if the path is taken."""
     file_system, location = _locate(spark, path)
