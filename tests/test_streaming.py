@@ -94,6 +94,50 @@ def test_streamed_scores_equal_batch_scores(spark, dirty_dir, tmp_path):
     assert_same_table(feed.accepted(table.read()), expected)
 
 
+def month_of_traffic(month):
+    """Twenty payments within one minute, each with a verdict an hour later."""
+    rng, start = random.Random(month), month * 30 * made_up.DAY
+    messages, verdicts = [], []
+    for number in range(month * 20, month * 20 + 20):
+        second = start + number % 20
+        identity = {"message_id": number, "txn_id": number, "received_at": made_up.instant(second)}
+        messages.append(made_up.payment(rng, second, **identity))
+        reported_at = made_up.instant(second + 3_600)
+        verdicts.append({"update_id": number, "txn_id": number, "reported_at": reported_at, "class": 1})
+    return {"txn_feed": messages, "label_updates": verdicts}
+
+
+@pytest.mark.parametrize(
+    ("transform", "names", "keys"),
+    [
+        (feed.feature_rows, ["txn_feed"], None),
+        (feed.match_verdicts, ["txn_feed", "label_updates"], None),
+        (feed.latest_versions, ["txn_feed"], ["txn_id"]),
+        (feed.hourly_volume, ["txn_feed"], ["hour_no"]),
+        (feed.daily_quality, ["txn_feed"], ["day_no"]),
+        (feed.merchant_slots, ["txn_feed"], ["merchant_id", "slot_no"]),
+    ],
+)
+def test_state_expires_beyond_a_horizon_and_repeats_stay_out(spark, tmp_path, transform, names, keys):
+    root = str(tmp_path / "table")
+    table = UpsertTable(spark, root, keys) if keys else AppendTable(spark, root)
+    folders = {name: str(tmp_path / name) for name in names}
+    for month in range(3):
+        for name in names:
+            # Every month delivers the first one's rows again.
+            rows = month_of_traffic(month)[name] + month_of_traffic(0)[name]
+            deliver(tmp_path / name, pa.Table.from_pylist(rows, made_up.SCHEMAS[name]), month)
+        streams = [inputs.watch_parquet(spark, folders[name], SCHEMAS[name]) for name in names]
+        query = table.start(transform(*streams, horizon="5 days"), SCHEDULE)
+        query.awaitTermination()
+
+    assert_same_table(table.read(), transform(*map(spark.read.parquet, folders.values())))
+    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert remembered["dedupeWithinWatermark"] == 20
+    # The join holds the last month's messages, and its verdicts once for each of four salts.
+    assert remembered.get("symmetricHashJoin", 100) == 100
+
+
 def test_a_resumed_backfill_neither_retrains_nor_repeats(spark, dirty_dir, tmp_path):
     first = jobs.stream_score_feed(spark, str(dirty_dir), str(tmp_path)).toArrow()
     assert_same_table(jobs.stream_score_feed(spark, str(dirty_dir), str(tmp_path)), first)

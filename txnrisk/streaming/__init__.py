@@ -1,5 +1,6 @@
 """Structured Streaming versions of the jobs, and the tables that they keep current.
 
-Messages can be redelivered days later and verdicts can take weeks, and none may be dropped, so
-these streams set no watermark. Their state lives in RocksDB and holds little more than keys.
+Messages can be redelivered days later and verdicts can take weeks. By default none is dropped, so
+the streams set no watermark; their state lives in RocksDB and holds little more than keys. A stream
+that runs for good is given a ``horizon`` instead, beyond which its state expires.
 """

@@ -2,6 +2,10 @@
 
 A redelivery repeats a whole message under its ``message_id``. A correction is a new message for
 a known ``txn_id``.
+
+Without a ``horizon``, every message id is remembered and no message is too late. With one, such as
+``'30 days'``, state stays as large as that much traffic, and a message received that long before
+the newest one is ignored.
 """
 
 from __future__ import annotations
@@ -24,14 +28,14 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
-def _once(messages: DataFrame) -> DataFrame:
-    return first_deliveries(messages, ["message_id"])
+def _once(messages: DataFrame, horizon: str | None) -> DataFrame:
+    return first_deliveries(messages, ["message_id"], horizon)
 
 
-def _triage(feed: DataFrame, options: FeatureOptions) -> DataFrame:
+def _triage(feed: DataFrame, options: FeatureOptions, horizon: str | None) -> DataFrame:
     """Each message once, prepared, with its ``status`` and, if it can't be scored, its original."""
     scorable = is_scorable(feature_columns(prepare(feed, options)))
-    originals = _once(feed).withColumns(
+    originals = _once(feed, horizon).withColumns(
         {"message": F.struct(*feed.columns), "bad_columns": cleaning.faulty_columns(feed)}
     )
     rejected = F.col("status") == QUARANTINED
@@ -42,16 +46,20 @@ def _triage(feed: DataFrame, options: FeatureOptions) -> DataFrame:
     )
 
 
-def feature_rows(feed: DataFrame, options: FeatureOptions = FeatureOptions()) -> DataFrame:
+def feature_rows(
+    feed: DataFrame, options: FeatureOptions = FeatureOptions(), horizon: str | None = None
+) -> DataFrame:
     """Each message's ``features``, as in training. See :func:`accepted` and :func:`quarantined`."""
     vector = feature_vector(feature_columns(prepare(feed, options)))
     features = F.when(F.col("status") == ACCEPTED, vector).alias("features")
-    return _triage(feed, options).select("message_id", KEY, features, "bad_columns", "message", "status")
+    return _triage(feed, options, horizon).select(
+        "message_id", KEY, features, "bad_columns", "message", "status"
+    )
 
 
-def scores(feed: DataFrame, model: FraudModel) -> DataFrame:
+def scores(feed: DataFrame, model: FraudModel, horizon: str | None = None) -> DataFrame:
     """Each message's score and prediction. See :func:`accepted` and :func:`quarantined`."""
-    return model.score(_triage(feed, model.options)).select(
+    return model.score(_triage(feed, model.options, horizon)).select(
         "message_id", KEY, "fraud_score", "prediction", "bad_columns", "message", "status"
     )
 
@@ -66,30 +74,32 @@ def quarantined(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status") == QUARANTINED).select("message.*", "bad_columns")
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
+def latest_versions(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each payment as its newest message has it, and how many messages it has had."""
     details = ["merchant_id", "time_seconds", "amount"]
-    messages = _once(cleaning.flatten_time(feed).select(KEY, *MESSAGE_ORDER, *details))
+    messages = _once(cleaning.flatten_time(feed).select(KEY, *MESSAGE_ORDER, *details), horizon)
     newest = messages.groupBy(KEY).agg(
         F.max(F.struct(*MESSAGE_ORDER, *details)).alias("newest"), F.count("*").alias("versions")
     )
     return newest.select(KEY, *(f"newest.{name}" for name in ("message_id", *details)), "versions")
 
 
-def hourly_volume(feed: DataFrame, late_after_seconds: int = clock.HOUR) -> DataFrame:
+def hourly_volume(
+    feed: DataFrame, late_after_seconds: int = clock.HOUR, horizon: str | None = None
+) -> DataFrame:
     """Messages and money per hour of payment time. A late message still counts in its own hour."""
     seconds = F.col("time_seconds")
     timed = cleaning.flatten_time(feed).where(seconds.isNotNull())
     # In decimals, a junk time can't overflow when it is turned into microseconds.
     deadline = (seconds.cast("decimal(20, 0)") + late_after_seconds) * clock.MICROS
     messages = timed.select(
-        "message_id",
+        *MESSAGE_ORDER,
         clock.period_no(seconds, clock.HOUR).alias("hour_no"),
         "amount",
         (clock.clock_micros(F.col("received_at")) > deadline).alias("is_late"),
     )
     return (
-        _once(messages)
+        _once(messages, horizon)
         .groupBy("hour_no")
         .agg(
             F.count("*").alias("messages"),
@@ -99,11 +109,11 @@ def hourly_volume(feed: DataFrame, late_after_seconds: int = clock.HOUR) -> Data
     )
 
 
-def daily_quality(feed: DataFrame) -> DataFrame:
+def daily_quality(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     """Per day of arrival: deliveries, distinct messages, and the messages that can't be scored."""
     arrival = clock.clock_micros(F.col("received_at"))
     deliveries = cleaning.repair(feed).select(
-        "message_id",
+        *MESSAGE_ORDER,
         clock.period_no(arrival, clock.DAY * clock.MICROS).alias("day_no"),
         F.expr("time_seconds IS NULL AS bad_time"),
         F.expr(f"{all_finite(COMPONENTS)} IS NOT TRUE AS bad_component"),
@@ -111,7 +121,7 @@ def daily_quality(feed: DataFrame) -> DataFrame:
     )
     # A stream has no distinct count. One aggregation over all deliveries and, beside them, the
     # first delivery of each message gives both counts.
-    messages = _once(deliveries).withColumn("is_message", F.lit(True))
+    messages = _once(deliveries, horizon).drop(*MESSAGE_ORDER).withColumn("is_message", F.lit(True))
     every_delivery = deliveries.select("day_no", F.lit(False).alias("is_message"))
     return (
         messages.unionByName(every_delivery, allowMissingColumns=True)
@@ -125,37 +135,52 @@ def daily_quality(feed: DataFrame) -> DataFrame:
     )
 
 
-def merchant_slots(feed: DataFrame) -> DataFrame:
+def merchant_slots(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     """Distinct payments per merchant and minute, from which ``velocity.bursts`` builds bursts.
 
     Keeping minutes rather than sessions as state spreads a busy merchant over all tasks, and lets
     a payment that comes weeks late still join two bursts into one.
     """
-    events = cleaning.flatten_time(feed).select("merchant_id", KEY, "time_seconds")
-    return velocity.activity_slots(first_deliveries(events.dropna(), events.columns))
+    event = ["merchant_id", KEY, "time_seconds"]
+    events = cleaning.flatten_time(feed).select(*event, "received_at").dropna(subset=event)
+    return velocity.activity_slots(first_deliveries(events, event, horizon))
 
 
 def match_verdicts(
-    feed: DataFrame, updates: DataFrame, days_before: int = 1, days_after: int = 7, salts: int = 4
+    feed: DataFrame,
+    updates: DataFrame,
+    days_before: int = 1,
+    days_after: int = 7,
+    salts: int = 4,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Pairs of a message and a verdict on its payment, reported within the given days of it.
 
     A payment's messages are spread over ``salts`` join keys, and its verdicts, which are far fewer,
     are repeated for each. Raise it if single payments get a large share of all messages.
     """
-    messages = _once(feed.select("message_id", KEY, "received_at", "amount")).withColumn(
+    messages = _once(feed.select("message_id", KEY, "received_at", "amount"), horizon).withColumn(
         "salt", F.pmod(F.hash("message_id"), F.lit(salts))
     )
     decided = updates.where(is_labelled()).select("update_id", KEY, "reported_at", LABEL)
-    verdicts = first_deliveries(decided, ["update_id"]).withColumn(
+    verdicts = first_deliveries(decided, ["update_id"], horizon, "reported_at").withColumn(
         "salt", F.explode(F.lit(list(range(salts))))
     )
+    pairs = messages.join(verdicts, [KEY, "salt"])
+    if horizon:
+        # Only a bound in this form tells Spark when a waiting row can go. Its days follow the
+        # session's time zone, so it is a day wider than the exact one.
+        pairs = pairs.where(
+            f"""reported_at >= received_at - INTERVAL {days_before + 1:d} DAYS
+                AND reported_at <= received_at + INTERVAL {days_after + 1:d} DAYS"""
+        )
     delay = F.unix_micros("reported_at") - F.unix_micros("received_at")
     day = clock.DAY * clock.MICROS
-    return (
-        messages.join(verdicts, [KEY, "salt"])
-        .where(delay.between(-days_before * day, days_after * day))
-        .select(
-            "message_id", "update_id", KEY, "amount", LABEL, (delay / clock.MICROS).alias("delay_seconds")
-        )
+    return pairs.where(delay.between(-days_before * day, days_after * day)).select(
+        "message_id",
+        "update_id",
+        KEY,
+        "amount",
+        LABEL,
+        (delay / clock.MICROS).alias("delay_seconds"),
     )

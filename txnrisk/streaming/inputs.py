@@ -65,7 +65,7 @@ def replay_table(
     """
     size = files.total_bytes(spark, path)
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
+    if files.count_inputs(table) < batches:
         slices = OutputFolder(spark, work_dir)
         if slices.latest() is None:
             with slices.publish() as version:
@@ -78,7 +78,7 @@ def replay_table(
         min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_STATE_PARTITION + 1),
         size // _MAX_BYTES_PER_STATE_PARTITION,
     )
-    stream = watch_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    stream = watch_parquet(spark, path, schema, math.ceil(files.count_inputs(table) / batches))
     return Replay(stream, Schedule(state_partitions=partitions))
 
 

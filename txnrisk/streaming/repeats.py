@@ -17,12 +17,24 @@ def _thin(keys: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch if len(firsts) == batch.num_rows else batch.take(firsts.to_numpy())
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_deliveries(
+    rows: DataFrame,
+    keys: Sequence[str],
+    horizon: str | None = None,
+    event_time: str = "received_at",
+) -> DataFrame:
     """One row per key, however far apart its repeats come. Rows with equal keys must be copies.
 
+    With a ``horizon`` such as ``'30 days'``, a stream forgets a key once it has seen an
+    ``event_time`` that much later, and ignores rows that old.
+
     On a stream, ``dropDuplicates`` has no step before its shuffle, so a retry storm would send all
     copies of a row to one task. Each task therefore first drops the repeats within its own batches.
     """
-    if rows.isStreaming:
-        rows = rows.mapInArrow(partial(_thin, list(keys)), rows.schema)
-    return rows.dropDuplicates(list(keys))
+    keys = list(keys)
+    if not rows.isStreaming:
+        return rows.dropDuplicates(keys)
+    thinned = rows.mapInArrow(partial(_thin, keys), rows.schema)
+    if horizon is None:
+        return thinned.dropDuplicates(keys)
+    return thinned.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)

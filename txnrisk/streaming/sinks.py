@@ -88,10 +88,25 @@ class _VersionedTable(_StreamTable):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.output = OutputFolder(spark, root)
+        self._last_batch_no = -1
+        self._live_versions = 0
 
-    def _has_batch(self, batch_no: int) -> bool:
-        latest = self.output.latest()
-        return latest is not None and latest.number >= batch_no
+    def _start(
+        self, writer: DataStreamWriter, schema: StructType, schedule: Schedule
+    ) -> StreamingQuery:
+        # The versions are listed once here. A batch then costs the same however many came before.
+        live = self.output.live()
+        self._last_batch_no = live[-1].number if live else -1
+        self._live_versions = len(live)
+        return super()._start(writer, schema, schedule)
+
+    def _publish(
+        self, rows: DataFrame, batch_no: int, increment: bool, partition_by: Sequence[str] = ()
+    ) -> None:
+        with self.output.publish(batch_no, increment) as version:
+            version.write(_ROWS, rows, partition_by)
+        self._last_batch_no = batch_no
+        self._live_versions = self._live_versions + 1 if increment else 1
 
 
 class BatchLog(_VersionedTable):
@@ -111,9 +126,8 @@ class BatchLog(_VersionedTable):
         """
 
         def append(batch: DataFrame, batch_no: int) -> None:
-            if not self._has_batch(batch_no):
-                with self.output.publish(batch_no, increment=True) as version:
-                    version.write(_ROWS, derive(batch), partition_by)
+            if batch_no > self._last_batch_no:
+                self._publish(derive(batch), batch_no, increment=True, partition_by=partition_by)
 
         return self._start(stream.writeStream.foreachBatch(append), StructType.fromDDL(schema), schedule)
 
@@ -147,16 +161,15 @@ class UpsertTable(_VersionedTable):
         return self._newest(self._stored()).drop("batch_no")
 
     def _upsert(self, changes: DataFrame, batch_no: int) -> None:
-        if self._has_batch(batch_no):
+        if batch_no <= self._last_batch_no:
             # A replayed batch has nothing to store, but its state is only saved once it is computed.
             changes.write.format("noop").mode("append").save()
             return
         rows = self._numbered(changes, batch_no)
-        compact = len(self.output.live()) >= self.compact_every
+        compact = self._live_versions >= self.compact_every
         if compact:
             rows = self._newest(rows.unionByName(self._stored()))
-        with self.output.publish(batch_no, increment=not compact) as version:
-            version.write(_ROWS, rows)
+        self._publish(rows, batch_no, increment=not compact)
 
     @staticmethod
     def _numbered(rows: DataFrame, batch_no: int) -> DataFrame:
