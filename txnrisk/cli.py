@@ -10,12 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from txnrisk.models.classifier import ForestSettings
+from txnrisk.models.promotion import ModelStore
 from txnrisk.operators.features import FeatureOptions
 from txnrisk.plans import registry
+from txnrisk.plans.ingest.uploads import watch_folder
+from txnrisk.plans.reporting.outputs import refresh_dashboard
 from txnrisk.plans.training.model_job import JobSettings, run_csv_job, run_model_job
 from txnrisk.session import build_session
 from txnrisk.sources.exports import METRICS
+from txnrisk.sources.manifests import read_manifest_files
 from txnrisk.sources.versions import OutputFolder, Version
+from txnrisk.streaming import feed
+from txnrisk.streaming.inputs import FEED_SCHEMA, watch_parquet
+from txnrisk.streaming.sinks import AppendTable, BatchLog, Schedule
 
 
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
@@ -33,6 +40,12 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the table and its checkpoint")
+    parser.add_argument("--every", help="keep running, with a batch this often, e.g. '1 minute'")
+    parser.add_argument("--max-files", type=int, help="most files to take in one batch")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description="Card-fraud detection on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -51,6 +64,24 @@ def _parser() -> argparse.ArgumentParser:
     _add_model_options(csv)
     csv.set_defaults(action=_csv_job)
 
+    watch = commands.add_parser("watch-uploads", help="append new CSV files to a table, each once")
+    watch.add_argument("--raw", required=True, help="folder tree in which uploads appear")
+    _add_stream_options(watch)
+    watch.set_defaults(action=_watch_uploads)
+
+    score = commands.add_parser("score-feed", help="score new payment messages with a saved model")
+    score.add_argument("--feed", required=True, help="folder in which Parquet files appear")
+    score.add_argument("--models", required=True, help="output folder of a job that saved a model")
+    score.add_argument("--horizon", help="forget and ignore messages this old, e.g. '30 days'")
+    _add_stream_options(score)
+    score.set_defaults(action=_score_feed)
+
+    dashboard = commands.add_parser("dashboard", help="build the dashboard's tables from manifests")
+    dashboard.add_argument("manifests", nargs="+", metavar="MANIFEST", help="entry-style JSON file")
+    dashboard.add_argument("--root", required=True, help="folder that holds the exports they name")
+    dashboard.add_argument("--output", required=True, help="folder for the dashboard's tables")
+    dashboard.set_defaults(action=_dashboard)
+
     run = commands.add_parser("run", help="run one of the ready-made jobs")
     run.add_argument("job", choices=sorted(registry.all_jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
@@ -89,6 +120,24 @@ def _csv_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_metrics(run_csv_job(spark, args.raw, args.processed, args.output, args.database, settings))
 
 
+def _watch_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = BatchLog(spark, args.output)
+    watch_folder(spark, args.raw, table, Schedule(args.every), args.max_files).awaitTermination()
+
+
+def _score_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    messages = watch_parquet(spark, args.feed, FEED_SCHEMA, args.max_files)
+    scores = feed.scores(messages, ModelStore(spark, args.models).load(), args.horizon)
+    table = AppendTable(spark, args.output)
+    table.start(scores, Schedule(args.every), partition_by=["status"]).awaitTermination()
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    version = refresh_dashboard(read_manifest_files(spark, args.manifests), args.root, args.output)
+    version.read("headline").show(truncate=False)
+    print(f"Published {version.folder()}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = registry.all_jobs()[args.job]
     accepted = inspect.signature(job).parameters

@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import os.path
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.delimited import Dialect, fields_if_complete
@@ -54,6 +55,12 @@ class Selection:
     """``manifest_id``, ``problem`` and the ``location`` concerned, if any."""
 
 
+def read_manifest_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Manifest documents as a table of ``manifest_id``, counted from 1, and ``body``."""
+    bodies = [files.read_text(spark, path) for path in paths]
+    return small_table(spark, enumerate(bodies, start=1), "manifest_id bigint, body string")
+
+
 def _parse(manifests: DataFrame) -> DataFrame:
     # Spark stops reading at the end of the first JSON value. Inside a list, trailing text shows.
     is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
