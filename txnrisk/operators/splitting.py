@@ -7,12 +7,15 @@ key: it needs no sort, and no row moves when the table grows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.functions.numbers import quoted
 from txnrisk.functions.rates import percent
+from txnrisk.operators.features import feature_columns, is_usable
 from txnrisk.operators.ordering import running_totals
 
 SEED = 42
@@ -69,3 +72,49 @@ def split_sizes(rows: DataFrame, side: str = "split") -> DataFrame:
     return groups.select(
         side, LABEL, "txns", class_pct.alias("class_pct"), "min_txn_id", "max_txn_id"
     )
+
+
+def row_counts(prepared: DataFrame, side: Column) -> DataFrame:
+    """One row: the ``total``, ``fraud``, ``normal``, ``usable``, ``training`` and ``test`` rows."""
+    usable_side = F.when(is_usable(feature_columns(prepared)), side)
+    return prepared.select(LABEL, usable_side.alias("side")).selectExpr(
+        "count(*) AS total",
+        f"count_if({LABEL} = 1) AS fraud",
+        f"count_if({LABEL} = 0) AS normal",
+        "count(side) AS usable",
+        f"count_if(side = '{TRAIN}') AS training",
+        f"count_if(side = '{TEST}') AS test",
+    )
+
+
+def contamination(usable: DataFrame, side: Column, columns: Sequence[str]) -> DataFrame:
+    """Per class: the test rows, and those that equal a training row in all the given columns.
+
+    A model has in effect seen such a row, so it flatters the test if its copy has the same class
+    and spoils it if not. Copies are merged before the shuffle, and never paired.
+    """
+    copies = (
+        usable.withColumn("side", side)
+        .groupBy(*columns)
+        .agg(
+            *(
+                F.expr(f"count_if(side = '{name}' AND {LABEL} = {label}) AS {name}_{label}")
+                for name in (TRAIN, TEST)
+                for label in (0, 1)
+            )
+        )
+    )
+    by_class = copies.selectExpr(
+        "stack(2, 0L, test_0, train_0, train_1, 1L, test_1, train_1, train_0)"
+        f" AS ({LABEL}, tested, same, other)"
+    )
+    return (
+        by_class.where("tested > 0")
+        .groupBy(LABEL)
+        .agg(
+            F.sum("tested").alias("test_txns"),
+            F.expr("sum(if(same + other > 0, tested, 0)) AS seen_txns"),
+            F.expr("sum(if(other > 0, tested, 0)) AS contradicted_txns"),
+        )
+        .withColumn("seen_pct", percent("seen_txns", "test_txns"))
+    )

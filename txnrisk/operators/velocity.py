@@ -1,7 +1,7 @@
-"""How fast payments follow each other at a merchant.
+"""A merchant's recent past: how fast its payments follow each other, and how many were fraud.
 
 One merchant can hold a large share of all payments, so no window here spans a merchant's rows.
-They are first counted per second or minute, and windows then cover one hour or one day of those.
+They are first counted per second, minute or day, and windows then cover those counts.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.columns import KEY
+from txnrisk.columns import KEY, LABEL
 from txnrisk.functions import clock
 from txnrisk.functions.amounts import total_paid
+from txnrisk.functions.rates import is_labelled, percent
 
 BURST_GAP_SECONDS = 60
 BURST_MIN_EVENTS = 3
@@ -19,6 +20,23 @@ BURST_MIN_EVENTS = 3
 _SALTS = 32
 
 
+def _salted(txns: DataFrame) -> DataFrame:
+    return txns.withColumn("salt", F.pmod(F.hash(KEY), F.lit(_SALTS)))
+
+
+def _salts_present() -> Column:
+    return F.expr("bit_or(shiftleft(1L, salt)) AS salts")
+
+
+def _join_back(salted: DataFrame, measures: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each payment its group's measures, without sending a huge group to one task.
+
+    Each group has noted, as bits, which salts its payments have, and is repeated for those alone.
+    """
+    repeated = measures.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(repeated.where("getbit(salts, salt) = 1"), [*keys, "salt"], "left")
+
+
 def last_hour_activity(txns: DataFrame) -> DataFrame:
     """For each payment, its merchant's payments in the 3,600 seconds before, and the gap to the last.
 
@@ -27,14 +45,12 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
     """
     second = F.col("time_seconds")
     hour_no = clock.period_no(second, clock.HOUR)
-    # Even one second can hold a flood of copies, so the results are joined back under a salt. Each
-    # second notes, as bits, which salts its payments have, and is repeated for those alone.
-    salted = txns.withColumn("salt", F.pmod(F.hash(KEY), F.lit(_SALTS)))
+    salted = _salted(txns)
     known = salted.where("merchant_id IS NOT NULL AND time_seconds IS NOT NULL")
     seconds = known.groupBy("merchant_id", "time_seconds").agg(
         F.count("*").alias("txns"),
         total_paid(F.col("amount")).alias("amount"),
-        F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
+        _salts_present(),
     )
 
     # The hour before a payment is the start of its own clock hour and the end of the previous one.
@@ -74,14 +90,43 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
         "merchant_id",
         "time_seconds",
         "salts",
-        F.explode(F.lit(list(range(_SALTS)))).alias("salt"),
         "txns_last_hour",
         "amount_last_hour",
         (second - F.coalesce("last_in_hour", "last_before_hour")).alias("seconds_since_last"),
     )
-    return salted.join(
-        measures.where("getbit(salts, salt) = 1"), ["merchant_id", "time_seconds", "salt"], "left"
-    ).select(KEY, "txns_last_hour", "amount_last_hour", "seconds_since_last")
+    return _join_back(salted, measures, ["merchant_id", "time_seconds"]).select(
+        KEY, "txns_last_hour", "amount_last_hour", "seconds_since_last"
+    )
+
+
+def fraud_history(txns: DataFrame, days: int = 28, delay_days: int = 7) -> DataFrame:
+    """For each payment, its merchant's labelled payments and frauds on ``days`` whole days.
+
+    Those end ``delay_days`` whole days before the payment's own, because a class is not known until
+    a payment has had time to be disputed. All measures are null without a merchant or a time.
+    """
+    salted = _salted(txns).withColumn("day_no", clock.period_no(F.col("time_seconds"), clock.DAY))
+    daily = (
+        salted.where("merchant_id IS NOT NULL AND day_no IS NOT NULL")
+        .groupBy("merchant_id", "day_no")
+        .agg(
+            F.count_if(is_labelled()).alias("txns"),
+            F.count_if(F.col(LABEL) == 1).alias("frauds"),
+            _salts_present(),
+        )
+    )
+    by_day = Window.partitionBy("merchant_id").orderBy("day_no")
+    settled = by_day.rangeBetween(-delay_days - days, -delay_days - 1)
+    measures = daily.select(
+        "merchant_id",
+        "day_no",
+        "salts",
+        F.coalesce(F.sum("txns").over(settled), F.lit(0)).alias("past_txns"),
+        F.coalesce(F.sum("frauds").over(settled), F.lit(0)).alias("past_frauds"),
+    )
+    return _join_back(salted, measures, ["merchant_id", "day_no"]).select(
+        KEY, "past_txns", "past_frauds", percent("past_frauds", "past_txns").alias("past_fraud_pct")
+    )
 
 
 def activity_slots(events: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:

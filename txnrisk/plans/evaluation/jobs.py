@@ -80,6 +80,11 @@ def threshold_for_false_positive_budget(spark: SparkSession, data_dir: str) -> D
     return ranking.threshold_for_budget(predictions(spark, data_dir))
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the threshold at which each run saves the most money, if checking a flag costs 5."""
+    return ranking.cheapest_threshold(predictions(spark, data_dir))
+
+
 def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much fraud is found by checking each further tenth of the payments."""
     return ranking.gains(predictions(spark, data_dir))

@@ -83,6 +83,17 @@ def keyed_split_sizes(
     return splitting.split_sizes(version.read("rows"))
 
 
+def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that the model job would read, keep, train on and test, without training."""
+    return splitting.row_counts(prepare(transactions(spark, data_dir)), splitting.keyed_side())
+
+
+def split_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the test rows with a copy among the training rows, since those bias the metrics."""
+    rows = usable_transactions(spark, data_dir)
+    return splitting.contamination(rows, splitting.keyed_side(), [*MEASURES, "time_seconds"])
+
+
 def feature_class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far apart frauds and normal payments lie in each feature."""
     rows = usable_transactions(spark, data_dir)
@@ -110,3 +121,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each payment what its merchant took in the hour before, without looking ahead."""
     return velocity.last_hour_activity(repaired_transactions(spark, data_dir))
+
+
+def merchant_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each payment its merchant's fraud rate over four weeks whose classes were known by then."""
+    return velocity.fraud_history(repaired_transactions(spark, data_dir))

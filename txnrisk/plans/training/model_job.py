@@ -6,14 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL, MEASURES, MIXED_TYPE, RAW_COLUMNS
 from txnrisk.models.classifier import ForestSettings, train_forest
 from txnrisk.models.fitting import spread_for_scoring
 from txnrisk.operators import splitting
 from txnrisk.operators.evaluation import metrics_table
-from txnrisk.operators.features import FeatureOptions, feature_columns, is_usable, prepare, usable_rows
+from txnrisk.operators.features import FeatureOptions, prepare, usable_rows
 from txnrisk.plans.ingest.uploads import crawl_folder
 from txnrisk.sources import files
 from txnrisk.sources.exports import METRICS, PREDICTIONS
@@ -82,26 +81,11 @@ def run_csv_job(
     return _train_and_publish("csv-job", staged, splitting.random_side(), output_dir, settings)
 
 
-def _count_rows(prepared: DataFrame, side: Column) -> dict[str, int]:
-    rows = prepared.select(
-        LABEL, F.when(is_usable(feature_columns(prepared)), side).alias("side")
-    )
-    counts = rows.selectExpr(
-        "count(*) AS total",
-        f"count_if({LABEL} = 1) AS fraud",
-        f"count_if({LABEL} = 0) AS normal",
-        "count(side) AS usable",
-        f"count_if(side = '{splitting.TRAIN}') AS training",
-        f"count_if(side = '{splitting.TEST}') AS test",
-    )
-    return counts.first().asDict()
-
-
 def _train_and_publish(
     job_name: str, prepared: DataFrame, side: Column, output_dir: str, settings: JobSettings
 ) -> Version:
     spark = prepared.sparkSession
-    counts = _count_rows(prepared, side)
+    counts = splitting.row_counts(prepared, side).first().asDict()
     logger.info("%s: rows %s", job_name, counts)
 
     training, test = splitting.sides(usable_rows(prepared), side)

@@ -38,3 +38,9 @@ def apply_label_updates(
         version.write("transactions", updates.apply_verdicts(table, verdicts))
         version.write("changes", updates.label_changes(table, verdicts))
     return version.read("changes")
+
+
+def verdict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days verdicts take, to tell how long a payment must wait before it is learned."""
+    feed = read_table(spark, data_dir, "txn_feed")
+    return updates.verdict_delays(feed, read_table(spark, data_dir, "label_updates"))
