@@ -62,8 +62,12 @@ def _plain_type(data_type: pa.DataType) -> str:
 
 def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any row order and up to floating-point error."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
-    found, wanted = ([(item.name, _plain_type(item.type)) for item in side.schema] for side in tables)
+    tables = [
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    ]
+    found, wanted = (
+        [(item.name, _plain_type(item.type)) for item in side.schema] for side in tables
+    )
     assert found == wanted
     found, wanted = (sorted(side.to_pylist(), key=_sort_key) for side in tables)
     assert len(found) == len(wanted)

@@ -42,7 +42,8 @@ SCHEMAS = {
     ),
     "run_predictions": pa.schema(
         [(name, pa.int64()) for name in ("run_id", "txn_id", "merchant_id")]
-        + [(name, pa.float64()) for name in "time_seconds amount class prediction fraud_score".split()]
+        + [(name, pa.float64()) for name in ("time_seconds", "amount", "class")]
+        + [(name, pa.float64()) for name in ("prediction", "fraud_score")]
     ),
     "model_runs": pa.schema(
         [
@@ -86,7 +87,9 @@ def payment(rng: random.Random, second: int, fraud: bool = False, **changes) ->
     return {
         "merchant_id": 1 if rng.random() < 0.4 else rng.randrange(2, 12),
         "time": {"long": second, "string": None},
-        **{name: str(value) if name in TEXT_COMPONENTS else value for name, value in values.items()},
+        **{
+            name: str(value) if name in TEXT_COMPONENTS else value for name, value in values.items()
+        },
         "amount": 1.0 if rng.random() < 0.35 else round(rng.lognormvariate(3.5, 1.5), 2),
         **changes,
     }
@@ -109,12 +112,17 @@ def _soiled(rng: random.Random, rows: list[dict]) -> list[dict]:
 def _clustered_second(rng: random.Random, first_day: int, days: int) -> int:
     """Half of all times crowd around midnights, so that hours and bursts straddle their edges."""
     midnight = (first_day + rng.randrange(days)) * DAY
-    return midnight + (rng.randrange(-4, 5) * rng.choice((30, 61, 900)) if rng.random() < 0.5 else rng.randrange(DAY))
+    if rng.random() < 0.5:
+        return midnight + rng.randrange(-4, 5) * rng.choice((30, 61, 900))
+    return midnight + rng.randrange(DAY)
 
 
 def card_txns(rng: random.Random, count: int = 500) -> list[dict]:
     labels = rng.choices((0, 1, None, -1, 2), (80, 14, 4, 1, 1), k=count)
-    rows = [payment(rng, _clustered_second(rng, 0, 22), label == 1) | {"class": label} for label in labels]
+    rows = [
+        payment(rng, _clustered_second(rng, 0, 22), label == 1) | {"class": label}
+        for label in labels
+    ]
     _soiled(rng, rows)
     copies = [*rng.sample(rows, 60), *[rows[0]] * 30]
     rows += [row | {"class": rng.choice((row["class"], row["class"], 0, 1))} for row in copies]
@@ -171,9 +179,12 @@ def run_predictions(rng: random.Random) -> list[dict]:
                     "txn_id": txn_id,
                     "merchant_id": rng.choice((None, 1, 2)),
                     "time_seconds": rng.choice(
-                        (*_ODD_DOUBLES, -0.5, *[5.0] * 6, *(rng.uniform(0, 25 * DAY) for _ in range(9)))
+                        (*_ODD_DOUBLES, -0.5, *[5.0] * 6)
+                        + tuple(rng.uniform(0, 25 * DAY) for _ in range(9))
+                    ),
+                    "amount": rng.choice(
+                        (*_ODD_AMOUNTS, *(rng.uniform(0, 700) for _ in range(10)))
                     ),
-                    "amount": rng.choice((*_ODD_AMOUNTS, *(rng.uniform(0, 700) for _ in range(10)))),
                     "class": label,
                     "prediction": float(score > 0.5),
                     "fraud_score": score,
@@ -201,13 +212,16 @@ def upload_files(rng: random.Random) -> dict[str, list[str]]:
 
     def line(names: list[str], **changes: str) -> str:
         fraud = rng.random() < 0.15
-        row = payment(rng, 0, fraud) | {"time": rng.randrange(DAY), "class": int(fraud), "note": "ok"}
+        row = payment(rng, 0, fraud) | {
+            "time": rng.randrange(DAY), "class": int(fraud), "note": "ok"
+        }
         return ",".join(str((row | changes).get(name.strip(' "').lower(), "")) for name in names)
 
     def upload(names: list[str], count: int, mark: str = "") -> list[str]:
         header = ",".join(names)
         faults = [
-            *({"time": text} for text in ("", '""', " ", " +7 ", '"8"', "7.0", '" 1e+05"', "9" * 19)),
+            *({"time": text} for text in ("", '""', " ", " +7 ", '"8"')),
+            *({"time": text} for text in ("7.0", '" 1e+05"', "9" * 19)),
             *({"v9": text} for text in ODD_TEXTS if "," not in text),
             {"v2": '"1,5"', "amount": "?"},
             {"amount": '"-0.5"'},
@@ -217,7 +231,9 @@ def upload_files(rng: random.Random) -> dict[str, list[str]]:
         ]
         good = [line(names) for _ in range(count)]
         broken = ["", "   ", header, good[0], good[1][:40], good[1] + "," + good[2], ","]
-        body = good + broken + [line(names, **fault) for fault in rng.sample(faults, min(count, len(faults)))]
+        body = good + broken + [
+            line(names, **fault) for fault in rng.sample(faults, min(count, len(faults)))
+        ]
         return [mark + header, *rng.sample(body, len(body))]
 
     with_note = upload([*usual, "Note"], 60)
@@ -243,7 +259,9 @@ def export_files(rng: random.Random) -> dict[str, list[str]]:
 
         names = joined("Time_seconds", "Amount", "class", "prediction")
         good = [
-            joined(float(n), rng.choice(_ODD_AMOUNTS[4:]), rng.choice((0.0, 1.0)), rng.choice((0, 1)))
+            joined(
+                float(n), rng.choice(_ODD_AMOUNTS[4:]), rng.choice((0.0, 1.0)), rng.choice((0, 1))
+            )
             for n in range(count)
         ]
         mark = quote or '"'
@@ -336,7 +354,7 @@ def write_dirty_tables(folder: Path, seed: int = 7) -> None:
 
 
 def forget_last_commit(table_dir: Path) -> None:
-    """Leave a stream's checkpoint as a stop would that came just after its last batch was stored."""
+    """Leave a stream's checkpoint as if it had stopped just after storing its last batch."""
     commits = table_dir / "_checkpoint" / "commits"
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):

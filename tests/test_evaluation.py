@@ -102,7 +102,9 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark):
         rates = 100 * caught / (caught + (samples == error_cell).sum(axis=1))
         row = found[metric]
         assert (row.denominator, row.estimate_pct) == (denominator, 100 * tp / denominator)
-        assert [row.low_pct, row.high_pct] == pytest.approx(np.percentile(rates, [2.5, 97.5]), abs=1)
+        assert [row.low_pct, row.high_pct] == pytest.approx(
+            np.percentile(rates, [2.5, 97.5]), abs=1
+        )
 
 
 def test_bootstrap_is_repeatable_and_skips_undefined_rates(spark, dirty_dir):

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from txnrisk.columns import FEATURES
 from txnrisk.operators import cleaning, splitting
-from txnrisk.operators.features import FeatureOptions, assemble, feature_columns, prepare, usable_rows
+from txnrisk.operators.features import (
+    FeatureOptions,
+    assemble,
+    feature_columns,
+    prepare,
+    usable_rows,
+)
 from txnrisk.operators.scaling import fit_scaler
 from txnrisk.plans.features import jobs
 from txnrisk.plans.inputs import usable_transactions
@@ -32,7 +38,8 @@ def raw(spark):
         (9, (10, None), "NaN", 20.0),
         (10, (10, None), "inf", 20.0),
     ]
-    schema = "TXN_ID int, Time struct<long:bigint,string:string>, V9 string, Amount double, Class string"
+    schema = """TXN_ID int, Time struct<long:bigint,string:string>, V9 string, Amount double,
+                Class string"""
     return small_table(spark, [(*row, str(row[0] % 2)) for row in rows], schema)
 
 
@@ -42,7 +49,9 @@ def column(df, name):
 
 def test_types_are_repaired_and_features_derived(raw):
     prepared = prepare(raw)
-    assert column(prepared, "time_seconds") == [0, 431_999, 432_000, 604_799, 604_800, 10, None, 10, 10, 10]
+    assert column(prepared, "time_seconds") == [
+        0, 431_999, 432_000, 604_799, 604_800, 10, None, 10, 10, 10
+    ]
     assert column(prepared, "v9") == pytest.approx(
         [0.5, 2, 1e5, 1, 1, 1, 1, None, math.nan, math.inf], nan_ok=True
     )
@@ -91,7 +100,9 @@ def test_names_that_differ_only_in_case_are_refused(spark):
 
 
 def test_the_label_and_the_ids_are_never_features(spark, dirty_dir):
-    table = spark.range(1).selectExpr("id AS CLASS", "id AS Txn_Id", "id AS merchant_id", "id AS v1")
+    table = spark.range(1).selectExpr(
+        "id AS CLASS", "id AS Txn_Id", "id AS merchant_id", "id AS v1"
+    )
     assert feature_columns(table) == ["v1"]
     assert feature_columns(usable_transactions(spark, str(dirty_dir))) == list(FEATURES)
 
@@ -132,7 +143,9 @@ def test_a_side_depends_on_the_key_alone(spark, side):
 
 def test_copies_get_keys_of_their_own_whatever_the_layout(spark, many_partitions):
     def keyed(partitions):
-        rows = spark.range(0, 3_000, numPartitions=partitions).selectExpr("if(id % 3 = 0, -1, id % 900) AS a")
+        rows = spark.range(0, 3_000, numPartitions=partitions).selectExpr(
+            "if(id % 3 = 0, -1, id % 900) AS a"
+        )
         return rows_of(splitting.with_row_key(rows))
 
     assert keyed(1) == keyed(6)

@@ -28,7 +28,9 @@ def upload_files():
 
 
 def archive_of(spark, files):
-    rows = [(path, n, line) for path, lines in files.items() for n, line in enumerate(lines, start=1)]
+    rows = [
+        (path, n, line) for path, lines in files.items() for n, line in enumerate(lines, start=1)
+    ]
     return small_table(spark, rows, "file_path string, line_no bigint, line string")
 
 
@@ -37,7 +39,9 @@ def typed_from_archive(spark, files):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_tree_reads_like_its_archive_when_files_are_split(spark, upload_files, tmp_path, line_end):
+def test_a_tree_reads_like_its_archive_when_files_are_split(
+    spark, upload_files, tmp_path, line_end
+):
     made_up.write_files(tmp_path / "up loads+", upload_files, line_end)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
         staged = ingest_folder(spark, str(tmp_path / "up loads+"), str(tmp_path / "staged"))
@@ -50,16 +54,22 @@ def test_unpacking_spreads_a_large_file_and_keeps_its_first_line(spark, many_par
     found = text_files.read_tree(spark, str(tmp_path / "tree"))
     assert found.heads.where("file_path = 'a/bïg.csv'").count() > 4
     lines = found.lines_with(found.heads).select("file_path", "first_line", "line")
-    assert rows_of(lines) == sorted((path, text[0], line) for path, text in files.items() for line in text)
+    assert rows_of(lines) == sorted(
+        (path, text[0], line) for path, text in files.items() for line in text
+    )
 
 
 def test_bad_lines_are_quarantined_with_their_reason(spark, tmp_path):
     made_up.write_files(
         tmp_path / "raw",
-        {"a.csv": ["Amount,Time", "5,1", "6", '"7,2', "", "Amount,Time"], "b.csv": ["Time,time", "1,1"]},
+        {
+            "a.csv": ["Amount,Time", "5,1", "6", '"7,2', "", "Amount,Time"],
+            "b.csv": ["Time,time", "1,1"],
+        },
     )
     lines = ingest_folder(spark, str(tmp_path / "raw"), str(tmp_path / "staged")).read("lines")
-    assert rows_of(uploads.good_rows(lines).select("time_seconds", "amount", "v1")) == [(1, 5, None)]
+    good = uploads.good_rows(lines).select("time_seconds", "amount", "v1")
+    assert rows_of(good) == [(1, 5, None)]
     assert rows_of(uploads.quarantined_lines(lines)) == [
         ("a.csv", '"7,2', "malformed"),
         ("a.csv", "6", "malformed"),
@@ -75,13 +85,17 @@ def test_a_single_file_can_be_ingested(spark, tmp_path):
 
 def test_a_second_crawl_updates_the_table(spark, tmp_path):
     def crawl():
-        found = crawl_folder(spark, str(tmp_path / "raw"), str(tmp_path / "table"), "crawled", "uploads")
+        found = crawl_folder(
+            spark, str(tmp_path / "raw"), str(tmp_path / "table"), "crawled", "uploads"
+        )
         return spark.table(found.table)
 
     made_up.write_files(tmp_path / "raw", {"a.csv": ["Time,Amount", "1,2", "2,3.5"]})
     assert crawl().dtypes == [("time", "bigint"), ("amount", "double")]
 
-    made_up.write_files(tmp_path / "raw", {"late/b.csv": ["amount,TIME,My `Note`,", "n/a,1e+05,hi,"]})
+    made_up.write_files(
+        tmp_path / "raw", {"late/b.csv": ["amount,TIME,My `Note`,", "n/a,1e+05,hi,"]}
+    )
     table = crawl()
     assert dict(table.dtypes) == {
         "amount": "string",
@@ -165,18 +179,28 @@ def test_a_prefix_manifest_brings_its_own_dialect(spark, export_root):
 def test_a_parquet_manifest_ignores_csv_settings(spark, tmp_path):
     for folder in ("runs/a", "runs/ab", "other"):
         spark.range(2).write.parquet(str(tmp_path / folder))
-    settings = {"format": "PARQUET", "delimiter": ",", "textqualifier": "'", "containsHeader": "true"}
-    body = {"fileLocations": [{"URIPrefixes": ["runs/a", "runs/ab/"]}], "globalUploadSettings": settings}
+    settings = {
+        "format": "PARQUET", "delimiter": ",", "textqualifier": "'", "containsHeader": "true"
+    }
+    body = {
+        "fileLocations": [{"URIPrefixes": ["runs/a", "runs/ab/"]}], "globalUploadSettings": settings
+    }
     selection = manifests.select_prefixes(manifest_table(spark, body), str(tmp_path), "parquet")
-    assert rows_of(manifests.load_parquet(selection, "id bigint")) == [(0, 0), (0, 0), (0, 1), (0, 1)]
+    assert rows_of(manifests.load_parquet(selection, "id bigint")) == [
+        (0, 0), (0, 0), (0, 1), (0, 1)
+    ]
 
 
 def test_a_refresh_replaces_all_dashboard_tables(spark, export_root, tmp_path):
     for body in (entries("out/ab/"), entries("out/a/")):
-        outputs.refresh_dashboard(manifest_table(spark, body), export_root, str(tmp_path / "dashboard"))
+        outputs.refresh_dashboard(
+            manifest_table(spark, body), export_root, str(tmp_path / "dashboard")
+        )
     current = OutputFolder(spark, str(tmp_path / "dashboard")).current()
     assert rows_of(current.read("headline")) == [(0, "all", 2, 1, 0, 1, 0, 50.0, 50.0)]
-    assert rows_of(current.read("confusion_matrix")) == [(0, 0, 0, 0), (0, 0, 1, 0), (0, 1, 0, 1), (0, 1, 1, 1)]
+    assert rows_of(current.read("confusion_matrix")) == [
+        (0, 0, 0, 0), (0, 0, 1, 0), (0, 1, 0, 1), (0, 1, 1, 1)
+    ]
     assert rows_of(current.read("amount_ranges").select("band", "recall_pct")) == [
         ("50-100", 0.0),
         ("under 10", 100.0),

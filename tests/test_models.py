@@ -38,7 +38,9 @@ def roc_auc(rows: pd.DataFrame, score: str = "fraud_score") -> float:
 
 def run_small_job(spark, table, output_dir, **settings):
     table.createOrReplaceTempView("job_input")
-    return run_model_job(spark, "test", "job_input", str(output_dir), JobSettings(SMALL, **settings))
+    return run_model_job(
+        spark, "test", "job_input", str(output_dir), JobSettings(SMALL, **settings)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +65,8 @@ def test_the_model_job_detects_fraud_and_exports_what_it_scored(spark, data_root
     caught = (rows.prediction * rows["class"]).sum()
     assert roc_auc(rows) >= 0.85
     assert caught / rows["class"].sum() >= 0.6 and caught / rows.prediction.sum() >= 0.8
-    assert (rows.prediction == (rows.fraud_score > 0.5)).all() and rows.fraud_score.between(0, 1).all()
+    assert (rows.prediction == (rows.fraud_score > 0.5)).all()
+    assert rows.fraud_score.between(0, 1).all()
 
     version = OutputFolder(spark, str(tmp_path)).current()
     (part,) = Path(version.folder("predictions_csv")).glob("*.csv")
@@ -91,7 +94,9 @@ def test_the_default_forest_has_its_stated_shape(usable):
     assert max(tree.depth for tree in fitted.classifier.trees) <= 10
 
 
-def test_random_labels_cannot_be_learned_whatever_the_case_of_their_name(spark, data_root, tmp_path):
+def test_random_labels_cannot_be_learned_whatever_the_case_of_their_name(
+    spark, data_root, tmp_path
+):
     txns = transactions(spark, str(data_root / "sf0.01")).drop("class")
     table = txns.withColumn("Class", F.expr("string(pmod(hash(txn_id, 1), 2))"))
     assert roc_auc(run_small_job(spark, table, tmp_path).read("scores").toPandas()) < 0.56
@@ -101,11 +106,15 @@ def test_scores_depend_on_neither_test_classes_nor_layout(spark, data_root, tmp_
     txns = transactions(spark, str(data_root / "sf0.01"))
     flipped = F.when(splitting.keyed_side() == "test", 1 - F.col("class")).otherwise(F.col("class"))
     other = txns.withColumn("class", flipped).repartition(5).sortWithinPartitions("amount")
-    first, second = (run_small_job(spark, table, tmp_path).read("scores") for table in (txns, other))
+    first, second = (
+        run_small_job(spark, table, tmp_path).read("scores") for table in (txns, other)
+    )
     assert rows_of(first.drop("class")) == rows_of(second.drop("class"))
 
 
-def test_a_stop_between_the_exports_leaves_the_last_run_whole(spark, dirty_dir, tmp_path, monkeypatch):
+def test_a_stop_between_the_exports_leaves_the_last_run_whole(
+    spark, dirty_dir, tmp_path, monkeypatch
+):
     txns = transactions(spark, str(dirty_dir))
     first = run_small_job(spark, txns, tmp_path)
     write = CsvExport.write
@@ -142,7 +151,9 @@ def test_the_csv_job_uses_the_lines_that_validation_passes(spark, data_root, tmp
     data_dir = str(data_root / "sf0.001")
     jobs.csv_to_metrics_job(spark, data_dir, str(tmp_path))
     counts = OutputFolder(spark, str(tmp_path / "output")).current().read("row_counts")
-    faults = ingest.validate_csv_lines(spark, data_dir).where("reason NOT IN ('malformed', 'clashing_header')")
+    faults = ingest.validate_csv_lines(spark, data_dir).where(
+        "reason NOT IN ('malformed', 'clashing_header')"
+    )
     good_lines = ingest.ingest_csv_to_parquet(spark, data_dir)
     complete = good_lines.join(faults.where("reason = 'missing_column'"), "file_path", "left_anti")
     expected = complete.count() - faults.where("reason != 'missing_column'").count()
@@ -159,7 +170,8 @@ def test_a_saved_model_scores_exactly_as_before(spark, dirty_dir, tmp_path):
         after = FraudModel.load(spark, str(tmp_path / str(number)))
         assert (after.scaler, after.options) == (before.scaler, options)
         reordered = prepared.select(*reversed(prepared.columns))
-        assert rows_of(after.score(reordered).select("txn_id", "fraud_score", "prediction")) == rows_of(
+        rescored = after.score(reordered).select("txn_id", "fraud_score", "prediction")
+        assert rows_of(rescored) == rows_of(
             before.score(prepared).select("txn_id", "fraud_score", "prediction")
         )
 
@@ -192,13 +204,16 @@ def test_class_weights_offset_the_rarity_of_fraud(spark, data_root):
     rows = jobs.class_weighted_forest(spark, data_dir).toPandas()
     training, _ = splitting.sides(usable_transactions(spark, data_dir), splitting.keyed_side())
     sizes = dict(training.groupBy("class").count().collect())
-    expected = rows["class"].map({label: sum(sizes.values()) / (2 * n) for label, n in sizes.items()})
+    expected = rows["class"].map(
+        {label: sum(sizes.values()) / (2 * n) for label, n in sizes.items()}
+    )
     assert rows.class_weight.tolist() == pytest.approx(expected.tolist())
     assert roc_auc(rows) >= 0.7
 
 
 def test_forest_and_boosted_trees_are_judged_side_by_side(spark, data_root, tmp_path):
-    rows = jobs.forest_versus_boosted_trees(spark, str(data_root / "sf0.01"), str(tmp_path)).toPandas()
+    data_dir = str(data_root / "sf0.01")
+    rows = jobs.forest_versus_boosted_trees(spark, data_dir, str(tmp_path)).toPandas()
     assert min(roc_auc(rows, "forest_score"), roc_auc(rows, "boosted_score")) >= 0.7
     assert (rows.disagree == ((rows.forest_score > 0.5) != (rows.boosted_score > 0.5))).all()
     metrics = OutputFolder(spark, str(tmp_path)).current().read("metrics")
@@ -210,11 +225,14 @@ def test_forest_and_boosted_trees_are_judged_side_by_side(spark, data_root, tmp_
 def test_both_importances_find_the_telling_features(spark, model, held_out):
     impurity = inspection.impurity_importance(spark, model).toPandas().set_index("feature")
     assert set(impurity.index[impurity.importance_rank <= 3]) == TELLING
-    assert impurity.importance.sum() == pytest.approx(1) and impurity.importance["is_weekend_approx"] == 0
+    assert impurity.importance.sum() == pytest.approx(1)
+    assert impurity.importance["is_weekend_approx"] == 0
 
     shuffled = inspection.permutation_importance(model, held_out).toPandas().set_index("feature")
     scored = model.score(held_out).toPandas()
-    assert shuffled.base_brier.unique() == pytest.approx([((scored.fraud_score - scored["class"]) ** 2).mean()])
+    assert shuffled.base_brier.unique() == pytest.approx(
+        [((scored.fraud_score - scored["class"]) ** 2).mean()]
+    )
     assert set(shuffled.brier_rise.nlargest(3).index) == TELLING
     assert len(shuffled) == 32 and shuffled.brier_rise["is_weekend_approx"] == 0
 
@@ -227,14 +245,17 @@ def walk_the_trees(model, scaled):
         while node.getClass().getSimpleName() == "InternalNode":
             index, threshold = node.split().featureIndex(), node.split().threshold()
             child = node.leftChild() if scaled[index] <= threshold else node.rightChild()
-            moved[model.features[index]] += child.impurityStats().prob(1.0) - node.impurityStats().prob(1.0)
+            change = child.impurityStats().prob(1.0) - node.impurityStats().prob(1.0)
+            moved[model.features[index]] += change
             node = child
     return {name: total / model.classifier.getNumTrees for name, total in moved.items()}
 
 
 def test_contributions_follow_the_paths_and_add_up_to_the_score(usable, model, held_out):
     reasons = inspection.explain_flags(model, held_out, reasons=32).toPandas()
-    flagged = model.score(held_out).where("prediction = 1").withColumn("scaled", model.scaler.scaled())
+    flagged = model.score(held_out).where("prediction = 1").withColumn(
+        "scaled", model.scaler.scaled()
+    )
     assert set(reasons.txn_id) == {row.txn_id for row in flagged.collect()} != set()
     # The base is whatever the contributions leave, so it is one number only if they add up.
     assert reasons.base_score.to_numpy() == pytest.approx(reasons.base_score[0])
@@ -243,7 +264,9 @@ def test_contributions_follow_the_paths_and_add_up_to_the_score(usable, model, h
         found = reasons[reasons.txn_id == row.txn_id].sort_values("reason_no")
         assert found.contribution.is_monotonic_decreasing
         assert found.value.tolist() == [row[name] for name in found.feature]
-        assert dict(zip(found.feature, found.contribution)) == pytest.approx(walk_the_trees(model, row.scaled))
+        assert dict(zip(found.feature, found.contribution)) == pytest.approx(
+            walk_the_trees(model, row.scaled)
+        )
 
 
 def test_cross_validation_holds_each_fold_out(usable):
@@ -267,7 +290,8 @@ def test_tuning_saves_the_chosen_forest(spark, dirty_dir, tmp_path):
 
 def test_a_backtest_never_sees_the_future_and_resumes(spark, usable, tmp_path):
     def published():
-        return {week: len(OutputFolder(spark, str(tmp_path / f"week_{week}")).versions()) for week in (1, 2, 3)}
+        outputs = {week: OutputFolder(spark, str(tmp_path / f"week_{week}")) for week in (1, 2, 3)}
+        return {week: len(output.versions()) for week, output in outputs.items()}
 
     week_no = F.floor(F.col("time_seconds") / (7 * made_up.DAY))
     early = validation.backtest_weeks(usable.where(week_no <= 1), str(tmp_path), SMALL)
@@ -286,12 +310,15 @@ def test_a_backtest_never_sees_the_future_and_resumes(spark, usable, tmp_path):
 def test_a_week_without_earlier_rows_scores_zero(usable, tmp_path):
     last_days = usable.where(F.col("time_seconds") >= 21 * made_up.DAY)
     scores = validation.backtest_weeks(last_days, str(tmp_path), SMALL)
-    assert rows_of(scores.select("week_no", "training_txns", "fraud_score").distinct()) == [(3, 0, 0.0)]
+    kinds = scores.select("week_no", "training_txns", "fraud_score").distinct()
+    assert rows_of(kinds) == [(3, 0, 0.0)]
 
 
 def test_new_payments_count_only_once_verdicts_have_had_time(spark, tmp_path):
     rng, day = random.Random(0), made_up.DAY
-    made_up.write_table(tmp_path, "card_txns", [made_up.payment(rng, 0, txn_id=1) | {"class": None}])
+    made_up.write_table(
+        tmp_path, "card_txns", [made_up.payment(rng, 0, txn_id=1) | {"class": None}]
+    )
     arrivals = {2: 0, 3: 0, 4: 9 * day, 5: 9 * day}
     feed = [
         made_up.payment(rng, at, txn_id=key, message_id=key, received_at=made_up.instant(at))
@@ -303,8 +330,11 @@ def test_new_payments_count_only_once_verdicts_have_had_time(spark, tmp_path):
         for key in (2, 4)
     ]
     made_up.write_table(tmp_path, "label_updates", verdicts)
-    tables = (read_table(spark, str(tmp_path), name) for name in ("card_txns", "txn_feed", "label_updates"))
-    assert rows_of(promotion.labelled_history(*tables).select("txn_id", "class")) == [(1, None), (2, 1), (3, 0)]
+    names = ("card_txns", "txn_feed", "label_updates")
+    tables = (read_table(spark, str(tmp_path), name) for name in names)
+    assert rows_of(promotion.labelled_history(*tables).select("txn_id", "class")) == [
+        (1, None), (2, 1), (3, 0)
+    ]
 
 
 def test_only_a_better_model_is_put_in_use(spark, dirty_dir, usable, tmp_path):
@@ -330,7 +360,8 @@ def test_odds_ratios_are_those_of_the_exact_minimum(spark, data_root, dirty_dir,
         curvature = design.T * (fitted * (1 - fitted)) @ design / len(rows) + penalty
         weights -= np.linalg.solve(curvature, gradient)
     expected = dict(zip([*FEATURES, "intercept"], np.exp(weights)))
-    assert dict(jobs.logistic_baseline(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-6)
+    found = dict(jobs.logistic_baseline(spark, data_dir).collect())
+    assert found == pytest.approx(expected, rel=1e-6)
 
 
 def test_odds_ratios_need_both_classes(usable):
@@ -363,7 +394,8 @@ def test_fraud_patterns_are_a_k_means_solution(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     members = jobs.fraud_pattern_clusters(spark, data_dir, str(tmp_path))
     found = members.toPandas().set_index("txn_id").sort_index()
-    frauds = finite_components(repaired_transactions(spark, data_dir).where("class = 1")).sort_index()
+    known_frauds = repaired_transactions(spark, data_dir).where("class = 1")
+    frauds = finite_components(known_frauds).sort_index()
     points = frauds[list(COMPONENTS)]
     means = points.groupby(found.cluster_no).mean().to_numpy()
     distances = np.square(points.to_numpy()[:, None] - means).sum(axis=2)

@@ -94,7 +94,9 @@ def test_publishing_a_run_replaces_that_run_alone(spark, dirty_dir, tmp_path):
     assert_same_table(stored, expected.select(*stored.columns))
     assert_same_table(spark.table(tables["predictions"]).select(*stored.columns), stored)
     processed = RunExports(spark, str(tmp_path), METRICS).read().where("metric LIKE 'Total%'")
-    assert rows_of(processed.select("run_id", "value")) == rows_of(expected.groupBy("run_id").count())
+    assert rows_of(processed.select("run_id", "value")) == rows_of(
+        expected.groupBy("run_id").count()
+    )
     assert tables_in(spark, "replaced_runs") == set(tables)
 
 
@@ -103,7 +105,9 @@ def test_an_analyst_can_query_but_not_change_tables(spark, dirty_dir, tmp_path):
     tables = outputs.register_exports(spark, str(tmp_path), "analysts")
     question = "WITH m AS (SELECT * FROM metrics) SELECT count(DISTINCT metric) FROM m -- {all};\n;"
     assert outputs.query_tables(spark, question, tables).first()[0] == 6
-    for statement in ("DROP TABLE analysts.metrics", "INSERT INTO analysts.metrics VALUES ('a', 1, 1)"):
+    for statement in (
+        "DROP TABLE analysts.metrics", "INSERT INTO analysts.metrics VALUES ('a', 1, 1)"
+    ):
         with pytest.raises(ParseException):
             outputs.query_tables(spark, statement, tables)
 
@@ -122,7 +126,8 @@ def test_clean_and_quarantined_rows_make_up_the_table(spark, dirty_dir, tmp_path
     original = transactions(spark, str(dirty_dir))
     assert_same_table(stored.select(*original.columns), original)
     usable = feature_jobs.scale_features(spark, str(dirty_dir))
-    assert rows_of(stored.where("status = 'clean'").select("txn_id")) == rows_of(usable.select("txn_id"))
+    clean = stored.where("status = 'clean'")
+    assert rows_of(clean.select("txn_id")) == rows_of(usable.select("txn_id"))
     assert faulty.count() == original.count() - usable.count()
 
 

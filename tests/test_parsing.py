@@ -55,7 +55,9 @@ def test_nan_is_read_in_any_case(spark):
 
 def test_arrays_read_alike_on_the_fast_and_the_slow_path(spark):
     rng = random.Random(1)
-    pool = [*random_texts(rng, "0123456789.+- /,$", 600, 5), *ODD_TEXTS, "9" * 400, "1e999", "1|2", None]
+    pool = [
+        *random_texts(rng, "0123456789.+- /,$", 600, 5), *ODD_TEXTS, "9" * 400, "1e999", "1|2", None
+    ]
     arrays = [rng.sample(pool, rng.randrange(4)) for _ in range(1_500)] + [[text] for text in pool]
     found = evaluate(spark, arrays, numbers.as_finite_decimals("text"), "array<string>")
     assert found == [[finite_decimal(text) for text in texts] for texts in arrays]
@@ -67,7 +69,9 @@ def test_literals_survive_the_trip_through_sql(spark):
     assert list(row) == values
 
 
-@pytest.mark.parametrize("dialect", [Dialect(), Dialect(";", "'"), Dialect("|"), Dialect("\t", "^")])
+@pytest.mark.parametrize(
+    "dialect", [Dialect(), Dialect(";", "'"), Dialect("|"), Dialect("\t", "^")]
+)
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_fields_round_trip_through_a_csv_writer(spark, dialect, quoting):
     class Echo:
@@ -77,7 +81,11 @@ def test_fields_round_trip_through_a_csv_writer(spark, dialect, quoting):
     alphabet = ["a", "1", " ", "é", "\\", dialect.delimiter, dialect.quote]
     records = [random_texts(rng, alphabet, rng.randrange(2, 6), 4) for _ in range(400)]
     writer = csv.writer(
-        Echo, delimiter=dialect.delimiter, quotechar=dialect.quote, quoting=quoting, lineterminator=""
+        Echo,
+        delimiter=dialect.delimiter,
+        quotechar=dialect.quote,
+        quoting=quoting,
+        lineterminator="",
     )
     lines = [writer.writerow(record) for record in records]
     assert evaluate(spark, lines, split_fields("text", dialect)) == records

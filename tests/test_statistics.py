@@ -37,7 +37,9 @@ def awkward_columns(count):
 
 def test_running_totals_cross_blocks_and_keep_groups_apart(spark):
     rng = random.Random(5)
-    rows = [(rng.choice(("hot", "hot", None, f"g{n % 40}")), n, rng.randrange(5)) for n in range(2_000)]
+    rows = [
+        (rng.choice(("hot", "hot", None, f"g{n % 40}")), n, rng.randrange(5)) for n in range(2_000)
+    ]
     table = small_table(spark, rng.sample(rows, len(rows)), "name string, position int, weight int")
     found = running_totals(table, ["name"], [F.desc("position")], ["weight"])
 
@@ -111,12 +113,14 @@ def test_distinct_counts_are_within_their_error(spark, data_root, dirty_dir, tab
     data_dir = data_root / "sf0.1" if table == "sample" else dirty_dir
     exact = run_sql(
         data_dir,
-        """SELECT floor("time".long / 86400)::BIGINT AS day_no, count(*), count(DISTINCT merchant_id),
+        """SELECT floor("time".long / 86400)::BIGINT AS day_no, count(*),
+                  count(DISTINCT merchant_id),
                   count(DISTINCT amount) FILTER (isfinite(amount))
            FROM card_txns WHERE "time".long IS NOT NULL GROUP BY ROLLUP (day_no)""",
     )
     expected = {day: counts for day, *counts in zip(*exact.to_pydict().values())}
-    found = {day: counts for day, *counts in jobs.approx_daily_distinct_counts(spark, str(data_dir)).collect()}
+    estimates = jobs.approx_daily_distinct_counts(spark, str(data_dir))
+    found = {day: counts for day, *counts in estimates.collect()}
     assert found.keys() == expected.keys()
     for day, (txns, *estimates) in found.items():
         assert txns == expected[day][0]
@@ -134,8 +138,16 @@ def test_covariance_keeps_its_digits_across_partitions(spark):
 
 
 def test_a_huge_amount_spoils_only_its_own_hour(spark):
-    rows = [(1, 7, 0, 1e300), (2, 7, 100, 0.25), (3, 7, 3_601, 1.0), (4, 7, 3_700, 1.0), (5, 7, 10**7, 1.0)]
-    txns = small_table(spark, rows, "txn_id int, merchant_id int, time_seconds bigint, amount double")
+    rows = [
+        (1, 7, 0, 1e300),
+        (2, 7, 100, 0.25),
+        (3, 7, 3_601, 1.0),
+        (4, 7, 3_700, 1.0),
+        (5, 7, 10**7, 1.0),
+    ]
+    txns = small_table(
+        spark, rows, "txn_id int, merchant_id int, time_seconds bigint, amount double"
+    )
     assert rows_of(velocity.last_hour_activity(txns)) == [
         (1, 0, 0.0, None),
         (2, 1, 1e300, 100),
@@ -147,7 +159,9 @@ def test_a_huge_amount_spoils_only_its_own_hour(spark):
 
 def test_a_burst_can_last_for_days(spark):
     seconds = [*range(86_000, 3 * 86_400, 60), *(400_000, 400_060, 400_121), *[500_000] * 3]
-    events = small_table(spark, [(7, second) for second in seconds], "merchant_id int, time_seconds bigint")
+    events = small_table(
+        spark, [(7, second) for second in seconds], "merchant_id int, time_seconds bigint"
+    )
     assert rows_of(velocity.bursts(velocity.activity_slots(events))) == [
         (7, 86_000, 259_160, 2_887),
         (7, 500_000, 500_000, 3),

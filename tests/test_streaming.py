@@ -38,7 +38,9 @@ def run_with_stops(spark, dirty_dir, tmp_path, names, table, transform, waves=3)
         for name in names if wave < waves else ():
             rows = pq.read_table(dirty_dir / f"{name}.parquet")
             deliver(tmp_path / name, rows.take(list(range(wave, len(rows), waves))), wave)
-        streams = [inputs.watch_parquet(spark, str(tmp_path / name), SCHEMAS[name]) for name in names]
+        streams = [
+            inputs.watch_parquet(spark, str(tmp_path / name), SCHEMAS[name]) for name in names
+        ]
         table.start(transform(*streams), SCHEDULE).awaitTermination()
         made_up.forget_last_commit(tmp_path / "table")
     at_once = transform(*(read_table(spark, str(dirty_dir), name) for name in names))
@@ -74,23 +76,34 @@ def test_feature_rows_survive_stops(spark, dirty_dir, tmp_path):
 
 def test_waiting_messages_and_verdicts_survive_stops(spark, dirty_dir, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"))
-    run_with_stops(spark, dirty_dir, tmp_path, ["txn_feed", "label_updates"], table, feed.match_verdicts)
+    run_with_stops(
+        spark, dirty_dir, tmp_path, ["txn_feed", "label_updates"], table, feed.match_verdicts
+    )
 
 
 def test_alerts_survive_stops(spark, dirty_dir, tmp_path):
     table, runs = AppendTable(spark, str(tmp_path / "table")), model_runs(spark, str(dirty_dir))
     run_with_stops(
-        spark, dirty_dir, tmp_path, ["run_predictions"], table, lambda rows: predictions.alerts(rows, runs)
+        spark,
+        dirty_dir,
+        tmp_path,
+        ["run_predictions"],
+        table,
+        lambda rows: predictions.alerts(rows, runs),
     )
 
 
 def test_streamed_scores_equal_batch_scores(spark, dirty_dir, tmp_path):
     model = train_forest(usable_transactions(spark, str(dirty_dir)), ForestSettings(10, 4))
     table = AppendTable(spark, str(tmp_path / "table"))
-    run_with_stops(spark, dirty_dir, tmp_path, ["txn_feed"], table, lambda rows: feed.scores(rows, model))
+    run_with_stops(
+        spark, dirty_dir, tmp_path, ["txn_feed"], table, lambda rows: feed.scores(rows, model)
+    )
 
     scored = model.score(prepare(read_table(spark, str(dirty_dir), "txn_feed").distinct()))
-    expected = scored.where("fraud_score IS NOT NULL").select("message_id", "txn_id", "fraud_score", "prediction")
+    expected = scored.where("fraud_score IS NOT NULL").select(
+        "message_id", "txn_id", "fraud_score", "prediction"
+    )
     assert_same_table(feed.accepted(table.read()), expected)
 
 
@@ -103,7 +116,9 @@ def month_of_traffic(month):
         identity = {"message_id": number, "txn_id": number, "received_at": made_up.instant(second)}
         messages.append(made_up.payment(rng, second, **identity))
         reported_at = made_up.instant(second + 3_600)
-        verdicts.append({"update_id": number, "txn_id": number, "reported_at": reported_at, "class": 1})
+        verdicts.append(
+            {"update_id": number, "txn_id": number, "reported_at": reported_at, "class": 1}
+        )
     return {"txn_feed": messages, "label_updates": verdicts}
 
 
@@ -118,7 +133,9 @@ def month_of_traffic(month):
         (feed.merchant_slots, ["txn_feed"], ["merchant_id", "slot_no"]),
     ],
 )
-def test_state_expires_beyond_a_horizon_and_repeats_stay_out(spark, tmp_path, transform, names, keys):
+def test_state_expires_beyond_a_horizon_and_repeats_stay_out(
+    spark, tmp_path, transform, names, keys
+):
     root = str(tmp_path / "table")
     table = UpsertTable(spark, root, keys) if keys else AppendTable(spark, root)
     folders = {name: str(tmp_path / name) for name in names}
@@ -132,7 +149,9 @@ def test_state_expires_beyond_a_horizon_and_repeats_stay_out(spark, tmp_path, tr
         query.awaitTermination()
 
     assert_same_table(table.read(), transform(*map(spark.read.parquet, folders.values())))
-    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    remembered = {
+        state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators
+    }
     assert remembered["dedupeWithinWatermark"] == 20
     # The join holds the last month's messages, and its verdicts once for each of four salts.
     assert remembered.get("symmetricHashJoin", 100) == 100
@@ -150,7 +169,9 @@ def test_a_late_payment_joins_two_bursts_while_the_stream_runs(spark, tmp_path):
         rng = random.Random(0)
         identity = {"merchant_id": 7, "received_at": made_up.instant(number * 30 * made_up.DAY)}
         rows = [made_up.payment(rng, at, message_id=at, txn_id=at, **identity) for at in seconds]
-        deliver(tmp_path / "staging", pa.Table.from_pylist(rows, made_up.SCHEMAS["txn_feed"]), number)
+        deliver(
+            tmp_path / "staging", pa.Table.from_pylist(rows, made_up.SCHEMAS["txn_feed"]), number
+        )
         (tmp_path / "staging" / f"{number}.parquet").rename(tmp_path / "feed" / f"{number}.parquet")
 
     def wait_for(expected):
@@ -160,7 +181,9 @@ def test_a_late_payment_joins_two_bursts_while_the_stream_runs(spark, tmp_path):
 
     (tmp_path / "feed").mkdir()
     table = UpsertTable(spark, str(tmp_path / "table"), ["merchant_id", "slot_no"])
-    stream = feed.merchant_slots(inputs.watch_parquet(spark, str(tmp_path / "feed"), inputs.FEED_SCHEMA))
+    stream = feed.merchant_slots(
+        inputs.watch_parquet(spark, str(tmp_path / "feed"), inputs.FEED_SCHEMA)
+    )
     query = table.start(stream, Schedule(interval="200 milliseconds", state_partitions=2))
     try:
         arrive(0, [0, 10, 20, 140, 150, 160])

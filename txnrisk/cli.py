@@ -112,12 +112,14 @@ def _print_metrics(version: Version) -> None:
 
 
 def _model_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    _print_metrics(run_model_job(spark, args.job_name, args.table, args.output, _job_settings(args)))
+    version = run_model_job(spark, args.job_name, args.table, args.output, _job_settings(args))
+    _print_metrics(version)
 
 
 def _csv_job(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = _job_settings(args)
-    _print_metrics(run_csv_job(spark, args.raw, args.processed, args.output, args.database, settings))
+    version = run_csv_job(spark, args.raw, args.processed, args.output, args.database, settings)
+    _print_metrics(version)
 
 
 def _watch_uploads(spark: SparkSession, args: argparse.Namespace) -> None:

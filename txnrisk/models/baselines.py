@@ -1,4 +1,4 @@
-"""Simple models to set beside the forest: logistic regression, anomaly scores and fraud patterns."""
+"""Simple models beside the forest: logistic regression, anomaly scores and fraud patterns."""
 
 from __future__ import annotations
 
@@ -104,7 +104,9 @@ def fraud_patterns(
         with stable_layout(points, count) as laid_out:
             kmeans = KMeans(k=clusters, initSteps=5, maxIter=200, tol=1e-6, predictionCol="cluster")
             models = side_by_side(
-                spark, lambda start: kmeans.copy().setSeed(seed + start).fit(laid_out), range(starts)
+                spark,
+                lambda start: kmeans.copy().setSeed(seed + start).fit(laid_out),
+                range(starts),
             )
         # Starts that reach the same clusters differ only in the last digits of their cost.
         best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
@@ -122,7 +124,9 @@ def fraud_patterns(
         [(row[0], number, *row[2:]) for number, row in enumerate(by_first_id, start=1)],
         f"cluster int, cluster_no int, txns bigint, {means}",
     )
-    distance = " + ".join(f"pow({quoted(name)} - {quoted(f'mean_{name}')}, 2)" for name in components)
+    distance = " + ".join(
+        f"pow({quoted(name)} - {quoted(f'mean_{name}')}, 2)" for name in components
+    )
     members = assigned.join(F.broadcast(summary), "cluster").selectExpr(
         KEY, "cluster_no", f"{distance} AS squared_distance"
     )

@@ -74,7 +74,8 @@ class FraudModel:
     def add_score(self, prepared: DataFrame, name: str = "fraud_score") -> DataFrame:
         """Add the fraud probability. It is null where a feature is null, NaN or infinite."""
         scored = self.score_scaled(self._with_scaled(prepared), F.col(_SCALED), name)
-        return scored.withColumn(name, F.when(F.col(_SCORABLE), F.col(name))).drop(_SCORABLE, _SCALED)
+        score = F.when(F.col(_SCORABLE), F.col(name))
+        return scored.withColumn(name, score).drop(_SCORABLE, _SCALED)
 
     def score_scaled(self, rows: DataFrame, scaled: Column, name: str = "fraud_score") -> DataFrame:
         """Add the fraud probability of an array of finite features that are already scaled."""
@@ -95,7 +96,8 @@ class FraudModel:
         # MLlib fails on a null entry, so a row that can't be scored goes through it as zeros.
         zeros = F.array_repeat(F.lit(0.0), len(self.features))
         scaled = F.when(F.col(_SCORABLE), self.scaler.scaled()).otherwise(zeros)
-        return prepared.withColumn(_SCORABLE, is_scorable(self.features)).withColumn(_SCALED, scaled)
+        judged = prepared.withColumn(_SCORABLE, is_scorable(self.features))
+        return judged.withColumn(_SCALED, scaled)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that scoring needs into a new folder."""
@@ -106,7 +108,9 @@ class FraudModel:
             "scaler": asdict(self.scaler),
             "options": asdict(self.options),
         }
-        files.create_text(spark, files.join(folder, "model.json"), json.dumps(description, indent=1))
+        files.create_text(
+            spark, files.join(folder, "model.json"), json.dumps(description, indent=1)
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
@@ -136,7 +140,8 @@ class TrainingSet:
 
     def class_weight(self) -> Column:
         """The weight that gives both classes the same total; null for a class without rows."""
-        class_rows = F.when(F.col(LABEL) == 1, self.frauds).otherwise(self.scaler.rows - self.frauds)
+        normal = self.scaler.rows - self.frauds
+        class_rows = F.when(F.col(LABEL) == 1, self.frauds).otherwise(normal)
         return F.try_divide(F.lit(self.scaler.rows), class_rows * 2.0)
 
     def fit_forest(
@@ -184,7 +189,8 @@ def training_set(
     # Keeping nine digits hides the order in which partial sums arrived. In the last digits, that
     # order would decide the side of every value that lies exactly on a split threshold.
     scaler = replace(scaler, deviations=tuple(float(f"{std:.9g}") for std in scaler.deviations))
-    with stable_layout(usable.select(KEY, LABEL, scaler.scaled().alias(_SCALED)), scaler.rows) as rows:
+    examples = usable.select(KEY, LABEL, scaler.scaled().alias(_SCALED))
+    with stable_layout(examples, scaler.rows) as rows:
         yield TrainingSet(rows, scaler, frauds, options)
 
 

@@ -49,7 +49,7 @@ def stable_layout(df: DataFrame, rows: int) -> Iterator[DataFrame]:
 
 
 def spread_for_scoring(df: DataFrame) -> DataFrame:
-    """Deal out the rows of a table with fewer files than cores. Scoring costs far more than that."""
+    """Deal out the rows of a table with fewer files than cores, since scoring costs far more."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, KEY) if files.count_inputs(df) < cores else df
 

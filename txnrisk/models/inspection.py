@@ -76,7 +76,7 @@ def permutation_importance(model: FraudModel, held_out: DataFrame, seed: int = S
 
 
 def _leaf_contributions(spark: SparkSession, model: FraudModel) -> DataFrame:
-    """Per ``tree`` and ``leaf``: how far each feature's splits moved the fraud share on the way there.
+    """Per ``tree`` and ``leaf``: how far each feature's splits on the way moved the fraud share.
 
     The table's size is set by the forest's settings, not by the data.
     """
@@ -145,11 +145,14 @@ def explain_flags(model: FraudModel, prepared: DataFrame, reasons: int = 3) -> D
         .agg(F.expr(f"array({means}) AS contributions"))
     )
     strongest = f"""slice(array_sort(transform(contributions, (contribution, index) ->
-                        struct(-contribution AS negated, index + 1 AS feature_no))), 1, {reasons:d})"""
+                        struct(-contribution AS negated, index + 1 AS feature_no))),
+                        1, {reasons:d})"""
     return payments.select(
         KEY,
         "fraud_score",
-        F.expr("fraud_score - aggregate(contributions, 0D, (sum, part) -> sum + part) AS base_score"),
+        F.expr(
+            "fraud_score - aggregate(contributions, 0D, (sum, part) -> sum + part) AS base_score"
+        ),
         feature_vector(features).alias("values"),
         F.expr(f"posexplode({strongest}) AS (position, reason)"),
     ).select(

@@ -99,7 +99,7 @@ def filter_label(df: DataFrame, value: int, label: str = LABEL) -> DataFrame:
 
 
 def recover_times(txns: DataFrame) -> DataFrame:
-    """Each payment's time with text times recovered, where it came from, and a true weekend flag."""
+    """Each payment's time, with text times recovered, its source, and a true weekend flag."""
     source = (
         F.when(F.col("stored").isNotNull(), "long")
         .when(F.col("time_seconds").isNotNull(), "text")

@@ -105,4 +105,6 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         (columns[a], columns[b], None if np.isnan(matrix[a, b]) else float(matrix[a, b]))
         for a, b in combinations(range(len(columns)), 2)
     ]
-    return small_table(rows.sparkSession, pairs, "column_a string, column_b string, correlation double")
+    return small_table(
+        rows.sparkSession, pairs, "column_a string, column_b string, correlation double"
+    )

@@ -59,7 +59,9 @@ def profile_columns(uploads: TextFiles, layouts: DataFrame) -> DataFrame:
     return (
         columns.join(values, "column_name", "left")
         .fillna(0)
-        .select("column_name", "files", *_KINDS, F.expr(_FOUND_TYPE).alias("found_type"), "position")
+        .select(
+            "column_name", "files", *_KINDS, F.expr(_FOUND_TYPE).alias("found_type"), "position"
+        )
     )
 
 

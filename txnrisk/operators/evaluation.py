@@ -67,7 +67,7 @@ def filter_outcome(scored: DataFrame, kind: str) -> DataFrame:
 
 
 def outcome_extracts(scored: DataFrame) -> DataFrame:
-    """All three extracts in one scan: a row for each that a prediction is in, as ``extract_name``."""
+    """All three extracts in one scan: a row per prediction and ``extract_name`` that it is in."""
     names = ", ".join(f"if({rule}, {literal(kind)}, NULL)" for kind, rule in OUTCOMES.items())
     extracts = scored.selectExpr(f"explode(array({names})) AS extract_name", "*")
     return extracts.where("extract_name IS NOT NULL")
@@ -137,7 +137,9 @@ def value_caught(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """The money in frauds stopped, frauds missed and honest payments blocked."""
 
     def amount_if(actual: int, predicted: int) -> Column:
-        return F.when((F.col(LABEL) == actual) & (F.col("prediction") == predicted), F.col("amount"))
+        return F.when(
+            (F.col(LABEL) == actual) & (F.col("prediction") == predicted), F.col("amount")
+        )
 
     # Cleared payments add nothing, so they collapse to one row per run before repeats are removed.
     matters = (F.col(LABEL) == 1) | (F.col("prediction") == 1)

@@ -1,8 +1,8 @@
 """Screening features for a leak of the class, by the exact ROC AUC of each feature alone.
 
 That takes the order of every value of every feature. As rows, those would cost far more to shuffle
-than the table itself, so each task sends them as sorted arrays, one per feature and range of values,
-with equal values counted once. The ranges hold similar numbers of values and are ranked in parallel.
+than the table itself, so each task sends them as sorted arrays, one per feature and range of
+values, with equal values counted once. The ranges are of similar size and are ranked in parallel.
 """
 
 from __future__ import annotations
@@ -63,12 +63,16 @@ def _rank_range(runs: pa.Table) -> pa.Table:
     normal_before = np.r_[0, np.cumsum(normal)]
     below = normal_before[np.searchsorted(normal_values, fraud_values, side="left")]
     at_or_below = normal_before[np.searchsorted(normal_values, fraud_values, side="right")]
-    totals = {"frauds": frauds.sum(), "normal": normal.sum(), "wins": frauds @ (below + at_or_below) / 2}
+    totals = {
+        "frauds": frauds.sum(), "normal": normal.sum(), "wins": frauds @ (below + at_or_below) / 2
+    }
     keys = {name: runs[name][:1] for name in ("feature_no", "range_no")}
     return pa.table({**keys, **{name: [total] for name, total in totals.items()}})
 
 
-def _range_edges(rows: DataFrame, features: Sequence[str], values_per_range: int) -> list[np.ndarray]:
+def _range_edges(
+    rows: DataFrame, features: Sequence[str], values_per_range: int
+) -> list[np.ndarray]:
     ranges = math.ceil(rows.count() / values_per_range)
     if ranges <= 1:
         return [np.empty(0)] * len(features)
@@ -85,21 +89,24 @@ def feature_auc(
     """
     edges = _range_edges(rows, features, values_per_range)
     ranges = (
-        rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in (*features, LABEL)))
+        rows.selectExpr(
+            *(f"double({quoted(name)}) AS {quoted(name)}" for name in (*features, LABEL))
+        )
         .mapInArrow(partial(_sorted_runs, edges), _RUNS)
         .groupBy("feature_no", "range_no")
         .applyInArrow(_rank_range, _RANGES)
     )
     normal_so_far = F.sum("normal").over(Window.partitionBy("feature_no").orderBy("range_no"))
+    wins = "sum(wins + frauds * normal_below)"
     return (
         ranges.withColumn("normal_below", normal_so_far - F.col("normal"))
         .groupBy("feature_no")
-        .agg(F.expr("try_divide(sum(wins + frauds * normal_below), sum(frauds) * sum(normal)) AS auc"))
+        .agg(F.expr(f"try_divide({wins}, sum(frauds) * sum(normal)) AS auc"))
     )
 
 
 def leak_screen(rows: DataFrame, features: Sequence[str], limit: float = 0.99) -> DataFrame:
-    """Each feature's ``auc``, its ``strength`` either way round, and whether that is ``suspect``."""
+    """Each feature's ``auc``, its ``strength`` either way, and whether that is ``suspect``."""
     strength = F.greatest("auc", 1 - F.col("auc"))
     return every_feature(feature_auc(rows, features), features).select(
         feature_name(features).alias("feature"),

@@ -23,7 +23,8 @@ def by_weekday_and_hour(txns: DataFrame) -> DataFrame:
     cells = (
         txns.where(is_labelled() & seconds.isNotNull())
         .groupBy(
-            clock.weekday_no(seconds).alias("weekday_no"), clock.hour_of_day(seconds).alias("hour_no")
+            clock.weekday_no(seconds).alias("weekday_no"),
+            clock.hour_of_day(seconds).alias("hour_no"),
         )
         .agg(*_fraud_counts())
     )

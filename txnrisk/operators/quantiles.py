@@ -1,4 +1,4 @@
-"""Quantiles of large columns, exact and approximate. No step holds a column's values in one task."""
+"""Quantiles of large columns, exact and approximate. No task ever holds a whole column."""
 
 from __future__ import annotations
 
@@ -67,7 +67,8 @@ def exact_bin_edges(
     ranks = [min(max(k / bins + gap, 0), 1) for k in range(1, bins) for gap in (-margin, margin)]
     brackets = sketch_quantiles(df, features, ranks).select("feature_no", "marks")
     cells = " ".join(
-        f"WHEN value <= marks[{2 * k + 1}] THEN greatest(value, marks[{2 * k}])" for k in range(bins - 1)
+        f"WHEN value <= marks[{2 * k + 1}] THEN greatest(value, marks[{2 * k}])"
+        for k in range(bins - 1)
     )
     counts = (
         finite_values(df, features)

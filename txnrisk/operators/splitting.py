@@ -27,7 +27,7 @@ _DRAWS = 1 << 32
 
 
 def key_bucket(buckets: int, key: str = KEY, seed: int = SEED) -> Column:
-    """The first 32 bits of ``MD5('<seed>:<key>')`` modulo ``buckets``; any SQL engine can check it."""
+    """The first 32 bits of ``MD5('<seed>:<key>')`` modulo ``buckets``, easy to redo in SQL."""
     digest = f"md5(concat('{seed:d}:', string({quoted(key)})))"
     return F.expr(f"int(bigint(conv(left({digest}, 8), 16, 10)) % {buckets:d})")
 
@@ -37,7 +37,9 @@ def keyed_side(key: str = KEY, train_percent: int = TRAIN_PERCENT, seed: int = S
     return F.when(key_bucket(100, key, seed) < train_percent, TRAIN).otherwise(TEST)
 
 
-def random_side(key: str = KEY, weights: tuple[float, float] = (0.8, 0.2), seed: int = SEED) -> Column:
+def random_side(
+    key: str = KEY, weights: tuple[float, float] = (0.8, 0.2), seed: int = SEED
+) -> Column:
     """``'train'`` or ``'test'`` by a seeded random draw for each key, with any two weights."""
     draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_DRAWS)) / _DRAWS
     return F.when(draw < weights[0] / sum(weights), TRAIN).otherwise(TEST)

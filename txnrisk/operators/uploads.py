@@ -21,7 +21,11 @@ from txnrisk.sources.text_files import TextFiles
 # The columns of staged rows. All of them are doubles.
 STAGED_COLUMNS = ("time_seconds", *MEASURES, LABEL)
 TYPED_SCHEMA = ", ".join(
-    ["file_path string", *(f"{name} double" for name in STAGED_COLUMNS), "line string, reason string"]
+    [
+        "file_path string",
+        *(f"{name} double" for name in STAGED_COLUMNS),
+        "line string, reason string",
+    ]
 )
 
 CLASHING_HEADER = "clashing_header"
@@ -77,7 +81,8 @@ def split_lines(uploads: TextFiles, layouts: DataFrame, columns: Sequence[str] =
         f"{positions} AS positions",
         f"names = {_string_array(columns)} AS in_order",
     )
-    reason = f"CASE WHEN clashes THEN '{CLASHING_HEADER}' WHEN fields IS NULL THEN '{MALFORMED}' END"
+    reason = f"""CASE WHEN clashes THEN '{CLASHING_HEADER}'
+                      WHEN fields IS NULL THEN '{MALFORMED}' END"""
     return (
         uploads.lines_with(per_part)
         .where(f"trim(line) != '' AND {without_mark('line')} != first_line")

@@ -38,7 +38,7 @@ def _join_back(salted: DataFrame, measures: DataFrame, keys: list[str]) -> DataF
 
 
 def last_hour_activity(txns: DataFrame) -> DataFrame:
-    """For each payment, its merchant's payments in the 3,600 seconds before, and the gap to the last.
+    """For each payment, its merchant's payments in the hour before, and the gap to the last one.
 
     Payments of the same second don't see each other. All measures are null without a merchant or
     a time.

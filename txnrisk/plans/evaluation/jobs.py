@@ -55,7 +55,7 @@ def metrics_after_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each run against its baseline on the same payments, and test whether the gap is chance."""
+    """Set each run against its baseline on the same payments, and test if the gap is chance."""
     scored = predictions(spark, data_dir)
     return significance.compare_with_baselines(scored, model_runs(spark, data_dir))
 
@@ -76,7 +76,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_for_false_positive_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the threshold at which each run catches most while flagging under 2% of honest payments."""
+    """Find each run's threshold that catches most while flagging under 2% of honest payments."""
     return ranking.threshold_for_budget(predictions(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""What the jobs should return, stated a second time as plain DuckDB SQL for the tests to compare with.
+"""What the jobs should return, stated again as plain DuckDB SQL for the tests to compare with.
 
 A job's statement is ``<job name>.sql`` beside its code and reads the input tables by name. In a
 statement, ``$name`` stands for the subquery in ``subqueries/<name>.sql``.

@@ -1,4 +1,4 @@
-"""Feature jobs over ``card_txns``. A row is usable if its features are finite and its class 0 or 1."""
+"""Feature jobs over ``card_txns``. Usable rows have finite features and class 0 or 1."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def standardize_on_training_rows(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def random_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Draw each usable row into training or test with odds of 4 to 1, and store the sides' sizes."""
+    """Draw each usable row into training or test at odds of 4 to 1, and store the sides' sizes."""
     rows = usable_transactions(spark, data_dir)
     with OutputFolder(spark, output_folder(spark, output_dir, "split")).publish() as version:
         version.write("sides", rows.select(KEY, LABEL, splitting.random_side().alias("split")))
@@ -113,7 +113,7 @@ def label_leak_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each feature in ``txn_feed`` has moved from the table, as a cue to retrain."""
+    """Measure how far each feature in ``txn_feed`` has moved from the table: a cue to retrain."""
     feed = cleaning.repair(read_table(spark, data_dir, "txn_feed")).dropDuplicates(["message_id"])
     return statistics.population_stability(repaired_transactions(spark, data_dir), feed, MEASURES)
 
@@ -124,5 +124,5 @@ def merchant_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each payment its merchant's fraud rate over four weeks whose classes were known by then."""
+    """Give each payment its merchant's fraud rate over the last four weeks of known classes."""
     return velocity.fraud_history(repaired_transactions(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Loading a folder tree of uploaded CSV files: at once, as they arrive, or with a discovered schema."""
+"""Loading a folder tree of CSV uploads: at once, as they arrive, or with a discovered schema."""
 
 from __future__ import annotations
 

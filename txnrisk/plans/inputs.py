@@ -20,7 +20,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def database_for(output_dir: str) -> str:
-    """A database name that belongs to an output folder: a rerun updates its tables and no others."""
+    """A database name tied to an output folder, so that a rerun updates only its own tables."""
     return f"txnrisk_{hashlib.sha256(output_dir.encode()).hexdigest()[:12]}"
 
 

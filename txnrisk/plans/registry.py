@@ -8,7 +8,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-AREAS = ("ingest", "quality", "features", "training", "evaluation", "reporting", "upkeep", "streams")
+AREAS = (
+    "ingest", "quality", "features", "training", "evaluation", "reporting", "upkeep", "streams"
+)
 
 
 def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.columns import KEY, LABEL
-from txnrisk.plans.inputs import database_for, model_runs, output_folder, predictions, unpacked_files
+from txnrisk.plans.inputs import (
+    database_for,
+    model_runs,
+    output_folder,
+    predictions,
+    unpacked_files,
+)
 from txnrisk.plans.reporting import outputs
 from txnrisk.sources import files, manifests
 from txnrisk.sources.manifests import Selection
@@ -85,7 +91,7 @@ def query_registered_outputs(
     output_dir: str | None = None,
     sql: str = OUTCOMES_WITH_ACCURACY,
 ) -> DataFrame:
-    """Register the CSV exports as tables and ask them, in SQL, how each run's payments turned out."""
+    """Register the CSV exports as tables and ask them in SQL how each run's payments fared."""
     output_dir = output_folder(spark, output_dir, "exports")
     tables = _export_and_register(predictions(spark, data_dir), output_dir)
     return outputs.query_tables(spark, sql, tables)
@@ -134,7 +140,7 @@ def import_prefix_manifests(
 def import_parquet_manifests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage each run as Parquet under its output folder, and load what the Parquet manifests cover."""
+    """Stage each run as Parquet in its output folder, and load what Parquet manifests cover."""
     output_dir = output_folder(spark, output_dir, "staged_runs")
     scored = predictions(spark, data_dir).select(
         "run_id", KEY, "time_seconds", "amount", LABEL, "prediction"
@@ -152,7 +158,7 @@ def import_parquet_manifests(
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the dashboard's tables from the manifests; return the amount ranges and their total."""
+    """Rebuild the dashboard's tables from the manifests; return its amount ranges and totals."""
     version = outputs.refresh_dashboard(
         read_table(spark, data_dir, "manifests"),
         unpacked_files(spark, data_dir, "export_lines"),

@@ -38,10 +38,15 @@ class _Backfill:
 
     def replay(self, name: str) -> inputs.Replay:
         work_dir = files.join(self.output_dir, "replay", name)
-        return inputs.replay_table(self.spark, table_path(self.data_dir, name), _SCHEMAS[name], work_dir)
+        return inputs.replay_table(
+            self.spark, table_path(self.data_dir, name), _SCHEMAS[name], work_dir
+        )
 
     def append(
-        self, name: str, transform: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        transform: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         replay, table = self.replay(name), AppendTable(self.spark, self.table_dir)
         table.start(transform(replay.stream), replay.schedule, partition_by).awaitTermination()
@@ -87,7 +92,8 @@ def stream_hourly_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the count and the sum of each hour's payments, amending past hours for late messages."""
-    return _Backfill(spark, data_dir, output_dir).upsert("txn_feed", feed.hourly_volume, ["hour_no"])
+    backfill = _Backfill(spark, data_dir, output_dir)
+    return backfill.upsert("txn_feed", feed.hourly_volume, ["hour_no"])
 
 
 def stream_feed_quality(
@@ -118,7 +124,7 @@ def stream_match_labels(
 def stream_fraud_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append one alert for each payment that a run flags, however often the prediction is written."""
+    """Append one alert for each payment that a run flags, however often it is written."""
     runs = model_runs(spark, data_dir)
     backfill = _Backfill(spark, data_dir, output_dir)
     return backfill.append("run_predictions", lambda stream: predictions.alerts(stream, runs))

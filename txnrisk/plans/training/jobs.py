@@ -82,12 +82,13 @@ def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_versus_boosted_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the held-out rows with the forest and with boosted trees; store both models' metrics."""
+    """Score the held-out rows with the forest and with boosted trees, and store their metrics."""
     training_rows, test = _training_and_test(spark, data_dir)
     with training_set(training_rows) as training:
         fits = [TrainingSet.fit_forest, TrainingSet.fit_boosted_trees]
         forest, boosted = side_by_side(spark, lambda fit: fit(training), fits)
-    both = boosted.add_score(forest.add_score(spread_for_scoring(test), "forest_score"), "boosted_score")
+    with_forest = forest.add_score(spread_for_scoring(test), "forest_score")
+    both = boosted.add_score(with_forest, "boosted_score")
     flags = {name: prediction_of(f"{name}_score") for name in ("forest", "boosted")}
     disagree = (flags["forest"] != flags["boosted"]).alias("disagree")
 
@@ -95,7 +96,8 @@ def forest_versus_boosted_trees(
         version.write("scores", both.select(KEY, LABEL, "forest_score", "boosted_score", disagree))
         scores = version.read("scores")
         by_model = scores.withColumns(flags).unpivot(LABEL, list(flags), "model", "prediction")
-        metrics = metrics_table(by_model, by=["model"]).groupBy("metric").pivot("model", list(flags))
+        long_form = metrics_table(by_model, by=["model"])
+        metrics = long_form.groupBy("metric").pivot("model", list(flags))
         version.write("metrics", metrics.max("value"))
     return scores
 
@@ -118,7 +120,8 @@ def explain_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFram
     """
     prepared = prepare(transactions(spark, data_dir))
     training, held_out = splitting.sides(prepared, splitting.keyed_side())
-    return inspection.explain_flags(train_forest(usable_rows(training)), spread_for_scoring(held_out))
+    model = train_forest(usable_rows(training))
+    return inspection.explain_flags(model, spread_for_scoring(held_out))
 
 
 def tune_forest_by_cross_validation(
@@ -178,7 +181,8 @@ def retrain_and_promote_model(
         read_table(spark, data_dir, "txn_feed"),
         read_table(spark, data_dir, "label_updates"),
     )
-    training, held_out = splitting.sides(materialize(usable_rows(prepare(history))), splitting.keyed_side())
+    usable = materialize(usable_rows(prepare(history)))
+    training, held_out = splitting.sides(usable, splitting.keyed_side())
     if store.is_empty():
         first_training, _ = _training_and_test(spark, data_dir)
         in_use, retrained = side_by_side(spark, train_forest, [first_training, training])
@@ -186,8 +190,9 @@ def retrain_and_promote_model(
     else:
         in_use, retrained = store.load(), train_forest(training)
 
+    results = promotion.compare_models(in_use, retrained, spread_for_scoring(held_out))
     decisions = OutputFolder(spark, files.join(output_dir, "decisions"))
-    comparison = decisions.replace("comparison", promotion.compare_models(in_use, retrained, spread_for_scoring(held_out)))
+    comparison = decisions.replace("comparison", results)
     if not comparison.where(F.col("chosen") & (F.col("model") == promotion.RETRAINED)).isEmpty():
         store.publish(retrained)
     return comparison

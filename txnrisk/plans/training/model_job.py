@@ -1,4 +1,4 @@
-"""The batch job at the centre: from a transaction table, or from raw files, to predictions and metrics."""
+"""The central batch job: from a transaction table or raw files to predictions and metrics."""
 
 from __future__ import annotations
 
@@ -68,13 +68,15 @@ def run_csv_job(
     database: str = "fraud_detection",
     settings: JobSettings = JobSettings(),
 ) -> Version:
-    """Crawl the CSV files below ``raw_dir``, stage their prepared rows, and run the model job on them.
+    """Crawl the CSV files below ``raw_dir``, stage their prepared rows, and run the model job.
 
     The raw rows are registered as ``<database>.transactions``. The output is that of
     :func:`run_model_job`.
     """
     raw_table_dir = files.join(processed_dir, "transactions")
-    crawl = crawl_folder(spark, raw_dir, raw_table_dir, database, "transactions", _MODEL_INPUT_TYPES)
+    crawl = crawl_folder(
+        spark, raw_dir, raw_table_dir, database, "transactions", _MODEL_INPUT_TYPES
+    )
     prepared = prepare(spark.table(crawl.table).select(*RAW_COLUMNS), settings.features)
     staging = OutputFolder(spark, files.join(processed_dir, "prepared"))
     staged = staging.replace("prepared", splitting.with_row_key(prepared))
@@ -105,7 +107,9 @@ def _train_and_publish(
         single_file = counts["test"] <= settings.single_file_rows
         PREDICTIONS.write(stored, version.folder(settings.predictions_folder), single_file)
         METRICS.write(metrics_table(stored), version.folder(settings.metrics_folder))
-        version.write("row_counts", small_table(spark, report, "job string, kind string, txns bigint"))
+        version.write(
+            "row_counts", small_table(spark, report, "job string, kind string, txns bigint")
+        )
         if settings.save_model:
             model.save(spark, version.folder("model"))
     logger.info("%s: published %s", job_name, version.folder())

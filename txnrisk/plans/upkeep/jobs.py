@@ -41,6 +41,6 @@ def apply_label_updates(
 
 
 def verdict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many days verdicts take, to tell how long a payment must wait before it is learned."""
+    """Show how many days verdicts take, to tell how long to wait before training on a payment."""
     feed = read_table(spark, data_dir, "txn_feed")
     return updates.verdict_delays(feed, read_table(spark, data_dir, "label_updates"))

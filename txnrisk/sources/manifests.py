@@ -87,7 +87,7 @@ def select_entries(manifests: DataFrame, root: str) -> Selection:
 
 
 def select_prefixes(manifests: DataFrame, root: str, file_format: str = "csv") -> Selection:
-    """Resolve the prefix-style manifests of one format. A prefix may end in the middle of a name."""
+    """Resolve the prefix-style manifests of one format. A prefix may end within a name."""
     parsed = _parse(manifests)
     declared = F.lower(F.coalesce("globalUploadSettings.format", F.lit("csv")))
     locations = (

@@ -20,7 +20,13 @@ from txnrisk.functions.numbers import all_finite, is_unusable
 from txnrisk.functions.rates import is_labelled
 from txnrisk.models.classifier import FraudModel
 from txnrisk.operators import cleaning, velocity
-from txnrisk.operators.features import FeatureOptions, feature_columns, feature_vector, is_scorable, prepare
+from txnrisk.operators.features import (
+    FeatureOptions,
+    feature_columns,
+    feature_vector,
+    is_scorable,
+    prepare,
+)
 from txnrisk.operators.updates import MESSAGE_ORDER
 from txnrisk.streaming.repeats import first_deliveries
 

@@ -21,7 +21,8 @@ _TEXT_COMPONENTS = ("v9", "v22")
 
 FEED_SCHEMA = ", ".join(
     [
-        f"message_id bigint, txn_id bigint, received_at timestamp, merchant_id bigint, time {MIXED_TYPE}",
+        "message_id bigint, txn_id bigint, received_at timestamp, merchant_id bigint",
+        f"time {MIXED_TYPE}",
         *(f"{name} {'string' if name in _TEXT_COMPONENTS else 'double'}" for name in COMPONENTS),
         "amount double",
     ]
@@ -95,7 +96,7 @@ def deliver_uploads(archive: DataFrame, inbox: str, waves: int = REPLAY_BATCHES)
     for wave in range(waves):
         folder = files.join(inbox, f"wave-{wave}")
         if not files.exists(spark, folder):
-            # The stream skips names that begin with an underscore, so it sees a wave whole or not at all.
+            # The stream skips names that begin with an underscore, so it never sees half a wave.
             staging = files.join(inbox, f"_wave-{wave}-{uuid.uuid4().hex}")
             unpack_archive(archive.where(wave_no == wave), staging)
             files.rename(spark, staging, folder)

@@ -129,7 +129,9 @@ class BatchLog(_VersionedTable):
             if batch_no > self._last_batch_no:
                 self._publish(derive(batch), batch_no, increment=True, partition_by=partition_by)
 
-        return self._start(stream.writeStream.foreachBatch(append), StructType.fromDDL(schema), schedule)
+        return self._start(
+            stream.writeStream.foreachBatch(append), StructType.fromDDL(schema), schedule
+        )
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -162,7 +164,7 @@ class UpsertTable(_VersionedTable):
 
     def _upsert(self, changes: DataFrame, batch_no: int) -> None:
         if batch_no <= self._last_batch_no:
-            # A replayed batch has nothing to store, but its state is only saved once it is computed.
+            # A replayed batch has nothing to store, but its state is saved only if it is computed.
             changes.write.format("noop").mode("append").save()
             return
         rows = self._numbered(changes, batch_no)
