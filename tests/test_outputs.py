@@ -25,6 +25,7 @@ def test_a_stopped_run_is_never_seen(spark, tmp_path):
         version.write("numbers", spark.range(100))
         raise KeyboardInterrupt
     assert output.current().read("numbers").count() == 3
+    assert output.unpublished() == [version]
 
 
 def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, tmp_path):

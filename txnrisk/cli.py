@@ -14,8 +14,14 @@ from txnrisk.models.promotion import ModelStore
 from txnrisk.operators.features import FeatureOptions
 from txnrisk.plans import registry
 from txnrisk.plans.ingest.uploads import watch_folder
-from txnrisk.plans.reporting.outputs import refresh_dashboard
-from txnrisk.plans.training.model_job import JobSettings, run_csv_job, run_model_job
+from txnrisk.plans.inputs import database_for
+from txnrisk.plans.reporting.outputs import query_tables, refresh_dashboard
+from txnrisk.plans.training.model_job import (
+    JobSettings,
+    register_outputs,
+    run_csv_job,
+    run_model_job,
+)
 from txnrisk.session import build_session
 from txnrisk.sources.exports import METRICS
 from txnrisk.sources.manifests import read_manifest_files
@@ -32,6 +38,9 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-depth", type=int, default=defaults.max_depth)
     parser.add_argument("--seed", type=int, default=defaults.seed)
     parser.add_argument("--save-model", action="store_true", help="keep the fitted model too")
+    parser.add_argument(
+        "--output-database", help="register the exports here as predictions and metrics"
+    )
     parser.add_argument(
         "--recover-text-times", action="store_true", help="keep rows whose time is stored as text"
     )
@@ -64,6 +73,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_model_options(csv)
     csv.set_defaults(action=_csv_job)
 
+    query = commands.add_parser("query", help="run SQL over a model job's predictions and metrics")
+    query.add_argument("folder", help="the job's output folder")
+    query.add_argument("sql")
+    query.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    query.set_defaults(action=_query)
+
     watch = commands.add_parser("watch-uploads", help="append new CSV files to a table, each once")
     watch.add_argument("--raw", required=True, help="folder tree in which uploads appear")
     _add_stream_options(watch)
@@ -103,6 +118,7 @@ def _job_settings(args: argparse.Namespace) -> JobSettings:
         forest=ForestSettings(args.trees, args.max_depth, args.seed),
         features=FeatureOptions(args.recover_text_times, args.true_weekend),
         save_model=args.save_model,
+        output_database=args.output_database,
     )
 
 
@@ -122,6 +138,12 @@ def _csv_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_metrics(version)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    version = OutputFolder(spark, args.folder).current()
+    tables = register_outputs(version, database_for(args.folder))
+    query_tables(spark, args.sql, tables).show(args.show, truncate=60)
+
+
 def _watch_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     table = BatchLog(spark, args.output)
     watch_folder(spark, args.raw, table, Schedule(args.every), args.max_files).awaitTermination()
@@ -157,7 +179,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     output = OutputFolder(spark, args.folder)
-    for state, versions in (("superseded", output.superseded()), ("live", output.live())):
+    states = {
+        "superseded": output.superseded(),
+        "live": output.live(),
+        "unpublished": output.unpublished(),
+    }
+    for state, versions in states.items():
         for version in versions:
             print(state, version.folder())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -25,6 +26,8 @@ from txnrisk.operators.scaling import Scaler, fit_scaler_with_label
 from txnrisk.operators.splitting import SEED
 from txnrisk.sources import files
 
+logger = logging.getLogger(__name__)
+
 FLAG_ABOVE = 0.5
 
 Classifier = RandomForestClassificationModel | GBTClassificationModel
@@ -169,6 +172,7 @@ class TrainingSet:
 
     def _fit(self, estimator: RandomForestClassifier | GBTClassifier) -> FraudModel:
         if not self.frauds:
+            logger.warning("No fraud among %d training rows: all scores are 0", self.scaler.rows)
             return FraudModel(self.scaler, None, self.options)
         examples = self.rows.select(
             array_to_vector(F.col(_SCALED)).alias(_VECTOR),

@@ -40,6 +40,9 @@ class JobSettings:
     save_model: bool = False
     """Keep the model too, in ``model``."""
 
+    output_database: str | None = None
+    """Register the published exports in this database, as :func:`register_outputs` does."""
+
 
 def run_model_job(
     spark: SparkSession,
@@ -83,6 +86,20 @@ def run_csv_job(
     return _train_and_publish("csv-job", staged, splitting.random_side(), output_dir, settings)
 
 
+def register_outputs(
+    version: Version, database: str, settings: JobSettings = JobSettings()
+) -> dict[str, str]:
+    """Expose a model job's exports as ``predictions`` and ``metrics``; return their full names."""
+    exports = {
+        "predictions": (PREDICTIONS, settings.predictions_folder),
+        "metrics": (METRICS, settings.metrics_folder),
+    }
+    return {
+        table: export.register(version.spark, database, table, version.folder(folder))
+        for table, (export, folder) in exports.items()
+    }
+
+
 def _train_and_publish(
     job_name: str, prepared: DataFrame, side: Column, output_dir: str, settings: JobSettings
 ) -> Version:
@@ -113,4 +130,6 @@ def _train_and_publish(
         if settings.save_model:
             model.save(spark, version.folder("model"))
     logger.info("%s: published %s", job_name, version.folder())
+    if settings.output_database:
+        register_outputs(version, settings.output_database, settings)
     return version

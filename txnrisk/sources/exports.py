@@ -43,6 +43,16 @@ class CsvExport:
         """Load what :meth:`write` wrote."""
         return spark.read.csv(folder, schema=self.schema, header=self.header)
 
+    @property
+    def table_options(self) -> dict[str, str]:
+        """The options of a catalog table over these files."""
+        return {"header": str(self.header).lower()}
+
+    def register(self, spark: SparkSession, database: str, table: str, folder: str) -> str:
+        """Expose what :meth:`write` wrote as a catalog table, and return the table's name."""
+        schema = StructType.fromDDL(self.schema)
+        return register_table(spark, database, table, folder, schema, "csv", self.table_options)
+
 
 PREDICTIONS = CsvExport(
     "predictions_csv",
@@ -110,7 +120,7 @@ class RunExports:
             self.output.root,
             StructType.fromDDL(self._schema),
             file_format="csv",
-            options={"header": str(self.export.header).lower()},
+            options=self.export.table_options,
             partition_by="run_id",
             partitions=self.folders(),
         )

@@ -16,6 +16,7 @@ Nothing is ever deleted, so a reader keeps its version for as long as it needs i
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ from txnrisk.sources.tables import small_table
 _MARKERS = "_published"
 _SCHEMA_FILE = "_schema.json"
 _INCREMENT = "-increment"
+_VERSION_NAME = re.compile(rf"\d{{10}}-[0-9a-f]{{12}}({_INCREMENT})?")
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,12 @@ class OutputFolder:
         live = set(self.live())
         return [version for version in self.versions() if version not in live]
 
+    def unpublished(self) -> list[Version]:
+        """The versions that a run is still writing, or that a stopped run left behind."""
+        published = {version.name for version in self.versions()}
+        names = filter(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root))
+        return [Version(self.spark, self.root, name) for name in names if name not in published]
+
     @contextmanager
     def publish(self, number: int | None = None, increment: bool = False) -> Iterator[Version]:
         """Yield a new version to write into; it becomes visible if the block ends normally."""
