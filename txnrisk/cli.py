@@ -31,6 +31,13 @@ from txnrisk.streaming.inputs import FEED_SCHEMA, watch_parquet
 from txnrisk.streaming.sinks import AppendTable, BatchLog, Schedule
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value
+
+
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
     defaults = ForestSettings()
     parser.add_argument("--output", required=True, help="folder for predictions and metrics")
@@ -58,6 +65,9 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description="Card-fraud detection on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="for Spark"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     model = commands.add_parser("model-job", help="train and evaluate on a catalog table")
@@ -88,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--feed", required=True, help="folder in which Parquet files appear")
     score.add_argument("--models", required=True, help="output folder of a job that saved a model")
     score.add_argument("--horizon", help="forget and ignore messages this old, e.g. '30 days'")
+    score.add_argument("--state-partitions", type=int, help="fixed for good at the first start")
     _add_stream_options(score)
     score.set_defaults(action=_score_feed)
 
@@ -152,8 +163,8 @@ def _watch_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = watch_parquet(spark, args.feed, FEED_SCHEMA, args.max_files)
     scores = feed.scores(messages, ModelStore(spark, args.models).load(), args.horizon)
-    table = AppendTable(spark, args.output)
-    table.start(scores, Schedule(args.every), partition_by=["status"]).awaitTermination()
+    schedule = Schedule(args.every, args.state_partitions)
+    AppendTable(spark, args.output).start(scores, schedule, ["status"]).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -204,4 +215,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("txnrisk").setLevel(logging.INFO)
-    args.action(build_session(getattr(args, "job_name", "txnrisk"), args.master), args)
+    spark = build_session(getattr(args, "job_name", "txnrisk"), args.master, dict(args.conf))
+    try:
+        args.action(spark, args)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error

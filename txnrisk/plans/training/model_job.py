@@ -116,7 +116,8 @@ def _train_and_publish(
         "prediction",
     )
 
-    report = [(job_name, kind, count) for kind, count in counts.items()]
+    lines = [(job_name, kind, count) for kind, count in counts.items()]
+    report = small_table(spark, lines, "job string, kind string, txns bigint")
     with OutputFolder(spark, output_dir).publish() as version:
         # Both exports derive from the stored scores, so the forest is applied only once.
         version.write("scores", scores)
@@ -124,9 +125,7 @@ def _train_and_publish(
         single_file = counts["test"] <= settings.single_file_rows
         PREDICTIONS.write(stored, version.folder(settings.predictions_folder), single_file)
         METRICS.write(metrics_table(stored), version.folder(settings.metrics_folder))
-        version.write(
-            "row_counts", small_table(spark, report, "job string, kind string, txns bigint")
-        )
+        version.write("row_counts", report.coalesce(1))
         if settings.save_model:
             model.save(spark, version.folder("model"))
     logger.info("%s: published %s", job_name, version.folder())
