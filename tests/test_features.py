@@ -150,3 +150,16 @@ def test_copies_get_keys_of_their_own_whatever_the_layout(spark, many_partitions
 
     assert keyed(1) == keyed(6)
     assert len({key for key, _ in keyed(6)}) == 3_000
+
+
+def test_a_flood_of_copies_is_keyed_by_several_tasks(spark):
+    rows = spark.range(95_003).selectExpr("if(id < 3, id, NULL) AS a", "double('nan') AS b")
+    keyed = splitting.with_row_key(rows).withColumn("task", F.spark_partition_id()).toPandas()
+    assert keyed.txn_id.nunique() == len(keyed) == 95_003
+    assert sorted(keyed.a.dropna()) == [0, 1, 2] and keyed.b.isna().all()
+    assert keyed.task.value_counts().max() <= 95_003 * 0.8
+
+
+def test_rows_that_differ_in_where_their_null_is_get_different_keys(spark):
+    rows = spark.sql("VALUES (1, NULL), (NULL, 1) AS pairs(a, b)")
+    assert splitting.with_row_key(rows).select("txn_id").distinct().count() == 2

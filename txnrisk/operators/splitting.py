@@ -16,7 +16,6 @@ from txnrisk.columns import KEY, LABEL
 from txnrisk.functions.numbers import quoted
 from txnrisk.functions.rates import percent
 from txnrisk.operators.features import feature_columns, is_usable
-from txnrisk.operators.ordering import running_totals
 
 SEED = 42
 TRAIN_PERCENT = 80
@@ -24,6 +23,7 @@ TRAIN = "train"
 TEST = "test"
 
 _DRAWS = 1 << 32
+_COPIES_PER_RUN = 10_000
 
 
 def key_bucket(buckets: int, key: str = KEY, seed: int = SEED) -> Column:
@@ -54,13 +54,27 @@ def with_row_key(rows: DataFrame, key: str = KEY) -> DataFrame:
     """Give rows without an id a key that does not depend on their order or partitioning.
 
     The key hashes a row's values and its number among its copies, so that copies are drawn
-    independently of each other.
+    independently of each other. Copies are counted before the one shuffle and written out again
+    after it; a huge group is first cut into runs, which are dealt out to all tasks.
     """
-    marked = rows.selectExpr(
-        "*", "xxhash64(*) AS content", "monotonically_increasing_id() AS position", "1L AS copy"
+    columns = [quoted(name) for name in rows.columns]
+    # Hashing skips nulls, so it is also told where they are.
+    nulls = ", ".join(f"{column} IS NULL" for column in columns)
+    runs = (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .selectExpr(
+            "*",
+            f"xxhash64({', '.join(columns)}, {nulls}) AS _content",
+            f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}L)) AS _first",
+        )
     )
-    numbered = running_totals(marked, ["content"], [F.col("position")], ["copy"])
-    return numbered.select(F.xxhash64("content", "copy_running").alias(key), *rows.columns)
+    huge = F.col("_copies") > _COPIES_PER_RUN
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = runs.where(~huge).union(runs.where(huge).repartition(cores, "_content", "_first"))
+    numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_RUN - 1}, _copies))) AS _copy"
+    numbered = dealt.selectExpr("*", numbers)
+    return numbered.select(F.xxhash64("_content", "_copy").alias(key), *columns)
 
 
 def split_sizes(rows: DataFrame, side: str = "split") -> DataFrame:

@@ -18,6 +18,7 @@ from txnrisk.sources import files
 from txnrisk.sources.exports import METRICS, PREDICTIONS
 from txnrisk.sources.tables import small_table
 from txnrisk.sources.versions import OutputFolder, Version
+from txnrisk.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def run_model_job(
     prepared = prepare(spark.table(table), settings.features)
     if KEY in prepared.columns:
         return _train_and_publish(job_name, prepared, splitting.keyed_side(), output_dir, settings)
-    keyed = splitting.with_row_key(prepared)
+    keyed = materialize(splitting.with_row_key(prepared))
     return _train_and_publish(job_name, keyed, splitting.random_side(), output_dir, settings)
 
 
