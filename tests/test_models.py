@@ -307,6 +307,15 @@ def test_a_backtest_never_sees_the_future_and_resumes(spark, usable, tmp_path):
     assert set(rows.training_txns) == {usable.where(week_no < week).count() for week in (1, 2, 3)}
 
 
+def test_a_backtest_redoes_the_weeks_that_new_classes_affect(spark, usable, tmp_path):
+    week_no = F.floor(F.col("time_seconds") / (7 * made_up.DAY))
+    validation.backtest_weeks(usable, str(tmp_path), SMALL)
+    flipped = F.when(week_no == 2, 1 - F.col("class")).otherwise(F.col("class"))
+    validation.backtest_weeks(usable.withColumn("class", flipped), str(tmp_path), SMALL)
+    outputs = [OutputFolder(spark, str(tmp_path / f"week_{week}")) for week in (1, 2, 3)]
+    assert [len(output.versions()) for output in outputs] == [1, 2, 2]
+
+
 def test_a_week_without_earlier_rows_scores_zero(usable, tmp_path):
     last_days = usable.where(F.col("time_seconds") >= 21 * made_up.DAY)
     scores = validation.backtest_weeks(last_days, str(tmp_path), SMALL)
