@@ -14,14 +14,14 @@ _SETTINGS = {
     # Forest training shuffles JVM objects, which Kryo writes much faster than Java does.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "512m",
-    # Methods generated for wide rows pass the size up to which the JVM compiles by default.
-    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
-    "spark.executor.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Methods generated for wide rows pass the size up to which the JVM compiles by default. On a
+# cluster the JVM options are its administrators', so they are left alone there.
+_LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods"}
 
 
 def build_session(
@@ -33,10 +33,12 @@ def build_session(
 
     The jobs run on any session. Leave ``master`` unset under ``spark-submit``.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -34,12 +34,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
