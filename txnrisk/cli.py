@@ -13,7 +13,7 @@ from txnrisk.models.classifier import ForestSettings
 from txnrisk.models.promotion import ModelStore
 from txnrisk.operators.features import FeatureOptions
 from txnrisk.plans import registry
-from txnrisk.plans.ingest.uploads import watch_folder
+from txnrisk.plans.ingest.uploads import load_new_uploads
 from txnrisk.plans.inputs import database_for
 from txnrisk.plans.reporting.outputs import query_tables, refresh_dashboard
 from txnrisk.plans.training.model_job import (
@@ -157,7 +157,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     table = BatchLog(spark, args.output)
-    watch_folder(spark, args.raw, table, Schedule(args.every), args.max_files).awaitTermination()
+    load_new_uploads(spark, args.raw, table, Schedule(args.every), args.max_files)
 
 
 def _score_feed(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL
 from txnrisk.operators import uploads
-from txnrisk.plans.ingest.uploads import crawl_folder, ingest_folder, watch_folder
+from txnrisk.plans.ingest.uploads import crawl_folder, ingest_folder, load_new_uploads
 from txnrisk.plans.inputs import database_for, output_folder, unpacked_files
 from txnrisk.sources import files, text_files
 from txnrisk.sources.tables import read_table
@@ -67,7 +67,7 @@ def incremental_csv_ingest(
     inbox = files.join(output_dir, "inbox")
     table = BatchLog(spark, files.join(output_dir, "table"))
     for _ in deliver_uploads(read_table(spark, data_dir, _ARCHIVE), inbox):
-        watch_folder(spark, inbox, table).awaitTermination()
+        load_new_uploads(spark, inbox, table)
     return (
         uploads.good_rows(table.read())
         .groupBy("file_path")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators import discovery, uploads
+from txnrisk.session import listing_settings, temporary_settings
 from txnrisk.sources import text_files
 from txnrisk.sources.tables import register_table
 from txnrisk.sources.versions import OutputFolder, Version
@@ -52,6 +53,19 @@ def watch_folder(
     return table.start(lines, parse, uploads.TYPED_SCHEMA, schedule, partition_by=["status"])
 
 
+def load_new_uploads(
+    spark: SparkSession,
+    raw_dir: str,
+    table: BatchLog,
+    schedule: Schedule = Schedule(),
+    max_files: int | None = None,
+) -> None:
+    """Run :func:`watch_folder` and wait until it stops."""
+    # A file source lists with the settings of the caller's session for as long as it runs.
+    with temporary_settings(spark, listing_settings(spark)):
+        watch_folder(spark, raw_dir, table, schedule, max_files).awaitTermination()
+
+
 @dataclass(frozen=True)
 class Crawl:
     """The name of the table that a crawl registered, and its findings about each column."""
