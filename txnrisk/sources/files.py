@@ -79,6 +79,12 @@ def discard_on_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made and no longer reads."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a finished folder its final name, which must be free."""
     file_system, location = _locate(spark, path)
