@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import quality_rules, url_filter
 from txnrisk.llm.hamming_search import nearest_codes, sign_code
+from txnrisk.llm.language_model import score_texts
 from txnrisk.llm.mixing import mix_sources
+from txnrisk.llm.near_duplicates import Similarity, near_duplicate_groups
 from txnrisk.llm.packing import Limits, pack_examples, pieces_of
+from txnrisk.llm.repeated_spans import kept_bytes, with_repeated_spans
 from txnrisk.llm.rule_ensemble import fit_rule_ensemble
 from txnrisk.llm.scratch import stored
-from txnrisk.llm.text import in_fold
+from txnrisk.llm.text import in_fold, utf8
 from txnrisk.llm.text_statistics import COUNTS, with_statistics
 from txnrisk.llm.token_files import write_token_files
 from txnrisk.llm.tokenizing import tokenizer_file
@@ -72,6 +75,12 @@ def bit_packed_tokens(
     return written.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, linked where 80% of their word pairs are shared."""
+    groups = near_duplicate_groups(_documents(spark, data_dir), Similarity(words=2, percent=80))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return piece_digests(_documents(spark, data_dir))
@@ -91,6 +100,11 @@ def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_codes(codes, codes.where(F.col("id") % 20 == 0), k=10)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus. A tenth is not learned from."""
+    return score_texts(_documents(spark, data_dir), held_out=in_fold(10, 0))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules calibrated for its language keep it."""
     statistics = document_statistics(_documents(spark, data_dir))
@@ -101,6 +115,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    docs = with_repeated_spans(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400)
+    return docs.select(
+        "doc_id",
+        F.length(utf8()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.first) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality. The labels of a quarter are held out."""
     statistics = document_statistics(_documents(spark, data_dir))
