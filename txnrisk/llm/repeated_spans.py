@@ -24,6 +24,7 @@ from txnrisk.llm.batches import by_bytes, flat_bytes, run_edges, whole_groups
 from txnrisk.llm.scratch import Scratch, stored
 from txnrisk.llm.suffix_sort import hash_bases, powers_of, repeated_ranges
 from txnrisk.llm.text import digest, utf8
+from txnrisk.sources.workspace import broadcast_if_small
 
 _SLICE_BYTES = 1 << 17
 _CHUNK_WINDOWS = 1 << 16
@@ -172,7 +173,8 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000
         ordered = F.sort_array(F.collect_list(F.struct("first", "end")))
         spans = stored(runs.groupBy("key").agg(ordered.alias("spans")))
     rows = docs.drop("spans").select(F.struct("*").alias("row"), digest(utf8()).alias("key"))
-    return rows.join(spans, "key", "left").select("row.*", F.nvl("spans", F.array()).alias("spans"))
+    marked = rows.join(broadcast_if_small(spans), "key", "left")
+    return marked.select("row.*", F.nvl("spans", F.array()).alias("spans"))
 
 
 def kept_parts() -> Column:
