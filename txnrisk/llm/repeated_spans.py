@@ -113,7 +113,8 @@ class _Search:
         """The pieces of distinct texts whose anchors occur more than once among them."""
         places = self.scratch.keep(_anchor_places(texts, self.window, anchor_bytes))
         crowded = (F.col("count") > self.crowd) & F.lit(anchor_bytes < self.window)
-        shared = places.groupBy("anchor").count().where("count > 1")
+        # Adaptive execution splits a hot anchor only if neither side comes straight from a grouping.
+        shared = self.scratch.keep(places.groupBy("anchor").count().where("count > 1"))
         cuts = (
             places.join(shared.select("anchor", crowded.alias("crowded")), "anchor")
             .groupBy("owner")
