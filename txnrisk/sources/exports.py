@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.sources import files
+from txnrisk.sources.addresses import FixedAddresses
 from txnrisk.sources.tables import register_table, small_table
-from txnrisk.sources.versions import OutputFolder, Version
 
-_RUN_FOLDER = "run_id="
+_RUN_FOLDER = re.compile(r"run_id=(-?\d+)")
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,22 @@ class CsvExport:
         exported = [F.col(name.lower()).cast(kind).alias(name) for name, kind in self.columns]
         return df.select(*keep, *exported)
 
-    def write(self, df: DataFrame, folder: str, single_file: bool = False) -> None:
-        """Write to a new folder. ``single_file`` gives one file, written through one task."""
-        rows = self.project(df)
-        (rows.repartition(1) if single_file else rows).write.csv(folder, header=self.header)
+    def write(
+        self, df: DataFrame, folder: str, single_file: bool = False, by: str | None = None
+    ) -> None:
+        """Write to a new folder, or to a subfolder for each value of the column ``by``.
+
+        Each task writes parts of its own. With ``single_file`` a folder gets one file instead,
+        whatever its size: the lines are still formatted in parallel, and one task appends them.
+        """
+        keys, names = [by] if by else [], [name for name, _ in self.columns]
+        # The writer sees one text column, whose name is the header line.
+        line = F.to_csv(F.struct(*names)).alias(",".join(names))
+        lines = self.project(df, *keys).select(*keys, line)
+        if single_file:
+            lines = lines.repartition(by) if by else lines.repartition(1)
+        writer = lines.write.partitionBy(*keys).option("maxRecordsPerFile", 0)
+        writer.csv(folder, header=self.header, sep="\t", quote="")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Load what :meth:`write` wrote."""
@@ -68,48 +80,30 @@ class RunExports:
     def __init__(self, spark: SparkSession, output_dir: str, export: CsvExport) -> None:
         self.spark = spark
         self.export = export
-        self.output = OutputFolder(spark, files.join(output_dir, export.name))
+        self.addresses = FixedAddresses(spark, output_dir)
+        self.folder = files.join(output_dir, export.name)
 
     @property
     def _schema(self) -> str:
         return f"run_id bigint, {self.export.schema}"
 
-    def publish(self, df: DataFrame, single_file: bool = False) -> None:
-        """Export the runs in ``df``. Each gets one file unless it exceeds a task's share."""
-        rows = self.export.project(df, "run_id")
-        rows = rows.repartition("run_id") if single_file else rows.hint("rebalance", "run_id")
-        with self.output.publish(increment=True) as version:
-            rows.write.partitionBy("run_id").csv(version.folder(), header=self.export.header)
-
-    def _version_by_run(self) -> dict[int, Version]:
-        return {
-            int(name.removeprefix(_RUN_FOLDER)): version
-            for version in self.output.versions()
-            for name in files.list_names(self.spark, version.folder())
-            if name.startswith(_RUN_FOLDER)
-        }
+    def publish(self, df: DataFrame, single_file: bool = True) -> None:
+        """Export the runs in ``df`` to ``run_id=<id>``, as one file each or as parallel parts."""
+        with self.addresses.replacing(within=self.export.name) as staging:
+            self.export.write(df, files.join(staging, self.export.name), single_file, by="run_id")
 
     def folders(self) -> dict[int, str]:
-        """The folder that holds each run's current export."""
-        return {
-            run_id: version.folder(f"{_RUN_FOLDER}{run_id}")
-            for run_id, version in self._version_by_run().items()
-        }
+        """The folder that holds each run's export."""
+        matches = map(_RUN_FOLDER.fullmatch, files.list_names(self.spark, self.folder))
+        return {int(match[1]): files.join(self.folder, match[0]) for match in matches if match}
 
     def read(self) -> DataFrame:
-        """The current export of every run, with its ``run_id``."""
-        folders: dict[Version, list[str]] = {}
-        for run_id, version in self._version_by_run().items():
-            folders.setdefault(version, []).append(version.folder(f"{_RUN_FOLDER}{run_id}"))
-        scans = [
-            self.spark.read.option("basePath", version.folder()).csv(
-                paths, schema=self._schema, header=self.export.header
-            )
-            for version, paths in folders.items()
-        ]
-        if not scans:
+        """The export of every run, with its ``run_id``."""
+        if not files.list_names(self.spark, self.folder):
             return small_table(self.spark, [], self._schema)
-        return reduce(DataFrame.union, scans).select(*StructType.fromDDL(self._schema).names)
+        pattern = files.escape_glob(self.folder)
+        rows = self.spark.read.csv(pattern, schema=self._schema, header=self.export.header)
+        return rows.select(*StructType.fromDDL(self._schema).names)
 
     def register(self, database: str, table: str) -> str:
         """Expose the current exports as a catalog table partitioned by run; return its name."""
@@ -117,7 +111,7 @@ class RunExports:
             self.spark,
             database,
             table,
-            self.output.root,
+            self.folder,
             StructType.fromDDL(self._schema),
             file_format="csv",
             options=self.export.table_options,

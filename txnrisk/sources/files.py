@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,42 @@ def count_inputs(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob pattern matches. None of their names is fetched."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return 0 if matches is None else len(matches)
+
+
+def files_below_matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files that a glob pattern matches, and those below the folders that it matches."""
+    file_system, location = _locate(spark, pattern)
+    for match in file_system.globStatus(location) or ():
+        if match.isFile():
+            yield match.getPath().toString()
+            continue
+        listing = file_system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            yield listing.next().getPath().toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if the path is taken."""
     file_system, location = _locate(spark, path)
@@ -89,5 +126,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a finished folder its final name, which must be free."""
     file_system, location = _locate(spark, path)
     _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(location, target):
         raise FileExistsError(f"Could not rename {path} to {new_path}")

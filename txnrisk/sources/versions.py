@@ -4,13 +4,14 @@ Overwriting in place leaves a half-written table behind when a job stops, and le
 one job come from different runs. Here a run writes everything into a new folder and then creates
 one empty marker file, which is atomic on every file system::
 
-    <root>/0000000001-5f0c.../predictions_csv/     replaced
-    <root>/0000000002-91ab.../predictions_csv/     current
-    <root>/0000000003-07de.../predictions_csv/     stopped half-way, never read
+    <root>/0000000001-5f0c.../scores/     replaced
+    <root>/0000000002-91ab.../scores/     current
+    <root>/0000000003-07de.../scores/     stopped half-way, never read
     <root>/_published/0000000001-5f0c...
     <root>/_published/0000000002-91ab...
 
-Nothing is ever deleted, so a reader keeps its version for as long as it needs it.
+Nothing is ever deleted, so a reader keeps its version for as long as it needs it. Output that
+other tools read at a path of its own is handled by ``addresses``.
 """
 
 from __future__ import annotations
