@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import MIXED_TYPE
-from txnrisk.functions.numbers import as_finite_decimals, as_integer, as_mixed, quoted
+from txnrisk.functions.numbers import as_finite_decimals, as_integer, as_mixed, literal, quoted
 from txnrisk.operators.uploads import file_layouts, split_lines
 from txnrisk.sources.text_files import TextFiles
 
+MAX_COLUMNS = 200
+OTHER_COLUMNS = "_other"
+
 _KINDS = ("empty_values", "integer_values", "decimal_values", "other_values")
 
 _FOUND_TYPE = f"""
@@ -65,14 +68,25 @@ def profile_columns(uploads: TextFiles, layouts: DataFrame) -> DataFrame:
     )
 
 
-def column_types(profile: DataFrame) -> dict[str, str]:
-    """The discovered schema, as types by column name, in header order."""
-    columns = profile.select("position", "column_name", "found_type").collect()
-    return {name: found_type for _, name, found_type in sorted(columns)}
+def column_types(profile: DataFrame, limit: int = MAX_COLUMNS) -> tuple[dict[str, str], bool]:
+    """The types of the ``limit`` commonest columns, in header order, and whether there are more.
+
+    Every upload without a header brings new names, so their number has no bound.
+    """
+    commonest = profile.orderBy(F.desc("files"), "position", "column_name").limit(limit + 1)
+    columns = commonest.select("position", "column_name", "found_type").collect()
+    return {name: kind for _, name, kind in sorted(columns[:limit])}, len(columns) > limit
 
 
-def typed_rows(uploads: TextFiles, layouts: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The good lines as a table of the given column types. Empty fields are null."""
+def typed_rows(
+    uploads: TextFiles, layouts: DataFrame, types: Mapping[str, str], keep_others: bool = False
+) -> DataFrame:
+    """The good lines as a table of the given column types. Empty fields are null.
+
+    With ``keep_others``, the fields of all other columns are in the map ``_other``, as text.
+    """
+    typed = ", ".join(map(literal, types))
+    others = f"map_filter(map_from_arrays(names, fields), (name, text) -> name NOT IN ({typed}))"
     readers = {
         "bigint": lambda index: as_integer(f"texts[{index}]"),
         "double": lambda index: f"numbers[{index}]",
@@ -82,11 +96,12 @@ def typed_rows(uploads: TextFiles, layouts: DataFrame, types: Mapping[str, str])
     return (
         split_lines(uploads, layouts, list(types))
         .where("reason IS NULL")
-        .selectExpr("texts", f"{as_finite_decimals('texts')} AS numbers")
+        .selectExpr("names", "fields", "texts", f"{as_finite_decimals('texts')} AS numbers")
         .selectExpr(
             *(
                 f"{readers[data_type](index)} AS {quoted(name or '_unnamed')}"
                 for index, (name, data_type) in enumerate(types.items())
-            )
+            ),
+            *([f"{others} AS {OTHER_COLUMNS}"] if keep_others else []),
         )
     )

@@ -30,6 +30,7 @@ TYPED_SCHEMA = ", ".join(
 
 CLASHING_HEADER = "clashing_header"
 MALFORMED = "malformed"
+HIDDEN_NAME = "hidden_name"
 
 
 def _string_array(names: Sequence[str]) -> str:

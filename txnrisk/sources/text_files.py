@@ -1,26 +1,22 @@
 """Text files as lines, each file with its first line known.
 
-Files come from a folder tree, or from an archive table of ``file_path``, ``line_no`` and ``line``.
-In a tree, a file is either a plain file or a folder ``file_path=<escaped path>`` of ordered
-parts. Spark writes the second form, so that one huge file need not pass through one task.
+Files come from a folder tree (see ``trees``), or from an archive table of ``file_path``,
+``line_no`` and ``line``.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.delimited import without_mark
 from txnrisk.session import listing_settings, temporary_settings
-from txnrisk.sources import files
+from txnrisk.sources import trees
 from txnrisk.sources.workspace import broadcast_if_small
 
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_FOLDER_OF_PARTS = r"(?:^|/)file_path=([^/]+)/[^/]+$"
 _TREE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -50,33 +46,13 @@ def from_archive(archive: DataFrame) -> TextFiles:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write an archive table out as text files, in a folder that does not exist yet."""
-    order = ["file_path", "line_no"]
-    ordered = archive.select(*order, "line").repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("file_path", "line").write.partitionBy("file_path").text(folder)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def file_path_of(spark: SparkSession, root: str, part: Column) -> Column:
-    """The path, relative to the root, of the file that a part's URI belongs to."""
-    root_path = re.sub(_SCHEME_AND_HOST, "", files.qualify(spark, root)).rstrip("/")
-    path = _percent_decoded(F.regexp_replace(part, _SCHEME_AND_HOST, ""))
-    below_root = F.nullif(F.substr(path, F.lit(len(root_path) + 2)), F.lit(""))
-    named_by_folder = F.nullif(F.regexp_extract(below_root, _FOLDER_OF_PARTS, 1), F.lit(""))
-    return F.coalesce(
-        _percent_decoded(named_by_folder), below_root, F.substring_index(path, "/", -1)
-    )
-
-
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``part`` and ``file_path`` of all non-empty files below a folder. No content is read."""
-    with temporary_settings(spark, listing_settings(spark)):
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    part = F.col("_metadata.file_path")
-    return found.select(part.alias("part"), file_path_of(spark, root, part).alias("file_path"))
+    """Write an archive table out as a tree of text files, in a folder that does not exist yet."""
+    inside, name = trees.folder_of(F.col("file_path")), trees.name_of(F.col("file_path"))
+    folders = archive.where("line_no = 1").select(inside).distinct().toArrow()[0].to_pylist()
+    lines = archive.select(trees.folder_key(inside), name.alias(trees.FILE_TAG), "line_no", "line")
+    order = ["folder_key", trees.FILE_TAG, "line_no"]
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
+    trees.write_tree(ordered, folders, folder, DataFrameWriter.text, [trees.FILE_TAG])
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -116,6 +92,6 @@ def from_scan(scan: DataFrame, root: str) -> TextFiles:
     )
     parts_in_order = Window.partitionBy("file_path").orderBy(F.length("part"), "part")
     heads = opening_lines.withColumn(
-        "file_path", file_path_of(scan.sparkSession, root, F.col("part"))
+        "file_path", trees.file_path_of(scan.sparkSession, root, F.col("part"))
     ).select("part", "file_path", F.first("line").over(parts_in_order).alias("first_line"))
     return TextFiles(heads, scan.select("part", "line"))
