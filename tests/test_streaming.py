@@ -1,6 +1,7 @@
 """Streams give the result of one batch over all rows, however they are cut, stopped and resumed."""
 
 import random
+import shutil
 import time
 
 import pyarrow as pa
@@ -146,13 +147,15 @@ def test_state_expires_beyond_a_horizon_and_repeats_stay_out(
             deliver(tmp_path / name, pa.Table.from_pylist(rows, made_up.SCHEMAS[name]), month)
         streams = [inputs.watch_parquet(spark, folders[name], SCHEMAS[name]) for name in names]
         query = table.start(transform(*streams, horizon="5 days"), SCHEDULE)
-        query.awaitTermination()
+        table.wait(query)
 
     assert_same_table(table.read(), transform(*map(spark.read.parquet, folders.values())))
     remembered = {
         state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators
     }
     assert remembered["dedupeWithinWatermark"] == 20
+    # Only the last month's repeats of the first are older than the horizon.
+    assert sum(table.too_late().values()) == 20 * len(names)
     # The join holds the last month's messages, and its verdicts once for each of four salts.
     assert remembered.get("symmetricHashJoin", 100) == 100
 
@@ -194,6 +197,48 @@ def test_a_late_payment_joins_two_bursts_while_the_stream_runs(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (jobs.stream_prepare_features, "txn_feed"),
+        (jobs.stream_score_feed, "txn_feed"),
+        (jobs.stream_latest_transactions, "txn_feed"),
+        (jobs.stream_hourly_volume, "txn_feed"),
+        (jobs.stream_feed_quality, "txn_feed"),
+        (jobs.stream_merchant_bursts, "txn_feed"),
+        (jobs.stream_match_labels, "txn_feed"),
+        (jobs.stream_fraud_alerts, "run_predictions"),
+        (jobs.stream_running_metrics, "run_predictions"),
+    ],
+)
+def test_a_restart_on_more_files_equals_a_fresh_run(spark, dirty_dir, tmp_path, job, name):
+    data_dir, rows = tmp_path / "data", pq.read_table(dirty_dir / f"{name}.parquet")
+    shutil.copytree(dirty_dir, data_dir, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+    for arrived in ([0], [1], [2, 3]):
+        for number in arrived:
+            deliver(data_dir / f"{name}.parquet", rows.take(list(range(number, len(rows), 4))), number)
+        resumed = job(spark, str(data_dir), str(tmp_path / "output"))
+    assert_same_table(resumed, job(spark, str(dirty_dir)))
+
+
+def test_a_restart_takes_up_a_single_file_that_grew_or_became_a_folder(spark, dirty_dir, tmp_path):
+    rows = pq.read_table(dirty_dir / "txn_feed.parquet")
+    steps = [("a", 45), ("b", 90), ("b", 90), ("c", len(rows))]
+    for name, count in steps:
+        (tmp_path / name).mkdir(exist_ok=True)
+        if name == "c":
+            deliver(tmp_path / name / "txn_feed.parquet", rows, 0)
+        else:
+            pq.write_table(rows[:count], tmp_path / name / "txn_feed.parquet")
+        found = jobs.stream_feed_quality(spark, str(tmp_path / name), str(tmp_path / "output"))
+        assert found.groupBy().sum("deliveries").first()[0] == count
+
+
+def test_a_setting_that_shapes_state_keeps_its_first_value(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    assert [table.pinned("salts", value) for value in (8, 32)] == [8, 8]
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, dirty_dir, tmp_path):
     path = str(tmp_path / "run_predictions.parquet")
     read_table(spark, str(dirty_dir), "run_predictions").repartition(5).write.parquet(path)

@@ -12,7 +12,7 @@ from txnrisk.plans.inputs import database_for, output_folder, unpacked_files
 from txnrisk.sources import files, text_files
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.versions import OutputFolder
-from txnrisk.streaming.inputs import deliver_uploads
+from txnrisk.streaming.inputs import WAVE_FOLDER, deliver_uploads
 from txnrisk.streaming.sinks import BatchLog
 
 _ARCHIVE = "landing_lines"
@@ -70,7 +70,7 @@ def incremental_csv_ingest(
         load_new_uploads(spark, inbox, table)
     return (
         uploads.good_rows(table.read())
-        .groupBy("file_path")
+        .groupBy(F.regexp_replace("file_path", WAVE_FOLDER, "").alias("file_path"))
         .agg(
             F.count("*").alias("loaded_rows"),
             F.count_if(F.col(LABEL) == 1).alias("frauds"),

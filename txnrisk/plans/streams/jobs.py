@@ -20,6 +20,8 @@ from txnrisk.sources.tables import table_path
 from txnrisk.streaming import feed, inputs, predictions
 from txnrisk.streaming.sinks import AppendTable, UpsertTable
 
+# Each verdict is held once per salt.
+_MAX_SALTS = 256
 _SCHEMAS = {
     "txn_feed": inputs.FEED_SCHEMA,
     "label_updates": inputs.VERDICT_SCHEMA,
@@ -117,8 +119,13 @@ def stream_match_labels(
 ) -> DataFrame:
     """Pair feed messages with the verdicts of the following week, as fresh labelled examples."""
     backfill = _Backfill(spark, data_dir, output_dir)
-    updates = backfill.replay("label_updates").stream
-    return backfill.append("txn_feed", lambda stream: feed.match_verdicts(stream, updates))
+    messages, updates = backfill.replay("txn_feed"), backfill.replay("label_updates")
+    table = AppendTable(spark, backfill.table_dir)
+    # Several salts per state partition spread one payment's messages evenly over all of them.
+    salts = table.pinned("salts", min(4 * messages.schedule.state_partitions, _MAX_SALTS))
+    pairs = feed.match_verdicts(messages.stream, updates.stream, salts=salts)
+    table.start(pairs, messages.schedule).awaitTermination()
+    return table.read()
 
 
 def stream_fraud_alerts(

@@ -5,7 +5,7 @@ a known ``txn_id``.
 
 Without a ``horizon``, every message id is remembered and no message is too late. With one, such as
 ``'30 days'``, state stays as large as that much traffic, and a message received that long before
-the newest one is ignored.
+the newest one is ignored. The tables of ``sinks`` count those in ``wait``.
 """
 
 from __future__ import annotations

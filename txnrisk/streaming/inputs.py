@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from txnrisk.columns import COMPONENTS, MIXED_TYPE
-from txnrisk.sources import files
+from txnrisk.sources import files, trees
 from txnrisk.sources.text_files import unpack_archive
-from txnrisk.sources.versions import OutputFolder
+from txnrisk.sources.workspace import materialize
 from txnrisk.streaming.sinks import Schedule
 
 # The feed sends these two components as text, and the others as doubles.
@@ -32,17 +34,24 @@ PREDICTION_SCHEMA = """run_id bigint, txn_id bigint, merchant_id bigint, time_se
                        amount double, class double, prediction double, fraud_score double"""
 
 REPLAY_BATCHES = 3
+# What the path of a delivered file has before the path that it was uploaded under.
+WAVE_FOLDER = "^wave-[0-9]+/"
 
+_MAX_BYTES_PER_BATCH = 64 * 1024 * 1024 * 1024
 _MIN_BYTES_PER_STATE_PARTITION = 1024 * 1024
 _MAX_BYTES_PER_STATE_PARTITION = 1024 * 1024 * 1024
 
 
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    # By default the source ignores files that look a week older than the newest one.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def watch_parquet(
     spark: SparkSession, folder: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that appear in a folder."""
-    # By default the source ignores files that look a week older than the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = _reader(spark, schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -56,48 +65,72 @@ class Replay:
     schedule: Schedule
 
 
+def _waves_in(spark: SparkSession, inbox: str) -> int:
+    return sum(name.startswith("wave-") for name in files.list_names(spark, inbox))
+
+
+def _deliver(spark: SparkSession, inbox: str, write: Callable[[str], None]) -> None:
+    """Add the next wave to an inbox. A stream skips hidden names, so it never sees half a wave."""
+    staging = files.join(inbox, f"_wave-{uuid.uuid4().hex}")
+    write(staging)
+    files.rename(spark, staging, files.join(inbox, f"wave-{_waves_in(spark, inbox)}"))
+
+
+def _slice_new_rows(spark: SparkSession, path: str, schema: str, inbox: str, slices: int) -> None:
+    """Copy to the inbox, in several files, the rows of a table that it does not hold yet."""
+    rows = spark.read.schema(schema).parquet(path)
+    if _waves_in(spark, inbox):
+        delivered = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+        rows = materialize(rows.exceptAll(delivered))
+    files.make_folder(spark, inbox)
+    if count := rows.count():
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(count / slices))
+        _deliver(spark, inbox, writer.parquet)
+
+
 def replay_table(
     spark: SparkSession, path: str, schema: str, work_dir: str, batches: int = REPLAY_BATCHES
 ) -> Replay:
-    """Stream a Parquet table in about ``batches`` batches.
+    """Stream a Parquet table in several batches. Every start takes up what the table has gained.
 
-    A table with enough files is read in place. Any other is first cut into slices in ``work_dir``,
-    once, so that a restart finds the same files.
+    A folder is watched in place, however many files it has, and the stream's checkpoint tracks
+    them. A single file can be neither watched nor split into batches, so its rows are copied to
+    ``work_dir``. That folder then stays the stream's source, even if the table becomes a folder.
     """
-    size = files.total_bytes(spark, path)
-    table = spark.read.schema(schema).parquet(path)
-    if files.count_inputs(table) < batches:
-        slices = OutputFolder(spark, work_dir)
-        if slices.latest() is None:
-            with slices.publish() as version:
-                rows_per_file = max(1, math.ceil(table.count() / batches))
-                table.write.option("maxRecordsPerFile", rows_per_file).parquet(version.folder())
-        path = slices.current().folder()
-        table = spark.read.schema(schema).parquet(path)
+    reader = _reader(spark, schema)
+    if files.exists(spark, work_dir) or not files.is_folder(spark, path):
+        _slice_new_rows(spark, path, schema, work_dir, batches)
+        path, reader = work_dir, reader.option("recursiveFileLookup", True)
 
+    size = files.total_bytes(spark, path)
     partitions = max(
         min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_STATE_PARTITION + 1),
         size // _MAX_BYTES_PER_STATE_PARTITION,
     )
-    stream = watch_parquet(spark, path, schema, math.ceil(files.count_inputs(table) / batches))
+    batch_bytes = min(size // batches + 1, _MAX_BYTES_PER_BATCH)
+    stream = reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
     return Replay(stream, Schedule(state_partitions=partitions))
 
 
 def deliver_uploads(archive: DataFrame, inbox: str, waves: int = REPLAY_BATCHES) -> Iterator[int]:
     """Unpack archived files into a folder in ``uploaded_at`` order, pausing after each wave.
 
-    Waves that were delivered before are skipped, so a replay can be resumed.
+    Files that the folder already holds are skipped, whenever the others were uploaded, so a replay
+    can be resumed on an archive that has grown. It pauses once even if nothing is new.
     """
     spark = archive.sparkSession
-    uploaded = F.unix_micros("uploaded_at")
+    files.make_folder(spark, inbox)
+    if _waves_in(spark, inbox):
+        path_in_wave = F.regexp_replace("file_path", WAVE_FOLDER, "").alias("file_path")
+        delivered = materialize(trees.list_tree(spark, inbox).select(path_in_wave).distinct())
+        archive = archive.join(delivered, "file_path", "left_anti")
+
+    uploaded = F.nvl(F.unix_micros("uploaded_at"), F.lit(0))
     first, last = archive.where("line_no = 1").agg(F.min(uploaded), F.max(uploaded)).first()
-    wave_length = ((last or 0) - (first or 0)) // waves + 1
-    wave_no = F.floor((uploaded - (first or 0)) / wave_length)
+    if first is None:
+        yield 0
+        return
+    wave_no = F.floor((uploaded - first) / ((last - first) // waves + 1))
     for wave in range(waves):
-        folder = files.join(inbox, f"wave-{wave}")
-        if not files.exists(spark, folder):
-            # The stream skips names that begin with an underscore, so it never sees half a wave.
-            staging = files.join(inbox, f"_wave-{wave}-{uuid.uuid4().hex}")
-            unpack_archive(archive.where(wave_no == wave), staging)
-            files.rename(spark, staging, folder)
+        _deliver(spark, inbox, partial(unpack_archive, archive.where(wave_no == wave)))
         yield wave

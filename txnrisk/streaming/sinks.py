@@ -6,6 +6,7 @@ Each table keeps its stream's checkpoint in its own folder, so the two can't get
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from txnrisk.session import temporary_settings
 from txnrisk.sources import files
 from txnrisk.sources.versions import OutputFolder
 
+logger = logging.getLogger(__name__)
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +28,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _ROWS = "rows"
+_TOO_LATE = "too_late"
+_POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,33 @@ class _StreamTable:
         self.root = str(root)
         self._schema_file = files.join(self.root, "_schema.json")
 
+    def pinned(self, name: str, value: int) -> int:
+        """A setting that shapes the stream's state: the value given at the first start holds."""
+        path = files.join(self.root, f"_{name}")
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, str(value))
+        return int(files.read_text(self.spark, path))
+
+    def wait(self, query: StreamingQuery) -> None:
+        """Wait until a query ends, and record per batch how many rows were beyond its horizon."""
+        recorded, ended = -1, False
+        while not ended:
+            ended = query.awaitTermination(_POLL_SECONDS)
+            for progress in query.recentProgress:
+                count = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if count and progress.batchId > recorded:
+                    recorded = progress.batchId
+                    self.pinned(f"{_TOO_LATE}/{recorded}", count)
+                    logger.warning("Batch %d ignored %d rows beyond the horizon", recorded, count)
+
+    def too_late(self) -> dict[int, int]:
+        """By batch number, how many rows :meth:`wait` saw ignored as beyond the horizon."""
+        folder = files.join(self.root, f"_{_TOO_LATE}")
+        return {
+            int(name): int(files.read_text(self.spark, files.join(folder, name)))
+            for name in files.list_names(self.spark, folder)
+        }
+
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
 
