@@ -8,11 +8,12 @@ import pytest
 from tests import made_up
 from tests.helpers import assert_same_table, rows_of, tables_in
 from txnrisk.columns import MIXED_TYPE
-from txnrisk.operators import uploads
+from txnrisk.operators import discovery, uploads
+from txnrisk.plans.ingest import jobs as ingest_jobs
 from txnrisk.plans.ingest.uploads import crawl_folder, ingest_folder, watch_folder
 from txnrisk.plans.reporting import outputs
 from txnrisk.session import temporary_settings
-from txnrisk.sources import manifests, text_files
+from txnrisk.sources import manifests, text_files, trees
 from txnrisk.sources.tables import small_table
 from txnrisk.sources.versions import OutputFolder
 from txnrisk.streaming.sinks import BatchLog
@@ -23,7 +24,7 @@ HEADER = "Time_seconds,Amount,class,prediction"
 @pytest.fixture(scope="module")
 def upload_files():
     files = made_up.upload_files(random.Random(11))
-    # Spark, like Hadoop, takes a name that begins with an underscore for a hidden file.
+    # Names that begin with an underscore are reported instead of read, and have tests of their own.
     return {path.replace("/_", "/"): lines for path, lines in files.items()}
 
 
@@ -59,6 +60,53 @@ def test_unpacking_spreads_a_large_file_and_keeps_its_first_line(spark, many_par
     )
 
 
+def test_unpacking_nests_folders_and_takes_any_path(spark, tmp_path):
+    long_path = "/".join(["folder with a long name " * 4 + "x"] * 6) + "/a.csv"
+    paths = [long_path, "top.csv", "a/b/c.csv", "a/_b.csv", "_late/c.csv", "../up.csv", "x:y/%2F=.csv"]
+    root = tmp_path / "inside" / "tree"
+    text_files.unpack_archive(archive_of(spark, {path: [path] for path in paths}), str(root))
+    heads = text_files.read_tree(spark, str(root)).heads
+    assert rows_of(heads.select("file_path", "first_line")) == sorted(zip(paths, paths))
+    assert len(long_path) > 580 and (root / long_path).parent.is_dir() and (root / "a/b").is_dir()
+    assert [path.name for path in root.parent.iterdir()] == ["tree"]
+
+
+def test_uploads_with_hidden_names_are_reported(spark, tmp_path):
+    names = ("a.csv", "_b.csv", "_late/c.csv", "deep/er/.d.csv", "_SUCCESS")
+    made_up.write_files(tmp_path / "raw", dict.fromkeys(names, ["Amount", "5"]))
+    lines = ingest_folder(spark, str(tmp_path / "raw"), str(tmp_path / "staged")).read("lines")
+    assert rows_of(uploads.good_rows(lines).select("file_path")) == [("a.csv",)]
+    assert rows_of(uploads.quarantined_lines(lines)) == [
+        (path, None, "hidden_name") for path in ("_b.csv", "_late/c.csv", "deep/er/.d.csv")
+    ]
+
+
+def test_uploads_without_a_header_do_not_widen_a_crawled_table(spark, tmp_path):
+    stray = {f"{n}.csv": [f"{n}.1,{n}.2,{n}.3", "1,2,3"] for n in range(100)}
+    headed = dict.fromkeys(("a.csv", "b.csv"), ["Time,Amount", "1,2.5"])
+    made_up.write_files(tmp_path / "raw", stray | headed)
+    arguments = spark, str(tmp_path / "raw"), str(tmp_path / "table"), "stray", "uploads"
+
+    crawl = crawl_folder(*arguments)
+    table = spark.table(crawl.table)
+    assert crawl.columns.count() == 302 and len(table.columns) == discovery.MAX_COLUMNS + 1
+    assert {"time", "amount"} < set(table.columns)
+    assert table.selectExpr("sum(size(_other))").first()[0] == 302 - discovery.MAX_COLUMNS
+
+    crawl = crawl_folder(*arguments, {"amount": "double"}, only_declared=True)
+    assert crawl.columns.count() == 302 and spark.table(crawl.table).columns == ["amount"]
+
+
+def test_a_resumed_ingest_takes_up_files_that_came_since(spark, dirty_dir, tmp_path):
+    archive = spark.read.parquet(f"{dirty_dir}/landing_lines.parquet")
+    paths = [path for path, in rows_of(archive.select("file_path").distinct())]
+    for step, arrived in enumerate((paths[1:2], paths[1:3], paths, paths)):
+        data_dir = tmp_path / f"data{step}"
+        archive.where(archive.file_path.isin(arrived)).write.parquet(f"{data_dir}/landing_lines.parquet")
+        resumed = ingest_jobs.incremental_csv_ingest(spark, str(data_dir), str(tmp_path / "output"))
+    assert_same_table(resumed, ingest_jobs.incremental_csv_ingest(spark, str(dirty_dir)))
+
+
 def test_bad_lines_are_quarantined_with_their_reason(spark, tmp_path):
     made_up.write_files(
         tmp_path / "raw",
@@ -157,9 +205,9 @@ def test_entry_manifests_fail_one_by_one_and_say_why(spark, export_root):
     loaded = manifests.load_csv(selection).select("manifest_id", "time_seconds")
     assert rows_of(loaded) == [(0, 1.0), (0, 2.0), (2, 3.0)]
     assert rows_of(selection.problems) == [
-        (1, "missing_mandatory_path", "out/gone/"),
-        (2, "no_files", "../exports/out/a/"),
-        (3, "unreadable", None),
+        (1, "missing_mandatory_path", "out/gone/", True),
+        (2, "no_files", "../exports/out/a/", False),
+        (3, "unreadable", None, True),
     ]
 
 
@@ -169,6 +217,56 @@ def test_only_the_named_files_are_scanned(spark, export_root):
     assert scanned.endswith("out/ab/part-0.csv")
 
 
+@pytest.mark.parametrize("absent", [0, 40])
+def test_folders_that_no_manifest_names_are_not_listed(spark, export_root, monkeypatch, absent):
+    listed, list_tree = [], trees.list_tree
+    monkeypatch.setattr(trees, "list_tree", lambda *args: listed.append(list_tree(*args)) or listed[-1])
+    urls = ["out/a/part-0.csv", *(f"out/a/part-{number}.csv" for number in range(1, absent))]
+    table = manifest_table(spark, entries(*urls, mandatory=False))
+    assert manifests.select_entries(table, export_root).matches.count() == 1
+    assert [rows_of(listing.select("file_path")) for listing in listed] == [[("out/a/part-0.csv",)]]
+
+
+def test_a_dashboard_reads_any_manifest_from_the_allowed_stores(spark, export_root, tmp_path):
+    made_up.write_files(tmp_path / "second", {"p.csv": [HEADER, "1,2,0,1"]})
+    made_up.write_files(tmp_path / "private", {"p.csv": [HEADER, "1,2,0,1"]})
+    spark.sql("SELECT 5D AS amount, 1D AS class, 1D AS prediction").write.parquet(f"{tmp_path}/second/run")
+
+    def prefixes(prefix, **settings):
+        return {"fileLocations": [{"URIPrefixes": [prefix]}], "globalUploadSettings": settings}
+
+    table = manifest_table(
+        spark,
+        entries(f"{export_root}/out/ab/", f"file:{tmp_path}/second/p.csv"),
+        entries("out/ab/", f"{tmp_path}/private/p.csv"),
+        prefixes("quo", textqualifier="'"),
+        prefixes(f"{tmp_path}/second/ru", format="Parquet"),
+        prefixes(f"{tmp_path}/priv"),
+        prefixes("out/", format="JSON"),
+    )
+    stores = [export_root, str(tmp_path / "second")]
+    version = outputs.refresh_all_dashboards(table, stores, stores, str(tmp_path / "dashboard"))
+    assert rows_of(version.read("status")) == [
+        (0, "loaded", 2, 0, 1, 0, 1, 50.0),
+        (1, "missing", 0, 0, 0, 0, 0, None),
+        (2, "loaded", 1, 0, 1, 0, 0, 0.0),
+        (3, "loaded", 1, 1, 0, 0, 0, 100.0),
+        (4, "empty", 0, 0, 0, 0, 0, None),
+        (5, "unreadable", 0, 0, 0, 0, 0, None),
+    ]
+    assert rows_of(version.read("problems").select("manifest_id", "problem")) == [
+        (1, "outside_allowed_stores"), (4, "outside_allowed_stores"), (5, "unreadable")
+    ]
+
+
+def test_the_dashboard_drops_line_one_but_not_its_equals(spark, tmp_path):
+    lines = {"a.csv": ["1,5,1,1", "1,5,1,1", "1,5,1,1", "2,5,0,0"], "b.csv": ["1,900,1,0"]}
+    made_up.write_files(tmp_path / "exports", lines)
+    table = manifest_table(spark, entries("a.csv", "b.csv"))
+    version = outputs.refresh_dashboard(table, str(tmp_path / "exports"), str(tmp_path / "dashboard"))
+    assert rows_of(version.read("amount_ranges").select("band", "txns", "tp")) == [("under 10", 3, 2)]
+
+
 def test_a_prefix_manifest_brings_its_own_dialect(spark, export_root):
     settings = {"format": "CSV", "textqualifier": "'", "containsHeader": "true"}
     body = {"fileLocations": [{"URIPrefixes": ["quo"]}], "globalUploadSettings": settings}

@@ -9,10 +9,12 @@ from tests.helpers import assert_same_table, rows_of, tables_in
 from txnrisk.plans.features import jobs as feature_jobs
 from txnrisk.plans.inputs import predictions, transactions
 from txnrisk.plans.quality import jobs as quality_jobs
+from txnrisk.plans.reporting import jobs as reporting_jobs
 from txnrisk.plans.reporting import outputs
 from txnrisk.plans.upkeep import jobs as upkeep_jobs
 from txnrisk.session import temporary_settings
-from txnrisk.sources import workspace
+from txnrisk.sources import files, workspace
+from txnrisk.sources.addresses import FixedAddresses
 from txnrisk.sources.exports import METRICS, PREDICTIONS, RunExports
 from txnrisk.sources.tables import register_table
 from txnrisk.sources.versions import OutputFolder
@@ -72,16 +74,67 @@ def test_each_run_is_one_file_in_the_expected_form(spark, dirty_dir, tmp_path):
         assert len(part.read_text().splitlines()) == 6 and part.read_text().startswith("Accuracy,")
 
 
-def test_a_large_run_is_written_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize(("single_file", "parts"), [(True, 1), (False, 6)])
+def test_the_caller_and_not_the_size_decides_a_runs_layout(spark, tmp_path, single_file, parts):
     scored = spark.range(0, 60_000, numPartitions=6).selectExpr(
         "1L AS run_id", "id AS time_seconds", "rand(1) AS amount", "0 AS class", "0 AS prediction"
     )
-    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        exports = outputs.export_predictions(scored, str(tmp_path))
-    assert len(list(Path(exports.folders()[1]).glob("*.csv"))) > 1
+    tiny = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.files.maxRecordsPerFile": "100",
+    }
+    with temporary_settings(spark, tiny):
+        exports = outputs.export_predictions(scored, str(tmp_path), single_file)
+    written = list(Path(exports.folders()[1]).glob("*.csv"))
+    assert len(written) == parts
+    assert all(part.read_text().startswith("Time_seconds,Amount,class,") for part in written)
     assert exports.read().count() == 60_000
 
 
+def test_replaced_exports_leave_the_export_folder_and_are_listed(spark, dirty_dir, tmp_path):
+    scored = predictions(spark, str(dirty_dir))
+    for _ in range(3):
+        exports = outputs.export_predictions(scored, str(tmp_path))
+    parts = [part.read_text().splitlines() for part in Path(exports.folder).rglob("*.csv")]
+    assert sum(len(lines) - 1 for lines in parts) == scored.count()
+    assert (len(exports.addresses.superseded()), exports.addresses.unpublished()) == (2, [])
+
+
+def test_folders_at_fixed_addresses_never_come_from_two_runs(spark, tmp_path, monkeypatch):
+    addresses, rename = FixedAddresses(spark, str(tmp_path)), files.rename
+
+    def publish(run):
+        with addresses.replacing(["a", "b"]) as staging:
+            for name in "ab":
+                files.create_text(spark, f"{staging}/{name}/run.txt", run)
+
+    def visible():
+        return [path.read_text() for path in tmp_path.glob("[ab]/run.txt")]
+
+    for moves_before_the_stop in range(4):
+        publish("old")
+        allowed = iter(range(moves_before_the_stop))
+        monkeypatch.setattr(files, "rename", lambda *args: (next(allowed), rename(*args)))
+        with pytest.raises((StopIteration, RuntimeError)):
+            publish("new")
+        monkeypatch.undo()
+        assert len(set(visible())) <= 1
+    publish("new")
+    assert visible() == ["new", "new"] and len(addresses.unpublished()) == 4
+
+
+def test_runs_are_staged_in_their_real_folders(spark, dirty_dir, tmp_path):
+    for _ in range(2):
+        reporting_jobs.import_parquet_manifests(spark, str(dirty_dir), str(tmp_path / "output"))
+    scored = predictions(spark, str(dirty_dir))
+    folders = {"runs/a": [1], "runs/a/nested": [2], "runs/b c+d%20": [3, 4]}
+    for folder, run_ids in folders.items():
+        stored = spark.read.parquet(str(tmp_path / "output" / folder / "*.parquet"))
+        assert_same_table(stored, scored.where(scored.run_id.isin(run_ids)).select(*stored.columns))
+    # One run's folder is "../outside/".
+    assert [path.name for path in tmp_path.iterdir()] == ["output"]
+
+
 def test_publishing_a_run_replaces_that_run_alone(spark, dirty_dir, tmp_path):
     scored = predictions(spark, str(dirty_dir))
     fewer = scored.where("run_id = 2 AND txn_id < 10")

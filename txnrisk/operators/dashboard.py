@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL
 from txnrisk.functions.amounts import amount_band
-from txnrisk.functions.rates import CELL_CLASSES, CELLS, confusion_counts, is_labelled, rates
+from txnrisk.functions.rates import CELL_CLASSES, CELLS, is_labelled, rates
 
 
 def band_counts(imported: DataFrame) -> DataFrame:
-    """Confusion counts per manifest and amount range. All dashboard tables derive from these."""
+    """Confusion counts per manifest and amount range. All dashboard tables derive from these.
+
+    A row counts as often as its ``copies`` says.
+    """
     band = F.coalesce(amount_band(F.col("amount")), F.lit("unknown"))
+    cells = (
+        F.expr(f"sum(if({LABEL} = {actual} AND prediction = {predicted}, copies, 0)) AS {cell}")
+        for cell, (actual, predicted) in CELL_CLASSES.items()
+    )
     return (
         imported.where(is_labelled() & is_labelled("prediction"))
         .groupBy("manifest_id", band.alias("band"))
-        .agg(*confusion_counts())
+        .agg(*cells)
+        .where(f"{' + '.join(CELLS)} > 0")
     )
 
 
@@ -37,6 +45,18 @@ def headline(counts: DataFrame) -> DataFrame:
     return amount_ranges(_overall(counts))
 
 
+def load_status(manifests: DataFrame, counts: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each manifest's ``status`` and overall figures. ``failures`` has the status of failed ones."""
+    status = "coalesce(status, if(txns > 0, 'loaded', 'empty')) AS status"
+    return (
+        manifests.select("manifest_id")
+        .join(headline(counts), "manifest_id", "left")
+        .fillna(0, ["txns", *CELLS])
+        .join(failures, "manifest_id", "left")
+        .selectExpr("manifest_id", status, "txns", *CELLS, "accuracy_pct")
+    )
+
+
 def confusion(counts: DataFrame) -> DataFrame:
     """Each manifest's four cells of actual and predicted class."""
     cells = ", ".join(f"{a}, {p}, {cell}" for cell, (a, p) in CELL_CLASSES.items())

@@ -1,6 +1,6 @@
 WITH selected_files AS ($entry_files), counts AS (
     SELECT manifest_id, if(grouping(amount_range) = 1, 'all', amount_range) AS band, count(*) AS txns, $cells
-    FROM (SELECT *, coalesce($amount_band, 'unknown') AS amount_range FROM ($rows_of_selected_files))
+    FROM (SELECT *, coalesce($amount_band, 'unknown') AS amount_range FROM ($rows_after_headers))
     WHERE class IN (0, 1) AND prediction IN (0, 1)
     GROUP BY manifest_id, ROLLUP (amount_range)
 )

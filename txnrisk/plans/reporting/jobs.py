@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.plans.inputs import (
@@ -13,11 +14,10 @@ from txnrisk.plans.inputs import (
     unpacked_files,
 )
 from txnrisk.plans.reporting import outputs
-from txnrisk.sources import files, manifests
+from txnrisk.sources import files, manifests, trees
 from txnrisk.sources.manifests import Selection
 from txnrisk.sources.tables import read_table, register_table, table_path
 from txnrisk.sources.versions import OutputFolder
-from txnrisk.sources.workspace import broadcast_if_small
 
 OUTCOME_QUESTION = """
     SELECT run_id,
@@ -115,7 +115,7 @@ def adhoc_output_sql(
 def _reported(selection: Selection, output_dir: str | None) -> Selection:
     spark = selection.problems.sparkSession
     with OutputFolder(spark, output_folder(spark, output_dir, "import")).publish() as version:
-        outputs.report_problems(selection, version)
+        outputs.report_problems(selection.problems, version)
     return selection
 
 
@@ -145,12 +145,9 @@ def import_parquet_manifests(
     scored = predictions(spark, data_dir).select(
         "run_id", KEY, "time_seconds", "amount", LABEL, "prediction"
     )
-    folders = model_runs(spark, data_dir).selectExpr("run_id", "output_folder AS file_path")
-    placed = scored.join(broadcast_if_small(folders), "run_id")
-    with OutputFolder(spark, files.join(output_dir, "runs")).publish() as version:
-        version.write("folders", placed, partition_by=["file_path"])
+    stores = outputs.stage_runs(scored, model_runs(spark, data_dir), output_dir)
     table = read_table(spark, data_dir, "manifests")
-    selection = manifests.select_prefixes(table, version.folder("folders"), "parquet")
+    selection = manifests.select_prefixes(table, stores, manifests.PARQUET)
     reported = _reported(selection, files.join(output_dir, "import"))
     return manifests.load_parquet(reported, scored.schema.toDDL())
 
@@ -165,3 +162,23 @@ def dashboard_refresh(
         output_folder(spark, output_dir, "dashboard"),
     )
     return version.read("amount_ranges").union(version.read("headline"))
+
+
+def refresh_dashboards_across_stores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild every manifest's dashboard, of any style or format, and say whether it loaded.
+
+    Each top folder of the CSV exports and of the runs' Parquet folders is a store of its own.
+    """
+    output_dir = output_folder(spark, output_dir, "dashboards")
+    tree = unpacked_files(spark, data_dir, "export_lines")
+    first_lines = read_table(spark, data_dir, "export_lines").where("line_no = 1")
+    tops = first_lines.select(F.regexp_extract("file_path", "^[^/]*/", 0)).distinct().collect()
+    version = outputs.refresh_all_dashboards(
+        read_table(spark, data_dir, "manifests"),
+        {top: trees.stored_folder(tree, top) for top, in tops},
+        outputs.stage_runs(predictions(spark, data_dir), model_runs(spark, data_dir), output_dir),
+        files.join(output_dir, "dashboards"),
+    )
+    return version.read("status")

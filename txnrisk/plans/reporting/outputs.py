@@ -4,32 +4,37 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import dashboard
 from txnrisk.operators.evaluation import BY_RUN, metrics_table
-from txnrisk.sources import manifests
+from txnrisk.sources import manifests, trees
+from txnrisk.sources.addresses import FixedAddresses
 from txnrisk.sources.exports import METRICS, PREDICTIONS, RunExports
-from txnrisk.sources.manifests import Selection
+from txnrisk.sources.manifests import Stores
 from txnrisk.sources.versions import OutputFolder, Version
-from txnrisk.sources.workspace import checkpoint
+from txnrisk.sources.workspace import broadcast_if_small, checkpoint
 
 logger = logging.getLogger(__name__)
 
 _LOGGED_PROBLEMS = 20
 
 
-def export_predictions(scored: DataFrame, output_dir: str) -> RunExports:
-    """Export each run's predictions as CSV with a header, in place of that run's last export."""
+def export_predictions(scored: DataFrame, output_dir: str, single_file: bool = True) -> RunExports:
+    """Export each run's predictions as CSV with a header, in place of that run's last export.
+
+    Without ``single_file`` every task writes parts of its own, and nothing is shuffled.
+    """
     exports = RunExports(scored.sparkSession, output_dir, PREDICTIONS)
-    exports.publish(scored)
+    exports.publish(scored, single_file)
     return exports
 
 
 def export_metrics(scored: DataFrame, output_dir: str, runs: DataFrame | None = None) -> RunExports:
     """Export each run's six metrics as CSV without a header, in place of that run's last export."""
     exports = RunExports(scored.sparkSession, output_dir, METRICS)
-    exports.publish(metrics_table(scored, BY_RUN, runs), single_file=True)
+    exports.publish(metrics_table(scored, BY_RUN, runs))
     return exports
 
 
@@ -50,24 +55,71 @@ def query_tables(spark: SparkSession, sql: str, tables: dict[str, str]) -> DataF
     return spark.sql(f"WITH {aliases} (\n{sql.strip().rstrip(';')}\n)")
 
 
-def report_problems(selection: Selection, version: Version) -> None:
-    """Store all of a selection's problems as ``problems``, and log those that lose a manifest."""
-    version.write("problems", selection.problems)
-    failures = version.read("problems").where("problem != 'no_files'")
-    for manifest_id, problem, location in failures.take(_LOGGED_PROBLEMS):
-        logger.warning("Manifest %s was not loaded: %s %s", manifest_id, problem, location or "")
-
+def stage_runs(scored: DataFrame, runs: DataFrame, output_dir: str) -> dict[str, str]:
+    """Store each run's rows as Parquet in its ``output_folder`` below ``output_dir``.
 
-def refresh_dashboard(manifest_table: DataFrame, export_root: str, output_dir: str) -> Version:
+    The top folders of those paths are replaced, and are returned as stores for manifests. Rows of
+    unknown runs are not stored.
+    """
+    places = runs.where("output_folder IS NOT NULL").select(
+        "run_id", trees.folder_of(F.col("output_folder")).alias("folder")
+    )
+    folders = {folder for folder, in places.select("folder").distinct().collect()}
+    if "" in folders:
+        raise ValueError("Every output_folder must name a folder and end in /")
+    tops = {folder[: folder.index("/") + 1] for folder in folders}
+    keys = broadcast_if_small(places.select("run_id", trees.folder_key(F.col("folder"))))
+
+    stores = {top: trees.stored_folder(output_dir, top) for top in sorted(tops)}
+    names = [root.rpartition("/")[2] for root in stores.values()]
+    with FixedAddresses(scored.sparkSession, output_dir).replacing(names) as staging:
+        trees.write_tree(scored.join(keys, "run_id"), folders, staging, DataFrameWriter.parquet)
+    return stores
+
+
+def report_problems(problems: DataFrame, version: Version) -> None:
+    """Store all problems of some manifests, and log the first ones that are more than no match."""
+    version.write("problems", problems)
+    serious = problems.where(F.col("problem") != manifests.NO_FILES)
+    for manifest_id, problem, location, _ in serious.take(_LOGGED_PROBLEMS):
+        logger.warning("Manifest %s: %s %s", manifest_id, problem, location or "")
+
+
+def _write_dashboard(version: Version, counts: DataFrame, problems: DataFrame) -> None:
+    version.write("headline", dashboard.headline(counts))
+    version.write("confusion_matrix", dashboard.confusion(counts))
+    version.write("amount_ranges", dashboard.amount_ranges(counts))
+    report_problems(problems, version)
+
+
+def refresh_dashboard(manifest_table: DataFrame, stores: Stores, output_dir: str) -> Version:
     """Build the dashboard's tables for each entry-style manifest, from the files that it names.
 
     ``headline``, ``confusion_matrix``, ``amount_ranges`` and ``problems`` are replaced together.
     """
-    selection = manifests.select_entries(manifest_table, export_root)
-    counts = checkpoint(dashboard.band_counts(manifests.load_csv(selection)))
+    selection = manifests.select_entries(manifest_table, stores)
+    counts = checkpoint(dashboard.band_counts(manifests.tally_csv(selection)))
+    with OutputFolder(manifest_table.sparkSession, output_dir).publish() as version:
+        _write_dashboard(version, counts, selection.problems)
+    return version
+
+
+def refresh_all_dashboards(
+    manifest_table: DataFrame, csv_stores: Stores, parquet_stores: Stores, output_dir: str
+) -> Version:
+    """Like :func:`refresh_dashboard` for manifests of either style and format, in any store.
+
+    The further table ``status`` says of each manifest whether it was ``loaded``, was ``empty`` or
+    ``unreadable``, or was ``missing`` a mandatory path.
+    """
+    csv, parquet = manifests.select_all(manifest_table, csv_stores, parquet_stores)
+    staged = manifests.load_parquet(parquet, "amount double, class double, prediction double")
+    staged = staged.withColumn("amount", F.when(F.abs("amount") < float("inf"), F.col("amount")))
+    rows = manifests.tally_csv(csv).unionByName(staged.withColumn("copies", F.lit(1)), True)
+    counts, problems = checkpoint(dashboard.band_counts(rows)), csv.problems.union(parquet.problems)
+    status = F.when(F.col("problem") == manifests.UNREADABLE, "unreadable").otherwise("missing")
+    failures = problems.where("fatal").select("manifest_id", status.alias("status")).distinct()
     with OutputFolder(manifest_table.sparkSession, output_dir).publish() as version:
-        version.write("headline", dashboard.headline(counts))
-        version.write("confusion_matrix", dashboard.confusion(counts))
-        version.write("amount_ranges", dashboard.amount_ranges(counts))
-        report_problems(selection, version)
+        _write_dashboard(version, counts, problems)
+        version.write("status", dashboard.load_status(manifest_table, counts, failures))
     return version

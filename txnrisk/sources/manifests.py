@@ -8,29 +8,38 @@ A manifest has one of two styles::
      "globalUploadSettings": {"format": "CSV", "delimiter": ",",
                               "textqualifier": "'", "containsHeader": "true"}}
 
-Paths are relative to a root folder, or absolute below it; a manifest cannot reach outside. All
-manifests are resolved in one join with the root's listing, and a file is read once per dialect
-however many manifests name it.
+A manifest can reach only the allowed stores, by full URLs or by relative paths. Only the folders
+and names that the manifests mention are listed, and a file is read once per dialect however many
+manifests name it.
 """
 
 from __future__ import annotations
 
 import os.path
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.delimited import Dialect, fields_if_complete
 from txnrisk.functions.numbers import as_finite_decimals
-from txnrisk.sources import files, text_files
+from txnrisk.sources import files, text_files, trees
 from txnrisk.sources.tables import small_table
 from txnrisk.sources.workspace import broadcast_if_small, checkpoint
 
+CSV, PARQUET = "csv", "parquet"
+UNREADABLE = "unreadable"
+MISSING = "missing_mandatory_path"
+OUTSIDE = "outside_allowed_stores"
+NO_FILES = "no_files"
+
+Stores = str | Sequence[str] | Mapping[str, str]
+"""The folders that manifests may reach. Relative paths lie in the first of a sequence. A mapping
+says for each store with what the relative paths in it begin, such as ``'archive/'``."""
+
 _BODY_SCHEMA = """
     entries array<struct<url: string, mandatory: string>>,
     fileLocations array<struct<URIPrefixes: array<string>>>,
@@ -40,19 +49,31 @@ _BODY_SCHEMA = """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DIALECT = ["delimiter", "quote", "has_header"]
 _EXPORT_COLUMNS = ["time_seconds", "amount", "class", "prediction"]
+_FULL_URL = "^(/|[A-Za-z][A-Za-z0-9+.-]*:/)"
+# With more names than this in one folder, the folder is listed once by their common beginning.
+_NAMES_PER_FOLDER = 16
+
+_FORMAT = f"lower(nvl(globalUploadSettings.format, '{CSV}'))"
+_DECLARED_DIALECT = [
+    "coalesce(nullif(globalUploadSettings.delimiter, ''), ',') AS delimiter",
+    "coalesce(nullif(left(globalUploadSettings.textqualifier, 1), ''), '\"') AS quote",
+    "NOT lower(globalUploadSettings.containsHeader) <=> 'false' AS has_header",
+]
+_PLAIN_DIALECT = ["',' AS delimiter", "'\"' AS quote", "true AS has_header"]
 
 
 @dataclass(frozen=True)
 class Selection:
-    """What a set of manifests resolves to below a root folder."""
+    """What a set of manifests resolves to."""
 
-    root: str
+    roots: Mapping[str, str]
+    """The stores' folders, by what their paths begin with."""
 
     matches: DataFrame
     """One row per location of a loadable manifest and stored part that it names."""
 
     problems: DataFrame
-    """``manifest_id``, ``problem`` and the ``location`` concerned, if any."""
+    """``manifest_id``, ``problem``, the ``location`` concerned, and whether that is ``fatal``."""
 
 
 def read_manifest_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -68,137 +89,229 @@ def _parse(manifests: DataFrame) -> DataFrame:
     return manifests.select("manifest_id", body.alias("body")).select("manifest_id", "body.*")
 
 
-def select_entries(manifests: DataFrame, root: str) -> Selection:
-    """Resolve the entry-style manifests. A url ending in ``/`` names all files below it.
-
-    A manifest with a mandatory entry that names no file loads nothing and is reported.
-    """
-    parsed = _parse(manifests)
-    locations = parsed.selectExpr("manifest_id", "inline(entries)").selectExpr(
+def _entries(parsed: DataFrame, dialect: list[str]) -> DataFrame:
+    return parsed.selectExpr("manifest_id", *dialect, "inline(entries)").selectExpr(
         "manifest_id",
+        *_DIALECT,
         "url AS location",
         "endswith(url, '/') AS is_prefix",
         "lower(mandatory) <=> 'true' AS mandatory",
-        "',' AS delimiter",
-        "'\"' AS quote",
-        "true AS has_header",
     )
-    return _resolve(parsed, locations, root)
 
 
-def select_prefixes(manifests: DataFrame, root: str, file_format: str = "csv") -> Selection:
-    """Resolve the prefix-style manifests of one format. A prefix may end within a name."""
+def _prefixes(parsed: DataFrame, file_format: str) -> DataFrame:
+    declared = parsed.where(F.expr(_FORMAT) == file_format.lower())
+    return declared.selectExpr("manifest_id", *_DECLARED_DIALECT, "inline(fileLocations)").selectExpr(
+        "manifest_id",
+        *_DIALECT,
+        "explode(URIPrefixes) AS location",
+        "true AS is_prefix",
+        "false AS mandatory",
+    )
+
+
+def _styleless(parsed: DataFrame) -> DataFrame:
+    return parsed.where("entries IS NULL AND fileLocations IS NULL")
+
+
+def select_entries(manifests: DataFrame, stores: Stores) -> Selection:
+    """Resolve the entry-style manifests. A url ending in ``/`` names all files below it.
+
+    A manifest with a mandatory entry that names no file loads nothing and is reported.
+    """
     parsed = _parse(manifests)
-    declared = F.lower(F.coalesce("globalUploadSettings.format", F.lit("csv")))
-    locations = (
-        parsed.where(declared == file_format.lower())
-        .selectExpr("manifest_id", "globalUploadSettings.*", "inline(fileLocations)")
-        .selectExpr(
-            "manifest_id",
-            "explode(URIPrefixes) AS location",
-            "true AS is_prefix",
-            "false AS mandatory",
-            "coalesce(nullif(delimiter, ''), ',') AS delimiter",
-            "coalesce(nullif(left(textqualifier, 1), ''), '\"') AS quote",
-            "NOT lower(containsHeader) <=> 'false' AS has_header",
-        )
+    return _resolve(_entries(parsed, _PLAIN_DIALECT), _styleless(parsed), stores)
+
+
+def select_prefixes(manifests: DataFrame, stores: Stores, file_format: str = CSV) -> Selection:
+    """Resolve the prefix-style manifests of one format. A prefix may end within a name.
+
+    For Parquet, a prefix covers whole folders.
+    """
+    parsed = _parse(manifests)
+    locations = _prefixes(parsed, file_format)
+    return _resolve(locations, _styleless(parsed), stores, file_format.lower() == PARQUET)
+
+
+def select_all(
+    manifests: DataFrame, csv_stores: Stores, parquet_stores: Stores
+) -> tuple[Selection, Selection]:
+    """Resolve every manifest, by its entries or else its prefixes: the CSV and the Parquet files.
+
+    Entries name CSV files and follow the manifest's settings. Any other format is unreadable.
+    """
+    parsed = _parse(manifests)
+    known = F.expr(f"{_FORMAT} IN ('{CSV}', '{PARQUET}')")
+    readable = known & F.expr("entries IS NOT NULL OR fileLocations IS NOT NULL")
+    by_prefix = parsed.where("entries IS NULL")
+    csv_locations = _entries(parsed.where(known), _DECLARED_DIALECT).union(_prefixes(by_prefix, CSV))
+    return (
+        _resolve(csv_locations, parsed.where(~readable), csv_stores),
+        _resolve(_prefixes(by_prefix, PARQUET), parsed.limit(0), parquet_stores, whole_folders=True),
+    )
+
+
+def _roots(stores: Stores) -> dict[str, str]:
+    if isinstance(stores, Mapping):
+        return dict(stores)
+    first, *others = [stores] if isinstance(stores, str) else stores
+    return {"": first, **{files.join(root, ""): root for root in others}}
+
+
+def _places(spark: SparkSession, roots: Mapping[str, str]) -> Column:
+    """For a ``location``, each store that it reaches and the ``path`` that it means there."""
+    location, places = F.col("location"), []
+    for store, root in roots.items():
+        urls = {files.join(url, "") for url in (root, files.qualify(spark, root))}
+        paths = [
+            F.when(location.startswith(url), F.substr(location, F.lit(len(url) + 1))) for url in urls
+        ]
+        relative = F.when(location.startswith(store), F.substr(location, F.lit(len(store) + 1)))
+        relative = relative.when(F.col("is_prefix") & F.lit(store).startswith(location), "")
+        path = F.coalesce(*paths, F.when(~location.rlike(_FULL_URL), relative))
+        places.append(F.struct(F.lit(store).alias("store"), path.alias("path")))
+    places = F.array(*places).cast("array<struct<store: string, path: string>>")
+    return F.filter(places, lambda place: place["path"].isNotNull())
+
+
+def _patterns(
+    places: DataFrame, roots: Mapping[str, str], by: Sequence[str] = ()
+) -> dict[tuple, list[str]]:
+    """Glob patterns that cover the places, by store and the columns ``by``: a few per folder."""
+    name = trees.name_of(F.col("path"))
+    folders = places.groupBy("store", *by, trees.folder_of(F.col("path"))).agg(
+        F.slice(F.sort_array(F.collect_set(name)), 1, _NAMES_PER_FOLDER + 1), F.max(name)
     )
-    return _resolve(parsed, locations, root)
-
-
-def _resolve(parsed: DataFrame, locations: DataFrame, root: str) -> Selection:
-    root_prefix = files.join(root, "")
-    relative = F.when(
-        F.col("location").startswith(root_prefix), F.substr("location", F.lit(len(root_prefix) + 1))
-    ).otherwise(F.col("location"))
-    # Listing every beginning of every path turns "starts with" into an equi-join.
-    beginnings = (
-        text_files.list_tree(parsed.sparkSession, root)
-        .selectExpr("*", "explode(sequence(0, length(file_path))) AS cut")
-        .selectExpr("part", "file_path", "left(file_path, cut) AS beginning")
+    patterns = defaultdict(list)
+    for store, *group, folder, names, last in folders.collect():
+        starts = names if len(names) <= _NAMES_PER_FOLDER else [os.path.commonprefix([*names, last])]
+        if found := trees.patterns_for(places.sparkSession, roots[store], folder, starts):
+            patterns[store, *group] += found
+    return patterns
+
+
+def _listing(places: DataFrame, roots: Mapping[str, str]) -> DataFrame:
+    spark = places.sparkSession
+    listings = [
+        trees.list_tree(spark, roots[store], patterns).withColumn("store", F.lit(store))
+        for (store,), patterns in _patterns(places, roots).items()
+    ]
+    if not listings:
+        return small_table(spark, [], "part string, file_path string, store string")
+    return reduce(DataFrame.union, listings)
+
+
+def _resolve(
+    locations: DataFrame, unreadable: DataFrame, stores: Stores, whole_folders: bool = False
+) -> Selection:
+    spark, roots = locations.sparkSession, _roots(stores)
+    locations = checkpoint(locations.select("*", F.inline_outer(_places(spark, roots))))
+    places = locations.where("store IS NOT NULL")
+
+    # Cutting each listed path at the lengths that occur turns "starts with" into an equi-join.
+    lengths = places.agg(F.collect_set(F.length("path"))).scalar()
+    named = trees.folder_of(F.col("file_path")) if whole_folders else F.col("file_path")
+    beginnings = _listing(places, roots).select(
+        "*", named.alias("named"), F.explode(lengths).alias("cut")
+    )
+    beginnings = beginnings.where("cut <= length(named)").selectExpr(
+        "store", "left(named, cut) AS path", "cut = length(named) AS is_whole", "part", "file_path"
     )
-    names_file = F.expr("beginning = relative AND (is_prefix OR beginning = file_path)")
     found = checkpoint(
-        beginnings.join(locations.withColumn("relative", relative), names_file).select(
-            "manifest_id", "location", *_DIALECT, "part", "file_path"
+        beginnings.join(places, ["store", "path"])
+        .where("is_prefix OR is_whole")
+        .selectExpr(
+            "manifest_id", "location", *_DIALECT, "store", "path", "part",
+            "store || file_path AS file_path",
         )
     )
 
-    absent = locations.join(found, ["manifest_id", "location"], "left_anti")
-    problem = "if(mandatory, 'missing_mandatory_path', 'no_files') AS problem"
-    unreadable = parsed.where("entries IS NULL AND fileLocations IS NULL").selectExpr(
-        "manifest_id", "'unreadable' AS problem", "string(NULL) AS location"
-    )
-    return Selection(
-        root=root,
-        matches=found.join(absent.where("mandatory"), "manifest_id", "left_anti"),
-        problems=absent.selectExpr("manifest_id", problem, "location").union(unreadable).distinct(),
+    problem = F.when(F.isnull("store") & F.col("location").rlike(_FULL_URL), OUTSIDE)
+    problem = problem.when(F.col("mandatory"), MISSING).otherwise(NO_FILES)
+    absent = locations.join(found, ["manifest_id", "location"], "left_anti").select(
+        "manifest_id", problem.alias("problem"), "location", F.col("mandatory").alias("fatal")
     )
-
-
-def _scan_patterns(matches: DataFrame) -> dict[Dialect, list[str]]:
-    """Glob patterns that cover the matched files: one per location, however many files it has."""
-    spans = matches.groupBy(*_DIALECT, "location").agg(F.min("part"), F.max("part")).collect()
-    patterns = defaultdict(set)
-    for delimiter, quote, has_header, _, first, last in spans:
-        shared = os.path.commonprefix([unquote(first), unquote(last)])
-        pattern = files.escape_glob(shared) + ("" if first == last else "*")
-        patterns[Dialect(delimiter, quote, has_header)].add(pattern)
-    return {dialect: sorted(found) for dialect, found in patterns.items()}
+    broken = unreadable.selectExpr("manifest_id", f"'{UNREADABLE}'", "string(NULL)", "true")
+    problems = checkpoint(absent.union(broken).distinct())
+    return Selection(roots, found.join(problems.where("fatal"), "manifest_id", "left_anti"), problems)
 
 
 def _owners(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("part", "file_path").agg(F.collect_set("manifest_id").alias("owners"))
+    return matches.groupBy("part").agg(
+        F.min("file_path").alias("file_path"), F.collect_set("manifest_id").alias("owners")
+    )
 
 
-def _load_dialect(selection: Selection, dialect: Dialect, patterns: list[str]) -> DataFrame:
-    found = text_files.read_tree(selection.matches.sparkSession, selection.root, patterns)
+def _load_dialect(
+    selection: Selection, store: str, dialect: Dialect, patterns: list[str], by_position: bool
+) -> DataFrame:
+    found = text_files.read_tree(selection.matches.sparkSession, selection.roots[store], patterns)
     owners = _owners(
         selection.matches.where(
-            (F.col("delimiter") == dialect.delimiter)
+            (F.col("store") == store)
+            & (F.col("delimiter") == dialect.delimiter)
             & (F.col("quote") == dialect.quote)
             & (F.col("has_header") == dialect.has_header)
         )
     )
-    if dialect.has_header:
-        headed = owners.join(found.heads.drop("file_path"), "part")
+    columns, headed = ["owners", "file_path"], owners.join(found.heads.drop("file_path"), "part")
+    if dialect.has_header and not by_position:
         lines = found.lines_with(headed).where("line != first_line")
     else:
         lines = found.lines_with(owners)
+    lines = lines.selectExpr(*columns, "line", "1 AS copies")
+    if dialect.has_header and by_position:
+        first_lines = headed.dropDuplicates(["file_path"]).selectExpr(*columns, "first_line", "-1")
+        lines = lines.union(first_lines)
+
     fields = fields_if_complete("line", str(len(_EXPORT_COLUMNS)), dialect)
     return (
-        lines.selectExpr("owners", "file_path", f"{fields} AS fields")
+        lines.selectExpr(*columns, "copies", f"{fields} AS fields")
         .where("fields IS NOT NULL")
-        .selectExpr("owners", "file_path", f"{as_finite_decimals('fields')} AS numbers")
+        .selectExpr(*columns, "copies", f"{as_finite_decimals('fields')} AS numbers")
         .selectExpr(
             "explode(owners) AS manifest_id",
             "file_path",
             *(f"numbers[{index}] AS {name}" for index, name in enumerate(_EXPORT_COLUMNS)),
+            "copies",
         )
     )
 
 
-def load_csv(selection: Selection) -> DataFrame:
-    """One row per manifest and exported prediction in the files that it names.
-
-    Headers, their repeats and lines without exactly four fields are dropped. A field that is no
-    finite decimal number is null.
-    """
+def _load_lines(selection: Selection, by_position: bool) -> DataFrame:
+    patterns = _patterns(selection.matches, selection.roots, _DIALECT)
     scans = [
-        _load_dialect(selection, dialect, patterns)
-        for dialect, patterns in _scan_patterns(selection.matches).items()
+        _load_dialect(selection, store, Dialect(*dialect), found, by_position)
+        for (store, *dialect), found in patterns.items()
     ]
     if not scans:
         numbers = ", ".join(f"{name} double" for name in _EXPORT_COLUMNS)
-        schema = f"manifest_id bigint, file_path string, {numbers}"
+        schema = f"manifest_id bigint, file_path string, {numbers}, copies int"
         return small_table(selection.matches.sparkSession, [], schema)
     return reduce(DataFrame.union, scans)
 
 
+def load_csv(selection: Selection) -> DataFrame:
+    """One row per manifest and exported prediction in the files that it names.
+
+    Headers, their repeats and lines without exactly four fields are dropped. A field that is no
+    finite decimal number is null.
+    """
+    return _load_lines(selection, by_position=False).drop("copies")
+
+
+def tally_csv(selection: Selection) -> DataFrame:
+    """Like :func:`load_csv` for counting, but only line 1 is a header, not the lines equal to it.
+
+    Every line is a row with ``copies`` 1, and each header is taken back by a row with -1.
+    """
+    return _load_lines(selection, by_position=True)
+
+
 def load_parquet(selection: Selection, schema: str) -> DataFrame:
     """One row per manifest and row of the Parquet files that it names. CSV settings are ignored."""
     spark = selection.matches.sparkSession
-    patterns = sorted(set().union(*_scan_patterns(selection.matches).values()))
+    patterns = sorted(set().union(*_patterns(selection.matches, selection.roots).values()))
     if not patterns:
         return small_table(spark, [], f"manifest_id bigint, {schema}")
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*patterns)
