@@ -59,12 +59,12 @@ def test_a_hot_group_is_spread_over_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 20_000 / 4
 
 
-@pytest.mark.parametrize("values_per_range", [300, 10**6])
-def test_feature_auc_counts_every_pair(spark, values_per_range):
+@pytest.mark.parametrize(("values_per_range", "coarse"), [(300, 256), (10**6, 256), (100, 3)])
+def test_feature_auc_counts_every_pair(spark, values_per_range, coarse):
     frame = awkward_columns(3_000)
     features = list(frame.columns[:-1])
     rows = spark.createDataFrame(frame).repartition(5)
-    found = dict(leakage.feature_auc(rows, features, values_per_range).collect())
+    found = dict(leakage.feature_auc(rows, features, values_per_range, coarse).collect())
     for number, name in enumerate(features, start=1):
         frauds, normal = (frame[name][frame["class"] == label].to_numpy() for label in (1, 0))
         gaps = frauds[:, None] - normal

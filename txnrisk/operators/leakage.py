@@ -3,6 +3,7 @@
 That takes the order of every value of every feature. As rows, those would cost far more to shuffle
 than the table itself, so each task sends them as sorted arrays, one per feature and range of
 values, with equal values counted once. The ranges are of similar size and are ranked in parallel.
+Their number is bounded; on a table too large for that, the executors split each range further.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from txnrisk.columns import LABEL
 from txnrisk.functions.numbers import quoted
 from txnrisk.operators.features import every_feature, feature_name
 from txnrisk.operators.quantiles import sketch_quantiles
+from txnrisk.sources.workspace import materialize
 
 VALUES_PER_RANGE = 4_000_000
 
+MAX_COARSE_RANGES = 256
 _BATCHES_PER_SORT = 25
-_RUNS = "feature_no int, range_no int, is_fraud boolean, values array<double>, counts array<int>"
-_RANGES = "feature_no int, range_no int, frauds double, normal double, wins double"
+_RUNS = "feature_no int, range_no long, is_fraud boolean, values array<double>, counts array<int>"
+_RANGES = "feature_no int, range_no long, frauds double, normal double, wins double"
 
 
 def _sorted_runs(
@@ -44,7 +47,7 @@ def _sorted_runs(
                 yield pa.record_batch(
                     {
                         "feature_no": np.full(len(filled), number, np.int32),
-                        "range_no": filled.astype(np.int32),
+                        "range_no": filled << 32,
                         "is_fraud": np.full(len(filled), is_fraud),
                         "values": pa.ListArray.from_arrays(offsets, values),
                         "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
@@ -70,32 +73,61 @@ def _rank_range(runs: pa.Table) -> pa.Table:
     return pa.table({**keys, **{name: [total] for name, total in totals.items()}})
 
 
-def _range_edges(
-    rows: DataFrame, features: Sequence[str], values_per_range: int
-) -> list[np.ndarray]:
-    ranges = math.ceil(rows.count() / values_per_range)
+def _range_edges(rows: DataFrame, features: Sequence[str], ranges: int) -> list[np.ndarray]:
     if ranges <= 1:
         return [np.empty(0)] * len(features)
     sketched = sketch_quantiles(rows, features, [k / ranges for k in range(1, ranges)])
     return [np.unique(row.marks) for row in sorted(sketched.collect())]
 
 
+def _split_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, counts = batch["values"].flatten(), batch["counts"].flatten()
+        run = batch["values"].value_parent_indices().to_numpy()
+        steps = np.concatenate([
+            np.searchsorted(cuts.values.to_numpy(), own.values.to_numpy())
+            for cuts, own in zip(batch["cuts"], batch["values"])
+        ])
+        starts = np.flatnonzero(np.r_[True, (np.diff(run) != 0) | (np.diff(steps) != 0)])
+        offsets, parents = pa.array(np.r_[starts, len(run)], pa.int32()), batch.take(run[starts])
+        yield pa.record_batch(
+            {
+                "feature_no": parents["feature_no"],
+                "range_no": parents["range_no"].to_numpy() + steps[starts],
+                "is_fraud": parents["is_fraud"],
+                "values": pa.ListArray.from_arrays(offsets, values),
+                "counts": pa.ListArray.from_arrays(offsets, counts),
+            }
+        )
+
+
+def _subdivided(runs: DataFrame, values_per_range: int) -> DataFrame:
+    """Cut every range at the values that a hash picks. The lengths vary, so it aims well below."""
+    runs, keys = materialize(runs), ["feature_no", "range_no"]
+    picked = f"filter(values, value -> xxhash64(value) % {math.ceil(values_per_range / 8)} = 0)"
+    cuts = runs.selectExpr(*keys, f"explode_outer({picked}) AS cut").groupBy(*keys).agg(
+        F.sort_array(F.collect_set("cut")).alias("cuts")
+    )
+    return runs.join(cuts, keys).mapInArrow(_split_runs, _RUNS)
+
+
 def feature_auc(
-    rows: DataFrame, features: Sequence[str], values_per_range: int = VALUES_PER_RANGE
+    rows: DataFrame,
+    features: Sequence[str],
+    values_per_range: int = VALUES_PER_RANGE,
+    max_coarse_ranges: int = MAX_COARSE_RANGES,
 ) -> DataFrame:
     """Per ``feature_no``, the ``auc``: how often a fraud has a larger value than a normal row.
 
     Ties count half. The rows must be usable ones; ``auc`` is null unless both classes occur.
     """
-    edges = _range_edges(rows, features, values_per_range)
-    ranges = (
-        rows.selectExpr(
-            *(f"double({quoted(name)}) AS {quoted(name)}" for name in (*features, LABEL))
-        )
-        .mapInArrow(partial(_sorted_runs, edges), _RUNS)
-        .groupBy("feature_no", "range_no")
-        .applyInArrow(_rank_range, _RANGES)
-    )
+    needed = math.ceil(rows.count() / values_per_range)
+    edges = _range_edges(rows, features, min(needed, max_coarse_ranges))
+    doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in (*features, LABEL))
+    runs = rows.selectExpr(*doubles).mapInArrow(partial(_sorted_runs, edges), _RUNS)
+    if needed > max_coarse_ranges:
+        runs = _subdivided(runs, values_per_range)
+    ranges = runs.groupBy("feature_no", "range_no").applyInArrow(_rank_range, _RANGES)
     normal_so_far = F.sum("normal").over(Window.partitionBy("feature_no").orderBy("range_no"))
     wins = "sum(wins + frauds * normal_below)"
     return (
