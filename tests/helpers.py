@@ -57,6 +57,8 @@ def _plain_type(data_type: pa.DataType) -> str:
         return f"array<{_plain_type(data_type.value_type)}>"
     if pa.types.is_struct(data_type):
         return f"struct<{','.join(f'{item.name}:{_plain_type(item.type)}' for item in data_type)}>"
+    if pa.types.is_timestamp(data_type) and data_type.tz:
+        return f"instant[{data_type.unit}]"
     return str(data_type)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import updates
+from txnrisk.columns import COMPONENTS
+from txnrisk.operators import history, updates
 from txnrisk.plans.inputs import output_folder, transactions
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.versions import OutputFolder
@@ -40,6 +41,22 @@ def apply_label_updates(
     return version.read("changes")
 
 
+def payment_audit_trail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each payment and its class, with the period in which it held.
+
+    ``history.as_known_at`` on the stored ``history`` gives what was known at any instant.
+    """
+    versions = history.payment_history(
+        transactions(spark, data_dir),
+        read_table(spark, data_dir, "txn_feed"),
+        read_table(spark, data_dir, "label_updates"),
+    )
+    output = OutputFolder(spark, output_folder(spark, output_dir, "audit_trail"))
+    return output.replace("history", versions).drop("time", *COMPONENTS)
+
+
 def verdict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days verdicts take, to tell how long to wait before training on a payment."""
     feed = read_table(spark, data_dir, "txn_feed")
