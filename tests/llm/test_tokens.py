@@ -36,9 +36,9 @@ def ids_of(data: bytes) -> list[int]:
 def test_encoding_by_word_equals_encoding_whole_texts(name):
     encoder = Encoder(Tokenizer.from_file(tokenizer_file(name)).to_str())
     expected = library_encoder(name)
-    alphabet = "   \n\t\r\u00a0\u2003\x1c\x85\u0301aAbs'1.é😀Σ<|>"
+    alphabet = "   \n\n\t\r\u00a0\u2003\x1c\x85\u0301aAbs'1.,é😀Σ<|>"
 
-    @settings(max_examples=400, deadline=None, database=None)
+    @settings(max_examples=1500, deadline=None, database=None)
     @given(st.lists(st.text(alphabet, max_size=14), min_size=1, max_size=5))
     def check(texts):
         ids, offsets = encoder.encode(pa.array([text.encode() for text in texts]))

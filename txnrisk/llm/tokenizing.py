@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 64
 _WORDS_PER_CALL = 20_000
-_PROBE = b"It's a  test of the,\n\n spaces : 12 345 (x) \t y \n"
+_PROBE = b"It's a  test of the,\n\n spaces : 12 345 (x) \t y.\nEnd.z,'s \n"
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -37,11 +37,22 @@ def vocabulary_size(path: str) -> int:
 
 
 def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space that has a printable ASCII character beside it."""
+    """Cut between texts, and where byte-level tokenizers cut whatever stands further away.
+
+    That is before a space beside a printable ASCII character, on both sides of a line feed between
+    two of them, and between an ASCII letter and a comma or full stop.
+    """
+    before, byte = data[:-2], data[1:-1]
     printable = (data > 0x20) & (data < 0x7F)
+    follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    inner = np.ones(len(data) + 1, bool)
+    inner[offsets] = inner[offsets - 1] = False
+    line_feed = (byte == 0x0A) & printable[:-2] & printable[2:] & inner[1:-2]
+    space = (byte == 0x20) & (printable[:-2] | printable[2:]) & inner[1:-2]
+
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-2] = (data[1:-1] == 0x20) & (printable[:-2] | printable[2:])
-    is_edge[offsets - 1] = False
+    is_edge[1:-2] = space | line_feed | (follows_letter & ((byte == ord(",")) | (byte == ord("."))))
+    is_edge[2:-1] |= line_feed
     is_edge[offsets] = True
     return np.flatnonzero(is_edge)
 
