@@ -1,8 +1,8 @@
 """The fitted models: held-out quality, no leaks, repeatability, and agreement with numpy."""
 
+import hashlib
 import random
 import sys
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.helpers import assert_same_table, rows_of
-from txnrisk.columns import COMPONENTS, FEATURES
+from txnrisk.columns import COMPONENTS, FEATURES, RAW_COLUMNS
 from txnrisk.models import baselines, inspection, promotion, validation
 from txnrisk.models.classifier import ForestSettings, FraudModel, train_forest, training_set
 from txnrisk.models.fitting import partitions_for
 from txnrisk.models.promotion import ModelStore
-from txnrisk.operators import splitting
+from txnrisk.operators import splitting, updates
 from txnrisk.operators.features import FeatureOptions, prepare, usable_rows
 from txnrisk.plans.ingest import jobs as ingest
 from txnrisk.plans.inputs import repaired_transactions, transactions, usable_transactions
+from txnrisk.plans.streams import jobs as stream_jobs
 from txnrisk.plans.training import jobs
-from txnrisk.plans.training.model_job import JobSettings, run_csv_job, run_model_job
+from txnrisk.plans.training.model_job import (
+    JobSettings,
+    UnusableInputError,
+    run_csv_job,
+    run_model_job,
+    run_uploads_to_dashboard,
+)
 from txnrisk.sources.exports import METRICS, PREDICTIONS, CsvExport
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.versions import OutputFolder
@@ -69,11 +76,11 @@ def test_the_model_job_detects_fraud_and_exports_what_it_scored(spark, data_root
     assert rows.fraud_score.between(0, 1).all()
 
     version = OutputFolder(spark, str(tmp_path)).current()
-    (part,) = Path(version.folder("predictions_csv")).glob("*.csv")
-    assert part.read_text().startswith("Time_seconds,Amount,class,prediction\n")
-    exported = PREDICTIONS.read(spark, version.folder("predictions_csv"))
+    headers = {part.read_text().split("\n")[0] for part in tmp_path.glob("predictions_csv/*.csv")}
+    assert headers == {"Time_seconds,Amount,class,prediction"}
+    exported = PREDICTIONS.read(spark, str(tmp_path / "predictions_csv"))
     assert_same_table(exported, scores.select(*exported.columns))
-    metrics = dict(METRICS.read(spark, version.folder("metrics")).collect())
+    metrics = dict(METRICS.read(spark, str(tmp_path / "metrics")).collect())
     assert metrics["Frauds Correctly Detected"] == caught
     assert metrics["Accuracy"] == pytest.approx(100 * (rows.prediction == rows["class"]).mean())
 
@@ -128,6 +135,58 @@ def test_a_stop_between_the_exports_leaves_the_last_run_whole(
     with pytest.raises(KeyboardInterrupt):
         run_small_job(spark, txns.limit(200), tmp_path)
     assert OutputFolder(spark, str(tmp_path)).current() == first
+    exported = PREDICTIONS.read(spark, str(tmp_path / "predictions_csv"))
+    assert exported.count() == first.read("scores").count()
+
+
+def test_a_text_column_is_named_and_spoils_no_output_unless_excluded(spark, dirty_dir, tmp_path):
+    txns = transactions(spark, str(dirty_dir))
+    first = run_small_job(spark, txns, tmp_path, single_file=True)
+    noted = txns.withColumn("Note", F.lit("web"))
+    for table, message in ((noted, "Faulty: note$"), (txns.limit(0), "None of 0 rows")):
+        with pytest.raises(UnusableInputError, match=message):
+            run_small_job(spark, table, tmp_path)
+    assert OutputFolder(spark, str(tmp_path)).current() == first
+    (part,) = tmp_path.glob("predictions_csv/*.csv")
+    assert len(part.read_text().splitlines()) == first.read("scores").count() + 1
+
+    second = run_small_job(spark, noted, tmp_path, exclude=("NOTE",))
+    assert_same_table(second.read("scores"), first.read("scores"))
+
+
+def test_a_bound_on_training_rows_leaves_the_test_rows_whole(spark, dirty_dir, tmp_path):
+    txns = transactions(spark, str(dirty_dir))
+    bounded, whole = (
+        run_small_job(spark, txns, tmp_path, max_training_rows=bound).read("scores")
+        for bound in (100, None)
+    )
+    assert rows_of(bounded.select("txn_id")) == rows_of(whole.select("txn_id"))
+    assert rows_of(bounded) != rows_of(whole)
+
+
+def test_one_manifest_shows_the_latest_run_after_reruns_and_a_stop(spark, tmp_path, monkeypatch):
+    def run():
+        settings = JobSettings(SMALL, exclude=("Note", "unused"), split_key="time_seconds")
+        folders = str(tmp_path / "raw"), str(tmp_path / "output")
+        return run_uploads_to_dashboard(spark, *folders, "dashboards", settings).read("headline")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    uploads = made_up.upload_files(random.Random(1))
+    made_up.write_files(tmp_path / "raw", {"raw/note.csv": uploads.pop("raw/note.csv")})
+    few, manifest = run().first().txns, (tmp_path / "output" / "manifest.json").read_text()
+    made_up.write_files(tmp_path / "raw", uploads)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("txnrisk.plans.training.model_job.metrics_table", stop)
+        run()
+
+    latest = run().first().txns
+    scores = OutputFolder(spark, str(tmp_path / "output")).current().read("scores")
+    assert few < latest == scores.count()
+    assert (tmp_path / "output" / "manifest.json").read_text() == manifest
+    for (seconds,) in scores.select("time_seconds").collect():
+        assert int(hashlib.md5(f"42:{int(seconds)}".encode()).hexdigest()[:8], 16) % 100 >= 80
 
 
 def test_a_table_without_ids_can_be_used(spark, dirty_dir, usable, tmp_path):
@@ -141,10 +200,12 @@ def test_the_csv_job_is_repeatable_and_consistent(spark, tmp_path):
     first, second = (run_csv_job(spark, *folders, "csv_job", JobSettings(SMALL)) for _ in range(2))
     assert_same_table(second.read("scores"), first.read("scores"))
     assert roc_auc(second.read("scores").toPandas()) > 0.9
-    metrics = dict(METRICS.read(spark, second.folder("metrics")).collect())
-    exported = PREDICTIONS.read(spark, second.folder("predictions_csv"))
+    metrics = dict(METRICS.read(spark, f"{second.root}/metrics").collect())
+    exported = PREDICTIONS.read(spark, f"{second.root}/predictions_csv")
     assert metrics["Total Transactions Processed"] == exported.count()
-    assert "note" in spark.table("csv_job.transactions").columns
+    assert spark.table("csv_job.transactions").columns == list(RAW_COLUMNS)
+    findings = OutputFolder(spark, f"{folders[1]}/transactions").current().read("columns")
+    assert findings.where("column_name = 'note'").count() == 1
 
 
 def test_the_csv_job_uses_the_lines_that_validation_passes(spark, data_root, tmp_path):
@@ -210,6 +271,67 @@ def test_class_weights_offset_the_rarity_of_fraud(spark, data_root):
     assert rows.class_weight.tolist() == pytest.approx(expected.tolist())
     assert roc_auc(rows) >= 0.7
 
+    # The fit is repeatable, so without its weights the job would give exactly these scores.
+    _, test = splitting.sides(usable_transactions(spark, data_dir), splitting.keyed_side())
+    unweighted = train_forest(training).score(test).toPandas().set_index("txn_id").fraud_score
+    lift = rows.set_index("txn_id").fraud_score - unweighted
+    assert (lift.abs() > 1e-9).mean() > 0.9 and lift[rows.txn_id[rows["class"] == 0]].mean() > 0
+
+
+def test_balanced_weights_make_both_classes_equally_likely_before_any_split(usable):
+    roots_only = ForestSettings(trees=50, max_depth=0)
+    with training_set(usable) as training:
+        models = [training.fit_forest(roots_only, balanced) for balanced in (True, False)]
+    priors = [model.score(usable).first().fraud_score for model in models]
+    assert priors == pytest.approx([0.5, usable.agg(F.avg("class")).first()[0]], abs=0.02)
+
+
+@pytest.fixture(scope="module")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def correlated(spark, large_dir):
+    """The twelve features of the large sample that correlate most strongly with the class."""
+    rows = usable_transactions(spark, large_dir).select(*FEATURES[:-1], "class").toPandas()
+    return set(rows.corr()["class"].drop("class").abs().nlargest(12).index)
+
+
+@pytest.fixture(scope="module")
+def verdicts(spark, large_dir):
+    latest = updates.latest_verdicts(read_table(spark, large_dir, "label_updates"))
+    return latest.selectExpr("txn_id", "verdict AS class")
+
+
+def test_the_importance_jobs_rank_correlated_features_first(spark, large_dir, correlated):
+    by_impurity = jobs.forest_feature_importance(spark, large_dir).toPandas()
+    assert len(set(by_impurity.nlargest(5, "importance").feature) & correlated) >= 3
+
+    by_permutation = jobs.permutation_importance(spark, large_dir).toPandas()
+    _, test = splitting.sides(usable_transactions(spark, large_dir), splitting.keyed_side())
+    assert by_permutation.base_brier.max() < test.agg(F.avg("class")).first()[0] / 2
+    assert by_permutation.nlargest(1, "brier_rise").feature.item() in correlated
+
+
+@pytest.mark.parametrize("job", [jobs.score_with_saved_model, stream_jobs.stream_score_feed])
+def test_the_feed_is_scored_in_line_with_later_verdicts(spark, large_dir, verdicts, job):
+    rows = job(spark, large_dir).where(
+        "fraud_score IS NOT NULL"
+    ).join(verdicts, "txn_id").toPandas()
+    assert rows["class"].sum() >= 200 and roc_auc(rows) >= 0.85
+
+
+def test_the_jobs_on_uploads_detect_fraud(spark, large_dir):
+    metrics = dict(jobs.csv_to_metrics_job(spark, large_dir).collect())
+    assert metrics["Actual Frauds in Test Set"] >= 60
+    assert metrics["Recall_Estimate"] >= 50 and metrics["Precision_Estimate"] >= 70
+
+    bands = jobs.uploads_to_dashboard_job(spark, large_dir).toPandas().set_index("band")
+    total = bands.loc["all"]
+    assert (bands.drop("all").sum() == total).all() and total.frauds >= 60
+    assert total.caught >= 0.5 * total.frauds and total.caught >= 0.7 * total.flagged
+
 
 def test_forest_and_boosted_trees_are_judged_side_by_side(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
@@ -269,6 +391,15 @@ def test_contributions_follow_the_paths_and_add_up_to_the_score(usable, model, h
         )
 
 
+def test_the_explaining_job_gives_three_reasons_for_each_flag_of_the_model_job(spark, dirty_dir):
+    reasons = jobs.explain_flagged_transactions(spark, str(dirty_dir)).toPandas()
+    scores = jobs.fraud_model_job(spark, str(dirty_dir)).toPandas().set_index("txn_id")
+    explained = reasons[reasons.txn_id.isin(scores.index)]
+    assert set(explained.txn_id) == set(scores.index[scores.prediction == 1]) != set()
+    assert (explained.groupby("txn_id").reason_no.agg(sorted).map(tuple) == (1, 2, 3)).all()
+    assert set(explained.feature.value_counts().index[:3]) == TELLING
+
+
 def test_cross_validation_holds_each_fold_out(usable):
     grid = [ForestSettings(1, 1), SMALL]
     best, report = validation.cross_validate(usable, grid)
@@ -338,12 +469,18 @@ def test_new_payments_count_only_once_verdicts_have_had_time(spark, tmp_path):
         {"update_id": key, "txn_id": key, "reported_at": made_up.instant(10 * day), "class": 1}
         for key in (2, 4)
     ]
+    # A verdict with a wrong date must not make the young payments look settled.
+    verdicts.append(verdicts[0] | {"update_id": 9, "reported_at": made_up.instant(900 * day)})
     made_up.write_table(tmp_path, "label_updates", verdicts)
     names = ("card_txns", "txn_feed", "label_updates")
-    tables = (read_table(spark, str(tmp_path), name) for name in names)
-    assert rows_of(promotion.labelled_history(*tables).select("txn_id", "class")) == [
-        (1, None), (2, 1), (3, 0)
-    ]
+    tables = [read_table(spark, str(tmp_path), name) for name in names]
+
+    def classes(**options):
+        return rows_of(promotion.labelled_history(*tables, **options).select("txn_id", "class"))
+
+    assert classes() == [(1, None), (2, 1), (3, 0)]
+    assert classes(as_of=made_up.instant(8 * day)) == [(1, None), (2, 0), (3, 0)]
+    assert classes(as_of=made_up.instant(16 * day)) == [(1, None), (2, 1), (3, 0), (4, 1), (5, 0)]
 
 
 def test_only_a_better_model_is_put_in_use(spark, dirty_dir, usable, tmp_path):

@@ -15,14 +15,17 @@ from txnrisk.operators.features import FeatureOptions
 from txnrisk.plans import registry
 from txnrisk.plans.ingest.uploads import load_new_uploads
 from txnrisk.plans.inputs import database_for
-from txnrisk.plans.reporting.outputs import query_tables, refresh_dashboard
+from txnrisk.plans.reporting.outputs import query_tables, refresh_all_dashboards
 from txnrisk.plans.training.model_job import (
     JobSettings,
+    UnusableInputError,
     register_outputs,
     run_csv_job,
     run_model_job,
 )
 from txnrisk.session import build_session
+from txnrisk.sources import files
+from txnrisk.sources.addresses import FixedAddresses
 from txnrisk.sources.exports import METRICS
 from txnrisk.sources.manifests import read_manifest_files
 from txnrisk.sources.versions import OutputFolder, Version
@@ -44,6 +47,11 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=defaults.trees)
     parser.add_argument("--max-depth", type=int, default=defaults.max_depth)
     parser.add_argument("--seed", type=int, default=defaults.seed)
+    parser.add_argument(
+        "--exclude", action="append", default=[], metavar="COLUMN", help="not a feature; repeatable"
+    )
+    parser.add_argument("--max-training-rows", type=int, help="fit on about this many rows")
+    parser.add_argument("--single-file", action="store_true", help="export one predictions file")
     parser.add_argument("--save-model", action="store_true", help="keep the fitted model too")
     parser.add_argument(
         "--output-database", help="register the exports here as predictions and metrics"
@@ -103,8 +111,15 @@ def _parser() -> argparse.ArgumentParser:
     score.set_defaults(action=_score_feed)
 
     dashboard = commands.add_parser("dashboard", help="build the dashboard's tables from manifests")
-    dashboard.add_argument("manifests", nargs="+", metavar="MANIFEST", help="entry-style JSON file")
-    dashboard.add_argument("--root", required=True, help="folder that holds the exports they name")
+    dashboard.add_argument(
+        "manifests", nargs="+", metavar="MANIFEST", help="JSON file, either style"
+    )
+    dashboard.add_argument(
+        "--root",
+        action="append",
+        required=True,
+        help="a store that they may name; repeatable, and relative paths lie in the first",
+    )
     dashboard.add_argument("--output", required=True, help="folder for the dashboard's tables")
     dashboard.set_defaults(action=_dashboard)
 
@@ -128,13 +143,16 @@ def _job_settings(args: argparse.Namespace) -> JobSettings:
     return JobSettings(
         forest=ForestSettings(args.trees, args.max_depth, args.seed),
         features=FeatureOptions(args.recover_text_times, args.true_weekend),
+        exclude=tuple(args.exclude),
+        max_training_rows=args.max_training_rows,
+        single_file=args.single_file,
         save_model=args.save_model,
         output_database=args.output_database,
     )
 
 
 def _print_metrics(version: Version) -> None:
-    METRICS.read(version.spark, version.folder(METRICS.name)).show(truncate=False)
+    METRICS.read(version.spark, files.join(version.root, METRICS.name)).show(truncate=False)
     print(f"Published {version.folder()}")
 
 
@@ -164,12 +182,14 @@ def _score_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     messages = watch_parquet(spark, args.feed, FEED_SCHEMA, args.max_files)
     scores = feed.scores(messages, ModelStore(spark, args.models).load(), args.horizon)
     schedule = Schedule(args.every, args.state_partitions)
-    AppendTable(spark, args.output).start(scores, schedule, ["status"]).awaitTermination()
+    table = AppendTable(spark, args.output)
+    table.wait(table.start(scores, schedule, ["status"]))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    version = refresh_dashboard(read_manifest_files(spark, args.manifests), args.root, args.output)
-    version.read("headline").show(truncate=False)
+    manifests = read_manifest_files(spark, args.manifests)
+    version = refresh_all_dashboards(manifests, args.root, args.root, args.output)
+    version.read("status").show(truncate=False)
     print(f"Published {version.folder()}")
 
 
@@ -189,15 +209,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
-    output = OutputFolder(spark, args.folder)
+    output, exports = OutputFolder(spark, args.folder), FixedAddresses(spark, args.folder)
+
+    def folders_of(versions: list[Version]) -> list[str]:
+        return [version.folder() for version in versions]
+
     states = {
-        "superseded": output.superseded(),
-        "live": output.live(),
-        "unpublished": output.unpublished(),
+        "superseded": folders_of(output.superseded()) + exports.superseded(),
+        "live": folders_of(output.live()),
+        "unpublished": folders_of(output.unpublished()) + exports.unpublished(),
     }
-    for state, versions in states.items():
-        for version in versions:
-            print(state, version.folder())
+    for state, folders in states.items():
+        for folder in folders:
+            print(state, folder)
 
 
 def _list_jobs() -> None:
@@ -218,5 +242,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(getattr(args, "job_name", "txnrisk"), args.master, dict(args.conf))
     try:
         args.action(spark, args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, UnusableInputError) as error:
         raise SystemExit(str(error)) from error

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from txnrisk.plans.inputs import (
     unpacked_files,
     usable_transactions,
 )
-from txnrisk.plans.training.model_job import run_csv_job, run_model_job
+from txnrisk.plans.training.model_job import run_csv_job, run_model_job, run_uploads_to_dashboard
 from txnrisk.sources import files
 from txnrisk.sources.exports import METRICS
 from txnrisk.sources.tables import read_table
@@ -51,7 +53,7 @@ def fraud_model_metrics(
 ) -> DataFrame:
     """Run the same job as ``fraud_model_job`` and return the six metrics that it exported."""
     version = _run_on_catalog_table(spark, data_dir, output_dir)
-    return METRICS.read(spark, version.folder(METRICS.name))
+    return METRICS.read(spark, files.join(version.root, METRICS.name))
 
 
 def csv_to_metrics_job(
@@ -66,7 +68,19 @@ def csv_to_metrics_job(
         output_dir=files.join(output_dir, "output"),
         database=database_for(output_dir),
     )
-    return METRICS.read(spark, version.folder(METRICS.name))
+    return METRICS.read(spark, files.join(version.root, METRICS.name))
+
+
+def uploads_to_dashboard_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Go from the uploaded CSV files to the dashboard, and return its counts by amount range."""
+    output_dir = output_folder(spark, output_dir, "uploads_to_dashboard")
+    raw_dir = unpacked_files(spark, data_dir, "landing_lines")
+    version = run_uploads_to_dashboard(spark, raw_dir, output_dir, database_for(output_dir))
+    return version.read("amount_ranges").union(version.read("headline")).selectExpr(
+        "band", "txns", "tp + fn AS frauds", "tp + fp AS flagged", "tp AS caught"
+    )
 
 
 def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +181,7 @@ def score_with_saved_model(
 
 
 def retrain_and_promote_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Retrain with ``txn_feed`` and ``label_updates`` merged in; put the result in use if it wins.
 
@@ -180,6 +194,7 @@ def retrain_and_promote_model(
         transactions(spark, data_dir),
         read_table(spark, data_dir, "txn_feed"),
         read_table(spark, data_dir, "label_updates"),
+        as_of=as_of,
     )
     usable = materialize(usable_rows(prepare(history)))
     training, held_out = splitting.sides(usable, splitting.keyed_side())

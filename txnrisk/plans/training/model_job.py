@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL, MEASURES, MIXED_TYPE, RAW_COLUMNS
-from txnrisk.models.classifier import ForestSettings, train_forest
+from txnrisk.functions.rates import is_labelled
+from txnrisk.models.classifier import ForestSettings, FraudModel, train_forest
 from txnrisk.models.fitting import spread_for_scoring
 from txnrisk.operators import splitting
 from txnrisk.operators.evaluation import metrics_table
-from txnrisk.operators.features import FeatureOptions, prepare, usable_rows
+from txnrisk.operators.features import (
+    FeatureOptions,
+    feature_columns,
+    is_scorable,
+    prepare,
+    usable_rows,
+)
 from txnrisk.plans.ingest.uploads import crawl_folder
+from txnrisk.plans.reporting.outputs import refresh_dashboard
 from txnrisk.sources import files
+from txnrisk.sources.addresses import FixedAddresses
 from txnrisk.sources.exports import METRICS, PREDICTIONS
+from txnrisk.sources.manifests import read_manifest_files
 from txnrisk.sources.tables import small_table
 from txnrisk.sources.versions import OutputFolder, Version
 from txnrisk.sources.workspace import materialize
@@ -26,6 +38,10 @@ logger = logging.getLogger(__name__)
 _MODEL_INPUT_TYPES = {"time": MIXED_TYPE, **dict.fromkeys(MEASURES, "double"), LABEL: "bigint"}
 
 
+class UnusableInputError(ValueError):
+    """A model job found no row to learn from, and has left its last output as it was."""
+
+
 @dataclass(frozen=True)
 class JobSettings:
     """What a model job can be told."""
@@ -35,8 +51,17 @@ class JobSettings:
     predictions_folder: str = PREDICTIONS.name
     metrics_folder: str = METRICS.name
 
-    single_file_rows: int = 2_000_000
-    """Up to this many predictions are exported as one file. More are written in parallel parts."""
+    exclude: tuple[str, ...] = ()
+    """Columns to leave out, in any case. Every other one but the label and the ids is a feature."""
+
+    split_key: str | None = None
+    """Split by this column of the prepared rows instead of by the payment."""
+
+    max_training_rows: int | None = None
+    """Fit on about this many training rows, chosen by key, instead of on all of them."""
+
+    single_file: bool = False
+    """Export the predictions as one file, appended by one task, instead of as parallel parts."""
 
     save_model: bool = False
     """Keep the model too, in ``model``."""
@@ -54,14 +79,16 @@ def run_model_job(
 ) -> Version:
     """Train a forest on four fifths of a catalog table and score the other fifth.
 
-    The published version holds the predictions and the metrics as CSV, and ``scores`` and
-    ``row_counts`` as Parquet. They become visible together, in place of the last run's.
+    The predictions and the metrics replace the last run's as CSV, always at the same addresses in
+    ``output_dir``. The published version holds ``scores`` and ``row_counts`` as Parquet. If no row
+    is usable, :class:`UnusableInputError` names the faulty columns and nothing is replaced.
     """
-    prepared = prepare(spark.table(table), settings.features)
-    if KEY in prepared.columns:
-        return _train_and_publish(job_name, prepared, splitting.keyed_side(), output_dir, settings)
-    keyed = materialize(splitting.with_row_key(prepared))
-    return _train_and_publish(job_name, keyed, splitting.random_side(), output_dir, settings)
+    raw, excluded = spark.table(table), {name.lower() for name in settings.exclude}
+    raw = raw.drop(*(name for name in raw.columns if name.lower() in excluded))
+    prepared, side = prepare(raw, settings.features), splitting.keyed_side()
+    if KEY not in prepared.columns:
+        prepared, side = materialize(splitting.with_row_key(prepared)), splitting.random_side()
+    return _train_and_publish(job_name, prepared, side, output_dir, settings)
 
 
 def run_csv_job(
@@ -79,7 +106,7 @@ def run_csv_job(
     """
     raw_table_dir = files.join(processed_dir, "transactions")
     crawl = crawl_folder(
-        spark, raw_dir, raw_table_dir, database, "transactions", _MODEL_INPUT_TYPES
+        spark, raw_dir, raw_table_dir, database, "transactions", _MODEL_INPUT_TYPES, True
     )
     prepared = prepare(spark.table(crawl.table).select(*RAW_COLUMNS), settings.features)
     staging = OutputFolder(spark, files.join(processed_dir, "prepared"))
@@ -87,6 +114,33 @@ def run_csv_job(
     return _train_and_publish("csv-job", staged, splitting.random_side(), output_dir, settings)
 
 
+def run_uploads_to_dashboard(
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str,
+    database: str = "fraud_detection",
+    settings: JobSettings = JobSettings(split_key="time_seconds"),
+) -> Version:
+    """Crawl the uploads, train on the crawled table, and refresh the dashboard from the export.
+
+    The dashboard reads ``predictions_csv/`` through ``manifest.json``, which the first run writes
+    and no later one changes. Unless ``settings`` names the columns to exclude, all but the usual
+    ones are. Returns the dashboard's version.
+    """
+    table_dir = files.join(output_dir, "uploads")
+    table = crawl_folder(spark, raw_dir, table_dir, database, "uploads", _MODEL_INPUT_TYPES).table
+    unusual = tuple(name for name in spark.table(table).columns if name not in RAW_COLUMNS)
+    settings = replace(settings, exclude=settings.exclude or unusual)
+    run_model_job(spark, "uploads-to-dashboard", table, output_dir, settings)
+
+    manifest = files.join(output_dir, "manifest.json")
+    if not files.exists(spark, manifest):
+        entry = {"url": f"{settings.predictions_folder}/", "mandatory": True}
+        files.create_text(spark, manifest, json.dumps({"entries": [entry]}))
+    dashboard_dir = files.join(output_dir, "dashboard")
+    return refresh_dashboard(read_manifest_files(spark, [manifest]), output_dir, dashboard_dir)
+
+
 def register_outputs(
     version: Version, database: str, settings: JobSettings = JobSettings()
 ) -> dict[str, str]:
@@ -96,20 +150,59 @@ def register_outputs(
         "metrics": (METRICS, settings.metrics_folder),
     }
     return {
-        table: export.register(version.spark, database, table, version.folder(folder))
+        table: export.register(version.spark, database, table, files.join(version.root, folder))
         for table, (export, folder) in exports.items()
     }
 
 
+def _faulty_columns(prepared: DataFrame) -> list[str]:
+    """The columns that are usable in no row, or else those that are unusable in some."""
+    checks = {name: is_scorable([name]) for name in feature_columns(prepared)}
+    checks[LABEL] = is_labelled()
+    total, *passed = prepared.agg(F.count("*"), *map(F.count_if, checks.values())).first()
+    never = [name for name, count in zip(checks, passed) if not count]
+    return never or [name for name, count in zip(checks, passed) if count < total]
+
+
+def _refuse_unusable(prepared: DataFrame, output: OutputFolder) -> None:
+    """Only the first run on an empty table may publish a result without rows."""
+    total = prepared.count()
+    if total or output.latest():
+        faulty = ", ".join(_faulty_columns(prepared))
+        raise UnusableInputError(f"None of {total} rows is usable. Faulty: {faulty}")
+
+
+def _train(training: DataFrame, settings: JobSettings) -> tuple[FraudModel, int]:
+    """The fitted model, and the number of training rows before any bound."""
+    limit = settings.max_training_rows
+    rows = training.count() if limit else None
+    if limit and rows > limit:
+        draw = splitting.random_side(weights=(limit, rows - limit), seed=splitting.SEED + 1)
+        training, _ = splitting.sides(training, draw)
+    model = train_forest(training, settings.forest, settings.features)
+    return model, rows or model.scaler.rows
+
+
+def _row_counts(prepared: DataFrame, training: int, test: int) -> dict[str, int]:
+    """The fit and the scores have counted both sides, so this reads only the class."""
+    classes = prepared.selectExpr(
+        "count(*) AS total", f"count_if({LABEL} = 1) AS fraud", f"count_if({LABEL} = 0) AS normal"
+    )
+    sides = {"usable": training + test, "training": training, "test": test}
+    return classes.first().asDict() | sides
+
+
 def _train_and_publish(
     job_name: str, prepared: DataFrame, side: Column, output_dir: str, settings: JobSettings
 ) -> Version:
     spark = prepared.sparkSession
-    counts = splitting.row_counts(prepared, side).first().asDict()
-    logger.info("%s: rows %s", job_name, counts)
-
+    output, addresses = OutputFolder(spark, output_dir), FixedAddresses(spark, output_dir)
+    if settings.split_key:
+        side = splitting.keyed_side(settings.split_key)
     training, test = splitting.sides(usable_rows(prepared), side)
-    model = train_forest(training, settings.forest, settings.features)
+    model, training_rows = _train(training, settings)
+    if not training_rows and test.isEmpty():
+        _refuse_unusable(prepared, output)
     scores = model.score(spread_for_scoring(test)).selectExpr(
         KEY,
         *(f"double({name}) AS {name}" for name in ("time_seconds", "amount", LABEL)),
@@ -117,15 +210,17 @@ def _train_and_publish(
         "prediction",
     )
 
-    lines = [(job_name, kind, count) for kind, count in counts.items()]
-    report = small_table(spark, lines, "job string, kind string, txns bigint")
-    with OutputFolder(spark, output_dir).publish() as version:
+    exports = predictions, metrics = settings.predictions_folder, settings.metrics_folder
+    with output.publish() as version, addresses.replacing(exports) as staging:
         # Both exports derive from the stored scores, so the forest is applied only once.
         version.write("scores", scores)
         stored = version.read("scores")
-        single_file = counts["test"] <= settings.single_file_rows
-        PREDICTIONS.write(stored, version.folder(settings.predictions_folder), single_file)
-        METRICS.write(metrics_table(stored), version.folder(settings.metrics_folder))
+        PREDICTIONS.write(stored, files.join(staging, predictions), settings.single_file)
+        METRICS.write(metrics_table(stored), files.join(staging, metrics))
+        counts = _row_counts(prepared, training_rows, stored.count())
+        logger.info("%s: rows %s", job_name, counts)
+        lines = [(job_name, kind, count) for kind, count in counts.items()]
+        report = small_table(spark, lines, "job string, kind string, txns bigint")
         version.write("row_counts", report.coalesce(1))
         if settings.save_model:
             model.save(spark, version.folder("model"))
