@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from txnrisk.columns import FEATURES
+from txnrisk.functions.fingerprints import fingerprint
 from txnrisk.operators import cleaning, splitting
 from txnrisk.operators.features import (
     FeatureOptions,
@@ -163,3 +164,15 @@ def test_a_flood_of_copies_is_keyed_by_several_tasks(spark):
 def test_rows_that_differ_in_where_their_null_is_get_different_keys(spark):
     rows = spark.sql("VALUES (1, NULL), (NULL, 1) AS pairs(a, b)")
     assert splitting.with_row_key(rows).select("txn_id").distinct().count() == 2
+
+
+def test_fingerprints_tell_apart_what_grouping_does(spark):
+    rows = spark.sql(
+        """SELECT * FROM VALUES
+           (1D, NULL, NULL), (NULL, 1D, NULL), (1D, 1D, NULL), (0D, 1D, NULL), (-0D, 1D, NULL),
+           (double('nan'), 1D, NULL), (double('nan'), 1D, NULL), (1D, 1D, (NULL AS x, NULL AS y)),
+           (1D, 1D, (1L AS x, NULL AS y)), (1D, 1D, (NULL AS x, 1L AS y)) AS rows(a, b, c)"""
+    )
+    assert rows.distinct().count() == 8
+    for half in fingerprint(rows, rows.columns):
+        assert rows.select(half).distinct().count() == 8

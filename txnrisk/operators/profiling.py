@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL, MEASURES, RAW_COLUMNS
+from txnrisk.functions.fingerprints import fingerprint
 from txnrisk.functions.numbers import is_finite, literal, quoted
 from txnrisk.functions.rates import percent
 from txnrisk.operators import cleaning
@@ -75,11 +76,11 @@ def row_retention(txns: DataFrame) -> DataFrame:
 def duplicate_groups(txns: DataFrame) -> DataFrame:
     """One row per payment that was loaded more than once, compared as stored.
 
-    ``label_conflict`` marks groups with both classes. Copies are merged before the shuffle, so
-    even a huge group costs one row per input partition.
+    ``label_conflict`` marks groups with both classes. Only fingerprints are shuffled, and copies
+    are merged before that, so even a huge group costs one short row per input partition.
     """
     return (
-        txns.groupBy("merchant_id", "time", *MEASURES)
+        txns.groupBy(*fingerprint(txns, ["merchant_id", "time", *MEASURES]), "amount")
         .agg(
             F.min(KEY).alias("first_txn_id"),
             F.max(KEY).alias("last_txn_id"),

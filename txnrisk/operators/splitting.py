@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
+from txnrisk.functions.fingerprints import fingerprint
 from txnrisk.functions.numbers import quoted
 from txnrisk.functions.rates import percent
 from txnrisk.operators.features import feature_columns, is_usable
@@ -107,11 +108,11 @@ def contamination(usable: DataFrame, side: Column, columns: Sequence[str]) -> Da
     """Per class: the test rows, and those that equal a training row in all the given columns.
 
     A model has in effect seen such a row, so it flatters the test if its copy has the same class
-    and spoils it if not. Copies are merged before the shuffle, and never paired.
+    and spoils it if not. Copies are merged by fingerprint before the shuffle, and never paired.
     """
     copies = (
         usable.withColumn("side", side)
-        .groupBy(*columns)
+        .groupBy(*fingerprint(usable, columns))
         .agg(
             *(
                 F.expr(f"count_if(side = '{name}' AND {LABEL} = {label}) AS {name}_{label}")
