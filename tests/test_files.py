@@ -62,7 +62,9 @@ def test_unpacking_spreads_a_large_file_and_keeps_its_first_line(spark, many_par
 
 def test_unpacking_nests_folders_and_takes_any_path(spark, tmp_path):
     long_path = "/".join(["folder with a long name " * 4 + "x"] * 6) + "/a.csv"
-    paths = [long_path, "top.csv", "a/b/c.csv", "a/_b.csv", "_late/c.csv", "../up.csv", "x:y/%2F=.csv"]
+    paths = [
+        long_path, "top.csv", "a/b/c.csv", "a/_b.csv", "_late/c.csv", "../up.csv", "x:y/%2F=.csv"
+    ]
     root = tmp_path / "inside" / "tree"
     text_files.unpack_archive(archive_of(spark, {path: [path] for path in paths}), str(root))
     heads = text_files.read_tree(spark, str(root)).heads
@@ -102,7 +104,9 @@ def test_a_resumed_ingest_takes_up_files_that_came_since(spark, dirty_dir, tmp_p
     paths = [path for path, in rows_of(archive.select("file_path").distinct())]
     for step, arrived in enumerate((paths[1:2], paths[1:3], paths, paths)):
         data_dir = tmp_path / f"data{step}"
-        archive.where(archive.file_path.isin(arrived)).write.parquet(f"{data_dir}/landing_lines.parquet")
+        archive.where(archive.file_path.isin(arrived)).write.parquet(
+            f"{data_dir}/landing_lines.parquet"
+        )
         resumed = ingest_jobs.incremental_csv_ingest(spark, str(data_dir), str(tmp_path / "output"))
     assert_same_table(resumed, ingest_jobs.incremental_csv_ingest(spark, str(dirty_dir)))
 
@@ -220,7 +224,9 @@ def test_only_the_named_files_are_scanned(spark, export_root):
 @pytest.mark.parametrize("absent", [0, 40])
 def test_folders_that_no_manifest_names_are_not_listed(spark, export_root, monkeypatch, absent):
     listed, list_tree = [], trees.list_tree
-    monkeypatch.setattr(trees, "list_tree", lambda *args: listed.append(list_tree(*args)) or listed[-1])
+    monkeypatch.setattr(
+        trees, "list_tree", lambda *args: listed.append(list_tree(*args)) or listed[-1]
+    )
     urls = ["out/a/part-0.csv", *(f"out/a/part-{number}.csv" for number in range(1, absent))]
     table = manifest_table(spark, entries(*urls, mandatory=False))
     assert manifests.select_entries(table, export_root).matches.count() == 1
@@ -230,7 +236,9 @@ def test_folders_that_no_manifest_names_are_not_listed(spark, export_root, monke
 def test_a_dashboard_reads_any_manifest_from_the_allowed_stores(spark, export_root, tmp_path):
     made_up.write_files(tmp_path / "second", {"p.csv": [HEADER, "1,2,0,1"]})
     made_up.write_files(tmp_path / "private", {"p.csv": [HEADER, "1,2,0,1"]})
-    spark.sql("SELECT 5D AS amount, 1D AS class, 1D AS prediction").write.parquet(f"{tmp_path}/second/run")
+    spark.sql(
+        "SELECT 5D AS amount, 1D AS class, 1D AS prediction"
+    ).write.parquet(f"{tmp_path}/second/run")
 
     def prefixes(prefix, **settings):
         return {"fileLocations": [{"URIPrefixes": [prefix]}], "globalUploadSettings": settings}
@@ -263,8 +271,12 @@ def test_the_dashboard_drops_line_one_but_not_its_equals(spark, tmp_path):
     lines = {"a.csv": ["1,5,1,1", "1,5,1,1", "1,5,1,1", "2,5,0,0"], "b.csv": ["1,900,1,0"]}
     made_up.write_files(tmp_path / "exports", lines)
     table = manifest_table(spark, entries("a.csv", "b.csv"))
-    version = outputs.refresh_dashboard(table, str(tmp_path / "exports"), str(tmp_path / "dashboard"))
-    assert rows_of(version.read("amount_ranges").select("band", "txns", "tp")) == [("under 10", 3, 2)]
+    version = outputs.refresh_dashboard(
+        table, str(tmp_path / "exports"), str(tmp_path / "dashboard")
+    )
+    assert rows_of(
+        version.read("amount_ranges").select("band", "txns", "tp")
+    ) == [("under 10", 3, 2)]
 
 
 def test_a_prefix_manifest_brings_its_own_dialect(spark, export_root):

@@ -10,7 +10,7 @@ from txnrisk.sources.versions import OutputFolder
 
 
 def write_events(folder, messages, verdicts):
-    """Payment 1 is stored with amount 10 and class 0; the others arrive as (id, payment, second)."""
+    """Payment 1 is stored, with amount 10 and class 0. An event is (id, payment, second, value)."""
     rng = random.Random(0)
     stored = made_up.payment(rng, 0, txn_id=1, amount=10.0) | {"class": 0}
     made_up.write_table(folder, "card_txns", [stored])

@@ -216,7 +216,9 @@ def test_a_restart_on_more_files_equals_a_fresh_run(spark, dirty_dir, tmp_path,
     shutil.copytree(dirty_dir, data_dir, ignore=shutil.ignore_patterns(f"{name}.parquet"))
     for arrived in ([0], [1], [2, 3]):
         for number in arrived:
-            deliver(data_dir / f"{name}.parquet", rows.take(list(range(number, len(rows), 4))), number)
+            deliver(
+                data_dir / f"{name}.parquet", rows.take(list(range(number, len(rows), 4))), number
+            )
         resumed = job(spark, str(data_dir), str(tmp_path / "output"))
     assert_same_table(resumed, job(spark, str(dirty_dir)))
 

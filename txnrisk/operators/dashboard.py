@@ -46,7 +46,7 @@ def headline(counts: DataFrame) -> DataFrame:
 
 
 def load_status(manifests: DataFrame, counts: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each manifest's ``status`` and overall figures. ``failures`` has the status of failed ones."""
+    """Each manifest's ``status`` and overall figures. ``failures`` has that of the failed ones."""
     status = "coalesce(status, if(txns > 0, 'loaded', 'empty')) AS status"
     return (
         manifests.select("manifest_id")

@@ -101,7 +101,8 @@ def _entries(parsed: DataFrame, dialect: list[str]) -> DataFrame:
 
 def _prefixes(parsed: DataFrame, file_format: str) -> DataFrame:
     declared = parsed.where(F.expr(_FORMAT) == file_format.lower())
-    return declared.selectExpr("manifest_id", *_DECLARED_DIALECT, "inline(fileLocations)").selectExpr(
+    locations = declared.selectExpr("manifest_id", *_DECLARED_DIALECT, "inline(fileLocations)")
+    return locations.selectExpr(
         "manifest_id",
         *_DIALECT,
         "explode(URIPrefixes) AS location",
@@ -144,10 +145,11 @@ def select_all(
     known = F.expr(f"{_FORMAT} IN ('{CSV}', '{PARQUET}')")
     readable = known & F.expr("entries IS NOT NULL OR fileLocations IS NOT NULL")
     by_prefix = parsed.where("entries IS NULL")
-    csv_locations = _entries(parsed.where(known), _DECLARED_DIALECT).union(_prefixes(by_prefix, CSV))
+    csv = _entries(parsed.where(known), _DECLARED_DIALECT).union(_prefixes(by_prefix, CSV))
+    parquet = _prefixes(by_prefix, PARQUET)
     return (
-        _resolve(csv_locations, parsed.where(~readable), csv_stores),
-        _resolve(_prefixes(by_prefix, PARQUET), parsed.limit(0), parquet_stores, whole_folders=True),
+        _resolve(csv, parsed.where(~readable), csv_stores),
+        _resolve(parquet, parsed.limit(0), parquet_stores, whole_folders=True),
     )
 
 
@@ -161,14 +163,14 @@ def _roots(stores: Stores) -> dict[str, str]:
 def _places(spark: SparkSession, roots: Mapping[str, str]) -> Column:
     """For a ``location``, each store that it reaches and the ``path`` that it means there."""
     location, places = F.col("location"), []
+
+    def after(start: str) -> Column:
+        return F.when(location.startswith(start), F.substr(location, F.lit(len(start) + 1)))
+
     for store, root in roots.items():
         urls = {files.join(url, "") for url in (root, files.qualify(spark, root))}
-        paths = [
-            F.when(location.startswith(url), F.substr(location, F.lit(len(url) + 1))) for url in urls
-        ]
-        relative = F.when(location.startswith(store), F.substr(location, F.lit(len(store) + 1)))
-        relative = relative.when(F.col("is_prefix") & F.lit(store).startswith(location), "")
-        path = F.coalesce(*paths, F.when(~location.rlike(_FULL_URL), relative))
+        relative = after(store).when(F.col("is_prefix") & F.lit(store).startswith(location), "")
+        path = F.coalesce(*map(after, urls), F.when(~location.rlike(_FULL_URL), relative))
         places.append(F.struct(F.lit(store).alias("store"), path.alias("path")))
     places = F.array(*places).cast("array<struct<store: string, path: string>>")
     return F.filter(places, lambda place: place["path"].isNotNull())
@@ -184,8 +186,9 @@ def _patterns(
     )
     patterns = defaultdict(list)
     for store, *group, folder, names, last in folders.collect():
-        starts = names if len(names) <= _NAMES_PER_FOLDER else [os.path.commonprefix([*names, last])]
-        if found := trees.patterns_for(places.sparkSession, roots[store], folder, starts):
+        if len(names) > _NAMES_PER_FOLDER:
+            names = [os.path.commonprefix([*names, last])]
+        if found := trees.patterns_for(places.sparkSession, roots[store], folder, names):
             patterns[store, *group] += found
     return patterns
 
@@ -233,7 +236,9 @@ def _resolve(
     )
     broken = unreadable.selectExpr("manifest_id", f"'{UNREADABLE}'", "string(NULL)", "true")
     problems = checkpoint(absent.union(broken).distinct())
-    return Selection(roots, found.join(problems.where("fatal"), "manifest_id", "left_anti"), problems)
+    return Selection(
+        roots, found.join(problems.where("fatal"), "manifest_id", "left_anti"), problems
+    )
 
 
 def _owners(matches: DataFrame) -> DataFrame:
