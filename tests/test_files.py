@@ -51,7 +51,8 @@ def test_a_tree_reads_like_its_archive_when_files_are_split(
 
 def test_unpacking_spreads_a_large_file_and_keeps_its_first_line(spark, many_partitions, tmp_path):
     files = {"a/bïg.csv": ["first", *map(str, range(5_000))], "small.csv": ["only"]}
-    text_files.unpack_archive(archive_of(spark, files).repartition(3), str(tmp_path / "tree"))
+    archive = archive_of(spark, files).repartition(3)
+    text_files.unpack_archive(archive, str(tmp_path / "tree"), lines_per_part=400)
     found = text_files.read_tree(spark, str(tmp_path / "tree"))
     assert found.heads.where("file_path = 'a/bïg.csv'").count() > 4
     lines = found.lines_with(found.heads).select("file_path", "first_line", "line")

@@ -45,14 +45,17 @@ def from_archive(archive: DataFrame) -> TextFiles:
     )
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
+def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = 500_000) -> None:
     """Write an archive table out as a tree of text files, in a folder that does not exist yet."""
     inside, name = trees.folder_of(F.col("file_path")), trees.name_of(F.col("file_path"))
     folders = archive.where("line_no = 1").select(inside).distinct().toArrow()[0].to_pylist()
-    lines = archive.select(trees.folder_key(inside), name.alias(trees.FILE_TAG), "line_no", "line")
-    order = ["folder_key", trees.FILE_TAG, "line_no"]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
-    trees.write_tree(ordered, folders, folder, DataFrameWriter.text, [trees.FILE_TAG])
+    part_no = F.expr(f"lpad((line_no - 1) div {lines_per_part:d}, 10, '0') AS part_no")
+    lines = archive.select(
+        trees.folder_key(inside), name.alias(trees.FILE_TAG), part_no, "line_no", "line"
+    )
+    part = ["folder_key", trees.FILE_TAG, "part_no"]
+    ordered = lines.repartition(*part).sortWithinPartitions(*part, "line_no").drop("line_no")
+    trees.write_tree(ordered, folders, folder, DataFrameWriter.text, part[1:])
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def from_scan(scan: DataFrame, root: str) -> TextFiles:
         .groupBy("part")
         .agg(F.min_by("line", "position").alias("line"))
     )
-    parts_in_order = Window.partitionBy("file_path").orderBy(F.length("part"), "part")
+    parts_in_order = Window.partitionBy("file_path").orderBy("part")
     heads = opening_lines.withColumn(
         "file_path", trees.file_path_of(scan.sparkSession, root, F.col("part"))
     ).select("part", "file_path", F.first("line").over(parts_in_order).alias("first_line"))

@@ -3,8 +3,8 @@
 Folders nest as their paths say. Two kinds of name are stored with a tag, escaped:
 
 * ``folder_name=<name>`` is a folder whose name Spark would skip or misread, such as ``_late``.
-* ``file_name=<name>`` is a file stored as a folder of ordered parts, so that a huge file need not
-  pass through one task.
+* ``file_name=<name>`` is a file stored as a folder of parts in the order of their paths, so that
+  a huge file need not pass through one task.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def file_path_of(spark: SparkSession, root: str, part: Column) -> Column:
 
     path = _percent_decoded(F.regexp_replace(part, _SCHEME_AND_HOST, ""))
     below_root = F.substr(path, F.lit(len(_path_of(files.qualify(spark, root))) + 2))
-    whole_file = F.regexp_replace(below_root, f"((?:^|/){FILE_TAG}=[^/]*)/[^/]+$", "$1")
+    whole_file = F.regexp_replace(below_root, f"((?:^|/){FILE_TAG}=[^/]*)/.+$", "$1")
     relative = F.concat_ws("/", F.transform(F.split(whole_file, "/"), untagged))
     return F.coalesce(F.nullif(relative, F.lit("")), name_of(path))
 
