@@ -54,10 +54,11 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("child = 1 AND degree > 1").isEmpty()
 
 
-def _star_steps(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """One large-star and one small-star step on edges that lead from larger to smaller nodes."""
     def smallest_root(table: DataFrame, name: str) -> DataFrame:
-        return table.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("smallest"))
+        by_node = table.groupBy(F.col("node").alias(name))
+        return scratch.keep(by_node.agg(F.min("root").alias("smallest")))
 
     large = edges.join(smallest_root(edges, "root"), "root", "left").selectExpr(
         "node", "nvl(smallest, root) AS root"
@@ -78,4 +79,4 @@ def connected_components(
         edges = scratch.keep(_contract(edges.select("node", "root"), chunk_edges))
         if _are_stars(edges):
             return edges
-        edges = scratch.keep(_star_steps(edges))
+        edges = scratch.keep(_star_steps(edges, scratch))

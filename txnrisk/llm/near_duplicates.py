@@ -252,7 +252,9 @@ def near_duplicate_groups(
             "doc_id", "text_key", "nvl(root, node) AS component"
         )
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")
-        firsts = placed.drop("doc_id").join(placed.groupBy("component").agg(first), "component")
+        # Stored, because adaptive execution cannot split a join that follows a grouping directly.
+        by_component = scratch.keep(placed.groupBy("component").agg(first))
+        firsts = placed.drop("doc_id").join(by_component, "component")
         alone = F.col("n_shingles") == 0
         component_id = F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id"))
         kept = component_id.eqNullSafe(F.col("doc_id"))
