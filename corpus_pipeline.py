@@ -19,6 +19,7 @@ from txnrisk.llm.scratch import stored
 from txnrisk.llm.text import WORD
 from txnrisk.llm.text_statistics import quality_labels, with_statistics
 from txnrisk.sources.tables import read_table
+from txnrisk.sources.workspace import broadcast_if_small
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Short enough for any repeated passage of 50 words, and too long for a stock sentence.
@@ -28,7 +29,7 @@ MIN_REPEATED_BYTES = 200
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
     labels = read_table(spark, sf_dir, "labels")
-    labelled = docs.join(quality_labels(labels), "doc_id", "semi")
+    labelled = docs.join(broadcast_if_small(quality_labels(labels)), "doc_id", "semi")
     cutoffs = calibrate_cutoffs(document_statistics(labelled), labels)
     return apply_cutoffs(with_statistics(docs), cutoffs).where("kept").select(*COLUMNS)
 
