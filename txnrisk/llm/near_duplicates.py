@@ -268,11 +268,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all of its columns.
 
-    Of rows that agree in id and text, the smallest by its other columns stays.
+    Of rows that agree in id and text, a hash of the other columns picks the one that stays.
     """
     groups = near_duplicate_groups(docs, similarity).where("keeper")
     keepers = groups.selectExpr("(doc_id, text_key) AS key")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest(utf8()).alias("text_key"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    chosen = F.min_by("row", F.to_json("row")).alias("row")
-    return rows.join(keepers, "key", "semi").groupBy("key").agg(chosen).select("row.*")
+    # Grouping comes first, so that repeated rows are merged before the shuffle that the join shares.
+    once = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return once.join(keepers, "key", "semi").select("row.*")
