@@ -62,7 +62,9 @@ def test_few_rows_give_few_answers(spark):
 def test_sign_codes_of_odd_vectors(spark):
     vectors = [([1.0, -1.0, 0.0, None, float("nan"), 2.0, 0.0, 0.0, 3.0],), ([],), (None,)]
     table = small_table(spark, vectors, "vector array<float>")
-    assert [row[0] for row in table.select(sign_code(table.vector)).collect()] == [b"\x84\x80", None, None]
+    assert [
+        row[0] for row in table.select(sign_code(table.vector)).collect()
+    ] == [b"\x84\x80", None, None]
 
 
 def test_the_query_is_exact_on_the_sample_embeddings(spark, corpus_dir):

@@ -53,14 +53,18 @@ def test_slots_are_filled_from_shuffled_epochs_of_one_source(spark, rows, many_p
     filled, read, orders = Counter(), Counter(), defaultdict(list)
     for piece in mix.schedule.orderBy("slot", "offset").collect():
         source = found[piece.row_key].document.source
-        assert (piece.offset, piece.start) == (filled[piece.slot, source], read[piece.row_key, piece.epoch])
+        assert (piece.offset, piece.start) == (
+            filled[piece.slot, source], read[piece.row_key, piece.epoch]
+        )
         filled[piece.slot, source] += piece.length
         read[piece.row_key, piece.epoch] += piece.length
         if not piece.start:
             orders[source, piece.epoch].append(piece.row_key)
     assert mix.block_words > 1
     assert sum(words != mix.block_words for words in filled.values()) <= len(names)
-    assert all(row.taken == sum(read[key, epoch] for epoch in range(3)) for key, row in found.items())
+    assert all(
+        row.taken == sum(read[key, epoch] for epoch in range(3)) for key, row in found.items()
+    )
     assert orders["😀", 0] != orders["😀", 1] and sorted(orders["😀", 0]) == sorted(orders["😀", 1])
 
 

@@ -77,7 +77,9 @@ def test_token_files_round_trip(spark, tmp_path, many_partitions, end_id, bits):
         (doc_id, *encode(text), end_id) for doc_id, text in rows
     )
     stream = [token for row in found for token in ids_of(row.ids)]
-    assert [row.start for row in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+    assert [row.start for row in found] == np.cumsum(
+        [0, *(r.n_tokens for r in found)]
+    )[:-1].tolist()
     for start, count in [(0, 1), (490, 3000), (len(stream) - 2, 10)]:
         assert written.tokens(start, count).tolist() == stream[start : start + count]
 
@@ -90,7 +92,7 @@ def test_empty_tables_give_no_tokens(spark, tmp_path):
 
 
 def test_the_dot_product_pairs_pieces_whose_demands_complement_each_other():
-    # By tokens alone the two long pieces look best together, but their loss tokens exceed the limit.
+    # All pieces are equally long, so only their loss tokens say which ones belong together.
     demands = np.array([[5, 1, 5], [5, 1, 5], [5, 1, 1], [5, 1, 1]])
     bins = place_by_dot_product(demands, Limits(tokens=10, segments=4, loss_tokens=6))
     assert sorted(demands[members, 2].tolist() for members in bins) == [[5, 1], [5, 1]]
@@ -99,7 +101,9 @@ def test_the_dot_product_pairs_pieces_whose_demands_complement_each_other():
 def test_sequences_keep_all_three_limits_and_hold_every_id_once(spark):
     rows = [(doc_id, prose(doc_id, doc_id % 9)) for doc_id in range(200)] + odd_rows(300)
     # The prompts are made up for the test.
-    examples = documents(spark, rows).withColumn("prompt", F.repeat(F.lit("Say "), F.expr("int(doc_id % 40)")))
+    examples = documents(spark, rows).withColumn(
+        "prompt", F.repeat(F.lit("Say "), F.expr("int(doc_id % 40)"))
+    )
     limits, encode = Limits(tokens=96, segments=4, loss_tokens=40), library_encoder(BYTES)
     sequences = pack_examples(examples, tokenizer_file(BYTES), 0, limits, "prompt", 4000).collect()
 
@@ -123,7 +127,9 @@ def test_sequences_keep_all_three_limits_and_hold_every_id_once(spark):
     for doc_id, text in rows:
         prompt, answer = encode("Say " * (max(doc_id or 0, 0) % 40)), [*encode(text), 0]
         expected.update(
-            (doc_id, place, token, place >= len(prompt)) for place, token in enumerate(prompt + answer)
+            (
+                doc_id, place, token, place >= len(prompt)
+            ) for place, token in enumerate(prompt + answer)
         )
         if doc_id in range(200) and len(answer) <= 40 and len(prompt + answer) <= 96:
             assert pieces[doc_id] == 1

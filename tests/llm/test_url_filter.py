@@ -55,7 +55,9 @@ def model(spark):
 def test_the_longest_rule_that_fits_decides_and_the_model_does_the_rest(spark, model):
     pages = labelled(spark, [(case[0], "stale") for case in CASES])
     judged = filter_urls(pages, queries.URL_RULES, model).collect()
-    assert sorted(((r.url, r.host, r.path, r.rule) for r in judged), key=str) == sorted(CASES, key=str)
+    assert sorted(
+        ((r.url, r.host, r.path, r.rule) for r in judged), key=str
+    ) == sorted(CASES, key=str)
     by_rule = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     for row in judged:
         assert row.verdict == by_rule.get(row.rule, "block" if row.block_score > 0.5 else "allow")
@@ -71,7 +73,9 @@ def test_the_model_tells_host_from_path_on_unseen_urls(spark, model):
 @pytest.mark.parametrize("verdicts, outcome", [([], "allow"), (["block"], "block")])
 def test_labels_with_one_verdict_or_none_give_a_constant(spark, verdicts, outcome):
     constant = train_url_model(labelled(spark, [("http://a/", verdict) for verdict in verdicts]))
-    assert filter_urls(labelled(spark, [("http://b/", None)]), [], constant).first().verdict == outcome
+    assert filter_urls(
+        labelled(spark, [("http://b/", None)]), [], constant
+    ).first().verdict == outcome
 
 
 def test_an_empty_table_stays_empty(spark, model):

@@ -1,8 +1,8 @@
 """Connected components of a graph of any size.
 
-Each round contracts chunks of edges inside tasks, and then applies the large-star and small-star
-steps of Kiveris et al. (2014), which need a polylogarithmic number of rounds on any graph. They
-are written as aggregates and joins, so a node with very many neighbours is no hot group.
+Each iteration collapses chunks of edges inside tasks, and then applies the large-star and
+small-star steps of Kiveris et al. (2014), which need a polylogarithmic number of iterations on any
+graph. They are aggregates and joins, so a node with very many neighbours is no hot group.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from txnrisk.llm.scratch import Scratch
 def _local_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Edges from each node to the smallest one that these edges connect it with."""
     edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique([edges["node"].to_numpy(), edges["root"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique([side.to_numpy() for side in edges.columns], return_inverse=True)
     ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
@@ -32,8 +32,8 @@ def _local_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_child], "root": nodes[parent[is_child]]})
 
 
-def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
@@ -44,7 +44,7 @@ def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
             yield _local_stars(held)
 
     chunks = max(1, math.ceil(edges.count() / chunk_edges))
-    return edges.repartition(chunks).mapInArrow(contract, "node long, root long")
+    return edges.repartition(chunks).mapInArrow(collapse, "node long, root long")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -64,7 +64,8 @@ def _star_steps(edges: DataFrame, scratch: Scratch) -> DataFrame:
         "node", "nvl(smallest, root) AS root"
     )
     small = large.join(smallest_root(large, "node"), "node")
-    return small.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = small.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()
 
 
 def connected_components(
@@ -76,7 +77,7 @@ def connected_components(
     twice, so it should be a stored table.
     """
     while True:
-        edges = scratch.keep(_contract(edges.select("node", "root"), chunk_edges))
+        edges = scratch.keep(_collapse(edges.select("node", "root"), chunk_edges))
         if _are_stars(edges):
             return edges
         edges = scratch.keep(_star_steps(edges, scratch))

@@ -59,7 +59,8 @@ class MultiIndex:
         row = self._rows[segment][spread(starts.ravel(), counts.ravel())]
         query = np.repeat(np.arange(len(queries)), counts.sum(axis=1))
         apart = np.bitwise_count(queries[query] ^ self.codes[row])
-        is_new = (apart[:, :segment] > radius).all(axis=1) & (apart[:, segment:] >= radius).all(axis=1)
+        # The segments before this one have been probed at this radius, the others at one less.
+        is_new = (apart >= radius + (np.arange(apart.shape[1]) < segment)).all(axis=1)
         return query[is_new], row[is_new], apart[is_new].sum(axis=1, dtype=np.int64)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int):

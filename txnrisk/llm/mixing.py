@@ -70,7 +70,7 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], max_epochs: i
 
 
 def golden_schedule(spark: SparkSession, targets: Sequence[float], block_words: int) -> DataFrame:
-    """Per ``slot`` its ``source_no``, an index into ``targets``, and its rank there, ``block_no``."""
+    """Per ``slot`` its ``source_no``, an index into ``targets``, and ``block_no``, its rank."""
     wanted = [source for source, target in enumerate(targets) if target > 0]
     total = math.fsum(targets)
     shares = itertools.accumulate(targets[source] / total for source in wanted[:-1])
@@ -134,9 +134,10 @@ def mix_sources(
     the last slots of one at that limit may stay empty. Each source gets its target to within a few
     blocks, and its last block may end inside a document.
 
-    A null source is a source. A null or empty text has size 0 and is not taken. Repeated rows and
-    rows without a ``doc_id`` are documents of their own. Only the ``carry`` columns are kept, in a
-    struct, so their names cannot clash. An empty table gives an empty mix, and reruns agree.
+    A null source is a source. A null or empty text has size 0 and is not taken, and a long one
+    spans several blocks. Repeated rows and rows without a ``doc_id`` are documents of their own.
+    Only the ``carry`` columns are kept, in a struct, so their names cannot clash. An empty table
+    gives an empty mix, and reruns agree.
     """
     spark = docs.sparkSession
     rows = stored(docs.select(

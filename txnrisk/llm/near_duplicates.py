@@ -66,19 +66,25 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
             keys = min_max_hash.band_keys(signatures, similarity.band_rows)
             bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
-            rows = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
-            yield rows.append_column("bands", bands)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"],
+                "text_key": batch["text_key"],
+                "n_shingles": np.diff(offsets),
+                "bands": bands,
+            })
 
-    return texts.mapInArrow(sketch, "doc_id long, text_key binary, n_shingles long, bands array<long>")
+    schema = "doc_id long, text_key binary, n_shingles long, bands array<long>"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """(bucket, size, node) for the buckets of several texts; those with equal members count once."""
+    """(bucket, size, node) for the buckets of several texts. Equal buckets count once."""
     entries = nodes.where("n_shingles > 0").select("node", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
-    distinct = sizes.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
+    shared = sizes.where("size > 1")
+    distinct = shared.groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
     return entries.join(distinct, "bucket").select("bucket", "size", "node")
 
 
@@ -177,8 +183,7 @@ def _judged_pairs(tiles: DataFrame, sets: DataFrame, percent: int, every_pair: b
             yield _plausible_pairs(batch, percent, every_pair)
 
     def overlap(left: pa.Scalar, right: pa.Scalar) -> bool:
-        both = np.concatenate([np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right)])
-        both.sort(kind="stable")
+        both = np.sort(np.frombuffer(left.as_py() + right.as_py(), np.uint64), kind="stable")
         common = np.count_nonzero(both[1:] == both[:-1])
         return bool(100 * common >= percent * (len(both) - common))
 
@@ -227,10 +232,10 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that the row reaches over links, and ``kept`` says that it
     is the row's own. Where ids repeat, ``keeper`` is true for only one text of each group.
 
-    A null text, or one without words, is linked with nothing. Repeated rows are all returned and
-    are copies of each other; a shared id links nothing by itself. A null id sorts last, so it names
-    a group only if the group has no other. Other columns are ignored, and an empty table gives an
-    empty result. Shingles are compared by 64-bit hashes.
+    A null text, or one without words, is linked with nothing, and a long one counts in full.
+    Repeated rows are all returned and are copies of each other; a shared id links nothing by
+    itself. A null id sorts last, so it names a group only if the group has no other. Other columns
+    are ignored, and an empty table gives an empty result. Shingles are compared by 64-bit hashes.
     """
     texts = _keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
@@ -274,6 +279,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keepers = groups.selectExpr("(doc_id, text_key) AS key")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest(utf8()).alias("text_key"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    # Grouping comes first, so that repeated rows are merged before the shuffle that the join shares.
+    # Grouping first merges repeated rows before the shuffle, which the join then shares.
     once = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return once.join(keepers, "key", "semi").select("row.*")

@@ -53,7 +53,10 @@ def place_by_dot_product(demands: np.ndarray, limits: Limits) -> list[list[int]]
     tokens, _, loss_tokens = np.ascontiguousarray(kinds.T)
     while left.any():
         room, members = capacity.copy(), []
-        while room[1] and (fits := (left > 0) & (tokens <= room[0]) & (loss_tokens <= room[2])).any():
+        while room[1]:
+            fits = (left > 0) & (tokens <= room[0]) & (loss_tokens <= room[2])
+            if not fits.any():
+                break
             kind = np.where(fits, pull @ room, -1).argmax()
             left[kind] -= 1
             members.append(int(queue[queue_starts[kind] + left[kind]]))

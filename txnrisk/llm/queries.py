@@ -132,5 +132,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = document_statistics(_documents(spark, data_dir))
     held_out = in_fold(4, 2)
     ensemble = fit_rule_ensemble(statistics, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = statistics.select("doc_id", held_out.alias("held_out"), ensemble.score().alias("score"))
+    score = ensemble.score().alias("score")
+    scored = statistics.select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY_SCORE).cast("int"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.batches import by_bytes, flat_bytes, run_edges, whole_groups
 from txnrisk.llm.scratch import Scratch, stored
 from txnrisk.llm.suffix_sort import hash_bases, powers_of, repeated_ranges
-from txnrisk.llm.text import digest, utf8
+from txnrisk.llm.text import digest, let, utf8
 from txnrisk.sources.workspace import broadcast_if_small
 
 _SLICE_BYTES = 1 << 17
@@ -41,7 +41,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchor_places(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Per run of windows with one anchor: its hash, the run's bytes and the anchor's place in it."""
+    """Per run of windows with one anchor: its hash, the run's bytes and the anchor's place."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest, base = _SLICE_BYTES + _CHUNK_WINDOWS + window, next(hash_bases())
         powers, inverses = powers_of(base, longest), powers_of(pow(base, -1, 1 << 64), longest)
@@ -57,7 +57,8 @@ def _anchor_places(texts: DataFrame, window: int, anchor_bytes: int) -> DataFram
             ranked = (hashes & ~low_bits) | positions[: len(hashes)]
             lowest = _sliding_minimum(ranked, window - anchor_bytes + 1)
 
-            edges = np.unique(np.concatenate([run_edges(lowest), offsets[:-1], offsets[1:] - window + 1]))
+            # A run also ends where the windows begin or cease to lie within one text.
+            edges = np.unique(np.r_[run_edges(lowest), offsets[:-1], offsets[1:] - window + 1])
             text = np.searchsorted(offsets, edges[:-1], "right") - 1
             inside = edges[:-1] + window <= offsets[text + 1]
             first, end, text = edges[:-1][inside], edges[1:][inside] + window - 1, text[inside]
@@ -86,11 +87,12 @@ def _sorted_spans(pieces: DataFrame, window: int) -> DataFrame:
                 starts, ends = offsets[rows], offsets[rows + 1]
                 anchors = starts + batch["lead"].to_numpy()[rows]
                 first, end = repeated_ranges(data, starts, ends, anchors, groups[rows], window)
-                spans = pa.record_batch({"key": batch["key"].take(rows), "first": first, "end": end})
-                yield spans.filter(end > 0)
+                spans = {"key": batch["key"].take(rows), "first": first, "end": end}
+                yield pa.record_batch(spans).filter(end > 0)
 
     grouped = pieces.select("key", "anchor", "lead", "text").repartition("anchor")
-    return grouped.sortWithinPartitions("anchor").mapInArrow(compare, "key binary, first long, end long")
+    ordered = grouped.sortWithinPartitions("anchor")
+    return ordered.mapInArrow(compare, "key binary, first long, end long")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -99,8 +101,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")
     numbered = spans.withColumn("opens", opens_run).withColumn("run", F.sum("opens").over(by_start))
-    runs = numbered.groupBy("key", "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
-    return runs.drop("run")
+    extent = F.min("first").alias("first"), F.max("end").alias("end")
+    return numbered.groupBy("key", "run").agg(*extent).drop("run")
 
 
 @dataclass(frozen=True)
@@ -113,12 +115,13 @@ class _Search:
         """The pieces of distinct texts whose anchors occur more than once among them."""
         places = self.scratch.keep(_anchor_places(texts, self.window, anchor_bytes))
         crowded = (F.col("count") > self.crowd) & F.lit(anchor_bytes < self.window)
-        # Adaptive execution splits a hot anchor only if neither side comes straight from a grouping.
+        # Stored, because adaptive execution cannot split a join that follows a grouping directly.
         shared = self.scratch.keep(places.groupBy("anchor").count().where("count > 1"))
+        cut = F.struct("anchor", "start", "length", "lead", "crowded")
         cuts = (
             places.join(shared.select("anchor", crowded.alias("crowded")), "anchor")
             .groupBy("owner")
-            .agg(F.collect_list(F.struct("anchor", "start", "length", "lead", "crowded")).alias("cuts"))
+            .agg(F.collect_list(cut).alias("cuts"))
         )
         pieces = texts.selectExpr("key AS owner", "text").join(cuts, "owner").selectExpr(
             "owner", "text", "inline(sort_array(cuts))"
@@ -128,8 +131,9 @@ class _Search:
 
     def spans(self, pieces: DataFrame, anchor_sizes: Sequence[int]) -> DataFrame:
         """The repeated runs of the pieces' owners, given that no window is in two pieces."""
-        distinct = self.scratch.keep(pieces.groupBy("key", "anchor", "lead", "crowded", "text").count())
-        found = distinct.where("count > 1").selectExpr("key", "0L AS first", "bigint(length(text)) AS end")
+        copies = pieces.groupBy("key", "anchor", "lead", "crowded", "text").count()
+        distinct = self.scratch.keep(copies)
+        found = distinct.where("count > 1").selectExpr("key", "0L AS first", "length(text) AS end")
         crowded, others = distinct.agg(F.count_if("crowded"), F.count_if(~F.col("crowded"))).first()
         if others:
             found = found.union(_sorted_spans(distinct.where("NOT crowded"), self.window))
@@ -161,9 +165,9 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000
     Every occurrence is covered, the first too. ``crowd`` is the most pieces that are sorted as one
     group; it changes no result.
 
-    A null, empty or short text has no spans. Repeated rows are copies of each other and are all
-    returned. ``doc_id`` plays no part, a column named ``spans`` is replaced, and an empty table
-    stays empty.
+    A null, empty or short text has no spans, and a long one is searched in overlapping chunks.
+    Repeated rows are copies of each other and are all returned. ``doc_id`` plays no part, a column
+    named ``spans`` is replaced, and an empty table stays empty.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
@@ -181,8 +185,12 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000
 def kept_parts() -> Column:
     """The stretches of ``text`` between its ``spans``, as bytes."""
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
-    ends = F.concat(F.col("spans.first"), F.array(F.length(utf8())))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(utf8(), start + 1, end - start))
+
+    def cut(data: Column) -> Column:
+        ends = F.concat(F.col("spans.first"), F.array(F.length(data)))
+        return F.zip_with(starts, ends, lambda at, end: F.substring(data, at + 1, end - at))
+
+    return let(utf8(), cut)
 
 
 def kept_bytes() -> Column:

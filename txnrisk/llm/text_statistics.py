@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text import WORD, text_or_empty
+from txnrisk.llm.text import WORD, let, text_or_empty
 
 REPEAT_WINDOW = 5
 COUNTS = (
@@ -16,11 +14,6 @@ COUNTS = (
 )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of consecutive words that the text has more than once."""
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
@@ -46,7 +39,7 @@ def _repeated_words(words: Column) -> Column:
 
     # Distinct hashes prove distinct windows, which spares most texts the sort.
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    exact = _let(_let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
+    exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
@@ -75,12 +68,13 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the counts of ``COUNTS`` for ``text``, replacing columns of those names.
 
     Characters are code points, and case matters. Lines end at a line feed and count if they have
-    a word; a duplicate line equals an earlier one. A null text has zeros throughout.
+    a word; a duplicate line equals an earlier one. A text of any length is read whole, and a null
+    one has zeros throughout.
     """
     text = text_or_empty()
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = _let(all_words, lambda words: _let(all_lines, lambda lines: _counts(text, words, lines)))
+    counts = let(all_words, lambda words: let(all_lines, lambda lines: _counts(text, words, lines)))
     # A generator keeps the optimizer from copying the expression into later filters.
     return docs.drop(*COUNTS).select("*", F.inline(F.array(counts)))
 
@@ -102,7 +96,7 @@ def shares() -> dict[str, Column]:
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:
-    """One ``quality`` per ``doc_id``. Nulls, values but 0 and 1, and contradictions are left out."""
+    """One ``quality`` of 0 or 1 per ``doc_id``. Other values and contradictions are left out."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    votes = usable.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("top"))
-    return votes.where("low = top").select("doc_id", F.col("low").cast("int").alias("quality"))
+    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    return votes.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS quality")

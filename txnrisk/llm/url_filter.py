@@ -116,8 +116,9 @@ def filter_urls(
     """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` to each row with a ``url``.
 
     The verdict is the rule's, or else block if the score is above ``threshold``. A null or
-    malformed URL has an empty host and path and is judged by the model. Every row is returned,
-    repeated ones too; columns with the added names are replaced. Nothing is shuffled.
+    malformed URL has an empty host and path and is judged by the model; a long one is read whole.
+    Every row is returned, repeated ones too, and an empty table stays empty. Columns with the added
+    names are replaced. Nothing is shuffled.
     """
     by_model = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     scored = model.score(apply_rules(pages, rules))
