@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import by_bytes, offsets_of, run_edges, whole_groups
@@ -25,6 +25,8 @@ from txnrisk.llm.text import utf8
 Units = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 _SLICE_BYTES = 4 << 20
+# A prime, so that the blocks of one input partition land in different ones.
+_STRIDE = 7919
 
 
 def in_blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
@@ -57,7 +59,8 @@ def count_units(texts: DataFrame, units: Units, unit_type: str) -> DataFrame:
         for batch in whole_groups(batches, "block"):
             for first, end in pairwise(run_edges(batch["block"].to_numpy())):
                 slices = by_bytes([batch.slice(first, end - first)], _SLICE_BYTES)
-                by_unit = pa.concat_tables(map(count_slice, slices)).group_by("unit", use_threads=False)
+                parts = pa.concat_tables(map(count_slice, slices))
+                by_unit = parts.group_by("unit", use_threads=False)
                 sums = by_unit.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
                 block = pa.repeat(batch["block"][first], len(sums))
                 yield from sums.select(["unit", "count"]).append_column("block", block).to_batches()
@@ -85,7 +88,15 @@ def sum_per_text(texts: DataFrame, counts: DataFrame, model: DataFrame, units: U
             parts.append(pa.table([batch["row_key"], *sums], ["row_key", *names]))
         return pa.concat_tables(parts)
 
-    answers = counts.select("block", "unit").join(model, "unit").groupBy("block")
-    blocks = texts.selectExpr("block + 0 AS own_block", "row_key", "text").groupBy("own_block")
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        # Blocks are few and large, so they are dealt out in turn; hashing would pile some up.
+        turn = F.shiftright("block", 32) + F.col("block") % (1 << 32) * _STRIDE
+        keyed = rows.withColumns({"slot": (turn % partitions).cast("int"), "key": F.col("block")})
+        return keyed.drop("block").repartitionById(partitions, "slot").groupBy("slot", "key")
+
+    answers = by_block(counts.select("block", "unit").join(model, "unit"))
+    blocks = by_block(texts.select("block", "row_key", "text"))
     schema = ", ".join(["row_key long", *(f"{name} double" for name in names)])
     return blocks.cogroup(answers).applyInArrow(add_up, schema)
