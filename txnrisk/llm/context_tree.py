@@ -6,8 +6,9 @@ a Krichevsky-Trofimov estimate. A context's weighted probability is half its own
 the product of its children's, which averages over all ways to prune the tree. The prediction of a
 bit mixes the estimates along its context's path by the posterior weights that follow from this.
 
-The subtrees below the two latest bytes are independent and are weighed in tasks. Above them are at
-most 257 contexts of 255 decisions, which every task gets.
+The subtrees below the two latest bytes are independent, as are the eight steps of a byte, and each
+pair of them is weighed in a task. Above them are at most 257 contexts of 255 decisions, which every
+task gets.
 """
 
 from __future__ import annotations
@@ -82,19 +83,19 @@ class _Nodes(NamedTuple):
         return np.stack([self.zeros + 0.5, self.ones + 0.5]) / (self.zeros + self.ones + 1)
 
 
-def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The node key and the bit of each gram's eight decisions."""
-    byte, step = grams[:, None] & 255, np.arange(8)
-    keys = (grams[:, None] - byte) | ((byte | 256) >> (8 - step))
-    return keys.ravel(), ((byte >> (7 - step)) & 1).ravel()
+def _decisions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The node key and the bit of each unit's decision at the step in its ``subtree``."""
+    grams, step = batch["unit"].to_numpy(), batch["subtree"].to_numpy() & 7
+    byte = grams & 255
+    return (grams - byte) | ((byte | 256) >> (8 - step)), (byte >> (7 - step)) & 1
 
 
 def _weigh_subtrees(batch: pa.RecordBatch, depth: int):
     """The subtrees' roots, their weighted log probabilities, and each decision's prediction."""
-    keys, bit = _decisions(batch["unit"].to_numpy())
-    counts = np.repeat(batch["count"].to_numpy(), 8)
+    (keys, bit), counts = _decisions(batch), batch["count"].to_numpy()
     key, node = np.unique(keys, return_inverse=True)
-    nodes = _Nodes(key, np.bincount(node, counts * (1 - bit)), np.bincount(node, counts * bit), None)
+    zeros, ones = np.bincount(node, counts * (1 - bit)), np.bincount(node, counts * bit)
+    nodes = _Nodes(key, zeros, ones, None)
     log_weighted, _ = nodes.weigh()
     chance = nodes.chances()[bit, node]
     for _ in range(depth - _ROOT_DEPTH):
@@ -112,7 +113,8 @@ def _top_levels(subtrees: DataFrame, depth: int) -> list[tuple[np.ndarray, np.nd
             roots, log_weighted, _ = _weigh_subtrees(batch, depth)
             yield pa.record_batch(roots.parents(log_weighted)[0]._asdict())
 
-    parts = subtrees.mapInArrow(summarize, "key long, zeros double, ones double, log_children double")
+    schema = "key long, zeros double, ones double, log_children double"
+    parts = subtrees.mapInArrow(summarize, schema)
     sums = parts.groupBy("key").sum("zeros", "ones", "log_children").toArrow()
     shallow = _Nodes(*(column.to_numpy() for column in sums.columns))
     levels = []
@@ -130,19 +132,19 @@ def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
     """
     if not _ROOT_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {_ROOT_DEPTH} to {MAX_DEPTH}")
-    subtree = F.shiftright("unit", 8 * (depth + 1 - _ROOT_DEPTH)).alias("subtree")
-    subtrees = counts.select("unit", "count", subtree).repartition("subtree")
-    subtrees = subtrees.sortWithinPartitions("unit")
+    first = F.shiftright("unit", 8 * (depth + 1 - _ROOT_DEPTH)) * 8
+    steps = counts.select("unit", "count", F.explode(F.sequence(first, first + 7)).alias("subtree"))
+    subtrees = steps.repartition("subtree").sortWithinPartitions("subtree")
     top = counts.sparkSession.sparkContext.broadcast(_top_levels(subtrees, depth))
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "subtree"):
             _, _, chance = _weigh_subtrees(batch, depth)
-            keys, bit = _decisions(batch["unit"].to_numpy())
+            keys, bit = _decisions(batch)
             latest_byte, decision = keys >> (8 * depth), keys & 255
             for (weights, chances), node in zip(top.value, (latest_byte << 8 | decision, decision)):
                 chance += weights[node] * (chances[bit, node] - chance)
-            bits = -np.log2(chance).reshape(-1, 8).sum(axis=1)
-            yield pa.record_batch({"unit": batch["unit"], "bits": bits})
+            yield pa.record_batch({"unit": batch["unit"], "bits": -np.log2(chance)})
 
-    return subtrees.mapInArrow(price, "unit long, bits double")
+    by_step = subtrees.mapInArrow(price, "unit long, bits double")
+    return by_step.groupBy("unit").agg(F.sum("bits").alias("bits"))

@@ -44,7 +44,7 @@ def _baseline(texts: DataFrame, scratch: Scratch) -> DataFrame:
 def _context_tree_bits(texts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     grams = partial(byte_grams, depth=depth)
     counts = scratch.keep(count_units(texts, grams, "long"))
-    model = code_lengths(scratch.keep(corpus_counts(counts)), depth)
+    model = scratch.keep(code_lengths(scratch.keep(corpus_counts(counts)), depth))
     return scratch.keep(sum_per_text(texts, counts, model, grams))
 
 
@@ -59,9 +59,10 @@ def score_texts(
     frequencies, over ``n_tokens`` words and end, of which ``n_known`` were among the
     ``train_tokens``. ``block_bytes`` bounds a task's texts and changes no result.
 
-    A null text is empty and scores its end alone. Repeated rows are learned from and returned as
-    often as they occur, as are rows with a null ``doc_id``. Without training rows each byte costs
-    8 bits. Other columns are ignored, and an empty table gives an empty result.
+    A null text is empty and scores its end alone, and a long one is scored whole. Repeated rows
+    are learned from and returned as often as they occur, as are rows with a null ``doc_id``.
+    Without training rows each byte costs 8 bits. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.keep(in_blocks(docs, held_out, block_bytes))
