@@ -71,6 +71,7 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
         previous = F.sum(F.expr(f"if(carried, {name}, 0)")).over(not_earlier)
         return (F.coalesce(own, F.lit(0)) + previous).alias(f"{name}_last_hour")
 
+    latest = F.max(F.when(~F.col("carried"), second))
     activity = placed.select(
         "merchant_id",
         "hour_no",
@@ -79,20 +80,21 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
         "carried",
         last_hour("txns"),
         last_hour("amount"),
-        F.max(F.when(~F.col("carried"), second)).over(earlier).alias("last_in_hour"),
+        latest.over(earlier).alias("last_in_hour"),
+        latest.over(not_earlier).alias("end_of_hour"),
     ).where("NOT carried")
 
-    hours = known.groupBy("merchant_id", hour_no.alias("hour_no")).agg(F.max(second).alias("last"))
-    last_before_hour = F.lag("last").over(Window.partitionBy("merchant_id").orderBy("hour_no"))
-    gaps = hours.select("merchant_id", "hour_no", last_before_hour.alias("last_before_hour"))
-
-    measures = activity.join(gaps, ["merchant_id", "hour_no"]).select(
+    # Only the first and last second of each hour meet those of the merchant's other hours.
+    is_inner = F.col("last_in_hour").isNotNull() & (second < F.col("end_of_hour"))
+    section = Window.partitionBy("merchant_id", F.when(is_inner, F.col("hour_no")))
+    last = F.coalesce("last_in_hour", F.lag(second).over(section.orderBy(second)))
+    measures = activity.select(
         "merchant_id",
         "time_seconds",
         "salts",
         "txns_last_hour",
         "amount_last_hour",
-        (second - F.coalesce("last_in_hour", "last_before_hour")).alias("seconds_since_last"),
+        (second - last).alias("seconds_since_last"),
     )
     return _join_back(salted, measures, ["merchant_id", "time_seconds"]).select(
         KEY, "txns_last_hour", "amount_last_hour", "seconds_since_last"
