@@ -55,6 +55,7 @@ def test_unpacking_spreads_a_large_file_and_keeps_its_first_line(spark, many_par
     text_files.unpack_archive(archive, str(tmp_path / "tree"), lines_per_part=400)
     found = text_files.read_tree(spark, str(tmp_path / "tree"))
     assert found.heads.where("file_path = 'a/bïg.csv'").count() > 4
+    assert rows_of(found.heads.where("opens_file").select("file_path")) == sorted(zip(files))
     lines = found.lines_with(found.heads).select("file_path", "first_line", "line")
     assert rows_of(lines) == sorted(
         (path, text[0], line) for path, text in files.items() for line in text

@@ -18,7 +18,7 @@ from __future__ import annotations
 import os.path
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,47 +176,73 @@ def _places(spark: SparkSession, roots: Mapping[str, str]) -> Column:
     return F.filter(places, lambda place: place["path"].isNotNull())
 
 
-def _patterns(
+@dataclass
+class _Cover:
+    """Glob patterns that cover some paths, a few per folder, and the lengths of those paths."""
+
+    patterns: list[str] = field(default_factory=list)
+    lengths: set[int] = field(default_factory=set)
+
+
+def _covers(
     places: DataFrame, roots: Mapping[str, str], by: Sequence[str] = ()
-) -> dict[tuple, list[str]]:
-    """Glob patterns that cover the places, by store and the columns ``by``: a few per folder."""
+) -> dict[tuple, _Cover]:
+    """What to list or read for the places, by store and the columns ``by``."""
     name = trees.name_of(F.col("path"))
     folders = places.groupBy("store", *by, trees.folder_of(F.col("path"))).agg(
-        F.slice(F.sort_array(F.collect_set(name)), 1, _NAMES_PER_FOLDER + 1), F.max(name)
+        F.slice(F.sort_array(F.collect_set(name)), 1, _NAMES_PER_FOLDER + 1),
+        F.max(name),
+        F.collect_set(F.length("path")),
     )
-    patterns = defaultdict(list)
-    for store, *group, folder, names, last in folders.collect():
+    covers = defaultdict(_Cover)
+    for store, *group, folder, names, last, lengths in folders.collect():
         if len(names) > _NAMES_PER_FOLDER:
             names = [os.path.commonprefix([*names, last])]
         if found := trees.patterns_for(places.sparkSession, roots[store], folder, names):
-            patterns[store, *group] += found
-    return patterns
+            covers[store, *group].patterns += found
+            covers[store, *group].lengths.update(lengths)
+    return covers
 
 
 def _listing(places: DataFrame, roots: Mapping[str, str]) -> DataFrame:
+    """The files that the places may name, once for each length ``cut`` that their paths have."""
     spark = places.sparkSession
     listings = [
-        trees.list_tree(spark, roots[store], patterns).withColumn("store", F.lit(store))
-        for (store,), patterns in _patterns(places, roots).items()
+        trees.list_tree(spark, roots[store], cover.patterns).select(
+            "*", F.lit(store).alias("store"), F.explode(F.lit(sorted(cover.lengths))).alias("cut")
+        )
+        for (store,), cover in _covers(places, roots).items()
     ]
     if not listings:
-        return small_table(spark, [], "part string, file_path string, store string")
+        return small_table(spark, [], "part string, file_path string, store string, cut int")
     return reduce(DataFrame.union, listings)
 
 
+def _problems(locations: DataFrame, found: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """The unreadable manifests, and the locations for which no file was found."""
+    columns = ["manifest_id", "problem", "location", "fatal"]
+    broken = unreadable.selectExpr("manifest_id", f"'{UNREADABLE}'", "string(NULL)", "true")
+    possible = locations.select(columns).union(broken).withColumn("found", F.lit(False))
+    outcomes = possible.union(found.select(*columns, F.lit(True))).groupBy(columns)
+    return outcomes.agg(F.max("found").alias("found")).where("NOT found").drop("found")
+
+
 def _resolve(
     locations: DataFrame, unreadable: DataFrame, stores: Stores, whole_folders: bool = False
 ) -> Selection:
     spark, roots = locations.sparkSession, _roots(stores)
-    locations = checkpoint(locations.select("*", F.inline_outer(_places(spark, roots))))
+    if_absent = F.when(F.isnull("store") & F.col("location").rlike(_FULL_URL), OUTSIDE)
+    if_absent = if_absent.when(F.col("mandatory"), MISSING).otherwise(NO_FILES)
+    locations = checkpoint(
+        locations.select("*", F.inline_outer(_places(spark, roots)))
+        .withColumn("problem", if_absent)
+        .withColumnRenamed("mandatory", "fatal")
+    )
     places = locations.where("store IS NOT NULL")
 
     # Cutting each listed path at the lengths that occur turns "starts with" into an equi-join.
-    lengths = places.agg(F.collect_set(F.length("path"))).scalar()
     named = trees.folder_of(F.col("file_path")) if whole_folders else F.col("file_path")
-    beginnings = _listing(places, roots).select(
-        "*", named.alias("named"), F.explode(lengths).alias("cut")
-    )
+    beginnings = _listing(places, roots).withColumn("named", named)
     beginnings = beginnings.where("cut <= length(named)").selectExpr(
         "store", "left(named, cut) AS path", "cut = length(named) AS is_whole", "part", "file_path"
     )
@@ -225,20 +251,13 @@ def _resolve(
         .where("is_prefix OR is_whole")
         .selectExpr(
             "manifest_id", "location", *_DIALECT, "store", "path", "part",
-            "store || file_path AS file_path",
+            "store || file_path AS file_path", "problem", "fatal",
         )
     )
-
-    problem = F.when(F.isnull("store") & F.col("location").rlike(_FULL_URL), OUTSIDE)
-    problem = problem.when(F.col("mandatory"), MISSING).otherwise(NO_FILES)
-    absent = locations.join(found, ["manifest_id", "location"], "left_anti").select(
-        "manifest_id", problem.alias("problem"), "location", F.col("mandatory").alias("fatal")
-    )
-    broken = unreadable.selectExpr("manifest_id", f"'{UNREADABLE}'", "string(NULL)", "true")
-    problems = checkpoint(absent.union(broken).distinct())
-    return Selection(
-        roots, found.join(problems.where("fatal"), "manifest_id", "left_anti"), problems
-    )
+    problems = checkpoint(_problems(locations, found, unreadable))
+    failed = problems.where("fatal")
+    matches = found.drop("problem", "fatal").join(failed, "manifest_id", "left_anti")
+    return Selection(roots, checkpoint(matches), problems)
 
 
 def _owners(matches: DataFrame) -> DataFrame:
@@ -259,16 +278,16 @@ def _load_dialect(
             & (F.col("has_header") == dialect.has_header)
         )
     )
-    columns, headed = ["owners", "file_path"], owners.join(found.heads.drop("file_path"), "part")
+    lines = found.lines.withColumn("copies", F.lit(1))
+    if dialect.has_header and by_position:
+        lines = lines.union(found.heads.where("opens_file").selectExpr("part", "first_line", "-1"))
     if dialect.has_header and not by_position:
-        lines = found.lines_with(headed).where("line != first_line")
+        headed = owners.join(found.heads.select("part", "first_line"), "part")
+        lines = lines.join(broadcast_if_small(headed), "part").where("line != first_line")
     else:
-        lines = found.lines_with(owners)
-    lines = lines.selectExpr(*columns, "line", "1 AS copies")
-    if dialect.has_header and by_position:
-        first_lines = headed.dropDuplicates(["file_path"]).selectExpr(*columns, "first_line", "-1")
-        lines = lines.union(first_lines)
+        lines = lines.join(broadcast_if_small(owners), "part")
 
+    columns = ["owners", "file_path"]
     fields = fields_if_complete("line", str(len(_EXPORT_COLUMNS)), dialect)
     return (
         lines.selectExpr(*columns, "copies", f"{fields} AS fields")
@@ -284,10 +303,10 @@ def _load_dialect(
 
 
 def _load_lines(selection: Selection, by_position: bool) -> DataFrame:
-    patterns = _patterns(selection.matches, selection.roots, _DIALECT)
+    covers = _covers(selection.matches, selection.roots, _DIALECT)
     scans = [
-        _load_dialect(selection, store, Dialect(*dialect), found, by_position)
-        for (store, *dialect), found in patterns.items()
+        _load_dialect(selection, store, Dialect(*dialect), cover.patterns, by_position)
+        for (store, *dialect), cover in covers.items()
     ]
     if not scans:
         numbers = ", ".join(f"{name} double" for name in _EXPORT_COLUMNS)
@@ -316,7 +335,8 @@ def tally_csv(selection: Selection) -> DataFrame:
 def load_parquet(selection: Selection, schema: str) -> DataFrame:
     """One row per manifest and row of the Parquet files that it names. CSV settings are ignored."""
     spark = selection.matches.sparkSession
-    patterns = sorted(set().union(*_patterns(selection.matches, selection.roots).values()))
+    covers = _covers(selection.matches, selection.roots).values()
+    patterns = sorted({pattern for cover in covers for pattern in cover.patterns})
     if not patterns:
         return small_table(spark, [], f"manifest_id bigint, {schema}")
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*patterns)

@@ -25,7 +25,7 @@ class TextFiles:
     """A set of text files. ``part`` names the stored object that a line was read from."""
 
     heads: DataFrame
-    """One row per part: ``part``, ``file_path`` and that file's ``first_line``."""
+    """One row per ``part``: ``file_path``, its ``first_line``, and if the part ``opens_file``."""
 
     lines: DataFrame
     """One row per line, first lines included: ``part`` and ``line``."""
@@ -39,8 +39,9 @@ def from_archive(archive: DataFrame) -> TextFiles:
     """The files that an archive table holds."""
     part = F.col("file_path").alias("part")
     first_line = F.expr(without_mark("line")).alias("first_line")
+    opens_file = F.lit(True).alias("opens_file")
     return TextFiles(
-        heads=archive.where("line_no = 1").select(part, "file_path", first_line),
+        heads=archive.where("line_no = 1").select(part, "file_path", first_line, opens_file),
         lines=archive.select(part, "line"),
     )
 
@@ -92,9 +93,13 @@ def from_scan(scan: DataFrame, root: str) -> TextFiles:
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("part")
         .agg(F.min_by("line", "position").alias("line"))
+        .withColumn("file_path", trees.file_path_of(scan.sparkSession, root, F.col("part")))
     )
     parts_in_order = Window.partitionBy("file_path").orderBy("part")
-    heads = opening_lines.withColumn(
-        "file_path", trees.file_path_of(scan.sparkSession, root, F.col("part"))
-    ).select("part", "file_path", F.first("line").over(parts_in_order).alias("first_line"))
+    heads = opening_lines.select(
+        "part",
+        "file_path",
+        F.first("line").over(parts_in_order).alias("first_line"),
+        (F.row_number().over(parts_in_order) == 1).alias("opens_file"),
+    )
     return TextFiles(heads, scan.select("part", "line"))
