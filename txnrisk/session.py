@@ -19,9 +19,13 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# Methods generated for wide rows pass the size up to which the JVM compiles by default. On a
-# cluster the JVM options are its administrators', so they are left alone there.
-_LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods"}
+# On a cluster the JVM's options and memory are its administrators', so they are left alone there.
+_LOCAL_SETTINGS = {
+    # Methods generated for wide rows pass the size up to which the JVM compiles by default.
+    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
+    # By default every sort and hash table starts by clearing up to 64 MB, however few its rows.
+    "spark.buffer.pageSize": "2m",
+}
 
 
 def build_session(
