@@ -48,7 +48,7 @@ def test_slots_are_filled_from_shuffled_epochs_of_one_source(spark, rows, many_p
     names = ["A", "Z", "big", "mid", "é", "\uffff", "😀", None]
     expected = capped_targets([sizes[name] for name in names], [5, 2, 1, 5, 2, 1, 5, 2], 3)
     assert [targets[name] for name in names] == expected
-    assert all(abs(taken[name] - targets[name]) <= 5 * mix.block_words for name in names)
+    assert [taken[name] for name in names] == [round(target) for target in expected]
 
     filled, read, orders = Counter(), Counter(), defaultdict(list)
     for piece in mix.schedule.orderBy("slot", "offset").collect():
@@ -68,6 +68,18 @@ def test_slots_are_filled_from_shuffled_epochs_of_one_source(spark, rows, many_p
     assert orders["😀", 0] != orders["😀", 1] and sorted(orders["😀", 0]) == sorted(orders["😀", 1])
 
 
+def test_sources_smaller_than_a_block_get_their_whole_target(spark):
+    large = [(n, "word " * 10_000, "en", "large") for n in range(40)]
+    tiny = [(100 + n, "word", "en", f"tiny{n}") for n in range(60)]
+    mix = mix_sources(documents(spark, large + tiny), (1,))
+    taken = dict(mix.documents.select("document.doc_id", "taken").collect())
+    assert mix.block_words == 12
+    assert [taken[doc_id] for doc_id, *_ in tiny] == [3] * 60
+    assert sum(taken.values()) == 400_060
+    starts = mix.schedule.where("offset = 0").groupBy("slot").count()
+    assert starts.where("count > 1").isEmpty()
+
+
 def test_reruns_agree_whatever_the_partitions(spark, rows):
     def taken(partitions: int) -> list[tuple]:
         mix = mix_sources(documents(spark, rows, partitions), {"big": 1, "Z": 3, None: 1})
@@ -92,4 +104,4 @@ def test_a_table_without_words_gives_an_empty_mix(spark, rows):
 def test_the_query_comes_near_every_target(spark, corpus_dir):
     by_source = queries.source_mix(spark, corpus_dir).groupBy("source_size", "target")
     for source_size, target, size, taken in by_source.sum("size", "taken").collect():
-        assert size == source_size and taken == pytest.approx(target, rel=0.01)
+        assert size == source_size and taken == round(target)

@@ -3,7 +3,8 @@
 The mix is a row of slots of equal size. Slot ``i`` goes to the source in whose cumulative share
 the point ``frac(i * golden ratio)`` falls; these points are spread so evenly that any run of slots
 is off by only a few slots per source. Each source's documents are shuffled anew for each epoch,
-laid end to end and cut into blocks of one slot, and its n-th slot gets its n-th block.
+laid end to end up to its target and cut into blocks of one slot, and its n-th slot gets its n-th
+block. The few blocks that get no slot follow at the end, so even the smallest source is served.
 
 Ranks and positions are running totals over ranges, so no source passes through a single task.
 """
@@ -26,7 +27,7 @@ from txnrisk.operators.ordering import running_totals
 from txnrisk.sources.tables import small_table
 
 MAX_SOURCES = 100_000
-# A small corpus gets smaller blocks, so that a few slots stay a small part of any target.
+# A small corpus gets smaller blocks, so that its sources still take turns often.
 _MIN_SLOTS = 1 << 15
 # Decimal arithmetic keeps the fraction exact for any slot number.
 _GOLDEN_POINT = "double(cast(slot + 1 AS decimal(19, 0)) * 0.618033988749894848BD % 1)"
@@ -84,17 +85,33 @@ def golden_schedule(spark: SparkSession, targets: Sequence[float], block_words:
     return ranked.selectExpr("slot", "source_no", "n_running - 1 AS block_no")
 
 
-def _blocks(rows: DataFrame, block_words: int, max_epochs: int, seed: int) -> DataFrame:
-    """The part of each row that lies in each block of its source's shuffled epochs."""
-    epochs = rows.where("size > 0 AND target > 0").select(
-        "source_no", "row_key", "size", "identity",
-        F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"),
+def _with_closing_slots(slots: DataFrame, quotas: Sequence[int], block_words: int) -> DataFrame:
+    """Add slots after the last one for the blocks that each source still lacks of its quota."""
+    counts = dict(slots.groupBy("source_no").count().collect())
+    next_slot, lacking = sum(counts.values()), []
+    for source, quota in enumerate(quotas):
+        have, need = counts.get(source, 0), math.ceil(Fraction(quota, block_words))
+        if have < need:
+            lacking.append((source, next_slot - have, have, need - 1))
+            next_slot += need - have
+    closing = small_table(
+        slots.sparkSession, lacking, "source_no int, shift long, first long, last long"
+    ).withColumn("block_no", F.explode(F.sequence("first", "last")))
+    return slots.union(closing.selectExpr("shift + block_no AS slot", "source_no", "block_no"))
+
+
+def _blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """The part of each row in each block of its source's shuffled epochs, up to the ``quota``."""
+    epochs = rows.where("size > 0 AND quota > 0").selectExpr(
+        "source_no", "row_key", "size", "identity", "quota",
+        "explode(sequence(0, int((quota - 1) div source_size))) AS epoch",
     )
     epochs = epochs.withColumn("identity", F.xxhash64("identity", "epoch", F.lit(seed)))
     order = [F.col("epoch"), F.col("identity"), F.col("row_key")]
     placed = running_totals(epochs, ["source_no"], order, ["size"]).selectExpr(
-        "source_no", "row_key", "epoch", "size_running - size AS first", "size_running AS end"
-    )
+        "source_no", "row_key", "epoch", "size_running - size AS first",
+        "least(size_running, quota) AS end",
+    ).where("first < end")
     spanned = f"explode(sequence(first div {block_words}, (end - 1) div {block_words})) AS block_no"
     block_start = F.col("block_no") * block_words
     begin = F.greatest("first", block_start)
@@ -130,9 +147,9 @@ def mix_sources(
     """Schedule as many words as ``docs`` has, shared between the values of ``source`` by weight.
 
     ``weights`` maps sources to weights (0 for the others), or is a sequence that repeats over the
-    sources in code-point order, null last. No source is read more than ``max_epochs`` times, so
-    the last slots of one at that limit may stay empty. Each source gets its target to within a few
-    blocks, and its last block may end inside a document.
+    sources in code-point order, null last. No source is read more than ``max_epochs`` times. Each
+    gets its target to the nearest word, however small it is: its last block may be short and end
+    inside a document, and any slot that it gets after that stays empty.
 
     A null source is a source. A null or empty text has size 0 and is not taken, and a long one
     spans several blocks. Repeated rows and rows without a ``doc_id`` are documents of their own.
@@ -149,16 +166,17 @@ def mix_sources(
     ))
     sources = _source_targets(rows, weights, max_epochs)
     targets = [target for _, _, target in sources]
+    quotas = [round(target) for target in targets]
     block_words = max(1, min(block_words, int(sum(targets)) // _MIN_SLOTS))
     table = small_table(
         spark,
-        ((number, *source) for number, source in enumerate(sources)),
-        "source_no int, name string, source_size long, target double",
+        ((number, *source, quotas[number]) for number, source in enumerate(sources)),
+        "source_no int, name string, source_size long, target double, quota long",
     )
     rows = rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
 
-    slots = golden_schedule(spark, targets, block_words)
-    schedule = _blocks(rows, block_words, max_epochs, seed).join(slots, ["source_no", "block_no"])
+    slots = _with_closing_slots(golden_schedule(spark, targets, block_words), quotas, block_words)
+    schedule = _blocks(rows, block_words, seed).join(slots, ["source_no", "block_no"])
     schedule = schedule.select("slot", "offset", "row_key", "epoch", "start", "length")
     taken = schedule.groupBy("row_key").agg(F.sum("length").alias("taken"))
     documents = rows.join(taken, "row_key", "left").select(
