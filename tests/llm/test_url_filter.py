@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, in_order
 from txnrisk.llm import queries
-from txnrisk.llm.url_filter import apply_rules, filter_urls, train_url_model
+from txnrisk.llm.url_filter import BLOCK, UrlRule, apply_rules, filter_urls, train_url_model
 from txnrisk.sources.tables import small_table
 
 CASES = [
@@ -87,3 +87,11 @@ def test_the_query_judges_every_page(spark, corpus_dir):
     judged = queries.url_verdicts(spark, corpus_dir)
     assert judged.where("verdict IN ('allow', 'block')").count() == pages.count()
     assert judged.where("rule IS NOT NULL AND (block_score > 0.5) != (verdict = 'block')").isEmpty()
+
+
+def test_a_rule_ignores_the_case_of_its_host_but_not_of_its_path(spark):
+    urls = ["http://example.com/Ads/1", "http://WWW.EXAMPLE.COM/Ads/", "http://example.com/ads/1"]
+    rules = [UrlRule(BLOCK, "Example.COM", "/Ads/")]
+    judged = apply_rules(small_table(spark, zip(urls), "url string"), rules)
+    verdicts = dict(judged.select("url", "verdict").collect())
+    assert [verdicts[url] for url in urls] == ["block", "block", None]

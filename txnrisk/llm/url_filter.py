@@ -42,14 +42,15 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` and ``verdict`` of the longest rule that fits.
 
-    Both are null if none fits. Of two rules of one length, a blocking one wins.
+    Both are null if none fits. Of two rules of one length, a blocking one wins. The case of A to Z
+    matters in a rule's path, but not in its host.
     """
     def outcome(rule: str | None, verdict: str | None) -> Column:
         names = {"rule": rule, "verdict": verdict}
         return F.struct(*(F.lit(text).cast("string").alias(name) for name, text in names.items()))
 
     def fits(rule: UrlRule) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
+        on_host = F.concat(F.lit("."), "host").endswith(lower_ascii(F.lit(f".{rule.host}")))
         return on_host & F.col("path").startswith(rule.path)
 
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
