@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.scratch import Scratch
 
+_CHUNK_EDGES = 1 << 20
+
 
 def _local_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Edges from each node to the smallest one that these edges connect it with."""
@@ -32,7 +34,8 @@ def _local_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_child], "root": nodes[parent[is_child]]})
 
 
-def _collapse(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def spanning_stars(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> DataFrame:
+    """Fewer edges that connect the same nodes, found in each task without a shuffle."""
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -43,8 +46,12 @@ def _collapse(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if held:
             yield _local_stars(held)
 
+    return edges.select("node", "root").mapInArrow(collapse, "node long, root long")
+
+
+def _collapse(edges: DataFrame, chunk_edges: int) -> DataFrame:
     chunks = max(1, math.ceil(edges.count() / chunk_edges))
-    return edges.repartition(chunks).mapInArrow(collapse, "node long, root long")
+    return spanning_stars(edges.repartition(chunks), chunk_edges)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -69,7 +76,7 @@ def _star_steps(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def connected_components(
-    edges: DataFrame, scratch: Scratch, chunk_edges: int = 1 << 20
+    edges: DataFrame, scratch: Scratch, chunk_edges: int = _CHUNK_EDGES
 ) -> DataFrame:
     """For edges between ``node`` and ``root``, each node with the smallest one that it reaches.
 

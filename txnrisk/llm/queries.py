@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import quality_rules, url_filter
+from txnrisk.llm.alignment import link_statistics
+from txnrisk.llm.filter_audit import audit_filters
 from txnrisk.llm.hamming_search import nearest_codes, sign_code
 from txnrisk.llm.language_model import score_texts
 from txnrisk.llm.mixing import mix_sources
@@ -14,7 +18,8 @@ from txnrisk.llm.packing import Limits, pack_examples, pieces_of
 from txnrisk.llm.repeated_spans import kept_bytes, with_repeated_spans
 from txnrisk.llm.rule_ensemble import fit_rule_ensemble
 from txnrisk.llm.scratch import stored
-from txnrisk.llm.text import in_fold, utf8
+from txnrisk.llm.simhash import simhash_groups
+from txnrisk.llm.text import WORD, in_fold, text_or_empty, utf8
 from txnrisk.llm.text_statistics import COUNTS, with_statistics
 from txnrisk.llm.token_files import write_token_files
 from txnrisk.llm.tokenizing import tokenizer_file
@@ -32,6 +37,8 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 GOOD_QUALITY_SCORE = 0.7
+# What ``filter_interactions`` should return, stated again in DuckDB's SQL.
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("filter_interactions.sql").read_text("utf-8")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +142,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = ensemble.score().alias("score")
     scored = statistics.select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY_SCORE).cast("int"))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its group of those that are at most four bits apart."""
+    groups = simhash_groups(_documents(spark, data_dir), words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies overlap, and how usual those links are."""
+    statistics = link_statistics(
+        _documents(spark, data_dir),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        condense=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return statistics.texts.withColumnRenamed("groups", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each source, at each step of each of their orders.
+
+    They reject texts that are short (A), repetitive (B), shouting (C), marked up (D) or copies (E).
+    """
+    text, words = text_or_empty(), F.size("words").cast("long")
+    docs = _documents(spark, data_dir).select(
+        "doc_id", "source", "text", F.regexp_extract_all(text, F.lit(WORD), 0).alias("words")
+    )
+    capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
+    filters = {
+        "A": words < 50,
+        "B": 100 * F.size(F.array_distinct("words")).cast("long") < 65 * words,
+        "C": 100 * capitals > 5 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": None,
+    }
+    return audit_filters(docs, read_table(spark, data_dir, "labels"), filters, F.col("source"))

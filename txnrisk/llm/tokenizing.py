@@ -7,6 +7,7 @@ hands each distinct word to it once and looks the ids up from then on.
 from __future__ import annotations
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from pathlib import Path
 
@@ -21,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 64
 _WORDS_PER_CALL = 20_000
-_PROBE = b"It's a  test of the,\n\n spaces : 12 345 (x) \t y.\nEnd.z,'s \n"
+_PROBE = b" It's a  test of the,\n\n spaces : 12 345 (x) \t y.\nEnd.z,'s \n"
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -36,7 +37,7 @@ def vocabulary_size(path: str) -> int:
     return max(Tokenizer.from_file(path).get_vocab().values()) + 1
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _byte_level_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, and where byte-level tokenizers cut whatever stands further away.
 
     That is before a space beside a printable ASCII character, on both sides of a line feed between
@@ -57,28 +58,24 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-class Encoder:
-    """Gives the ids of ``Tokenizer.encode`` without added special tokens.
-
-    The spelling of a special token in a text is ordinary text. Bytes that are not UTF-8 are
-    encoded as U+FFFD.
-    """
+class WordEncoder(ABC):
+    """Encodes each distinct word once, if a probe shows that this gives the ids of whole texts."""
 
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, by_word: bool):
         self._known: dict[bytes, bytes] = {}
-        self._by_word = "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
-        probe_ids, _ = self.encode(pa.array([_PROBE]))
-        self._by_word &= [probe_ids.tobytes()] == self._ids_of([_PROBE])
+        self._by_word = False
+        whole = self._ids_of([_PROBE])
+        self._by_word = by_word
+        self._by_word &= [self.encode(pa.array([_PROBE]))[0].tobytes()] == whole
+        self._known.clear()
+
+    @abstractmethod
+    def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The offsets of the texts, and those inside them that no token reaches across."""
 
+    @abstractmethod
     def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        texts = [part.decode(errors="replace") for part in parts]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        """The tokenizer's ids for each of some words or texts."""
 
     def _look_up(self, words: list[bytes]) -> pa.Array:
         found = list(map(self._known.get, words))
@@ -94,13 +91,37 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a binary column's texts, one after the other, and each text's offset."""
         data, offsets = flat_bytes(texts)
-        edges = _word_edges(data, offsets) if self._by_word else np.unique(offsets)
+        edges = self._word_edges(data, offsets) if self._by_word else np.unique(offsets)
         words = binary_column(data, edges).dictionary_encode()
         distinct_ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_offsets = flat_bytes(distinct_ids.take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(edges, offsets)] // ID_TYPE.itemsize
 
 
+class Encoder(WordEncoder):
+    """Gives the ids of ``Tokenizer.encode`` without added special tokens.
+
+    The spelling of a special token in a text is ordinary text. Bytes that are not UTF-8 are
+    encoded as U+FFFD.
+    """
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        super().__init__(by_word="ByteLevel" in repr(self._tokenizer.pre_tokenizer))
+
+    def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _byte_level_edges(data, offsets)
+
+    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
+        texts = [part.decode(errors="replace") for part in parts]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+
 def shared_encoder(spark: SparkSession, path: str) -> Encode:
     """``Encoder.encode`` for tasks. Only the submitting machine needs the tokenizer file."""
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
