@@ -85,17 +85,31 @@ def test_uploads_with_hidden_names_are_reported(spark, tmp_path):
     ]
 
 
-def test_uploads_without_a_header_do_not_widen_a_crawled_table(spark, tmp_path):
+def test_every_column_of_a_wide_upload_is_typed(spark, tmp_path):
+    names = [*(f"c{number}" for number in range(249)), "class"]
+    lines = [",".join(names), ",".join(["1.5"] * 249 + ["1"])]
+    made_up.write_files(tmp_path / "raw", {"wide.csv": lines})
+    crawl = crawl_folder(spark, str(tmp_path / "raw"), str(tmp_path / "table"), "wide", "uploads")
+    table = spark.table(crawl.table)
+    assert table.dtypes == list(zip(names, ["double"] * 249 + ["bigint"]))
+    assert rows_of(table) == [(*[1.5] * 249, 1)]
+
+
+def test_too_many_columns_fail_a_crawl_unless_the_caller_asks_for_a_map(spark, tmp_path):
     stray = {f"{n}.csv": [f"{n}.1,{n}.2,{n}.3", "1,2,3"] for n in range(100)}
     headed = dict.fromkeys(("a.csv", "b.csv"), ["Time,Amount", "1,2.5"])
     made_up.write_files(tmp_path / "raw", stray | headed)
     arguments = spark, str(tmp_path / "raw"), str(tmp_path / "table"), "stray", "uploads"
 
-    crawl = crawl_folder(*arguments)
+    crawl = crawl_folder(*arguments, limit=discovery.ColumnLimit(200, rest_in_map=True))
     table = spark.table(crawl.table)
-    assert crawl.columns.count() == 302 and len(table.columns) == discovery.MAX_COLUMNS + 1
+    assert crawl.columns.count() == 302 and len(table.columns) == 200 + 1
     assert {"time", "amount"} < set(table.columns)
-    assert table.selectExpr("sum(size(_other))").first()[0] == 302 - discovery.MAX_COLUMNS
+    assert table.selectExpr("sum(size(_other))").first()[0] == 302 - 200
+
+    with pytest.raises(discovery.TooManyColumnsError, match="302 columns.* limit is 301"):
+        crawl_folder(*arguments, limit=discovery.ColumnLimit(301))
+    assert spark.table(crawl.table).columns == table.columns
 
     crawl = crawl_folder(*arguments, {"amount": "double"}, only_declared=True)
     assert crawl.columns.count() == 302 and spark.table(crawl.table).columns == ["amount"]
@@ -225,9 +239,9 @@ def test_only_the_named_files_are_scanned(spark, export_root):
 
 @pytest.mark.parametrize("absent", [0, 40])
 def test_folders_that_no_manifest_names_are_not_listed(spark, export_root, monkeypatch, absent):
-    listed, list_tree = [], trees.list_tree
+    listed, find_files = [], trees.find_files
     monkeypatch.setattr(
-        trees, "list_tree", lambda *args: listed.append(list_tree(*args)) or listed[-1]
+        trees, "find_files", lambda *args: listed.append(find_files(*args)) or listed[-1]
     )
     urls = ["out/a/part-0.csv", *(f"out/a/part-{number}.csv" for number in range(1, absent))]
     table = manifest_table(spark, entries(*urls, mandatory=False))

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import ParseException
 
-from tests.helpers import assert_same_table, rows_of, tables_in
+from tests import made_up
+from tests.helpers import assert_same_table, rows_of, run_sql, tables_in
+from txnrisk.plans.expected import expected_sql
 from txnrisk.plans.features import jobs as feature_jobs
-from txnrisk.plans.inputs import predictions, transactions
+from txnrisk.plans.inputs import model_runs, predictions, transactions
 from txnrisk.plans.quality import jobs as quality_jobs
 from txnrisk.plans.reporting import jobs as reporting_jobs
 from txnrisk.plans.reporting import outputs
@@ -135,6 +137,32 @@ def test_runs_are_staged_in_their_real_folders(spark, dirty_dir, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["output"]
 
 
+def test_staging_replaces_the_runs_own_files_and_nothing_beside_them(spark, dirty_dir, tmp_path):
+    others = ["runs/transactions/t.csv", "runs/notes.txt", "runs/a/audit/t.csv", "runs/ab/t.csv"]
+    made_up.write_files(tmp_path, dict.fromkeys([*others, "runs/failed/stale.txt"], ["not ours"]))
+    scored, runs = predictions(spark, str(dirty_dir)), model_runs(spark, str(dirty_dir))
+    outputs.stage_runs(scored, runs, str(tmp_path))
+    nested = sorted((tmp_path / "runs/a/nested").iterdir())
+
+    fewer = scored.where("run_id = 1 AND txn_id < 10")
+    outputs.stage_runs(fewer, runs.where("run_id = 1"), str(tmp_path))
+    assert_same_table(spark.read.parquet(f"{tmp_path}/runs/a/*.parquet"), fewer)
+    assert nested and sorted((tmp_path / "runs/a/nested").iterdir()) == nested
+    assert all((tmp_path / path).read_text() == "not ours\n" for path in others)
+    assert not (tmp_path / "runs/failed").exists()
+    assert len(list(tmp_path.glob("_replaced/*/runs/failed/stale.txt"))) == 1
+
+
+@pytest.mark.parametrize("name", ["import_parquet_manifests", "refresh_dashboards_across_stores"])
+def test_data_of_other_steps_is_neither_moved_nor_imported(spark, dirty_dir, tmp_path, name):
+    # A manifest's prefix covers both of these, and neither is Parquet.
+    others = ["runs/audit/t.csv", "runs/a/audit/t.csv"]
+    made_up.write_files(tmp_path, dict.fromkeys(others, ["not ours"]))
+    result = getattr(reporting_jobs, name)(spark, str(dirty_dir), str(tmp_path))
+    assert_same_table(result, run_sql(dirty_dir, expected_sql()[name]))
+    assert all((tmp_path / path).exists() for path in others)
+
+
 def test_publishing_a_run_replaces_that_run_alone(spark, dirty_dir, tmp_path):
     scored = predictions(spark, str(dirty_dir))
     fewer = scored.where("run_id = 2 AND txn_id < 10")

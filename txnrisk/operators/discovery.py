@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from txnrisk.functions.numbers import as_finite_decimals, as_integer, as_mixed,
 from txnrisk.operators.uploads import file_layouts, split_lines
 from txnrisk.sources.text_files import TextFiles
 
-MAX_COLUMNS = 200
 OTHER_COLUMNS = "_other"
 
 _KINDS = ("empty_values", "integer_values", "decimal_values", "other_values")
@@ -26,6 +26,20 @@ _FOUND_TYPE = f"""
     END"""
 
 
+class TooManyColumnsError(ValueError):
+    """The uploads name more columns than the caller allows a table to have."""
+
+
+@dataclass(frozen=True)
+class ColumnLimit:
+    """How wide a discovered table may get. Every upload without a header brings new names."""
+
+    columns: int = 10_000
+
+    rest_in_map: bool = False
+    """Beyond the limit, type the commonest names and keep the rest as text, instead of failing."""
+
+
 def sound_layouts(uploads: TextFiles) -> DataFrame:
     """The layouts of the files that name no column twice."""
     return file_layouts(uploads).where("size(clashing) = 0")
@@ -68,14 +82,20 @@ def profile_columns(uploads: TextFiles, layouts: DataFrame) -> DataFrame:
     )
 
 
-def column_types(profile: DataFrame, limit: int = MAX_COLUMNS) -> tuple[dict[str, str], bool]:
-    """The types of the ``limit`` commonest columns, in header order, and whether there are more.
-
-    Every upload without a header brings new names, so their number has no bound.
-    """
-    commonest = profile.orderBy(F.desc("files"), "position", "column_name").limit(limit + 1)
+def column_types(
+    profile: DataFrame, limit: ColumnLimit = ColumnLimit()
+) -> tuple[dict[str, str], bool]:
+    """The type of every column, in header order, and whether the limit left some for a map."""
+    commonest = profile.orderBy(F.desc("files"), "position", "column_name").limit(limit.columns + 1)
     columns = commonest.select("position", "column_name", "found_type").collect()
-    return {name: kind for _, name, kind in sorted(columns[:limit])}, len(columns) > limit
+    typed, beyond = columns[: limit.columns], columns[limit.columns :]
+    if beyond and not limit.rest_in_map:
+        raise TooManyColumnsError(
+            f"The uploads name {profile.count()} columns, such as {beyond[0].column_name!r}, and "
+            f"the limit is {limit.columns}. Look for files without a header, raise the limit, or "
+            "keep the rest in a map."
+        )
+    return {name: kind for _, name, kind in sorted(typed)}, bool(beyond)
 
 
 def typed_rows(

@@ -65,6 +65,13 @@ def audit_headers(uploads: TextFiles, expected: Sequence[str] = RAW_COLUMNS) ->
     )
 
 
+def layout_counts(uploads: TextFiles, expected: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Each list of ``names`` in the headers: its ``files``, an ``example`` and its ``status``."""
+    layouts = audit_headers(uploads, expected).groupBy("names", "status")
+    counted = layouts.agg(F.count("*").alias("files"), F.min("file_path").alias("example"))
+    return counted.select("names", "files", "example", "status")
+
+
 def split_lines(uploads: TextFiles, layouts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Every line that is neither blank nor a header, with its ``fields`` or a ``reason`` why not.
 

@@ -77,3 +77,9 @@ def incremental_csv_ingest(
             F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_total"),
         )
     )
+
+
+def upload_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which column layouts the uploads come in, reading only the first line of each file."""
+    raw_dir = unpacked_files(spark, data_dir, _ARCHIVE)
+    return uploads.layout_counts(text_files.read_tree(spark, raw_dir))

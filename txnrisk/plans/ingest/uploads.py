@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.operators import discovery, uploads
 from txnrisk.session import listing_settings, temporary_settings
 from txnrisk.sources import text_files, trees
-from txnrisk.sources.tables import register_table, small_table
+from txnrisk.sources.tables import register_table
 from txnrisk.sources.versions import OutputFolder, Version
 from txnrisk.sources.workspace import checkpoint
 from txnrisk.streaming.sinks import BatchLog, Schedule
@@ -21,16 +21,23 @@ from txnrisk.streaming.sinks import BatchLog, Schedule
 logger = logging.getLogger(__name__)
 
 
-def hidden_uploads(spark: SparkSession, raw_dir: str) -> DataFrame:
+def hidden_uploads(listing: DataFrame) -> DataFrame:
     """``file_path`` and ``reason`` of the uploads that Spark cannot read until they are renamed.
 
-    Those are the files in whose path a name begins with ``_`` or ``.``. Their number is logged.
+    Those are the files of a tree's listing in whose path a name begins with ``_`` or ``.``. Their
+    number is logged.
     """
-    paths = trees.hidden_files(spark, raw_dir)
-    if paths:
-        logger.warning("%d hidden files were not loaded, such as %s", len(paths), paths[0])
-    rows = [(path, uploads.HIDDEN_NAME) for path in paths]
-    return small_table(spark, rows, "file_path string, reason string")
+    reason = F.lit(uploads.HIDDEN_NAME).alias("reason")
+    hidden = listing.where("is_hidden").select("file_path", reason)
+    if example := hidden.first():
+        logger.warning("%d hidden files were not loaded, such as %s", hidden.count(), example[0])
+    return hidden
+
+
+def _read_uploads(spark: SparkSession, raw_dir: str) -> tuple[text_files.TextFiles, DataFrame]:
+    """The readable and the hidden uploads, from one walk of their tree."""
+    listing = trees.list_tree(spark, raw_dir)
+    return text_files.read_files(listing.where("NOT is_hidden"), [raw_dir]), hidden_uploads(listing)
 
 
 def _with_status(typed: DataFrame) -> DataFrame:
@@ -44,8 +51,8 @@ def ingest_folder(spark: SparkSession, raw_dir: str, staged_dir: str) -> Version
     Read the version's ``lines`` with ``uploads.good_rows`` and ``uploads.quarantined_lines``.
     Each of the :func:`hidden_uploads` is quarantined as one row without a line.
     """
-    typed = uploads.typed_lines(text_files.read_tree(spark, raw_dir))
-    typed = typed.unionByName(hidden_uploads(spark, raw_dir), allowMissingColumns=True)
+    found, hidden = _read_uploads(spark, raw_dir)
+    typed = uploads.typed_lines(found).unionByName(hidden, allowMissingColumns=True)
     with OutputFolder(spark, staged_dir).publish() as version:
         version.write("lines", _with_status(typed), partition_by=["status"])
     return version
@@ -78,7 +85,7 @@ def load_new_uploads(
     max_files: int | None = None,
 ) -> None:
     """Run :func:`watch_folder` and wait until it stops. Hidden files are logged at the start."""
-    hidden_uploads(spark, raw_dir)
+    hidden_uploads(trees.list_tree(spark, raw_dir))
     # A file source lists with the settings of the caller's session for as long as it runs.
     with temporary_settings(spark, listing_settings(spark)):
         watch_folder(spark, raw_dir, table, schedule, max_files).awaitTermination()
@@ -100,22 +107,25 @@ def crawl_folder(
     table: str,
     declared: Mapping[str, str] | None = None,
     only_declared: bool = False,
+    limit: discovery.ColumnLimit = discovery.ColumnLimit(),
 ) -> Crawl:
     """Discover the schema of the files below ``raw_dir`` and register their rows as a table.
 
     No CSV table can span files of differing column order, so the typed rows are stored as Parquet
     in ``table_dir``. ``declared`` adds columns, or fixes their types whatever the files hold.
-    The table has the commonest ``discovery.MAX_COLUMNS`` names as columns and any others in a map,
-    or with ``only_declared`` just those. The findings cover all names either way, and the
-    version's ``hidden`` lists the :func:`hidden_uploads`.
+    Every name becomes a typed column, or with ``only_declared`` just those. More names than the
+    ``limit`` fail the crawl and leave the last table in place. The findings cover all names, and
+    the version's ``hidden`` lists the :func:`hidden_uploads`.
     """
-    found = text_files.read_tree(spark, raw_dir)
+    found, hidden = _read_uploads(spark, raw_dir)
     layouts = checkpoint(discovery.sound_layouts(found))
     with OutputFolder(spark, table_dir).publish() as version:
         version.write("columns", discovery.profile_columns(found, layouts))
         columns = version.read("columns")
-        version.write("hidden", hidden_uploads(spark, raw_dir))
-        discovered, has_others = ({}, False) if only_declared else discovery.column_types(columns)
+        version.write("hidden", hidden)
+        discovered, has_others = (
+            ({}, False) if only_declared else discovery.column_types(columns, limit)
+        )
         # A table needs a column even when there are no files to name one.
         types = {**discovered, **(declared or {})} or {"": "string"}
         rows = discovery.typed_rows(found, layouts, types, has_others)

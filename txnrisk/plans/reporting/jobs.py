@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
+from txnrisk.operators.updates import apply_verdicts, latest_verdicts
 from txnrisk.plans.inputs import (
     database_for,
     model_runs,
@@ -15,9 +16,11 @@ from txnrisk.plans.inputs import (
 )
 from txnrisk.plans.reporting import outputs
 from txnrisk.sources import files, manifests, trees
+from txnrisk.sources.editions import DailyEditions, day_no
 from txnrisk.sources.manifests import Selection
 from txnrisk.sources.tables import read_table, register_table, table_path
 from txnrisk.sources.versions import OutputFolder
+from txnrisk.sources.workspace import broadcast_if_small
 
 OUTCOME_QUESTION = """
     SELECT run_id,
@@ -145,11 +148,12 @@ def import_parquet_manifests(
     scored = predictions(spark, data_dir).select(
         "run_id", KEY, "time_seconds", "amount", LABEL, "prediction"
     )
-    stores = outputs.stage_runs(scored, model_runs(spark, data_dir), output_dir)
-    table = read_table(spark, data_dir, "manifests")
+    runs, table = model_runs(spark, data_dir), read_table(spark, data_dir, "manifests")
+    stores = outputs.stage_runs(scored, runs, output_dir)
     selection = manifests.select_prefixes(table, stores, manifests.PARQUET)
     reported = _reported(selection, files.join(output_dir, "import"))
-    return manifests.load_parquet(reported, scored.schema.toDDL())
+    of_runs = reported.directly_in(outputs.run_folders(runs))
+    return manifests.load_parquet(of_runs, scored.schema.toDDL())
 
 
 def dashboard_refresh(
@@ -172,13 +176,43 @@ def refresh_dashboards_across_stores(
     Each top folder of the CSV exports and of the runs' Parquet folders is a store of its own.
     """
     output_dir = output_folder(spark, output_dir, "dashboards")
-    tree = unpacked_files(spark, data_dir, "export_lines")
+    tree, runs = unpacked_files(spark, data_dir, "export_lines"), model_runs(spark, data_dir)
     first_lines = read_table(spark, data_dir, "export_lines").where("line_no = 1")
-    tops = first_lines.select(F.regexp_extract("file_path", "^[^/]*/", 0)).distinct().collect()
     version = outputs.refresh_all_dashboards(
         read_table(spark, data_dir, "manifests"),
-        {top: trees.stored_folder(tree, top) for top, in tops},
-        outputs.stage_runs(predictions(spark, data_dir), model_runs(spark, data_dir), output_dir),
+        trees.top_folders(first_lines, "file_path", tree),
+        outputs.stage_runs(predictions(spark, data_dir), runs, output_dir),
         files.join(output_dir, "dashboards"),
+        runs,
     )
     return version.read("status")
+
+
+def republish_corrected_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the predictions by day, then rewrite just the days that late verdicts change.
+
+    Returns each edition's daily counts as its manifests load them. A rerun adds an edition only if
+    newer verdicts change a day.
+    """
+    root = files.join(output_folder(spark, output_dir, "editions"), "daily_predictions")
+    editions, scored = DailyEditions(spark, root), predictions(spark, data_dir)
+    current = editions.output.latest() or editions.publish(scored)
+    verdicts = broadcast_if_small(latest_verdicts(read_table(spark, data_dir, "label_updates")))
+    editions.publish(apply_verdicts(scored, verdicts), even_if_unchanged=current.number == 1)
+
+    fraud, flagged = F.col(LABEL) == 1, F.col("prediction") == 1
+    return editions.load().groupBy("run_id", "edition", day_no()).agg(
+        F.count("*").alias("txns"),
+        F.count_if(fraud).alias("frauds"),
+        F.count_if(flagged).alias("flagged"),
+        F.count_if(fraud & flagged).alias("caught"),
+        F.expr("any(edition > 1 AND written_in = edition) AS rewritten"),
+    )
+
+
+def export_file_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the manifests that load each exported file, to find those that no dashboard shows."""
+    root = unpacked_files(spark, data_dir, "export_lines")
+    return manifests.file_usage(read_table(spark, data_dir, "manifests"), root)

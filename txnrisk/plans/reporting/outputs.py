@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import dashboard
@@ -55,26 +55,28 @@ def query_tables(spark: SparkSession, sql: str, tables: dict[str, str]) -> DataF
     return spark.sql(f"WITH {aliases} (\n{sql.strip().rstrip(';')}\n)")
 
 
+def run_folders(runs: DataFrame) -> DataFrame:
+    """``run_id`` and relative ``folder`` of the runs that have one."""
+    return runs.where("output_folder IS NOT NULL").select(
+        "run_id", trees.folder_of(F.col("output_folder")).alias("folder")
+    )
+
+
 def stage_runs(scored: DataFrame, runs: DataFrame, output_dir: str) -> dict[str, str]:
     """Store each run's rows as Parquet in its ``output_folder`` below ``output_dir``.
 
-    The top folders of those paths are replaced, and are returned as stores for manifests. Rows of
-    unknown runs are not stored.
+    That replaces the files in the folders of ``runs`` and nothing beside or below them, so other
+    runs and other steps can share the area. Rows of unknown runs are not stored. Returns the top
+    folders of those paths, as stores for manifests.
     """
-    places = runs.where("output_folder IS NOT NULL").select(
-        "run_id", trees.folder_of(F.col("output_folder")).alias("folder")
-    )
-    folders = {folder for folder, in places.select("folder").distinct().collect()}
-    if "" in folders:
+    folders = checkpoint(run_folders(runs).withColumn("key", F.sha1("folder")))
+    places = dict(folders.select(F.expr("'key=' || key"), trees.stored_folder("folder")).collect())
+    if "" in places.values():
         raise ValueError("Every output_folder must name a folder and end in /")
-    tops = {folder[: folder.index("/") + 1] for folder in folders}
-    keys = broadcast_if_small(places.select("run_id", trees.folder_key(F.col("folder"))))
-
-    stores = {top: trees.stored_folder(output_dir, top) for top in sorted(tops)}
-    names = [root.rpartition("/")[2] for root in stores.values()]
-    with FixedAddresses(scored.sparkSession, output_dir).replacing(names) as staging:
-        trees.write_tree(scored.join(keys, "run_id"), folders, staging, DataFrameWriter.parquet)
-    return stores
+    keyed = scored.join(broadcast_if_small(folders.select("run_id", "key")), "run_id")
+    with FixedAddresses(scored.sparkSession, output_dir).replacing_files(places) as staging:
+        keyed.write.partitionBy("key").parquet(staging)
+    return trees.top_folders(folders, "folder", output_dir)
 
 
 def report_problems(problems: DataFrame, version: Version) -> None:
@@ -105,14 +107,21 @@ def refresh_dashboard(manifest_table: DataFrame, stores: Stores, output_dir: str
 
 
 def refresh_all_dashboards(
-    manifest_table: DataFrame, csv_stores: Stores, parquet_stores: Stores, output_dir: str
+    manifest_table: DataFrame,
+    csv_stores: Stores,
+    parquet_stores: Stores,
+    output_dir: str,
+    runs: DataFrame | None = None,
 ) -> Version:
     """Like :func:`refresh_dashboard` for manifests of either style and format, in any store.
 
     The further table ``status`` says of each manifest whether it was ``loaded``, was ``empty`` or
-    ``unreadable``, or was ``missing`` a mandatory path.
+    ``unreadable``, or was ``missing`` a mandatory path. With ``runs``, Parquet prefixes cover only
+    their folders, whatever else the stores hold.
     """
     csv, parquet = manifests.select_all(manifest_table, csv_stores, parquet_stores)
+    if runs is not None:
+        parquet = parquet.directly_in(run_folders(runs))
     staged = manifests.load_parquet(parquet, "amount double, class double, prediction double")
     staged = staged.withColumn("amount", F.when(F.abs("amount") < float("inf"), F.col("amount")))
     rows = manifests.tally_csv(csv).unionByName(staged.withColumn("copies", F.lit(1)), True)

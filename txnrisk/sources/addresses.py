@@ -15,13 +15,14 @@ and ``_staged``. Moving a folder is atomic on HDFS and local disks, but not on o
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from txnrisk.sources import files
+from txnrisk.sources import files, stores
+from txnrisk.sources.tables import small_table
 
 _STAGED = "_staged"
 _REPLACED = "_replaced"
@@ -41,19 +42,55 @@ class FixedAddresses:
         That replaces the folders in ``names``, and those that the block wrote directly in
         ``within``. A named folder that the block did not write is only moved aside.
         """
-        spark, run = self.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        staging = files.join(self.root, _STAGED, run)
+        spark, (staging, retired) = self.spark, self._new_run()
         yield staging
         if within:
             written = files.list_names(spark, files.join(staging, within))
             names = [*names, *(f"{within}/{name}" for name in written if not files.is_hidden(name))]
-        retired = files.join(self.root, _REPLACED, run)
         for source, target in ((self.root, retired), (staging, self.root)):
             for name in names:
                 if files.exists(spark, files.join(source, name)):
                     files.rename(spark, files.join(source, name), files.join(target, name))
         files.discard(spark, staging)
 
+    @contextmanager
+    def replacing_files(self, folders: Mapping[str, str]) -> Iterator[str]:
+        """Yield a folder to write in. ``folders`` maps names in it to folders below the root.
+
+        Only the files directly in those folders are replaced. Their subfolders, which may belong to
+        another run or step, are never moved. A folder that has some changes file by file, so a
+        reader can find a part of its old or of its new files there, but never some of both.
+        """
+        staging, retired = self._new_run()
+        yield staging
+        outermost_first = sorted((place, name) for name, place in folders.items())
+        self._move_own_files(
+            (files.join(self.root, place), files.join(retired, place))
+            for place, _ in outermost_first
+        )
+        self._move_own_files(
+            (files.join(staging, name), files.join(self.root, place))
+            for place, name in outermost_first
+        )
+        files.discard(self.spark, staging)
+
+    def _move_own_files(self, moves: Iterable[tuple[str, str]]) -> None:
+        spark, file_by_file = self.spark, []
+        for source, target in moves:
+            if not files.exists(spark, source):
+                continue
+            if files.exists(spark, target) or files.has_subfolders(spark, source):
+                file_by_file.append((files.qualify(spark, source), files.qualify(spark, target)))
+            else:
+                files.rename(spark, source, target)
+        if file_by_file:
+            table = small_table(spark, file_by_file, "source string, target string")
+            stores.move_files(table, self.root)
+
+    def _new_run(self) -> tuple[str, str]:
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        return files.join(self.root, _STAGED, run), files.join(self.root, _REPLACED, run)
+
     def _runs_in(self, name: str) -> list[str]:
         folder = files.join(self.root, name)
         return [files.join(folder, run) for run in files.list_names(self.spark, folder)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +36,20 @@ class CsvExport:
         return df.select(*keep, *exported)
 
     def write(
-        self, df: DataFrame, folder: str, single_file: bool = False, by: str | None = None
+        self, df: DataFrame, folder: str, single_file: bool = False, by: Sequence[str] = ()
     ) -> None:
-        """Write to a new folder, or to a subfolder for each value of the column ``by``.
+        """Write to a new folder, or to a subfolder for each value of the columns ``by``.
 
         Each task writes parts of its own. With ``single_file`` a folder gets one file instead,
         whatever its size: the lines are still formatted in parallel, and one task appends them.
         """
-        keys, names = [by] if by else [], [name for name, _ in self.columns]
+        names = [name for name, _ in self.columns]
         # The writer sees one text column, whose name is the header line.
         line = F.to_csv(F.struct(*names)).alias(",".join(names))
-        lines = self.project(df, *keys).select(*keys, line)
+        lines = self.project(df, *by).select(*by, line)
         if single_file:
-            lines = lines.repartition(by) if by else lines.repartition(1)
-        writer = lines.write.partitionBy(*keys).option("maxRecordsPerFile", 0)
+            lines = lines.repartition(*by) if by else lines.repartition(1)
+        writer = lines.write.partitionBy(*by).option("maxRecordsPerFile", 0)
         writer.csv(folder, header=self.header, sep="\t", quote="")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ class RunExports:
     def publish(self, df: DataFrame, single_file: bool = True) -> None:
         """Export the runs in ``df`` to ``run_id=<id>``, as one file each or as parallel parts."""
         with self.addresses.replacing(within=self.export.name) as staging:
-            self.export.write(df, files.join(staging, self.export.name), single_file, by="run_id")
+            self.export.write(df, files.join(staging, self.export.name), single_file, ["run_id"])
 
     def folders(self) -> dict[int, str]:
         """The folder that holds each run's export."""

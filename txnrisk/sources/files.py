@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +42,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """The names directly inside an existing folder, each with whether it is a folder."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatus(location)
+    return [(status.getPath().getName(), status.isDirectory()) for status in statuses]
+
+
+def has_subfolders(spark: SparkSession, folder: str) -> bool:
+    """Whether an existing folder holds another. None of the names in it is fetched."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getDirectoryCount() > 1
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -65,25 +77,6 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders a glob pattern matches. None of their names is fetched."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return 0 if matches is None else len(matches)
-
-
-def files_below_matches(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The files that a glob pattern matches, and those below the folders that it matches."""
-    file_system, location = _locate(spark, pattern)
-    for match in file_system.globStatus(location) or ():
-        if match.isFile():
-            yield match.getPath().toString()
-            continue
-        listing = file_system.listFiles(match.getPath(), True)
-        while listing.hasNext():
-            yield listing.next().getPath().toString()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it, unless they are there."""
     file_system, location = _locate(spark, path)

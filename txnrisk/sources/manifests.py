@@ -8,17 +8,15 @@ A manifest has one of two styles::
      "globalUploadSettings": {"format": "CSV", "delimiter": ",",
                               "textqualifier": "'", "containsHeader": "true"}}
 
-A manifest can reach only the allowed stores, by full URLs or by relative paths. Only the folders
-and names that the manifests mention are listed, and a file is read once per dialect however many
-manifests name it.
+A manifest can reach only the allowed stores, by full URLs or by relative paths. The executors look
+up what the manifests name, however many names there are, and the scan is planned from those files
+alone. A file is read once per dialect however many manifests name it.
 """
 
 from __future__ import annotations
 
-import os.path
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,8 +48,6 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DIALECT = ["delimiter", "quote", "has_header"]
 _EXPORT_COLUMNS = ["time_seconds", "amount", "class", "prediction"]
 _FULL_URL = "^(/|[A-Za-z][A-Za-z0-9+.-]*:/)"
-# With more names than this in one folder, the folder is listed once by their common beginning.
-_NAMES_PER_FOLDER = 16
 
 _FORMAT = f"lower(nvl(globalUploadSettings.format, '{CSV}'))"
 _DECLARED_DIALECT = [
@@ -66,8 +62,8 @@ _PLAIN_DIALECT = ["',' AS delimiter", "'\"' AS quote", "true AS has_header"]
 class Selection:
     """What a set of manifests resolves to."""
 
-    roots: Mapping[str, str]
-    """The stores' folders, by what their paths begin with."""
+    roots: Sequence[str]
+    """The stores' folders."""
 
     matches: DataFrame
     """One row per location of a loadable manifest and stored part that it names."""
@@ -75,6 +71,12 @@ class Selection:
     problems: DataFrame
     """``manifest_id``, ``problem``, the ``location`` concerned, and whether that is ``fatal``."""
 
+    def directly_in(self, folders: DataFrame) -> Selection:
+        """Only the files whose own folder is a ``folder`` of the table, not those beside them."""
+        own_folder = trees.folder_of(F.col("file_path")) == F.col("folder")
+        matches = self.matches.join(folders.select("folder"), own_folder, "semi")
+        return replace(self, matches=matches.withColumn("origin", F.col("part")))
+
 
 def read_manifest_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Manifest documents as a table of ``manifest_id``, counted from 1, and ``body``."""
@@ -153,6 +155,20 @@ def select_all(
     )
 
 
+def file_usage(manifests: DataFrame, root: str) -> DataFrame:
+    """Each ``file_path`` of a store, how many CSV ``manifests`` load it, and the first of them.
+
+    No file is opened. A manifest that lacks a mandatory path loads nothing.
+    """
+    loaded = select_entries(manifests, root).matches.union(select_prefixes(manifests, root).matches)
+    stored = trees.list_tree(manifests.sparkSession, root).where("NOT is_hidden")
+    uses = stored.select("file_path").unionByName(loaded.select("file_path", "manifest_id"), True)
+    return uses.groupBy("file_path").agg(
+        F.count_distinct("manifest_id").alias("manifests"),
+        F.min("manifest_id").alias("first_manifest_id"),
+    )
+
+
 def _roots(stores: Stores) -> dict[str, str]:
     if isinstance(stores, Mapping):
         return dict(stores)
@@ -161,103 +177,50 @@ def _roots(stores: Stores) -> dict[str, str]:
 
 
 def _places(spark: SparkSession, roots: Mapping[str, str]) -> Column:
-    """For a ``location``, each store that it reaches and the ``path`` that it means there."""
+    """For a ``location``, each ``store`` that it reaches, its ``root`` and the ``path`` there."""
     location, places = F.col("location"), []
 
     def after(start: str) -> Column:
         return F.when(location.startswith(start), F.substr(location, F.lit(len(start) + 1)))
 
     for store, root in roots.items():
-        urls = {files.join(url, "") for url in (root, files.qualify(spark, root))}
+        absolute = files.qualify(spark, root).rstrip("/")
+        spellings = root, absolute, absolute.replace("file:/", "file:///", 1)
+        urls = {files.join(url, "") for url in spellings}
         relative = after(store).when(F.col("is_prefix") & F.lit(store).startswith(location), "")
         path = F.coalesce(*map(after, urls), F.when(~location.rlike(_FULL_URL), relative))
-        places.append(F.struct(F.lit(store).alias("store"), path.alias("path")))
-    places = F.array(*places).cast("array<struct<store: string, path: string>>")
+        places.append(F.struct(F.lit(store), F.lit(absolute), path))
+    places = F.array(*places).cast("array<struct<store: string, root: string, path: string>>")
     return F.filter(places, lambda place: place["path"].isNotNull())
 
 
-@dataclass
-class _Cover:
-    """Glob patterns that cover some paths, a few per folder, and the lengths of those paths."""
-
-    patterns: list[str] = field(default_factory=list)
-    lengths: set[int] = field(default_factory=set)
-
-
-def _covers(
-    places: DataFrame, roots: Mapping[str, str], by: Sequence[str] = ()
-) -> dict[tuple, _Cover]:
-    """What to list or read for the places, by store and the columns ``by``."""
-    name = trees.name_of(F.col("path"))
-    folders = places.groupBy("store", *by, trees.folder_of(F.col("path"))).agg(
-        F.slice(F.sort_array(F.collect_set(name)), 1, _NAMES_PER_FOLDER + 1),
-        F.max(name),
-        F.collect_set(F.length("path")),
-    )
-    covers = defaultdict(_Cover)
-    for store, *group, folder, names, last, lengths in folders.collect():
-        if len(names) > _NAMES_PER_FOLDER:
-            names = [os.path.commonprefix([*names, last])]
-        if found := trees.patterns_for(places.sparkSession, roots[store], folder, names):
-            covers[store, *group].patterns += found
-            covers[store, *group].lengths.update(lengths)
-    return covers
-
-
-def _listing(places: DataFrame, roots: Mapping[str, str]) -> DataFrame:
-    """The files that the places may name, once for each length ``cut`` that their paths have."""
-    spark = places.sparkSession
-    listings = [
-        trees.list_tree(spark, roots[store], cover.patterns).select(
-            "*", F.lit(store).alias("store"), F.explode(F.lit(sorted(cover.lengths))).alias("cut")
-        )
-        for (store,), cover in _covers(places, roots).items()
-    ]
-    if not listings:
-        return small_table(spark, [], "part string, file_path string, store string, cut int")
-    return reduce(DataFrame.union, listings)
-
-
-def _problems(locations: DataFrame, found: DataFrame, unreadable: DataFrame) -> DataFrame:
-    """The unreadable manifests, and the locations for which no file was found."""
-    columns = ["manifest_id", "problem", "location", "fatal"]
-    broken = unreadable.selectExpr("manifest_id", f"'{UNREADABLE}'", "string(NULL)", "true")
-    possible = locations.select(columns).union(broken).withColumn("found", F.lit(False))
-    outcomes = possible.union(found.select(*columns, F.lit(True))).groupBy(columns)
-    return outcomes.agg(F.max("found").alias("found")).where("NOT found").drop("found")
-
-
 def _resolve(
     locations: DataFrame, unreadable: DataFrame, stores: Stores, whole_folders: bool = False
 ) -> Selection:
-    spark, roots = locations.sparkSession, _roots(stores)
+    roots, place = _roots(stores), ["store", "root", "path", "is_prefix"]
     if_absent = F.when(F.isnull("store") & F.col("location").rlike(_FULL_URL), OUTSIDE)
     if_absent = if_absent.when(F.col("mandatory"), MISSING).otherwise(NO_FILES)
     locations = checkpoint(
-        locations.select("*", F.inline_outer(_places(spark, roots)))
+        locations.select("*", F.inline_outer(_places(locations.sparkSession, roots)))
         .withColumn("problem", if_absent)
         .withColumnRenamed("mandatory", "fatal")
-    )
-    places = locations.where("store IS NOT NULL")
-
-    # Cutting each listed path at the lengths that occur turns "starts with" into an equi-join.
-    named = trees.folder_of(F.col("file_path")) if whole_folders else F.col("file_path")
-    beginnings = _listing(places, roots).withColumn("named", named)
-    beginnings = beginnings.where("cut <= length(named)").selectExpr(
-        "store", "left(named, cut) AS path", "cut = length(named) AS is_whole", "part", "file_path"
-    )
-    found = checkpoint(
-        beginnings.join(places, ["store", "path"])
-        .where("is_prefix OR is_whole")
-        .selectExpr(
-            "manifest_id", "location", *_DIALECT, "store", "path", "part",
-            "store || file_path AS file_path", "problem", "fatal",
+        .unionByName(
+            unreadable.selectExpr("manifest_id", f"'{UNREADABLE}' AS problem", "true AS fatal"),
+            allowMissingColumns=True,
         )
     )
-    problems = checkpoint(_problems(locations, found, unreadable))
-    failed = problems.where("fatal")
-    matches = found.drop("problem", "fatal").join(failed, "manifest_id", "left_anti")
-    return Selection(roots, checkpoint(matches), problems)
+    listing = trees.find_files(locations.where("store IS NOT NULL").select(place), roots.values())
+    if whole_folders:
+        listing = listing.where(trees.folder_of(F.col("file_path")).startswith(F.col("path")))
+
+    outcomes = locations.join(listing, place, "left")
+    by_location = outcomes.groupBy("manifest_id", "problem", "location", "fatal")
+    problems = checkpoint(by_location.agg(F.count("part").alias("n")).where("n = 0").drop("n"))
+    matches = outcomes.where("part IS NOT NULL").selectExpr(
+        "manifest_id", "location", *_DIALECT, "origin", "part", "store || file_path AS file_path"
+    )
+    loadable = matches.join(problems.where("fatal"), "manifest_id", "left_anti")
+    return Selection(list(roots.values()), checkpoint(loadable), problems)
 
 
 def _owners(matches: DataFrame) -> DataFrame:
@@ -266,18 +229,13 @@ def _owners(matches: DataFrame) -> DataFrame:
     )
 
 
-def _load_dialect(
-    selection: Selection, store: str, dialect: Dialect, patterns: list[str], by_position: bool
-) -> DataFrame:
-    found = text_files.read_tree(selection.matches.sparkSession, selection.roots[store], patterns)
-    owners = _owners(
-        selection.matches.where(
-            (F.col("store") == store)
-            & (F.col("delimiter") == dialect.delimiter)
-            & (F.col("quote") == dialect.quote)
-            & (F.col("has_header") == dialect.has_header)
-        )
+def _load_dialect(selection: Selection, dialect: Dialect, by_position: bool) -> DataFrame:
+    matches = selection.matches.where(
+        (F.col("delimiter") == dialect.delimiter)
+        & (F.col("quote") == dialect.quote)
+        & (F.col("has_header") == dialect.has_header)
     )
+    found, owners = text_files.read_files(matches, selection.roots), _owners(matches)
     lines = found.lines.withColumn("copies", F.lit(1))
     if dialect.has_header and by_position:
         lines = lines.union(found.heads.where("opens_file").selectExpr("part", "first_line", "-1"))
@@ -303,15 +261,8 @@ def _load_dialect(
 
 
 def _load_lines(selection: Selection, by_position: bool) -> DataFrame:
-    covers = _covers(selection.matches, selection.roots, _DIALECT)
-    scans = [
-        _load_dialect(selection, store, Dialect(*dialect), cover.patterns, by_position)
-        for (store, *dialect), cover in covers.items()
-    ]
-    if not scans:
-        numbers = ", ".join(f"{name} double" for name in _EXPORT_COLUMNS)
-        schema = f"manifest_id bigint, file_path string, {numbers}, copies int"
-        return small_table(selection.matches.sparkSession, [], schema)
+    dialects = [Dialect(*row) for row in selection.matches.select(_DIALECT).distinct().collect()]
+    scans = [_load_dialect(selection, dialect, by_position) for dialect in dialects or [Dialect()]]
     return reduce(DataFrame.union, scans)
 
 
@@ -334,14 +285,12 @@ def tally_csv(selection: Selection) -> DataFrame:
 
 def load_parquet(selection: Selection, schema: str) -> DataFrame:
     """One row per manifest and row of the Parquet files that it names. CSV settings are ignored."""
-    spark = selection.matches.sparkSession
-    covers = _covers(selection.matches, selection.roots).values()
-    patterns = sorted({pattern for cover in covers for pattern in cover.patterns})
-    if not patterns:
+    spark, matches = selection.matches.sparkSession, selection.matches
+    rows = trees.scan_listed(spark.read.format("parquet").schema(schema), matches)
+    if rows is None:
         return small_table(spark, [], f"manifest_id bigint, {schema}")
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*patterns)
     return (
-        rows.withColumn("part", F.col("_metadata.file_path"))
-        .join(broadcast_if_small(_owners(selection.matches)), "part")
-        .select(F.explode("owners").alias("manifest_id"), *rows.columns)
+        rows.select(F.struct("*").alias("row"), trees.scanned_part())
+        .join(broadcast_if_small(_owners(matches)), "part")
+        .select(F.explode("owners").alias("manifest_id"), "row.*")
     )

@@ -6,18 +6,22 @@ Files come from a folder tree (see ``trees``), or from an archive table of ``fil
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.functions.delimited import without_mark
-from txnrisk.session import listing_settings, temporary_settings
-from txnrisk.sources import trees
+from txnrisk.sources import files, stores, trees
+from txnrisk.sources.tables import small_table
 from txnrisk.sources.workspace import broadcast_if_small
 
 _TREE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# The endings of the compressed files that only Spark's own readers unpack.
+_HADOOP_CODECS = r"(?i)\.(deflate|gzip|lz4|lzo|snappy|zstd?)\z"
 
 
 @dataclass(frozen=True)
@@ -47,31 +51,93 @@ def from_archive(archive: DataFrame) -> TextFiles:
 
 
 def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = 500_000) -> None:
-    """Write an archive table out as a tree of text files, in a folder that does not exist yet."""
-    inside, name = trees.folder_of(F.col("file_path")), trees.name_of(F.col("file_path"))
-    folders = archive.where("line_no = 1").select(inside).distinct().toArrow()[0].to_pylist()
-    part_no = F.expr(f"lpad((line_no - 1) div {lines_per_part:d}, 10, '0') AS part_no")
-    lines = archive.select(
-        trees.folder_key(inside), name.alias(trees.FILE_TAG), part_no, "line_no", "line"
+    """Write an archive table out as a tree of text files, in a folder that does not exist yet.
+
+    One job writes all parts side by side, and a second moves each to its place.
+    """
+    spark, root = archive.sparkSession, files.qualify(archive.sparkSession, folder)
+    staging = f"{root}-parts-{uuid.uuid4().hex[:12]}"
+    part_no = F.expr(f"(line_no - 1) div {lines_per_part:d}")
+    key = F.concat_ws("-", F.sha1("file_path"), "part_no").alias("key")
+    numbered = archive.withColumn("part_no", part_no)
+    lines = numbered.select(key, "line_no", "line").repartition("key")
+    ordered = lines.sortWithinPartitions("key", "line_no").drop("line_no")
+    ordered.write.partitionBy("key").text(staging)
+
+    # The writer's names begin with "part", so the first part sorts before the rest.
+    rest = F.when(F.col("part_no") > 0, F.format_string("rest-%010d", "part_no"))
+    moves = numbered.select("file_path", "part_no").distinct().select(
+        F.concat(F.lit(f"{staging}/key="), key).alias("source"),
+        F.concat_ws("/", F.lit(root), trees.stored_parts("file_path"), rest).alias("target"),
     )
-    part = ["folder_key", trees.FILE_TAG, "part_no"]
-    ordered = lines.repartition(*part).sortWithinPartitions(*part, "line_no").drop("line_no")
-    trees.write_tree(ordered, folders, folder, DataFrameWriter.text, part[1:])
+    files.make_folder(spark, root)
+    stores.move_files(moves, root)
+    files.discard(spark, staging)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start = 0 AS in_first_block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    return text.select(
+        trees.scanned_part(),
+        F.expr("_metadata.file_block_start = 0 AS in_first_block"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
     )
 
 
-def read_tree(spark: SparkSession, root: str, patterns: Sequence[str] | None = None) -> TextFiles:
-    """The files below a folder, at any depth, or those of them that match the glob patterns."""
-    with temporary_settings(spark, listing_settings(spark)):
-        text = spark.read.options(**_TREE_OPTIONS).text(list(patterns or [root]))
-    return from_scan(_with_origin(text), root)
+def _scan(listing: DataFrame) -> DataFrame:
+    spark = listing.sparkSession
+    text = trees.scan_listed(spark.read.format("text").options(**_TREE_OPTIONS), listing)
+    if text is None:
+        return small_table(spark, [], "part string, in_first_block boolean, line string")
+    return _with_origin(text)
+
+
+def _fetch_first_lines(store: stores.ArrowFiles, parts: list[dict]) -> Iterator[dict]:
+    for part in parts:
+        if (line := store.first_line(part["part"])) is not None:
+            yield part | {"line": line}
+
+
+def _scan_first_lines(scan: DataFrame) -> DataFrame:
+    """Per ``part`` its first ``line``, from a scan whose rows are in the order of reading."""
+    numbered = scan.where("in_first_block").withColumn("position", F.monotonically_increasing_id())
+    return numbered.groupBy("part").agg(F.min_by("line", "position").alias("line"))
+
+
+def _heads(first_lines: DataFrame) -> DataFrame:
+    parts_in_order = Window.partitionBy("file_path").orderBy("part")
+    return first_lines.select(
+        "part",
+        "file_path",
+        F.first("line").over(parts_in_order).alias("first_line"),
+        (F.row_number().over(parts_in_order) == 1).alias("opens_file"),
+    )
+
+
+def read_files(listing: DataFrame, roots: Iterable[str]) -> TextFiles:
+    """The files of a listing from ``trees``, which lie below ``roots``. No other file is opened.
+
+    Tasks fetch the first lines by reading a few kilobytes of each part, so the text is scanned
+    once. Where only Spark can open or unpack a file, its first block is scanned for that line.
+    """
+    scan = _scan(listing)
+    by_part = stores.spread(listing, "part").groupBy("part")
+    parts = by_part.agg(F.min("file_path").alias("file_path"))
+    if stores.tasks_can_reach(listing.sparkSession, roots):
+        is_packed = F.col("part").rlike(_HADOOP_CODECS)
+        schema = StructType.fromDDL("part string, file_path string, line binary")
+        fetched = stores.in_tasks(parts.where(~is_packed), _fetch_first_lines, schema)
+        first_lines = fetched.withColumn("line", F.col("line").cast("string"))
+        if not (packed := listing.where(is_packed)).isEmpty():
+            scanned = _scan_first_lines(_scan(packed.withColumn("origin", F.col("part"))))
+            first_lines = first_lines.unionByName(scanned.join(parts, "part"))
+    else:
+        first_lines = _scan_first_lines(scan).join(parts, "part")
+    return TextFiles(_heads(first_lines), scan.select("part", "line"))
+
+
+def read_tree(spark: SparkSession, root: str) -> TextFiles:
+    """The files below a folder, at any depth, but for the hidden ones."""
+    return read_files(trees.list_tree(spark, root).where("NOT is_hidden"), [root])
 
 
 def watch_tree(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -88,18 +154,6 @@ def watch_tree(spark: SparkSession, root: str, max_files: int | None = None) ->
 
 def from_scan(scan: DataFrame, root: str) -> TextFiles:
     """The files in a scan whose rows are still in the order in which they were read."""
-    opening_lines = (
-        scan.where("in_first_block")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("part")
-        .agg(F.min_by("line", "position").alias("line"))
-        .withColumn("file_path", trees.file_path_of(scan.sparkSession, root, F.col("part")))
-    )
-    parts_in_order = Window.partitionBy("file_path").orderBy("part")
-    heads = opening_lines.select(
-        "part",
-        "file_path",
-        F.first("line").over(parts_in_order).alias("first_line"),
-        (F.row_number().over(parts_in_order) == 1).alias("opens_file"),
-    )
+    file_path = trees.file_path_of(F.lit(files.qualify(scan.sparkSession, root)), F.col("part"))
+    heads = _heads(_scan_first_lines(scan).withColumn("file_path", file_path))
     return TextFiles(heads, scan.select("part", "line"))

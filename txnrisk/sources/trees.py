@@ -1,48 +1,43 @@
-"""Folder trees whose paths come from data: writing them, listing parts of them, naming their files.
+"""Folder trees whose paths come from data: where a path is stored, and finding what paths name.
 
 Folders nest as their paths say. Two kinds of name are stored with a tag, escaped:
 
 * ``folder_name=<name>`` is a folder whose name Spark would skip or misread, such as ``_late``.
 * ``file_name=<name>`` is a file stored as a folder of parts in the order of their paths, so that
   a huge file need not pass through one task.
+
+Trees are searched in the executors. A task follows the folders that it finds, up to a bound, and
+hands the rest back to be dealt out again. So a small tree takes one job and a large one all cores.
 """
 
 from __future__ import annotations
 
-import hashlib
-import itertools
 import re
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.numbers import literal
 from txnrisk.session import listing_settings, temporary_settings
-from txnrisk.sources import files
+from txnrisk.sources import files, stores
+from txnrisk.sources.stores import SCHEME_AND_HOST
 
-FILE_TAG = "file_name"
+FOLDERS_PER_TASK = 500
+_FILE_TAG = "file_name"
 _FOLDER_TAG = "folder_name"
-_TAG = f"^({FILE_TAG}|{_FOLDER_TAG})="
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_TAG = f"^({_FILE_TAG}|{_FOLDER_TAG})="
+_NOT_PLAIN = rf"\A\z|^[_.]|:|{_TAG}"
 # The characters that Spark escapes in the name of a partition's folder.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_ESCAPED = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # What writers leave beside their data.
-_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
-
-
-def _tagged(tag: str, name: str) -> str:
-    return f"{tag}={_ESCAPED.sub(lambda match: f'%{ord(match[0]):02X}', name)}"
-
-
-def _is_plain(name: str) -> bool:
-    return bool(name) and not files.is_hidden(name) and not re.search(f":|{_TAG}", name)
-
-
-def stored_folder(root: str, folder: str) -> str:
-    """Where a relative folder, empty or ending in ``/``, lies. It can never leave the root."""
-    names = folder.split("/")[:-1]
-    return files.join(root, *(n if _is_plain(n) else _tagged(_FOLDER_TAG, n) for n in names))
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc|.*\._COPYING_")
+# No store takes a longer name, and some fail when they are asked for one.
+_MAX_NAME_BYTES = 255
 
 
 def folder_of(path: Column) -> Column:
@@ -55,91 +50,172 @@ def name_of(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def write_tree(
-    rows: DataFrame,
-    folders: Iterable[str],
-    root: str,
-    save: Callable[[DataFrameWriter, str], None],
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Write each row below the relative folder whose key is its ``folder_key``, in a new root.
+def _tagged(tag: str, name: str) -> str:
+    escaped = f"if(sign RLIKE {literal(_ESCAPED)}, '%' || hex(sign), sign)"
+    return f"'{tag}=' || array_join(transform(split({name}, ''), sign -> {escaped}), '')"
 
-    ``folders`` are those folders. All rows are written in one job, and then each folder is moved
-    to its place.
-    """
-    spark, staging = rows.sparkSession, f"{root.rstrip('/')}-parts-{uuid.uuid4().hex[:12]}"
-    save(rows.write.partitionBy("folder_key", *partition_by), staging)
-    for folder in sorted(folders):
-        written = files.join(staging, f"folder_key={hashlib.sha1(folder.encode()).hexdigest()}")
-        if files.exists(spark, written):
-            files.rename(spark, written, stored_folder(root, folder))
-    files.make_folder(spark, root)
-    files.discard(spark, staging)
 
+def stored_folder(path: str) -> Column:
+    """Where the folder of the column ``path`` lies below the root, which it can never leave.
 
-def folder_key(folder: Column) -> Column:
-    """A short name for a folder of any length, by which :func:`write_tree` places a row."""
-    return F.sha1(folder).alias("folder_key")
+    The result is empty or ends in ``/``.
+    """
+    stored = f"if(name RLIKE {literal(_NOT_PLAIN)}, {_tagged(_FOLDER_TAG, 'name')}, name) || '/'"
+    names = f"regexp_extract_all({path}, '([^/]*+)/')"
+    return F.expr(f"array_join(transform({names}, name -> {stored}), '')")
 
 
-def patterns_for(spark: SparkSession, root: str, folder: str, starts: Iterable[str]) -> list[str]:
-    """Glob patterns for whatever lies in a folder under a name that begins with one of ``starts``.
+def stored_parts(path: str) -> Column:
+    """Where the parts of the file in the column ``path`` lie below the root."""
+    name = _tagged(_FILE_TAG, f"substring_index({path}, '/', -1)")
+    return F.concat(stored_folder(path), F.expr(name))
 
-    Patterns that match nothing are left out, since Spark's readers refuse them.
-    """
-    place = files.escape_glob(stored_folder(root, folder))
-    starts = set(starts)
-    if "" in starts:
-        candidates = [place]
-    else:
-        names = [_tagged(tag, start) for start in starts for tag in (FILE_TAG, _FOLDER_TAG)]
-        names += filter(_is_plain, starts)
-        candidates = [f"{place}/{files.escape_glob(name)}*" for name in sorted(names)]
-    return [pattern for pattern in candidates if files.count_matches(spark, pattern)]
+
+def top_folders(paths: DataFrame, column: str, root: str) -> dict[str, str]:
+    """The first folders of a column's paths, each with where it lies. Each may serve as a store."""
+    tops = paths.select(F.regexp_extract(column, "^[^/]*/", 0).alias("top")).distinct()
+    places = tops.select("top", stored_folder("top")).collect()
+    return {top: files.join(root, place).rstrip("/") for top, place in sorted(places)}
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def _path_of(uri: str) -> str:
-    return re.sub(_SCHEME_AND_HOST, "", uri).rstrip("/")
+def scanned_part() -> Column:
+    """The ``part`` that a row of a file scan comes from, spelled as listings spell it."""
+    return _percent_decoded(F.col("_metadata.file_path")).alias("part")
 
 
-def file_path_of(spark: SparkSession, root: str, part: Column) -> Column:
-    """The path, relative to the root, of the file that a part's URI belongs to."""
+def file_path_of(root: Column, part: Column) -> Column:
+    """The path, relative to an absolute root, of the file that a part belongs to."""
     def untagged(name: Column) -> Column:
         escaped = F.regexp_replace(name, _TAG, "")
         return F.when(name.rlike(_TAG), _percent_decoded(escaped)).otherwise(name)
 
-    path = _percent_decoded(F.regexp_replace(part, _SCHEME_AND_HOST, ""))
-    below_root = F.substr(path, F.lit(len(_path_of(files.qualify(spark, root))) + 2))
-    whole_file = F.regexp_replace(below_root, f"((?:^|/){FILE_TAG}=[^/]*)/.+$", "$1")
+    root_length = F.length(F.regexp_replace(root, rf"{SCHEME_AND_HOST}|/+\z", ""))
+    below_root = F.substr(F.regexp_replace(part, SCHEME_AND_HOST, ""), root_length + 2)
+    whole_file = F.regexp_replace(below_root, f"((?:^|/){_FILE_TAG}=[^/]*)/.+$", "$1")
     relative = F.concat_ws("/", F.transform(F.split(whole_file, "/"), untagged))
-    return F.coalesce(F.nullif(relative, F.lit("")), name_of(path))
+    return F.coalesce(F.nullif(relative, F.lit("")), name_of(part))
 
 
-def list_tree(spark: SparkSession, root: str, patterns: Sequence[str] | None = None) -> DataFrame:
-    """``part`` and ``file_path`` of the non-empty files below a folder, or below glob patterns."""
-    with temporary_settings(spark, listing_settings(spark)):
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load(list(patterns or [files.escape_glob(root)]))
-    part = F.col("_metadata.file_path")
-    return found.select(part.alias("part"), file_path_of(spark, root, part).alias("file_path"))
+def _untagged(name: str) -> str:
+    return unquote(name.partition("=")[2]) if re.match(_TAG, name) else name
 
 
-def hidden_files(spark: SparkSession, root: str) -> list[str]:
-    """The relative paths of the files that Spark's readers skip, for a name starting with _ or .
+def _search(store: stores.Files, tasks: list[dict], hidden_too: bool, limit: int) -> Iterator[dict]:
+    """For each ``place`` itself, or the names in it that begin with ``start``, a row per ``part``.
 
-    The tree is searched level by level, and only these paths are fetched.
+    The folders that are still to be searched after ``limit`` further ones come back without a part.
     """
-    root_length, found = len(_path_of(files.qualify(spark, root))) + 1, set()
-    for depth in itertools.count():
-        level = files.escape_glob(root.rstrip("/")) + "/*" * depth
-        if not files.count_matches(spark, f"{level}/*"):
+    def is_folder(place: str) -> bool | None:
+        is_possible = "\0" not in place and all(
+            len(name.encode()) <= _MAX_NAME_BYTES for name in place.split("/")
+        )
+        return store.is_folder(place) if is_possible else None
+
+    @lru_cache(maxsize=1)
+    def sorted_entries(folder: str) -> list[tuple[str, str, bool]]:
+        entries = store.entries(folder) if is_folder(folder) else ()
+        return sorted((_untagged(name), name, kind) for name, kind in entries)
+
+    def matching(folder: str, start: str) -> Iterator[tuple[str, bool]]:
+        entries = sorted_entries(folder)
+        for index in range(bisect_left(entries, (start,)), len(entries)):
+            meant, name, kind = entries[index]
+            if not meant.startswith(start):
+                break
+            if not _BOOKKEEPING.fullmatch(name) and (hidden_too or not files.is_hidden(name)):
+                yield name, kind
+
+    queue, budget = deque(tasks), len(tasks) + limit
+    while queue and budget:
+        task, budget = queue.popleft(), budget - 1
+        place, start = task["place"], task["start"]
+        if start is None:
+            if is_folder(place) is False:
+                yield task | {"part": place, "origin": place}
+            continue
+        for name, has_more in matching(place, start):
+            path = files.join(place, name)
+            found = task | {
+                "origin": task["origin"] or (path if start else place),
+                "is_hidden": task["is_hidden"] or files.is_hidden(name),
+            }
+            if has_more:
+                queue.append(found | {"place": path, "start": ""})
+            else:
+                yield found | {"part": path}
+    yield from queue
+
+
+def _walk(tasks: DataFrame, roots: Iterable[str], hidden_too: bool) -> DataFrame:
+    unknown = F.lit(None).cast("string")
+    tasks = tasks.withColumns({"part": unknown, "origin": unknown, "is_hidden": F.lit(False)})
+    search, results = partial(_search, hidden_too=hidden_too, limit=FOLDERS_PER_TASK), []
+    while True:
+        results.append(stores.run_on_files(tasks, search, tasks.schema, roots))
+        unsearched = results[-1].where("part IS NULL")
+        if unsearched.isEmpty():
             break
-        for path in files.files_below_matches(spark, f"{level}/[._]*"):
-            relative = _path_of(path)[root_length:]
-            if not any(map(_BOOKKEEPING.fullmatch, relative.split("/"))):
-                found.add(relative)
-    return sorted(found)
+        tasks = stores.spread(unsearched, "place")
+    found = reduce(DataFrame.union, results).where("part IS NOT NULL").drop("place", "start")
+    return found.withColumn("file_path", file_path_of(F.col("root"), F.col("part")))
+
+
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored ``part`` below a folder, or the one file that ``root`` names.
+
+    ``file_path`` is its file's relative path. ``is_hidden`` says that Spark's readers skip it,
+    because a name in that path begins with ``_`` or ``.``.
+    """
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"There is nothing at {root}")
+    whole = literal(files.qualify(spark, root))
+    tasks = spark.range(0, 1, 1, 1).selectExpr(
+        f"{whole} AS root", f"{whole} AS place", "explode(array(NULL, '')) AS start"
+    )
+    return _walk(tasks, [root], hidden_too=True)
+
+
+def find_files(wanted: DataFrame, roots: Iterable[str]) -> DataFrame:
+    """For each row of an absolute ``root``, a ``path`` and ``is_prefix``, the files that it names.
+
+    Adds ``part``, ``file_path`` and ``origin``, the matching file or folder that holds the part.
+    An exact path is looked up without listing its neighbours. For prefixes, their folder's names
+    are listed once and only the matching ones are entered. Hidden files are never found.
+    """
+    name, is_prefix = name_of(F.col("path")), F.col("is_prefix")
+    folder = F.concat("root", F.lit("/"), stored_folder("path"))
+
+    def task(place: Column, start: Column) -> Column:
+        return F.struct(place.alias("place"), start.cast("string").alias("start"))
+
+    possible = F.array(
+        F.when(is_prefix, task(folder, name)),
+        F.when(~is_prefix & ~name.rlike(_NOT_PLAIN), task(F.concat(folder, name), F.lit(None))),
+        F.when(~is_prefix, task(F.concat("root", F.lit("/"), stored_parts("path")), F.lit(""))),
+    )
+    # The prefixes in one folder go to one task, one after the other, to share its listing.
+    listed = F.when(is_prefix, folder_of(F.col("path"))).otherwise(F.col("path"))
+    dealt = stores.spread(wanted.withColumn("listed", listed), "root", "listed").distinct()
+    tasks = dealt.sortWithinPartitions("root", "listed").select(
+        *wanted.columns, F.inline(F.array_compact(possible))
+    )
+    return _walk(tasks, list(roots), hidden_too=False).drop("is_hidden")
+
+
+def scan_listed(reader: DataFrameReader, listing: DataFrame) -> DataFrame | None:
+    """A scan of exactly the files of a listing, or ``None`` if it has none.
+
+    Spark's driver plans every scan from a list of paths. It gets the ``origin`` column, which has
+    one path for all files of a matching folder.
+    """
+    spark = listing.sparkSession
+    origins = listing.select("origin").distinct().toArrow()["origin"].to_pylist()
+    if not origins:
+        return None
+    with temporary_settings(spark, listing_settings(spark)):
+        return reader.option("recursiveFileLookup", True).load([*map(files.escape_glob, origins)])

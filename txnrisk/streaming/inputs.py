@@ -122,7 +122,8 @@ def deliver_uploads(archive: DataFrame, inbox: str, waves: int = REPLAY_BATCHES)
     files.make_folder(spark, inbox)
     if _waves_in(spark, inbox):
         path_in_wave = F.regexp_replace("file_path", WAVE_FOLDER, "").alias("file_path")
-        delivered = materialize(trees.list_tree(spark, inbox).select(path_in_wave).distinct())
+        listing = trees.list_tree(spark, inbox).where("NOT is_hidden")
+        delivered = materialize(listing.select(path_in_wave).distinct())
         archive = archive.join(delivered, "file_path", "left_anti")
 
     uploaded = F.nvl(F.unix_micros("uploaded_at"), F.lit(0))
