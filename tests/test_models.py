@@ -1,6 +1,7 @@
 """The fitted models: held-out quality, no leaks, repeatability, and agreement with numpy."""
 
 import hashlib
+import json
 import random
 import sys
 
@@ -189,6 +190,26 @@ def test_one_manifest_shows_the_latest_run_after_reruns_and_a_stop(spark, tmp_pa
         assert int(hashlib.md5(f"42:{int(seconds)}".encode()).hexdigest()[:8], 16) % 100 >= 80
 
 
+@pytest.mark.parametrize(
+    ("exclude", "left_out"), [((), ()), (("Note",), ()), (("channel", " V7", "absent"), ("v7",))]
+)
+def test_extra_columns_of_uploads_never_become_features(spark, tmp_path, exclude, left_out):
+    header, *lines = made_up.upload_files(random.Random(1))["raw/note.csv"]
+    upload = [f"{header},Channel,Txn_Id", *(f"{line},{n % 3},1" for n, line in enumerate(lines))]
+    made_up.write_files(tmp_path / "raw", {"a.csv": upload})
+    folders = str(tmp_path / "raw"), str(tmp_path / "output")
+    run_uploads_to_dashboard(spark, *folders, "extras", JobSettings(SMALL, exclude=exclude))
+
+    (recorded,) = tmp_path.glob("output/*/features.json")
+    assert json.loads(recorded.read_text()) == [name for name in FEATURES if name not in left_out]
+    assert len(FEATURES) == 32 and {"note", "channel"} < set(spark.table("extras.uploads").columns)
+
+
+def test_a_column_that_the_exports_need_cannot_be_excluded():
+    with pytest.raises(ValueError, match="need amount, class"):
+        JobSettings(exclude=("Class", "Note", "Amount"))
+
+
 def test_a_table_without_ids_can_be_used(spark, dirty_dir, usable, tmp_path):
     version = run_small_job(spark, transactions(spark, str(dirty_dir)).drop("txn_id"), tmp_path)
     assert version.read("scores").count() == pytest.approx(0.2 * usable.count(), rel=0.35)

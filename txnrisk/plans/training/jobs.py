@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,12 @@ from txnrisk.plans.inputs import (
     unpacked_files,
     usable_transactions,
 )
-from txnrisk.plans.training.model_job import run_csv_job, run_model_job, run_uploads_to_dashboard
+from txnrisk.plans.training.model_job import (
+    JobSettings,
+    run_csv_job,
+    run_model_job,
+    run_uploads_to_dashboard,
+)
 from txnrisk.sources import files
 from txnrisk.sources.exports import METRICS
 from txnrisk.sources.tables import read_table
@@ -72,12 +78,16 @@ def csv_to_metrics_job(
 
 
 def uploads_to_dashboard_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exclude: Sequence[str] = ()
 ) -> DataFrame:
-    """Go from the uploaded CSV files to the dashboard, and return its counts by amount range."""
+    """Go from the uploaded CSV files to the dashboard, and return its counts by amount range.
+
+    The model sees neither the columns in ``exclude`` nor any beyond the usual ones.
+    """
+    settings = JobSettings(exclude=tuple(exclude))
     output_dir = output_folder(spark, output_dir, "uploads_to_dashboard")
-    raw_dir = unpacked_files(spark, data_dir, "landing_lines")
-    version = run_uploads_to_dashboard(spark, raw_dir, output_dir, database_for(output_dir))
+    raw_dir, database = unpacked_files(spark, data_dir, "landing_lines"), database_for(output_dir)
+    version = run_uploads_to_dashboard(spark, raw_dir, output_dir, database, settings)
     return version.read("amount_ranges").union(version.read("headline")).selectExpr(
         "band", "txns", "tp + fn AS frauds", "tp + fp AS flagged", "tp AS caught"
     )

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL, MEASURES, MIXED_TYPE, RAW_COLUMNS
+from txnrisk.functions.numbers import quoted
 from txnrisk.functions.rates import is_labelled
 from txnrisk.models.classifier import ForestSettings, FraudModel, train_forest
 from txnrisk.models.fitting import spread_for_scoring
 from txnrisk.operators import splitting
+from txnrisk.operators.discovery import ColumnLimit
 from txnrisk.operators.evaluation import metrics_table
 from txnrisk.operators.features import (
     FeatureOptions,
@@ -36,6 +38,7 @@ logger = logging.getLogger(__name__)
 
 # What the model needs of the uploads, even if the files that have come so far suggest otherwise.
 _MODEL_INPUT_TYPES = {"time": MIXED_TYPE, **dict.fromkeys(MEASURES, "double"), LABEL: "bigint"}
+_EXPORTED_INPUTS = {"time", "amount", LABEL}
 
 
 class UnusableInputError(ValueError):
@@ -69,6 +72,18 @@ class JobSettings:
     output_database: str | None = None
     """Register the published exports in this database, as :func:`register_outputs` does."""
 
+    def __post_init__(self) -> None:
+        if needed := self._excluded_names() & _EXPORTED_INPUTS:
+            raise ValueError(f"The exports need {', '.join(sorted(needed))}; do not exclude it")
+
+    def _excluded_names(self) -> set[str]:
+        return {name.strip().lower() for name in self.exclude}
+
+    def without_excluded(self, raw: DataFrame) -> DataFrame:
+        """A table without the columns to leave out. Names that it lacks are ignored."""
+        excluded = self._excluded_names()
+        return raw.select(*(quoted(n) for n in raw.columns if n.strip().lower() not in excluded))
+
 
 def run_model_job(
     spark: SparkSession,
@@ -80,11 +95,11 @@ def run_model_job(
     """Train a forest on four fifths of a catalog table and score the other fifth.
 
     The predictions and the metrics replace the last run's as CSV, always at the same addresses in
-    ``output_dir``. The published version holds ``scores`` and ``row_counts`` as Parquet. If no row
-    is usable, :class:`UnusableInputError` names the faulty columns and nothing is replaced.
+    ``output_dir``. The published version holds ``scores`` and ``row_counts`` as Parquet, and the
+    model's inputs in ``features.json``. If no row is usable, :class:`UnusableInputError` names the
+    faulty columns and nothing is replaced.
     """
-    raw, excluded = spark.table(table), {name.lower() for name in settings.exclude}
-    raw = raw.drop(*(name for name in raw.columns if name.lower() in excluded))
+    raw = settings.without_excluded(spark.table(table))
     prepared, side = prepare(raw, settings.features), splitting.keyed_side()
     if KEY not in prepared.columns:
         prepared, side = materialize(splitting.with_row_key(prepared)), splitting.random_side()
@@ -108,7 +123,8 @@ def run_csv_job(
     crawl = crawl_folder(
         spark, raw_dir, raw_table_dir, database, "transactions", _MODEL_INPUT_TYPES, True
     )
-    prepared = prepare(spark.table(crawl.table).select(*RAW_COLUMNS), settings.features)
+    usual = spark.table(crawl.table).select(*RAW_COLUMNS)
+    prepared = prepare(settings.without_excluded(usual), settings.features)
     staging = OutputFolder(spark, files.join(processed_dir, "prepared"))
     staged = staging.replace("prepared", splitting.with_row_key(prepared))
     return _train_and_publish("csv-job", staged, splitting.random_side(), output_dir, settings)
@@ -119,19 +135,24 @@ def run_uploads_to_dashboard(
     raw_dir: str,
     output_dir: str,
     database: str = "fraud_detection",
-    settings: JobSettings = JobSettings(split_key="time_seconds"),
+    settings: JobSettings = JobSettings(),
+    limit: ColumnLimit = ColumnLimit(),
 ) -> Version:
     """Crawl the uploads, train on the crawled table, and refresh the dashboard from the export.
 
-    The dashboard reads ``predictions_csv/`` through ``manifest.json``, which the first run writes
-    and no later one changes. Unless ``settings`` names the columns to exclude, all but the usual
-    ones are. Returns the dashboard's version.
+    The table has every column that an upload brings, but the model sees only the usual ones, in
+    their usual order and without those that ``settings`` excludes. Rows are split by their time
+    unless it names another key. The dashboard reads ``predictions_csv/`` through ``manifest.json``,
+    which the first run writes and no later one changes. Returns the dashboard's version.
     """
     table_dir = files.join(output_dir, "uploads")
-    table = crawl_folder(spark, raw_dir, table_dir, database, "uploads", _MODEL_INPUT_TYPES).table
-    unusual = tuple(name for name in spark.table(table).columns if name not in RAW_COLUMNS)
-    settings = replace(settings, exclude=settings.exclude or unusual)
-    run_model_job(spark, "uploads-to-dashboard", table, output_dir, settings)
+    crawl = crawl_folder(
+        spark, raw_dir, table_dir, database, "uploads", _MODEL_INPUT_TYPES, limit=limit
+    )
+    usual = settings.without_excluded(spark.table(crawl.table).select(*RAW_COLUMNS))
+    prepared = materialize(splitting.with_row_key(prepare(usual, settings.features)))
+    by_time = splitting.keyed_side("time_seconds")
+    _train_and_publish("uploads-to-dashboard", prepared, by_time, output_dir, settings)
 
     manifest = files.join(output_dir, "manifest.json")
     if not files.exists(spark, manifest):
@@ -222,6 +243,7 @@ def _train_and_publish(
         lines = [(job_name, kind, count) for kind, count in counts.items()]
         report = small_table(spark, lines, "job string, kind string, txns bigint")
         version.write("row_counts", report.coalesce(1))
+        files.create_text(spark, version.folder("features.json"), json.dumps(model.features))
         if settings.save_model:
             model.save(spark, version.folder("model"))
     logger.info("%s: published %s", job_name, version.folder())
