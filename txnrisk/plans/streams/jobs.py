@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.columns import KEY
-from txnrisk.models.classifier import train_forest
+from txnrisk.models.classifier import FraudModel, train_forest
 from txnrisk.models.promotion import ModelStore
 from txnrisk.operators import velocity
 from txnrisk.plans.inputs import model_runs, output_folder, usable_transactions
 from txnrisk.sources import files
 from txnrisk.sources.tables import table_path
 from txnrisk.streaming import feed, inputs, predictions
+from txnrisk.streaming.detection import LiveDetection
 from txnrisk.streaming.sinks import AppendTable, UpsertTable
 
 # Each verdict is held once per salt.
@@ -44,6 +45,13 @@ class _Backfill:
             self.spark, table_path(self.data_dir, name), _SCHEMAS[name], work_dir
         )
 
+    def saved_model(self) -> FraudModel:
+        """The model in the job's output folder, which only the first run trains."""
+        store = ModelStore(self.spark, files.join(self.output_dir, "models"))
+        if store.is_empty():
+            store.publish(train_forest(usable_transactions(self.spark, self.data_dir)))
+        return store.load()
+
     def append(
         self,
         name: str,
@@ -75,10 +83,7 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score each feed message once with a saved forest, which only the first run trains."""
     backfill = _Backfill(spark, data_dir, output_dir)
-    store = ModelStore(spark, files.join(backfill.output_dir, "models"))
-    if store.is_empty():
-        store.publish(train_forest(usable_transactions(spark, data_dir)))
-    model = store.load()
+    model = backfill.saved_model()
     scored = backfill.append("txn_feed", lambda stream: feed.scores(stream, model), ["status"])
     return feed.accepted(scored)
 
@@ -143,3 +148,17 @@ def stream_running_metrics(
     """Keep each run's confusion counts and rates current as its predictions come in."""
     backfill = _Backfill(spark, data_dir, output_dir)
     return backfill.upsert("run_predictions", predictions.running_metrics, ["run_id"])
+
+
+def live_detection_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the feed, raise alerts and settle them by verdicts; return every payment's status.
+
+    ``LiveDetection`` on the folder ``table`` gives the alerts, the quarantine and the dashboard.
+    """
+    backfill = _Backfill(spark, data_dir, output_dir)
+    messages, updates = backfill.replay("txn_feed"), backfill.replay("label_updates")
+    detection = LiveDetection(spark, backfill.table_dir)
+    detection.run(messages.stream, updates.stream, backfill.saved_model(), messages.schedule)
+    return detection.payments.read()

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from txnrisk.session import temporary_settings
 from txnrisk.sources import files
-from txnrisk.sources.versions import OutputFolder
+from txnrisk.sources.versions import OutputFolder, Version
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +33,9 @@ _ROWS = "rows"
 _TOO_LATE = "too_late"
 _POLL_SECONDS = 5
 
+OnChange = Callable[[DataFrame, DataFrame, int], None]
+"""Takes the old rows of the keys that a batch changed, their new rows, and the batch's number."""
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -132,11 +137,10 @@ class _VersionedTable(_StreamTable):
         self._live_versions = len(live)
         return super()._start(writer, schema, schedule)
 
-    def _publish(
-        self, rows: DataFrame, batch_no: int, increment: bool, partition_by: Sequence[str] = ()
-    ) -> None:
+    @contextmanager
+    def _publishing(self, batch_no: int, increment: bool) -> Iterator[Version]:
         with self.output.publish(batch_no, increment) as version:
-            version.write(_ROWS, rows, partition_by)
+            yield version
         self._last_batch_no = batch_no
         self._live_versions = self._live_versions + 1 if increment else 1
 
@@ -159,7 +163,8 @@ class BatchLog(_VersionedTable):
 
         def append(batch: DataFrame, batch_no: int) -> None:
             if batch_no > self._last_batch_no:
-                self._publish(derive(batch), batch_no, increment=True, partition_by=partition_by)
+                with self._publishing(batch_no, increment=True) as version:
+                    version.write(_ROWS, derive(batch), partition_by)
 
         return self._start(
             stream.writeStream.foreachBatch(append), StructType.fromDDL(schema), schedule
@@ -185,16 +190,23 @@ class UpsertTable(_VersionedTable):
         self.keys = keys
         self.compact_every = compact_every
 
-    def start(self, stream: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Start or resume storing the changed rows of a streaming aggregation."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(self._upsert)
+    def start(
+        self, stream: DataFrame, schedule: Schedule = Schedule(), on_change: OnChange | None = None
+    ) -> StreamingQuery:
+        """Start or resume storing the changed rows of a streaming aggregation.
+
+        ``on_change`` is called before a batch becomes visible. After a stop it may be called once
+        more with the same batch.
+        """
+        upsert = partial(self._upsert, on_change=on_change)
+        writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
         return self._start(writer, self._numbered(stream, 0).schema, schedule)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._newest(self._stored()).drop("batch_no")
 
-    def _upsert(self, changes: DataFrame, batch_no: int) -> None:
+    def _upsert(self, changes: DataFrame, batch_no: int, on_change: OnChange | None) -> None:
         if batch_no <= self._last_batch_no:
             # A replayed batch has nothing to store, but its state is saved only if it is computed.
             changes.write.format("noop").mode("append").save()
@@ -203,7 +215,12 @@ class UpsertTable(_VersionedTable):
         compact = self._live_versions >= self.compact_every
         if compact:
             rows = self._newest(rows.unionByName(self._stored()))
-        self._publish(rows, batch_no, increment=not compact)
+        with self._publishing(batch_no, increment=not compact) as version:
+            version.write(_ROWS, rows)
+            if on_change:
+                after = version.read(_ROWS).where(F.col("batch_no") == batch_no)
+                before = self._newest(self._stored().join(after, list(self.keys), "semi"))
+                on_change(before.drop("batch_no"), after.drop("batch_no"), batch_no)
 
     @staticmethod
     def _numbered(rows: DataFrame, batch_no: int) -> DataFrame:
