@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from txnrisk.models.classifier import ForestSettings
 from txnrisk.models.promotion import ModelStore
+from txnrisk.operators.discovery import ColumnLimit, TooManyColumnsError
 from txnrisk.operators.features import FeatureOptions
+from txnrisk.operators.updates import apply_verdicts, latest_verdicts
 from txnrisk.plans import registry
-from txnrisk.plans.ingest.uploads import load_new_uploads
+from txnrisk.plans.ingest.uploads import crawl_folder, load_new_uploads
 from txnrisk.plans.inputs import database_for
 from txnrisk.plans.reporting.outputs import query_tables, refresh_all_dashboards
 from txnrisk.plans.training.model_job import (
@@ -22,15 +24,19 @@ from txnrisk.plans.training.model_job import (
     register_outputs,
     run_csv_job,
     run_model_job,
+    run_uploads_to_dashboard,
 )
 from txnrisk.session import build_session
 from txnrisk.sources import files
 from txnrisk.sources.addresses import FixedAddresses
+from txnrisk.sources.editions import DailyEditions
 from txnrisk.sources.exports import METRICS
 from txnrisk.sources.manifests import read_manifest_files
 from txnrisk.sources.versions import OutputFolder, Version
+from txnrisk.sources.workspace import broadcast_if_small
 from txnrisk.streaming import feed
-from txnrisk.streaming.inputs import FEED_SCHEMA, watch_parquet
+from txnrisk.streaming.detection import LiveDetection
+from txnrisk.streaming.inputs import FEED_SCHEMA, VERDICT_SCHEMA, watch_parquet
 from txnrisk.streaming.sinks import AppendTable, BatchLog, Schedule
 
 
@@ -64,6 +70,24 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_crawl_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--raw", required=True, help="folder tree of uploaded files")
+    parser.add_argument("--database", default="fraud_detection")
+    parser.add_argument(
+        "--max-columns", type=int, default=ColumnLimit.columns, help="fail if there are more names"
+    )
+    parser.add_argument(
+        "--rest-in-map", action="store_true", help="keep further names as text instead of failing"
+    )
+
+
+def _add_feed_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--feed", required=True, help="folder in which Parquet files appear")
+    parser.add_argument("--models", required=True, help="output folder of a job that saved a model")
+    parser.add_argument("--state-partitions", type=int, help="fixed for good at the first start")
+    _add_stream_options(parser)
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the table and its checkpoint")
     parser.add_argument("--every", help="keep running, with a batch this often, e.g. '1 minute'")
@@ -91,6 +115,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_model_options(csv)
     csv.set_defaults(action=_csv_job)
 
+    crawl = commands.add_parser("crawl", help="register CSV files as a table of discovered types")
+    _add_crawl_options(crawl)
+    crawl.add_argument("--table", default="uploads")
+    crawl.add_argument("--output", required=True, help="folder for the table's rows")
+    crawl.set_defaults(action=_crawl)
+
+    uploads = commands.add_parser("uploads-job", help="crawl, train and refresh the dashboard")
+    _add_crawl_options(uploads)
+    _add_model_options(uploads)
+    uploads.set_defaults(action=_uploads_job)
+
     query = commands.add_parser("query", help="run SQL over a model job's predictions and metrics")
     query.add_argument("folder", help="the job's output folder")
     query.add_argument("sql")
@@ -103,13 +138,21 @@ def _parser() -> argparse.ArgumentParser:
     watch.set_defaults(action=_watch_uploads)
 
     score = commands.add_parser("score-feed", help="score new payment messages with a saved model")
-    score.add_argument("--feed", required=True, help="folder in which Parquet files appear")
-    score.add_argument("--models", required=True, help="output folder of a job that saved a model")
+    _add_feed_options(score)
     score.add_argument("--horizon", help="forget and ignore messages this old, e.g. '30 days'")
-    score.add_argument("--state-partitions", type=int, help="fixed for good at the first start")
-    _add_stream_options(score)
     score.set_defaults(action=_score_feed)
 
+    detect = commands.add_parser("detect", help="raise alerts on the feed and settle them")
+    _add_feed_options(detect)
+    detect.add_argument("--verdicts", required=True, help="folder in which Parquet files appear")
+    detect.set_defaults(action=_detect)
+
+    days = commands.add_parser("publish-days", help="publish the days whose predictions changed")
+    days.add_argument("--table", required=True, help="the runs' predictions")
+    days.add_argument("--verdicts", metavar="TABLE", help="late verdicts to correct them by")
+    days.add_argument("--output", required=True, help="folder of the editions")
+    days.set_defaults(action=_publish_days)
+
     dashboard = commands.add_parser("dashboard", help="build the dashboard's tables from manifests")
     dashboard.add_argument(
         "manifests", nargs="+", metavar="MANIFEST", help="JSON file, either style"
@@ -167,6 +210,20 @@ def _csv_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_metrics(version)
 
 
+def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
+    limit = ColumnLimit(args.max_columns, args.rest_in_map)
+    crawl = crawl_folder(spark, args.raw, args.output, args.database, args.table, limit=limit)
+    crawl.columns.orderBy("column_name").show(args.max_columns, truncate=60)
+    print(f"Registered {crawl.table}")
+
+
+def _uploads_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings, limit = _job_settings(args), ColumnLimit(args.max_columns, args.rest_in_map)
+    version = run_uploads_to_dashboard(spark, args.raw, args.output, args.database, settings, limit)
+    version.read("amount_ranges").union(version.read("headline")).show()
+    print(f"Published {version.folder()}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     version = OutputFolder(spark, args.folder).current()
     tables = register_outputs(version, database_for(args.folder))
@@ -186,6 +243,24 @@ def _score_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     table.wait(table.start(scores, schedule, ["status"]))
 
 
+def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
+    messages = watch_parquet(spark, args.feed, FEED_SCHEMA, args.max_files)
+    verdicts = watch_parquet(spark, args.verdicts, VERDICT_SCHEMA, args.max_files)
+    detection, model = LiveDetection(spark, args.output), ModelStore(spark, args.models).load()
+    detection.run(messages, verdicts, model, Schedule(args.every, args.state_partitions))
+    detection.counts().orderBy("status").show()
+
+
+def _publish_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    scored, editions = spark.table(args.table), DailyEditions(spark, args.output)
+    if args.verdicts:
+        verdicts = latest_verdicts(spark.table(args.verdicts))
+        scored = apply_verdicts(scored, broadcast_if_small(verdicts))
+    published = editions.manifests([editions.publish(scored).number]).drop("body")
+    for run_id, edition, url in published.orderBy("run_id").toLocalIterator():
+        print(f"Run {run_id}, edition {edition}: {url}")
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     manifests = read_manifest_files(spark, args.manifests)
     version = refresh_all_dashboards(manifests, args.root, args.root, args.output)
@@ -242,5 +317,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(getattr(args, "job_name", "txnrisk"), args.master, dict(args.conf))
     try:
         args.action(spark, args)
-    except (FileNotFoundError, UnusableInputError) as error:
+    except (FileNotFoundError, TooManyColumnsError, UnusableInputError) as error:
         raise SystemExit(str(error)) from error
