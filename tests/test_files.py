@@ -184,7 +184,9 @@ def test_watched_files_are_loaded_once_across_stops(spark, upload_files, tmp_pat
     paths = list(upload_files)
     for arrived in (paths[:4], [], paths[4:]):
         made_up.write_files(raw, {path: upload_files[path] for path in arrived})
-        watch_folder(spark, str(raw), table, max_files=3).awaitTermination()
+        # The stream only lists the files. Fetching one whole would exceed this limit.
+        with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+            watch_folder(spark, str(raw), table, max_files=3).awaitTermination()
         made_up.forget_last_commit(tmp_path / "table")
     watch_folder(spark, str(raw), table).awaitTermination()
     assert len(table.output.versions()) == 4

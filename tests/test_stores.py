@@ -2,7 +2,6 @@
 
 import bz2
 import gzip
-import json
 import zlib
 
 import pyarrow as pa
@@ -26,6 +25,15 @@ def scanned_names(df):
     return sorted(path.rpartition("/")[2] for path in df.inputFiles())
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The temporary folder under a URL that only Hadoop understands."""
+    table = f"mount{abs(hash(tmp_path))}"
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
 @pytest.mark.parametrize(("named", "stored"), [(17, 200), (1_000, 1_100)])
 def test_a_list_of_any_length_opens_exactly_its_files(spark, tmp_path, named, stored):
     names = [f"part-{number}.csv" for number in range(stored)]
@@ -95,8 +103,8 @@ def test_a_large_tree_is_shared_out_and_the_driver_touches_none_of_it(spark, tmp
     assert located == {str(tmp_path)}
 
 
-def test_first_lines_are_fetched_without_a_scan_and_equal_the_scanned_ones(spark, tmp_path):
-    text = "﻿Time,Größe\r\n1,2\r\n".encode()
+def test_first_lines_are_fetched_without_a_scan_and_equal_scanned_ones(spark, tmp_path, mounted):
+    text = "\ufeffTime,Größe\r\n1,2\r\n".encode()
     contents = {
         "marked.csv": text, "a.csv.gz": gzip.compress(text), "b.csv.bz2": bz2.compress(text),
         "no end.csv": b"x" * 100_000, "blank first.csv": b"\nx\n", "empty.csv": b"",
@@ -106,20 +114,16 @@ def test_first_lines_are_fetched_without_a_scan_and_equal_the_scanned_ones(spark
     def heads():
         for name, content in contents.items():
             (tmp_path / name).write_bytes(content)
-        scan = text_files._scan(trees.list_tree(spark, str(tmp_path)))
         fetched, scanned = (
-            found.heads.selectExpr("part", "file_path", "binary(first_line)", "opens_file")
-            for found in (
-                text_files.read_tree(spark, str(tmp_path)),
-                text_files.from_scan(scan, str(tmp_path)),
-            )
+            text_files.read_tree(spark, root).heads.selectExpr("file_path", "binary(first_line)")
+            for root in (str(tmp_path), mounted)
         )
         assert_same_table(fetched, scanned)
         return fetched
 
     assert scanned_names(heads()) == []
-    contents["c.csv.deflate"] = zlib.compress(text)
-    assert scanned_names(heads()) == ["c.csv.deflate"]
+    contents |= {"c.csv.deflate": zlib.compress(text), "D.CSV.GZ": gzip.compress(text)}
+    assert dict(heads().collect())["c.csv.deflate"] == "Time,Größe".encode()
 
 
 def test_moving_files_again_changes_nothing_and_leaves_subfolders(spark, tmp_path):
@@ -136,15 +140,6 @@ def test_an_absent_folder_is_named(spark, tmp_path):
         text_files.read_tree(spark, str(tmp_path / "absent"))
 
 
-@pytest.fixture
-def mounted(spark, tmp_path):
-    """The temporary folder under a URL that only Hadoop understands."""
-    table = f"mount{abs(hash(tmp_path))}"
-    settings = spark._jsc.hadoopConfiguration()
-    settings.set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
-    return f"viewfs://{table}/data"
-
-
 def test_a_store_that_only_hadoop_can_open_gives_the_same_results(spark, tmp_path, mounted):
     lines = {"a b/x.csv": [HEADER, "1,5,1,1", "2,6,0,0"], "y.csv": ["Amount", "7", "bad,line"]}
     assert not stores.tasks_can_reach(spark, [mounted])
@@ -156,6 +151,6 @@ def test_a_store_that_only_hadoop_can_open_gives_the_same_results(spark, tmp_pat
     assert rows_of(uploads.quarantined_lines(staged)) == [
         ("_late/z.csv", None, "hidden_name"), ("y.csv", "bad,line", "malformed")
     ]
-    table = manifest_table(spark, json.dumps(entries(f"{mounted}/raw/a b/x.csv")))
+    table = manifest_table(spark, entries(f"{mounted}/raw/a b/x.csv"))
     loaded = manifests.load_csv(manifests.select_entries(table, f"{mounted}/raw"))
     assert rows_of(loaded["file_path", "amount"]) == [("a b/x.csv", 5), ("a b/x.csv", 6)]

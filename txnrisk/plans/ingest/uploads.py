@@ -71,7 +71,7 @@ def watch_folder(
     """
 
     def parse(batch: DataFrame) -> DataFrame:
-        return _with_status(uploads.typed_lines(text_files.from_scan(batch, raw_dir)))
+        return _with_status(uploads.typed_lines(text_files.read_files(batch, [raw_dir])))
 
     lines = text_files.watch_tree(spark, raw_dir, max_files)
     return table.start(lines, parse, uploads.TYPED_SCHEMA, schedule, partition_by=["status"])

@@ -19,9 +19,9 @@ from txnrisk.sources import files, stores, trees
 from txnrisk.sources.tables import small_table
 from txnrisk.sources.workspace import broadcast_if_small
 
-_TREE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-# The endings of the compressed files that only Spark's own readers unpack.
-_HADOOP_CODECS = r"(?i)\.(deflate|gzip|lz4|lzo|snappy|zstd?)\z"
+# The endings of compressed files, but for the two that tasks can unpack themselves.
+_HADOOP_CODECS = r"\.(?!gz\z|bz2\z)(?i:bz2|deflate|gz|gzip|lz4|lzo|snappy|zstd?)\z"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,11 @@ def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = 500_00
     files.discard(spark, staging)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _scan(listing: DataFrame) -> DataFrame:
+    spark = listing.sparkSession
+    text = trees.scan_listed(spark.read.format("text").option("lineSep", "\n"), listing)
+    if text is None:
+        return small_table(spark, [], "part string, in_first_block boolean, line string")
     return text.select(
         trees.scanned_part(),
         F.expr("_metadata.file_block_start = 0 AS in_first_block"),
@@ -83,14 +87,6 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _scan(listing: DataFrame) -> DataFrame:
-    spark = listing.sparkSession
-    text = trees.scan_listed(spark.read.format("text").options(**_TREE_OPTIONS), listing)
-    if text is None:
-        return small_table(spark, [], "part string, in_first_block boolean, line string")
-    return _with_origin(text)
-
-
 def _fetch_first_lines(store: stores.ArrowFiles, parts: list[dict]) -> Iterator[dict]:
     for part in parts:
         if (line := store.first_line(part["part"])) is not None:
@@ -127,8 +123,9 @@ def read_files(listing: DataFrame, roots: Iterable[str]) -> TextFiles:
         schema = StructType.fromDDL("part string, file_path string, line binary")
         fetched = stores.in_tasks(parts.where(~is_packed), _fetch_first_lines, schema)
         first_lines = fetched.withColumn("line", F.col("line").cast("string"))
-        if not (packed := listing.where(is_packed)).isEmpty():
-            scanned = _scan_first_lines(_scan(packed.withColumn("origin", F.col("part"))))
+        if not listing.where(is_packed).isEmpty():
+            # A filter on the path alone drops the other files before any is opened.
+            scanned = _scan_first_lines(scan.where(is_packed))
             first_lines = first_lines.unionByName(scanned.join(parts, "part"))
     else:
         first_lines = _scan_first_lines(scan).join(parts, "part")
@@ -141,19 +138,16 @@ def read_tree(spark: SparkSession, root: str) -> TextFiles:
 
 
 def watch_tree(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the lines of new files below a folder. Pass each batch to :func:`from_scan`.
+    """A stream that lists the new files below a folder. Pass each batch to :func:`read_files`.
 
     Set ``max_files`` per batch only for plain files: the parts of a file must arrive together.
     """
     # By default the source ignores files that look a week older than the newest one.
-    reader = spark.readStream.options(**_TREE_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(root))
-
-
-def from_scan(scan: DataFrame, root: str) -> TextFiles:
-    """The files in a scan whose rows are still in the order in which they were read."""
-    file_path = trees.file_path_of(F.lit(files.qualify(scan.sparkSession, root)), F.col("part"))
-    heads = _heads(_scan_first_lines(scan).withColumn("file_path", file_path))
-    return TextFiles(heads, scan.select("part", "line"))
+    found = reader.load(files.escape_glob(root), "binaryFile", _BINARY_FILE_SCHEMA)
+    file_path = trees.file_path_of(F.lit(files.qualify(spark, root)), F.col("part"))
+    # Since their content is not selected, no file is opened.
+    parts = found.select(trees.scanned_part())
+    return parts.withColumns({"origin": F.col("part"), "file_path": file_path})
