@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import by_bytes, flat_bytes, run_edges, whole_groups
 from txnrisk.llm.scratch import Scratch, stored
-from txnrisk.llm.suffix_sort import hash_bases, powers_of, repeated_ranges
+from txnrisk.llm.suffix_sort import repeated_ranges
 from txnrisk.llm.text import digest, let, utf8
 from txnrisk.sources.workspace import broadcast_if_small
 
@@ -30,6 +30,12 @@ _SLICE_BYTES = 1 << 17
 _CHUNK_WINDOWS = 1 << 16
 _POSITION_BITS = 24
 _LONG_ANCHOR_CHOICES = 16
+# Anchors whose hashes collide are merely sorted together, so any odd base modulo 2 ** 64 will do.
+_ANCHOR_BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,8 +49,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _anchor_places(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Per run of windows with one anchor: its hash, the run's bytes and the anchor's place."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longest, base = _SLICE_BYTES + _CHUNK_WINDOWS + window, next(hash_bases())
-        powers, inverses = powers_of(base, longest), powers_of(pow(base, -1, 1 << 64), longest)
+        longest, base = _SLICE_BYTES + _CHUNK_WINDOWS + window, _ANCHOR_BASE
+        powers, inverses = _powers(base, longest), _powers(pow(base, -1, 1 << 64), longest)
         inverses *= np.uint64(pow(base, 2, 1 << 64))
         positions, low_bits = np.arange(longest, dtype=np.uint64), np.uint64(2**_POSITION_BITS - 1)
         for batch in by_bytes(batches, _SLICE_BYTES):
@@ -145,25 +151,34 @@ class _Search:
         return self.scratch.keep(_merged(spans))
 
 
-def _chunks(docs: DataFrame, window: int) -> DataFrame:
-    """Overlapping pieces of bounded length that hold each window of each text once."""
-    texts = docs.select(utf8().alias("text")).where(F.length("text") >= window)
-    starts = F.sequence(F.lit(0), F.length("text") - window, F.lit(_CHUNK_WINDOWS))
-    owned = texts.withColumn("owner", digest(F.col("text"))).withColumn("start", F.explode(starts))
-    chunk = F.substring("text", F.col("start") + 1, _CHUNK_WINDOWS + window - 1)
+def _chunks(docs: DataFrame, window: int, within: str | None) -> DataFrame:
+    """Overlapping pieces of bounded length that hold each window of the searched runs once."""
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.length(utf8()).alias("end")))
+    runs = F.filter(F.col(within) if within else whole, lambda run: run.end - run.first >= window)
+    texts = docs.select(utf8().alias("text"), runs.alias("runs")).where(F.size("runs") > 0)
+    owned = (
+        texts.withColumn("owner", digest(F.col("text")))
+        .selectExpr("owner", "text", "inline(runs)")
+        .withColumn("start", F.expr(f"explode(sequence(first, end - {window}, {_CHUNK_WINDOWS}))"))
+    )
+    length = F.least(F.col("end") - F.col("start"), F.lit(_CHUNK_WINDOWS + window - 1))
+    chunk = F.substring("text", F.col("start") + 1, length)
     return owned.select(
         "owner", "start", chunk.alias("text"), digest(chunk).alias("key"),
         F.lit(0).alias("anchor"), F.lit(0).alias("lead"), F.lit(True).alias("crowded"),
     )
 
 
-def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000) -> DataFrame:
+def with_repeated_spans(
+    docs: DataFrame, min_bytes: int = 400, crowd: int = 1000, within: str | None = None
+) -> DataFrame:
     """Add ``spans``: the maximal runs of bytes that repeated strings of ``min_bytes`` cover.
 
     A run is a struct of ``first`` and ``end``, offsets in the UTF-8 bytes of ``text``. A string
     is repeated if it also starts anywhere else, in the same text or in another, overlapping or not.
     Every occurrence is covered, the first too. ``crowd`` is the most pieces that are sorted as one
-    group; it changes no result.
+    group; it changes no result. Nor does ``within``, a column with the spans that the same rows
+    have at a smaller ``min_bytes``: every longer repeat lies in those, so only they are searched.
 
     A null, empty or short text has no spans, and a long one is searched in overlapping chunks.
     Repeated rows are copies of each other and are all returned. ``doc_id`` plays no part, a column
@@ -174,7 +189,8 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000
     long_anchor = max(min_bytes // 2, min_bytes - _LONG_ANCHOR_CHOICES + 1)
     anchor_sizes = sorted({min_bytes // 2, long_anchor, min_bytes})
     with Scratch(docs.sparkSession) as scratch:
-        runs = _Search(min_bytes, crowd, scratch).spans(_chunks(docs, min_bytes), anchor_sizes)
+        chunks = _chunks(docs, min_bytes, within)
+        runs = _Search(min_bytes, crowd, scratch).spans(chunks, anchor_sizes)
         ordered = F.sort_array(F.collect_list(F.struct("first", "end")))
         spans = stored(runs.groupBy("key").agg(ordered.alias("spans")))
     rows = docs.drop("spans").select(F.struct("*").alias("row"), digest(utf8()).alias("key"))
@@ -182,6 +198,11 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000
     return marked.select("row.*", F.nvl("spans", F.array()).alias("spans"))
 
 
+def covered_bytes(spans: str = "spans") -> Column:
+    """How many bytes the runs in a column of spans cover."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, run: total + run.end - run.first)
+
+
 def kept_parts() -> Column:
     """The stretches of ``text`` between its ``spans``, as bytes."""
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))

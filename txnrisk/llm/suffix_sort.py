@@ -14,15 +14,20 @@ import numpy as np
 
 from txnrisk.llm.batches import run_edges
 
+# Modulo a power of two, some strings would collide under every base. Sums are left unreduced, since
+# sums that are equal are equal modulo the prime as well.
+_PRIME = (1 << 31) - 1
+
 
 def hash_bases() -> Iterator[int]:
-    """An endless, fixed sequence of odd 64-bit bases."""
-    return (pow(0x9E3779B97F4A7C15, exponent, 1 << 64) for exponent in itertools.count(1))
+    """A fixed sequence of bases. So many never all lead to collisions by chance."""
+    return (pow(0x7F4A7C15, exponent, _PRIME) for exponent in range(1, 65))
 
 
-def powers_of(base: int, count: int) -> np.ndarray:
-    """``base ** 1`` to ``base ** count`` modulo ``2 ** 64``."""
-    return np.cumprod(np.full(count, base, np.uint64))
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base ** 1`` to ``base ** count`` modulo the prime."""
+    powers = itertools.accumulate([base] * count, lambda power, _: power * base % _PRIME)
+    return np.fromiter(powers, np.uint64, count)
 
 
 def _common_extension(hashes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -70,7 +75,7 @@ def sort_suffixes(
     later = np.flatnonzero(groups[1:] == groups[:-1]) + 1
     for base in hash_bases() if bases is None else bases:
         hashes = np.zeros(symbols.shape, np.uint64)
-        np.multiply(symbols[:, :-1], powers_of(base, symbols.shape[1] - 1), out=hashes[:, 1:])
+        np.multiply(symbols[:, :-1], _powers(base, symbols.shape[1] - 1), out=hashes[:, 1:])
         np.cumsum(hashes, axis=1, out=hashes)
         order = _mergesort(symbols, hashes, edges)
 
