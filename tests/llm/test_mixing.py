@@ -2,13 +2,60 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import accumulate, batched, cycle
 
 import pytest
+import xxhash
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
 from txnrisk.llm import queries
 from txnrisk.llm.mixing import capped_targets, golden_schedule, mix_sources
+from txnrisk.sources.tables import read_table
+
+
+def spark_hash(*values: bytes) -> int:
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state
+
+
+def plain_targets(sizes: dict) -> dict:
+    weights, full = dict(zip(sizes, cycle([5, 2, 1]))), {}
+    while True:
+        free = {name: weight for name, weight in weights.items() if name not in full}
+        per_weight = Fraction(sum(sizes.values()) - sum(full.values()), sum(free.values()))
+        above = {n: 3 * sizes[n] for n in free if free[n] * per_weight > 3 * sizes[n]}
+        if not above:
+            return {name: full.get(name, weights[name] * per_weight) for name in sizes}
+        full |= above
+
+
+def plain_mix(rows: list[tuple], block_words: int) -> dict[int, list[tuple]]:
+    """By slot, (doc_id, epoch) of each of its words, for rows of (doc_id, text, source)."""
+    def shuffle_key(row: tuple, epoch: int) -> int:
+        identity = spark_hash(row[0].to_bytes(8, "little"), row[1].encode()).to_bytes(8, "little")
+        return spark_hash(identity, *(n.to_bytes(4, "little") for n in (epoch, 42))) ^ 1 << 63
+
+    names = sorted({row[2] for row in rows}, key=lambda name: (name is None, name))
+    own = {name: [row for row in rows if row[2] == name] for name in names}
+    targets = plain_targets({n: sum(len(words_of(row[1])) for row in own[n]) for n in names})
+    blocks = {}
+    for name, target in targets.items():
+        words = [
+            (doc_id, epoch)
+            for epoch in range(3)
+            for doc_id, text, _ in sorted(own[name], key=lambda row: shuffle_key(row, epoch))
+            for _ in words_of(text)
+        ]
+        blocks[name] = batched(words[: round(target)], block_words)
+    total, edges = sum(targets.values()), list(accumulate(targets.values()))
+    points = (n * (5**0.5 - 1) / 2 % 1 for n in range(1, -(-total // block_words) + 1))
+    slots = [next(blocks[names[bisect_right(edges, point * total)]], ()) for point in points]
+    return dict(enumerate(slots + [block for name in names for block in blocks[name]]))
 
 
 def test_the_excess_of_a_small_source_is_shared_again():
@@ -60,7 +107,6 @@ def test_slots_are_filled_from_shuffled_epochs_of_one_source(spark, rows, many_p
         read[piece.row_key, piece.epoch] += piece.length
         if not piece.start:
             orders[source, piece.epoch].append(piece.row_key)
-    assert mix.block_words > 1
     assert sum(words != mix.block_words for words in filled.values()) <= len(names)
     assert all(
         row.taken == sum(read[key, epoch] for epoch in range(3)) for key, row in found.items()
@@ -73,7 +119,7 @@ def test_sources_smaller_than_a_block_get_their_whole_target(spark):
     tiny = [(100 + n, "word", "en", f"tiny{n}") for n in range(60)]
     mix = mix_sources(documents(spark, large + tiny), (1,))
     taken = dict(mix.documents.select("document.doc_id", "taken").collect())
-    assert mix.block_words == 12
+    assert mix.block_words == 1024
     assert [taken[doc_id] for doc_id, *_ in tiny] == [3] * 60
     assert sum(taken.values()) == 400_060
     starts = mix.schedule.where("offset = 0").groupBy("slot").count()
@@ -105,3 +151,25 @@ def test_the_query_comes_near_every_target(spark, corpus_dir):
     by_source = queries.source_mix(spark, corpus_dir).groupBy("source_size", "target")
     for source_size, target, size, taken in by_source.sum("size", "taken").collect():
         assert size == source_size and taken == round(target)
+
+
+def test_the_query_equals_a_mix_made_word_by_word(spark, corpus_dir):
+    rows = read_table(spark, corpus_dir, "documents")["doc_id", "text", "source"].collect()
+    taken, first = Counter(), {}
+    for slot, words in plain_mix(rows, 1024).items():
+        for offset, (doc_id, _) in enumerate(words):
+            taken[doc_id] += 1
+            first.setdefault(doc_id, (slot, offset))
+    found = queries.source_mix(spark, corpus_dir)["doc_id", "taken", "first_slot", "first_offset"]
+    expected = [(doc_id, taken[doc_id], *first.get(doc_id, (None, None))) for doc_id, *_ in rows]
+    assert in_order(found.collect()) == in_order(expected)
+
+
+@pytest.mark.parametrize("block_words", [50, 5000])
+def test_whole_documents_come_in_the_order_of_the_mix(spark, rows, many_partitions, block_words):
+    sizes = {doc_id: len(words_of(text)) for doc_id, text, *_ in rows[:701]}
+    slots = plain_mix([(n, text, source) for n, text, _, source in rows[:701]], block_words)
+    turns = Counter(turn for words in slots.values() for turn in words)
+    expected = [doc_id for (doc_id, _), words in turns.items() if 2 * words >= sizes[doc_id]]
+    mix = mix_sources(documents(spark, rows[:701]), (5, 2, 1), block_words=block_words)
+    assert [doc_id for doc_id, in mix.whole_documents().collect()] == expected

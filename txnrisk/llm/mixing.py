@@ -27,8 +27,6 @@ from txnrisk.operators.ordering import running_totals
 from txnrisk.sources.tables import small_table
 
 MAX_SOURCES = 100_000
-# A small corpus gets smaller blocks, so that its sources still take turns often.
-_MIN_SLOTS = 1 << 15
 # Decimal arithmetic keeps the fraction exact for any slot number.
 _GOLDEN_POINT = "double(cast(slot + 1 AS decimal(19, 0)) * 0.618033988749894848BD % 1)"
 
@@ -40,7 +38,8 @@ class Mix:
     """``documents`` says how much of each row is taken, and ``schedule`` where it goes.
 
     ``documents``: ``row_key``, ``document`` (a struct of the carried columns), ``size``,
-    ``source_size``, ``target`` and ``taken``.
+    ``source_size``, ``target``, ``taken``, and its ``turns`` in order: for each epoch that takes
+    some of it, the ``slot`` and ``offset`` at which it begins and the ``length`` that is taken.
     ``schedule``: ``slot``, ``offset`` in the slot, ``row_key``, ``epoch``, and ``start`` and
     ``length`` in the document's words.
     """
@@ -50,12 +49,9 @@ class Mix:
     block_words: int
 
     def whole_documents(self) -> DataFrame:
-        """The carried columns, once for each epoch that takes at least half of the document."""
-        copies = F.expr("int((2 * taken + size) div (2 * size))")
-        rows = self.documents.where("size > 0")
-        return rows.select("document", F.explode(F.array_repeat(F.lit(0), copies))).select(
-            "document.*"
-        )
+        """The carried columns in the order of the mix, for each turn that takes half or more."""
+        turns = self.documents.select("document", "size", F.inline("turns"))
+        return turns.where("2 * length >= size").orderBy("slot", "offset").select("document.*")
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], max_epochs: int) -> list[float]:
@@ -149,10 +145,12 @@ def mix_sources(
     ``weights`` maps sources to weights (0 for the others), or is a sequence that repeats over the
     sources in code-point order, null last. No source is read more than ``max_epochs`` times. Each
     gets its target to the nearest word, however small it is: its last block may be short and end
-    inside a document, and any slot that it gets after that stays empty.
+    inside a document, and any slot that it gets after that stays empty. A slot has ``block_words``
+    words, whatever the size of the corpus.
 
     A null source is a source. A null or empty text has size 0 and is not taken, and a long one
-    spans several blocks. Repeated rows and rows without a ``doc_id`` are documents of their own.
+    spans several blocks. Repeated rows and rows without a ``doc_id`` are documents of their own;
+    those that tie in id and text follow each other in their source's epochs.
     Only the ``carry`` columns are kept, in a struct, so their names cannot clash. An empty table
     gives an empty mix, and reruns agree.
     """
@@ -167,7 +165,6 @@ def mix_sources(
     sources = _source_targets(rows, weights, max_epochs)
     targets = [target for _, _, target in sources]
     quotas = [round(target) for target in targets]
-    block_words = max(1, min(block_words, int(sum(targets)) // _MIN_SLOTS))
     table = small_table(
         spark,
         ((number, *source, quotas[number]) for number, source in enumerate(sources)),
@@ -178,8 +175,17 @@ def mix_sources(
     slots = _with_closing_slots(golden_schedule(spark, targets, block_words), quotas, block_words)
     schedule = _blocks(rows, block_words, seed).join(slots, ["source_no", "block_no"])
     schedule = schedule.select("slot", "offset", "row_key", "epoch", "start", "length")
-    taken = schedule.groupBy("row_key").agg(F.sum("length").alias("taken"))
-    documents = rows.join(taken, "row_key", "left").select(
-        "row_key", "document", "size", "source_size", "target", F.expr("nvl(taken, 0) AS taken")
+    taken = (
+        schedule.groupBy("row_key", "epoch")
+        .agg(F.expr("min((slot, offset)) AS first"), F.sum("length").alias("length"))
+        .groupBy("row_key")
+        .agg(
+            F.sum("length").alias("taken"),
+            F.expr("sort_array(collect_list((first.slot, first.offset, length))) AS turns"),
+        )
+    )
+    documents = rows.join(taken, "row_key", "left").selectExpr(
+        "row_key", "document", "size", "source_size", "target", "nvl(taken, 0) AS taken",
+        "nvl(turns, array()) AS turns",
     )
     return Mix(documents, schedule, block_words)

@@ -96,9 +96,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, with sources weighing 5, 2, 1 in turn."""
+    """How many words of each document the mix takes, with sources weighing 5, 2, 1 in turn.
+
+    ``first_slot`` and ``first_offset`` say where in the mix it first begins; null if it never does.
+    """
     mix = mix_sources(_documents(spark, data_dir), SOURCE_WEIGHTS)
-    return mix.documents.select("document.doc_id", "size", "source_size", "target", "taken")
+    return mix.documents.selectExpr(
+        "document.doc_id", "size", "source_size", "target", "taken",
+        "get(turns, 0).slot AS first_slot", "get(turns, 0).offset AS first_offset",
+    )
 
 
 def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
