@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from functools import cache
 
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import CLASHING, in_order
+from tests.llm.corpus import CLASHING, in_order, lower
 from txnrisk.llm import queries
-from txnrisk.llm.url_filter import BLOCK, UrlRule, apply_rules, filter_urls, train_url_model
+from txnrisk.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, filter_urls, train_url_model
 from txnrisk.sources.tables import small_table
 
 CASES = [
@@ -95,3 +99,46 @@ def test_a_rule_ignores_the_case_of_its_host_but_not_of_its_path(spark):
     judged = apply_rules(small_table(spark, zip(urls), "url string"), rules)
     verdicts = dict(judged.select("url", "verdict").collect())
     assert [verdicts[url] for url in urls] == ["block", "block", None]
+
+
+def test_of_two_rules_of_one_length_the_blocking_one_wins(spark):
+    rules = [UrlRule(ALLOW, "a.org", "/"), UrlRule(BLOCK, "org", "/xy")]
+    page = small_table(spark, [("http://a.org/xyz",)], "url string")
+    for ordered in (rules, rules[::-1]):
+        assert tuple(apply_rules(page, ordered)["rule", "verdict"].first()) == ("org/xy", "block")
+
+
+def test_a_majority_of_blocked_labels_does_not_block_unlike_urls(spark):
+    rows = random_urls(1, 900)
+    lopsided = [row for number, row in enumerate(rows) if row[1] == BLOCK or number % 10 == 0]
+    unseen = random_urls(2, 300)
+    judged = filter_urls(labelled(spark, unseen), [], train_url_model(labelled(spark, lopsided)))
+    assert len(set(in_order(judged["url", "verdict"].collect())) & set(unseen)) >= 294
+
+
+def test_the_query_equals_rules_and_scores_worked_out_by_hand(spark, corpus_dir):
+    labels = labelled(spark, random_urls(1, 400))
+    bucket_of = cache(HashingTF(numFeatures=1 << 16).indexOf)
+    weights = train_url_model(labels).regression.coefficients.toArray()
+    found = {row.page_id: row for row in queries.url_verdicts(spark, corpus_dir, labels).collect()}
+    pages = spark.read.parquet(f"{corpus_dir}/pages.parquet")["page_id", "url"].collect()
+    assert len(found) == len(pages)
+    for page_id, url in pages:
+        address = re.split("[?#]", (url or "").partition("://")[2])[0]
+        host, slash, rest = address.partition("/")
+        host, path = lower(host), slash + rest
+        buckets = {
+            bucket_of(f"{name}:{text[start : start + size]}")
+            for name, text in (("host", f"^{host}$"), ("path", f"^{path}$"))
+            for size in (3, 4, 5)
+            for start in range(len(text) - size + 1)
+        }
+        score = 1 / (1 + math.exp(-sum(weights[list(buckets)])))
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        by_model = None, BLOCK if score > 0.5 else ALLOW
+        outcome = max(fitting, key=lambda fit: len(fit[0]), default=by_model)
+        assert found[page_id][1:] == (host, path, *outcome, pytest.approx(score))

@@ -61,10 +61,18 @@ def piece_digests(docs: DataFrame) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The pages that a rule decides teach the model for the others."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block every page, by the rules or else by a model of the ``labelled`` URLs.
+
+    Without that table of ``url`` and ``verdict``, the pages that a rule decides stand in for it.
+    The model then only extends the rules to URLs that are spelled alike.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.train_url_model(url_filter.apply_rules(pages, URL_RULES))
+    if labelled is None:
+        labelled = url_filter.apply_rules(pages, URL_RULES)
+    model = url_filter.train_url_model(labelled)
     judged = url_filter.filter_urls(pages, URL_RULES, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

@@ -95,8 +95,11 @@ def train_url_model(
 ) -> UrlModel:
     """Fit a logistic regression on hashed n-grams to a table of ``url`` and ``verdict``.
 
-    At most ``max_rows`` distinct rows are used, chosen by hash. Rows with another verdict than
-    allow or block are ignored. With no rows the model allows everything.
+    At most ``max_rows`` distinct rows are used, chosen by hash. Both verdicts weigh the same and
+    there is no intercept, so a URL is never blocked just because most labelled ones are.
+
+    A null URL has an empty host and path, a long one counts whole, and one with both verdicts
+    counts for both. Rows with another verdict are ignored. With no rows the model allows all.
     """
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
     order = [F.xxhash64("url"), "url", "verdict"]
@@ -105,9 +108,15 @@ def train_url_model(
         total, blocked = sample.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
         if blocked in (0, total):
             return UrlModel(None, float(blocked > 0))
-        label = (F.col("verdict") == BLOCK).cast("double").alias("label")
-        training = _hashed(with_host_and_path(sample)).select("features", label)
-        regression = LogisticRegression(regParam=penalty, maxIter=30, standardization=False)
+        is_blocked = F.col("verdict") == BLOCK
+        weight = total / 2 / F.when(is_blocked, blocked).otherwise(total - blocked)
+        training = _hashed(with_host_and_path(sample)).select(
+            "features", is_blocked.cast("double").alias("label"), weight.alias("weight")
+        )
+        regression = LogisticRegression(
+            weightCol="weight", fitIntercept=False, regParam=penalty, maxIter=30,
+            standardization=False,
+        )
         return UrlModel(regression.fit(training))
 
 
