@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.kryoserializer.buffer.max": "512m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no classes to a session, so all sessions can share one class loader. Generated
+    # code is then compiled once, and not again for each stream or after a hundred other stages.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
