@@ -93,6 +93,17 @@ def test_scores_equal_the_recursive_definition(spark, depth, block_bytes):
     assert_close(scored.drop("bits_per_byte").collect(), expected)
 
 
+def test_a_text_longer_than_a_slice_is_scored_whole(spark):
+    training, phrase, repeats = prose(1, 60), f"{prose(2, 9)} ", 90_000
+    docs = documents(spark, [(1, training), (2, phrase * repeats), (3, phrase)], partitions=1)
+    found = score_texts(docs, F.col("doc_id") > 1).where("held_out")["doc_id", "n_tokens", "score"]
+    # From the second repeat on, each costs the same.
+    once, twice = (tree_scorer([training], 4)(phrase * count) for count in (1, 2))
+    expected = [(2, 9 * repeats + 1, once + (repeats - 1) * (twice - once)), (3, 10, once)]
+    assert len(phrase) * repeats > 4 << 20
+    assert_close(found.collect(), expected)
+
+
 def test_without_training_rows_a_byte_costs_eight_bits(spark):
     scored = score_texts(documents(spark, [(1, "abc"), (2, None)]), F.lit(True))
     assert_close(scored.select("train_tokens", "bits_per_byte").collect(), [(0, 8.0), (0, 8.0)])

@@ -6,15 +6,15 @@ a Krichevsky-Trofimov estimate. A context's weighted probability is half its own
 the product of its children's, which averages over all ways to prune the tree. The prediction of a
 bit mixes the estimates along its context's path by the posterior weights that follow from this.
 
-The subtrees below the two latest bytes are independent, as are the eight steps of a byte, and each
-pair of them is weighed in a task. Above them are at most 257 contexts of 255 decisions, which every
-task gets.
+The subtrees below the three latest bytes are independent, as are the eight steps of a byte, and
+each pair of them is weighed once, in a task. At the usual depth of 4 that is at most 65,536 units.
+Above them each decision has a crown of at most as many nodes, which is weighed in a task too.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,28 +24,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import flat_bytes, offsets_of, spread, whole_groups
+from txnrisk.llm.scratch import Scratch
 
 # No UTF-8 text has this byte. It is the context before a text and the symbol that ends it.
 BOUNDARY = 0xFF
-_ROOT_DEPTH = 2
-MAX_DEPTH = 6
+MIN_DEPTH, MAX_DEPTH = 2, 6
+_ROOT_DEPTH = 3
+_GRAMS_AT_ONCE = 1 << 22
 
 
-def byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
+def byte_grams(texts: pa.Array, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Each byte of the lower-cased texts, and each one's end, as a number that has its context.
 
     The byte is lowest. Above it is the context, the latest byte highest, so subtrees are ranges.
+    The numbers come in runs of bounded length, each with the texts' offsets in it.
     """
     data, offsets = flat_bytes(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
     padded = np.insert(data, np.repeat(offsets, depth), BOUNDARY)
-    count = len(padded) - depth
-    grams = np.zeros((count, 8), np.uint8)
-    grams[:, 0] = padded[depth:]
-    for age in range(1, depth + 1):
-        grams[:, depth + 1 - age] = padded[depth - age : count + depth - age]
-    lengths = np.diff(offsets) + 1
-    own = spread(offsets[:-1] + depth * np.arange(len(lengths)), lengths)
-    return pa.array(grams.view("<i8").ravel()[own]), offsets_of(lengths)
+    starts = offsets[:-1] + depth * np.arange(len(texts))
+    ends = starts + np.diff(offsets) + 1
+    for first in range(0, ends[-1], _GRAMS_AT_ONCE):
+        count = min(ends[-1] - first, _GRAMS_AT_ONCE)
+        grams = np.zeros((count, 8), np.uint8)
+        for age in range(depth + 1):
+            grams[:, -age % (depth + 1)] = padded[first + depth - age :][:count]
+        low, high = np.clip([starts - first, ends - first], 0, count)
+        yield pa.array(grams.view("<i8").ravel()[spread(low, high - low)]), offsets_of(high - low)
 
 
 class _Nodes(NamedTuple):
@@ -90,61 +94,74 @@ def _decisions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return (grams - byte) | ((byte | 256) >> (8 - step)), (byte >> (7 - step)) & 1
 
 
-def _weigh_subtrees(batch: pa.RecordBatch, depth: int):
-    """The subtrees' roots, their weighted log probabilities, and each decision's prediction."""
+def _weigh_subtrees(batch: pa.RecordBatch, levels: int) -> pa.RecordBatch:
+    """For each unit's decision its ``chance`` in its subtree, and the ``key`` of the node above.
+
+    One row of each subtree carries its root's ``log_weighted`` probability.
+    """
     (keys, bit), counts = _decisions(batch), batch["count"].to_numpy()
     key, node = np.unique(keys, return_inverse=True)
     zeros, ones = np.bincount(node, counts * (1 - bit)), np.bincount(node, counts * bit)
     nodes = _Nodes(key, zeros, ones, None)
     log_weighted, _ = nodes.weigh()
     chance = nodes.chances()[bit, node]
-    for _ in range(depth - _ROOT_DEPTH):
+    for _ in range(levels):
         nodes, parent = nodes.parents(log_weighted)
         log_weighted, weight = nodes.weigh()
         node = parent[node]
         chance += weight[node] * (nodes.chances()[bit, node] - chance)
-    return nodes, log_weighted, chance
+    above, parent = nodes.parents(log_weighted)
+    carried = np.zeros(len(node))
+    carried[np.unique(node, return_index=True)[1]] = log_weighted
+    return pa.record_batch({
+        "unit": batch["unit"], "count": counts, "bit": bit, "chance": chance,
+        "key": above.key[parent[node]], "log_weighted": carried,
+    })
+
+
+def _weigh_crowns(batch: pa.RecordBatch, levels: int) -> pa.RecordBatch:
+    """Per lowest node of the crowns, what the path from it to the root makes of a chance below.
+
+    The ``share`` of that chance remains, and ``to_zero`` or ``to_one`` is added.
+    """
+    nodes = _Nodes(*(batch[name].to_numpy() for name in _Nodes._fields))
+    node = np.arange(len(nodes.key))
+    share, added = np.ones(len(node)), np.zeros((2, len(node)))
+    for _ in range(levels):
+        log_weighted, weight = nodes.weigh()
+        added += weight[node] * (nodes.chances()[:, node] - added)
+        share *= 1 - weight[node]
+        nodes, parent = nodes.parents(log_weighted)
+        node = parent[node]
+    return pa.record_batch([batch["key"], share, *added], ["key", "share", "to_zero", "to_one"])
 
 
-def _top_levels(subtrees: DataFrame, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For depths 1 and 0, the weights and estimates as tables that a node's key indexes."""
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "subtree"):
-            roots, log_weighted, _ = _weigh_subtrees(batch, depth)
-            yield pa.record_batch(roots.parents(log_weighted)[0]._asdict())
+def _by_subtree(rows: DataFrame, weigh: Callable, levels: int, schema: str) -> DataFrame:
+    def weigh_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (weigh(batch, levels) for batch in whole_groups(batches, "subtree"))
 
-    schema = "key long, zeros double, ones double, log_children double"
-    parts = subtrees.mapInArrow(summarize, schema)
-    sums = parts.groupBy("key").sum("zeros", "ones", "log_children").toArrow()
-    shallow = _Nodes(*(column.to_numpy() for column in sums.columns))
-    levels = []
-    for nodes in (shallow, shallow.parents(shallow.weigh()[0])[0]):
-        weights, chances = np.zeros(1 << 16), np.zeros((2, 1 << 16))
-        weights[nodes.key], chances[:, nodes.key] = nodes.weigh()[1], nodes.chances()
-        levels.append((weights, chances))
-    return levels
+    return rows.repartition("subtree").sortWithinPartitions("subtree").mapInArrow(weigh_all, schema)
 
 
-def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
+def code_lengths(counts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     """Per ``unit`` of ``byte_grams`` the ``bits`` that the tree trained on ``count`` spends on it.
 
-    A unit with a count of 0 is priced without being learned. ``counts`` is read twice.
+    A unit with a count of 0 is priced without being learned.
     """
-    if not _ROOT_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from {_ROOT_DEPTH} to {MAX_DEPTH}")
-    first = F.shiftright("unit", 8 * (depth + 1 - _ROOT_DEPTH)) * 8
+    if not MIN_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from {MIN_DEPTH} to {MAX_DEPTH}")
+    root_depth = min(depth, _ROOT_DEPTH)
+    first = F.shiftright("unit", 8 * (depth + 1 - root_depth)) * 8
     steps = counts.select("unit", "count", F.explode(F.sequence(first, first + 7)).alias("subtree"))
-    subtrees = steps.repartition("subtree").sortWithinPartitions("subtree")
-    top = counts.sparkSession.sparkContext.broadcast(_top_levels(subtrees, depth))
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "subtree"):
-            _, _, chance = _weigh_subtrees(batch, depth)
-            keys, bit = _decisions(batch)
-            latest_byte, decision = keys >> (8 * depth), keys & 255
-            for (weights, chances), node in zip(top.value, (latest_byte << 8 | decision, decision)):
-                chance += weights[node] * (chances[bit, node] - chance)
-            yield pa.record_batch({"unit": batch["unit"], "bits": -np.log2(chance)})
-
-    by_step = subtrees.mapInArrow(price, "unit long, bits double")
-    return by_step.groupBy("unit").agg(F.sum("bits").alias("bits"))
+    schema = "unit long, count long, bit long, chance double, key long, log_weighted double"
+    steps = scratch.keep(_by_subtree(steps, _weigh_subtrees, depth - root_depth, schema))
+
+    nodes = steps.groupBy("key").agg(
+        F.expr("double(sum(count * (1 - bit))) AS zeros"),
+        F.expr("double(sum(count * bit)) AS ones"),
+        F.sum("log_weighted").alias("log_children"),
+    ).withColumn("subtree", F.col("key") % 256)
+    schema = "key long, share double, to_zero double, to_one double"
+    crowns = scratch.keep(_by_subtree(nodes, _weigh_crowns, root_depth, schema))
+    bits = F.expr("sum(-log2(share * chance + if(bit = 0, to_zero, to_one))) AS bits")
+    return steps.join(crowns, "key").groupBy("unit").agg(bits)

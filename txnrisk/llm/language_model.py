@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,12 +20,12 @@ from txnrisk.llm.unit_tables import corpus_counts, count_units, in_blocks, sum_p
 SMOOTHING = 0.1
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _tokens(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Each text's words in lower case, and then the empty word for its end."""
     words, offsets = lower_case_words(texts)
     data, edges = flat_bytes(words)
     with_ends = np.insert(edges, offsets[1:], edges[offsets[1:]])
-    return binary_column(data, with_ends), offsets + np.arange(len(offsets))
+    yield binary_column(data, with_ends), offsets + np.arange(len(offsets))
 
 
 def _baseline(texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -44,7 +45,7 @@ def _baseline(texts: DataFrame, scratch: Scratch) -> DataFrame:
 def _context_tree_bits(texts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     grams = partial(byte_grams, depth=depth)
     counts = scratch.keep(count_units(texts, grams, "long"))
-    model = scratch.keep(code_lengths(scratch.keep(corpus_counts(counts)), depth))
+    model = scratch.keep(code_lengths(corpus_counts(counts), depth, scratch))
     return scratch.keep(sum_per_text(texts, counts, model, grams))
 
 

@@ -9,24 +9,24 @@ just their rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import by_bytes, offsets_of, run_edges, whole_groups
 from txnrisk.llm.text import utf8
+from txnrisk.sources.workspace import broadcast_if_small
 
-# Gives the units of a binary column's texts, at least one for each, and each text's offset.
-Units = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+# Gives the units of a binary column's texts, at least one for each, in one or more runs. Each run
+# comes with the offsets of all texts in it.
+Units = Callable[[pa.Array], Iterator[tuple[pa.Array, np.ndarray]]]
 
-_SLICE_BYTES = 4 << 20
-# A prime, so that the blocks of one input partition land in different ones.
-_STRIDE = 7919
+_SLICE_BYTES = 3 << 20
 
 
 def in_blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
@@ -48,18 +48,18 @@ def in_blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
 
 def count_units(texts: DataFrame, units: Units, unit_type: str) -> DataFrame:
     """Per ``block`` and ``unit`` its ``count`` in the training texts; 0 if only others have it."""
-    def count_slice(batch: pa.RecordBatch) -> pa.Table:
-        found, offsets = units(batch["text"])
-        coded = found.dictionary_encode()
-        trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        counts = np.bincount(coded.indices.to_numpy()[trains], minlength=len(coded.dictionary))
-        return pa.table({"unit": coded.dictionary, "count": counts})
+    def count_slice(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        for found, offsets in units(batch["text"]):
+            coded = found.dictionary_encode()
+            trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            counts = np.bincount(coded.indices.to_numpy()[trains], minlength=len(coded.dictionary))
+            yield pa.table({"unit": coded.dictionary, "count": counts})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "block"):
             for first, end in pairwise(run_edges(batch["block"].to_numpy())):
                 slices = by_bytes([batch.slice(first, end - first)], _SLICE_BYTES)
-                parts = pa.concat_tables(map(count_slice, slices))
+                parts = pa.concat_tables(chain.from_iterable(map(count_slice, slices)))
                 by_unit = parts.group_by("unit", use_threads=False)
                 sums = by_unit.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
                 block = pa.repeat(batch["block"][first], len(sums))
@@ -82,19 +82,22 @@ def sum_per_text(texts: DataFrame, counts: DataFrame, model: DataFrame, units: U
         known, values = table["unit"].combine_chunks(), [table[name].to_numpy() for name in names]
         parts = []
         for batch in by_bytes(block.to_batches(), _SLICE_BYTES):
-            found, offsets = units(batch["text"])
-            rows = pc.index_in(found, known).to_numpy()
-            sums = [np.add.reduceat(column[rows], offsets[:-1]) for column in values]
+            sums = np.zeros((len(names), batch.num_rows))
+            for found, offsets in units(batch["text"]):
+                rows = pc.index_in(found, known).to_numpy()
+                filled = np.flatnonzero(np.diff(offsets))
+                sums[:, filled] += [np.add.reduceat(own[rows], offsets[filled]) for own in values]
             parts.append(pa.table([batch["row_key"], *sums], ["row_key", *names]))
         return pa.concat_tables(parts)
 
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Blocks are large, so each gets a task of its own; hashing would pile some up.
+    slot = F.row_number().over(Window.orderBy("block")) - 1
+    slots = broadcast_if_small(texts.select("block").distinct().withColumn("slot", slot))
+    tasks = max(slots.count(), 1)
 
     def by_block(rows: DataFrame) -> GroupedData:
-        # Blocks are few and large, so they are dealt out in turn; hashing would pile some up.
-        turn = F.shiftright("block", 32) + F.col("block") % (1 << 32) * _STRIDE
-        keyed = rows.withColumns({"slot": (turn % partitions).cast("int"), "key": F.col("block")})
-        return keyed.drop("block").repartitionById(partitions, "slot").groupBy("slot", "key")
+        numbered = rows.join(slots, "block").withColumn("task", F.col("slot")).drop("block", "slot")
+        return numbered.repartitionById(tasks, "task").groupBy("task")
 
     answers = by_block(counts.select("block", "unit").join(model, "unit"))
     blocks = by_block(texts.select("block", "row_key", "text"))
