@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order
-from txnrisk.llm import queries
-from txnrisk.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from txnrisk.llm import hamming_search, queries
+from txnrisk.llm.hamming_search import nearest_codes, sign_code
 from txnrisk.sources.tables import small_table
 
 
@@ -32,25 +32,35 @@ def codes(spark, rows):
     return table.withColumns({name: F.lit("extra") for name in ("shard", "block", "rank")})
 
 
-@pytest.mark.parametrize("width, tile_rows", [(8, 1 << 16), (5, 70), (1, 200)])
-def test_neighbours_equal_those_of_comparing_all(spark, width, tile_rows):
+@pytest.mark.parametrize("width, shard_rows", [(8, 1 << 16), (5, 70), (1, 200), (4, 2), (64, 90)])
+def test_neighbours_equal_those_of_comparing_all(spark, width, shard_rows):
     rng = random.Random(width)
     common = rng.randbytes(width)
     rows = [(n, common if n % 3 == 0 else rng.randbytes(width)) for n in range(400)]
     rows += [rows[20], (40, rng.randbytes(width)), (None, common), (420, None), (440, b"")]
     wanted = [row for row in rows if (row[0] or 0) % 20 == 0]
-    found = nearest_codes(codes(spark, rows), codes(spark, wanted), 7, tile_rows)
+    found = nearest_codes(codes(spark, rows), codes(spark, wanted), 7, shard_rows)
     assert in_order(found.collect()) == compare_all(rows, wanted, 7, width)
 
 
-def test_the_search_stops_as_soon_as_the_answer_is_certain():
-    rows = np.random.default_rng(1).integers(0, 1 << 16, (5000, 4)).astype(np.uint16)
-    index, probes = MultiIndex(np.arange(5000), rows), []
-    probe = index._probe
-    index._probe = lambda *arguments: probes.append(arguments[1:]) or probe(*arguments)
-    found = index.search(np.array([-1]), rows[[17]] ^ np.array([1, 1, 3, 1], np.uint16), k=1)
-    assert [part.tolist() for part in found] == [[0], [17], [5]]
-    assert probes == [(0, 0), (1, 0), (2, 0), (3, 0), (0, 1), (1, 1)]
+def test_a_search_stops_as_soon_as_its_answer_is_certain_across_all_shards(spark, monkeypatch):
+    rng, rounds, probes = random.Random(1), [], hamming_search._Index.probes
+    rows = [(number, rng.randbytes(8)) for number in range(5000)]
+
+    def counted(index, searches, *radii):
+        sent = probes(index, searches, *radii)
+        stored = index.shards.selectExpr("count(*)", "sum(size(entries))").first()
+        rounds.append((radii, searches.count(), sent.count(), *stored))
+        return sent
+
+    monkeypatch.setattr(hamming_search._Index, "probes", counted)
+    near = (int.from_bytes(rows[17][1]) ^ 0x0001_0001_0003_0001).to_bytes(8)
+    rows += [(5000, rows[17][1]), (5001, rows[18][1])]
+    wanted = [(-1, near), (-2, near), (-3, rows[18][1])]
+    found = nearest_codes(codes(spark, rows), codes(spark, wanted), k=1, shard_rows=1000)
+    assert in_order(found.collect()) == [(-3, 1, 18, 0), (-2, 1, 17, 5), (-1, 1, 17, 5)]
+    # Each code is stored once per segment. A search visits 1 of a table's 16 cells, and then 5.
+    assert rounds == [((0, 0), 2, 2 * 4, 64, 4 * 5002), ((1, 1), 1, 4 * 5, 64, 4 * 5002)]
 
 
 def test_few_rows_give_few_answers(spark):

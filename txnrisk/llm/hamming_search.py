@@ -5,25 +5,36 @@ segments in turn at growing radii. Once segment ``j`` has been probed at radius
 yet seen differs in more than ``r * m + j`` bits, so the search stops as soon as the k-th verified
 distance is within that bound.
 
-Rows are dealt into shards and queries into blocks, both of bounded size. Each task searches one
-shard for one block, and Spark merges the shards' answers.
+Each table is spread over the cluster in cells, by the leading bits of its segment. For each radius,
+an equality join sends a query to just the cells whose leading bits are within that radius of its
+own. Its answers are then merged across all cells, and only the queries that are not yet certain go
+on. Equal codes are searched for once, and take up no more entries than an answer has.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.batches import flat_bytes, offsets_of, spread
-from txnrisk.llm.scratch import stored
+from txnrisk.llm.batches import flat_bytes, offsets_of, run_edges, spread
+from txnrisk.llm.scratch import Scratch, stored
 
 _SEGMENT_BITS = 16
-_QUERIES_AT_ONCE = 32
-_NOT_FOUND = np.iinfo(np.int64).max
+_QUERIES_AT_ONCE = 64
+# The radii of each round. By the last one a query's own k-th distance ends its search.
+_ROUNDS = ((0, 0), (1, 1), (2, 2), (3, 3), (4, _SEGMENT_BITS))
+_CELL = ["segment", "prefix"]
+_SHARD = [*_CELL, "shard"]
 
 
 def sign_code(vector: Column) -> Column:
@@ -40,109 +51,197 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, F.unhex(F.concat_ws("", F.transform(indexes, byte))))
 
 
-class MultiIndex:
-    """Lookup tables over the segments of some codes, which must come in the order of their ids."""
-
-    def __init__(self, ids: np.ndarray, codes: np.ndarray):
-        self.ids, self.codes = ids, codes
-        self._rows = [np.argsort(segment, kind="stable") for segment in codes.T]
-        self._starts = [offsets_of(np.bincount(s, minlength=1 << _SEGMENT_BITS)) for s in codes.T]
-        flips = np.arange(1 << _SEGMENT_BITS, dtype=np.uint16)
-        counts = np.bitwise_count(flips)
-        self._flips = [flips[counts == radius] for radius in range(_SEGMENT_BITS + 1)]
-
-    def _probe(self, queries: np.ndarray, segment: int, radius: int):
-        """(query, row, distance) for the rows that this probe is the first to reach."""
-        keys = (queries[:, segment, None] ^ self._flips[radius]).astype(np.int64)
-        starts = self._starts[segment][keys]
-        counts = self._starts[segment][keys + 1] - starts
-        row = self._rows[segment][spread(starts.ravel(), counts.ravel())]
-        query = np.repeat(np.arange(len(queries)), counts.sum(axis=1))
-        apart = np.bitwise_count(queries[query] ^ self.codes[row])
-        # The segments before this one have been probed at this radius, the others at one less.
-        is_new = (apart >= radius + (np.arange(apart.shape[1]) < segment)).all(axis=1)
-        return query[is_new], row[is_new], apart[is_new].sum(axis=1, dtype=np.int64)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        """(query, row, distance) of each query's ``k`` nearest rows that have another id."""
-        size, segments = self.codes.shape
-        # An entry is distance * size + row, so that ties go to the smaller id.
-        best = np.full((len(queries), k), _NOT_FOUND)
-        unsettled = np.arange(len(queries))
-        for covered in range(_SEGMENT_BITS * segments + 1):
-            radius, segment = divmod(covered, segments)
-            query, row, distance = self._probe(queries[unsettled], segment, radius)
-            query, entry = unsettled[query], distance * size + row
-            better = (entry < best[query, -1]) & (self.ids[row] != query_ids[query])
-            owners = np.concatenate([np.repeat(np.arange(len(best)), k), query[better]])
-            entries = np.concatenate([best.ravel(), entry[better]])
-            firsts = offsets_of(np.bincount(owners))[:-1]
-            best = entries[np.lexsort((entries, owners))][firsts[:, None] + np.arange(k)]
-            unsettled = unsettled[best[unsettled, -1] // size > covered]
-            if not len(unsettled):
+def _segments_of(codes: pa.Array) -> np.ndarray:
+    return flat_bytes(codes)[0].view(">u2").astype(np.uint16).reshape(len(codes), -1)
+
+
+def _words_of(segments: np.ndarray) -> np.ndarray:
+    """Codes as rows of 64-bit words, the n-th word of all codes in the n-th row."""
+    padded = np.pad(segments, [(0, 0), (0, -segments.shape[1] % 4)])
+    return np.ascontiguousarray(padded.view(np.uint64).T)
+
+
+def _flips(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All masks of some bits by how many are set, and where those of each number begin."""
+    counts = np.bitwise_count(np.arange(1 << bits))
+    edges = offsets_of(np.bincount(counts, minlength=_SEGMENT_BITS + 1))
+    return np.argsort(counts, kind="stable"), edges
+
+
+class _Shard:
+    """A lookup table over the trailing bits of one segment, for codes that share the others."""
+
+    def __init__(self, row: pa.RecordBatch, trailing_bits: int):
+        ids, codes = row["entries"].flatten().flatten()
+        self._segment, self._size = row["segment"][0].as_py(), 1 << trailing_bits
+        segments = _segments_of(codes)
+        keys = self._keys(segments)
+        order = np.argsort(keys)
+        self._ids, self._codes = ids.to_numpy()[order], segments[order]
+        self._words = _words_of(self._codes)
+        self._starts = offsets_of(np.bincount(keys, minlength=self._size))
+
+    def _keys(self, codes: np.ndarray) -> np.ndarray:
+        return codes[:, self._segment].astype(np.int64) % self._size
+
+    def probe(self, queries: pa.RecordBatch, flips: np.ndarray, wanted: int) -> pa.RecordBatch:
+        """Each query's nearest codes among those whose key is its own with one of the flips."""
+        codes = _segments_of(queries["code"])
+        keys = self._keys(codes)[:, None] ^ flips
+        counts = self._starts[keys + 1] - self._starts[keys]
+        row = spread(self._starts[keys].ravel(), counts.ravel())
+        reached = counts.sum(axis=1)
+        distance = np.zeros(len(row), np.int32)
+        for own, others in zip(_words_of(codes), self._words):
+            distance += np.bitwise_count(np.repeat(own, reached) ^ others[row])
+        bounds = queries["bound"].to_numpy().astype(np.int32)
+        near = np.flatnonzero(distance <= np.repeat(bounds, reached))
+        query = np.searchsorted(np.cumsum(reached), near, "right")
+        row, distance = row[near], distance[near].astype(np.int64)
+
+        is_own = pc.equal(queries["own_id"].take(query), self._ids[row]).fill_null(False)
+        # Of the segments that reach a code, only the first of the nearest ones reports it.
+        is_first = np.bitwise_count(codes[query] ^ self._codes[row]).argmin(axis=1) == self._segment
+        new = np.flatnonzero(is_first & ~is_own.to_numpy(zero_copy_only=False))
+        new = new[np.lexsort((self._ids[row[new]], distance[new], query[new]))]
+        best = new[np.arange(len(new)) - np.searchsorted(query[new], query[new]) < wanted]
+        return pa.record_batch({
+            "search": queries["search"].take(query[best]),
+            "distance": distance[best],
+            "neighbor_id": self._ids[row[best]],
+        })
+
+
+def _probe_shards(
+    batches: Iterator[pa.RecordBatch], trailing_bits: int, wanted: int
+) -> Iterator[pa.RecordBatch]:
+    """Answer a stream in which each shard comes before its queries, however many they are."""
+    flips, edges = _flips(trailing_bits)
+    for batch in batches:
+        fewest, most = (batch[name].fill_null(-1).to_numpy() for name in ("fewest", "most"))
+        for first, end in pairwise(run_edges(fewest * 256 + most)):
+            if most[first] < 0:
+                shard = _Shard(batch.slice(end - 1, 1), trailing_bits)
+                continue
+            own_flips = flips[edges[fewest[first]] : edges[most[first] + 1]]
+            for start in range(first, end, _QUERIES_AT_ONCE):
+                queries = batch.slice(start, min(end - start, _QUERIES_AT_ONCE))
+                yield shard.probe(queries, own_flips, wanted)
+
+
+def _by_cell(codes: DataFrame, segments: int, prefix_bits: int) -> DataFrame:
+    """Each row once per ``segment``, with that segment's leading bits as its ``prefix``."""
+    value = "int(conv(hex(substring(code, 2 * segment + 1, 2)), 16, 10))"
+    by_segment = codes.selectExpr("*", f"explode(sequence(0, {segments - 1})) AS segment")
+    return by_segment.selectExpr("*", f"{value} >> {_SEGMENT_BITS - prefix_bits} AS prefix")
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The tables of all segments. ``shards`` has a row for each bounded part of a cell."""
+
+    shards: DataFrame
+    segments: int
+    prefix_bits: int
+    tasks: int
+
+    @classmethod
+    def build(cls, entries: DataFrame, segments: int, shard_rows: int, scratch: Scratch) -> _Index:
+        count = entries.count()
+        prefix_bits = min((2 * count // shard_rows).bit_length(), _SEGMENT_BITS)
+        placed = _by_cell(entries, segments, prefix_bits)
+        sizes = scratch.keep(placed.groupBy(_CELL).count())
+        shard = F.pmod(F.xxhash64("id", "code"), F.ceil(F.col("count") / shard_rows))
+        dealt = placed.join(sizes, _CELL).withColumn("shard", shard).groupBy(_SHARD)
+        shards = scratch.keep(dealt.agg(F.expr("collect_list((id, code)) AS entries")))
+        # A probe is small but much work, so the number of tasks is not left to their bytes.
+        cores = entries.sparkSession.sparkContext.defaultParallelism
+        return cls(shards, segments, prefix_bits, max(cores, count * segments // shard_rows))
+
+    def probes(self, searches: DataFrame, low: int, high: int) -> DataFrame:
+        """Per search and shard that it reaches, the ``fewest`` and ``most`` trailing bits to flip.
+
+        A segment is probed only as far as it can still report a code within the search's ``bound``.
+        """
+        flips, edges = _flips(self.prefix_bits)
+        masks = F.from_json(F.lit(json.dumps(flips[: edges[high + 1]].tolist())), "array<int>")
+        reach = F.expr(f"least({high}, int((bound - segment) div {self.segments}))")
+        within_reach = F.slice(masks, 1, F.lit(edges.tolist())[reach + 1])
+        flipped = _by_cell(searches, self.segments, self.prefix_bits).where("bound >= segment")
+        flipped = flipped.withColumn("flip", F.explode(within_reach)).withColumns({
+            "prefix": F.expr("prefix ^ flip"),
+            "fewest": F.greatest(F.lit(0), low - F.bit_count("flip")),
+            "most": reach - F.bit_count("flip"),
+        })
+        useful = flipped.where(f"fewest <= least(most, {_SEGMENT_BITS - self.prefix_bits})")
+        return useful.drop("flip").join(self.shards.select(_SHARD), _CELL)
+
+    def candidates(self, searches: DataFrame, radii: tuple[int, int], wanted: int) -> DataFrame:
+        """``search``, ``distance`` and ``neighbor_id`` of each shard's best at these radii."""
+        both = self.shards.unionByName(self.probes(searches, *radii), allowMissingColumns=True)
+        by_shard = both.repartition(self.tasks, *_SHARD)
+        ordered = by_shard.sortWithinPartitions(*_SHARD, "most", "fewest")
+        trailing_bits = _SEGMENT_BITS - self.prefix_bits
+        answer = partial(_probe_shards, trailing_bits=trailing_bits, wanted=wanted)
+        return ordered.mapInArrow(answer, "search long, distance long, neighbor_id long")
+
+    def nearest(self, searches: DataFrame, wanted: int, scratch: Scratch) -> DataFrame:
+        """Add to each search its ``best`` entries, nearest first."""
+        unbounded = F.lit(_SEGMENT_BITS * self.segments).cast("long")
+        nothing = F.array().cast("array<struct<distance: long, neighbor_id: long>>")
+        pending, settled = searches.withColumns({"best": nothing, "bound": unbounded}), []
+        rank = F.row_number().over(Window.partitionBy("search").orderBy("distance", "neighbor_id"))
+        for radii in _ROUNDS:
+            found = self.candidates(pending.drop("best"), radii, wanted)
+            known = pending.select("search", F.inline("best"))
+            ranked = found.union(known).withColumn("rank", rank)
+            best = ranked.where(F.col("rank") <= wanted).groupBy("search").agg(
+                F.expr("sort_array(collect_list((distance, neighbor_id))) AS best")
+            )
+            state = scratch.keep(pending.drop("best").join(best, "search", "left").withColumns({
+                "best": F.nvl("best", nothing),
+                "bound": F.nvl(F.get("best", wanted - 1)["distance"], unbounded),
+            }))
+            is_certain = F.col("bound") < (radii[1] + 1) * self.segments
+            settled.append(state.where(is_certain))
+            if (pending := state.where(~is_certain)).isEmpty():
                 break
-        query, _ = found = np.nonzero(best != _NOT_FOUND)
-        return query, best[found] % size, best[found] // size
-
-
-def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    table = table.sort_by([("id", "ascending"), ("code", "ascending")])
-    data, _ = flat_bytes(table["code"].combine_chunks())
-    return table["id"].to_numpy(), data.view(np.uint16).reshape(len(table), -1)
-
-
-def _search_tile(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    parts = [np.empty((4, 0), np.int64)]
-    if len(rows) and len(queries):
-        index, (query_ids, codes) = MultiIndex(*_arrays(rows)), _arrays(queries)
-        for first in range(0, len(codes), _QUERIES_AT_ONCE):
-            some = slice(first, first + _QUERIES_AT_ONCE)
-            query, row, distance = index.search(query_ids[some], codes[some], k)
-            parts.append([query_ids[first + query], first + query, index.ids[row], distance])
-    names = ["query_id", "query_no", "neighbor_id", "distance"]
-    return pa.table(dict(zip(names, np.concatenate(parts, axis=1))))
-
-
-def _usable(codes: DataFrame) -> tuple[DataFrame, int, int]:
-    """The distinct rows that have an id and a code, their number and their longest code."""
-    rows = stored(codes.select(F.col("id").cast("long"), "code").dropna().distinct())
-    count, longest = rows.agg(F.count("*"), F.max(F.length("code"))).first()
-    return rows, count, longest or 1
+        return reduce(DataFrame.unionByName, settled)
 
 
 def nearest_codes(
-    rows: DataFrame, queries: DataFrame, k: int = 10, tile_rows: int = 1 << 16
+    rows: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 1 << 16
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``neighbor_id`` and Hamming ``distance`` of the k nearest.
 
     Both tables have an integer ``id`` and a binary ``code``; other columns are ignored. A query
     does not find rows of its own id, and ties go to the smaller id. Rows with a null id or code
-    take no part, repeated rows count once, and an id with two codes is two entries. Shorter codes
-    are padded with zeros. With fewer than ``k`` rows there are fewer answers, and with none, none.
+    take no part, repeated rows count once, and an id with two codes is two entries. Codes may have
+    any length, and shorter ones are padded with zeros. With fewer than ``k`` rows there are fewer
+    answers, and with none, none. ``shard_rows`` bounds a task's table and changes no result.
     """
-    rows, n_rows, row_bytes = _usable(rows)
-    queries, n_queries, query_bytes = _usable(queries)
-    width = 2 * math.ceil(max(row_bytes, query_bytes) / 2)
-    shards = max(1, math.ceil(n_rows / tile_rows))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(n_queries / tile_rows), math.ceil(cores / shards))
-
-    def dealt(codes: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        return codes.select(
-            "id",
-            F.rpad("code", width, F.lit(b"\0")).alias("code"),
-            F.pmod(F.xxhash64("id", "code"), F.lit(own_count)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-        ).groupBy("shard", "block")
-
-    def search(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = _search_tile(shard, block, k)
-        return found.append_column("block", pa.repeat(key[1], len(found)))
-
-    tiles = dealt(rows, "shard", shards, "block", blocks).cogroup(
-        dealt(queries, "block", blocks, "shard", shards)
-    )
-    schema = "query_id long, query_no long, neighbor_id long, distance long, block int"
-    nearest = Window.partitionBy("block", "query_no").orderBy("distance", "neighbor_id")
-    ranked = tiles.applyInArrow(search, schema).withColumn("rank", F.row_number().over(nearest))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "neighbor_id", "distance")
+    with Scratch(rows.sparkSession) as scratch:
+        rows, queries = (
+            scratch.keep(codes.select(F.col("id").cast("long"), "code").dropna().distinct())
+            for codes in (rows, queries)
+        )
+        segments = math.ceil((rows.union(queries).agg(F.max(F.length("code"))).first()[0] or 1) / 2)
+        padded = F.rpad("code", 2 * segments, F.lit(b"\0"))
+        rows, queries = rows.withColumn("code", padded), queries.withColumn("code", padded)
+
+        # An answer has one entry to spare, for the query's own. So queries can share a search,
+        # unless an id has several entries, which its own search must leave out.
+        place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
+        entries = scratch.keep(rows.withColumn("place", place).where(F.col("place") <= k + 1))
+        repeated = rows.groupBy("id").count().where("count > 1").selectExpr("id", "id AS own_id")
+        queries = queries.join(repeated, "id", "left").selectExpr("id", "(code, own_id) AS key")
+        distinct = queries.select("key.*").distinct()
+        searches = scratch.keep(distinct.withColumn("search", F.monotonically_increasing_id()))
+        index = _Index.build(entries, segments, shard_rows, scratch)
+        answers = index.nearest(searches, k + 1, scratch)
+
+        others = f"slice(filter(best, entry -> entry.neighbor_id != id), 1, {k:d})"
+        answered = queries.join(answers.selectExpr("(code, own_id) AS key", "best"), "key")
+        return stored(answered.selectExpr("id", f"posexplode({others})").selectExpr(
+            "id AS query_id", "pos + 1 AS rank", "col.neighbor_id", "col.distance"
+        ))
