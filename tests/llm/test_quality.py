@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
+import shutil
+import zlib
 from collections import Counter
 from fractions import Fraction
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
 from txnrisk.llm import queries
 from txnrisk.llm.quality_rules import apply_cutoffs, binomial_p_value, calibrate_cutoffs
-from txnrisk.llm.rule_ensemble import Bound, fit_rule_ensemble, tree_paths
+from txnrisk.llm.rule_ensemble import Bound, features, fit_rule_ensemble, tree_paths
 from txnrisk.llm.scratch import stored
 from txnrisk.llm.text_statistics import with_statistics
 from txnrisk.sources.tables import small_table
@@ -102,6 +104,24 @@ def test_more_strata_need_more_evidence(spark):
     assert calibrate_cutoffs(statistics, labels).count() == 0
 
 
+def test_the_chosen_rung_is_the_certified_one_and_holds_on_unseen_documents(spark):
+    # Good and bad documents overlap in their symbols, so each stricter rung costs good ones.
+    rng = random.Random(4)
+    symbols = [min(int(rng.expovariate(1 / 15)), 99) for _ in range(1600)] + list(range(100))
+    rows = [(n, with_symbols(n % 50, count), "en") for n, count in enumerate(symbols)]
+    statistics = stored(with_statistics(documents(spark, rows)))
+    labels = labels_of(spark, [(n, int(n < 1600)) for n in range(1000, 1700)])
+    cutoffs = calibrate_cutoffs(statistics, labels)
+
+    def is_certified(rung: int) -> bool:
+        rejected = sum(count >= 100 - Fraction(95 * rung, 40) for count in symbols[1000:1600])
+        return 10 * sum(math.comb(600, k) * 19 ** (600 - k) for k in range(rejected + 1)) <= 20**600
+
+    assert cutoffs.first().rung == max(filter(is_certified, range(41)))
+    unseen = apply_cutoffs(statistics, cutoffs).where("doc_id < 1000")
+    assert 10 < unseen.where("NOT kept").count() <= 50
+
+
 def test_tree_paths_keep_the_tightest_bounds():
     tree = "Tree\n  If (feature 0 <= 5.0)\n   If (feature 0 <= 2.0)\n    Predict: 0.0\n" \
         "   Else (feature 0 > 2.0)\n    Predict: 1.0\n  Else (feature 0 > 5.0)\n   Predict: 0.0\n"
@@ -129,6 +149,15 @@ def test_the_ensemble_learns_a_conjunction_with_few_rules(spark):
     held_out = [(score >= 0.7) == truth[n] for n, score in scores if n in range(400, 600)]
     assert sum(held_out) >= 196
 
+    for *values, score in statistics.select(*features().values(), ensemble.score()).collect():
+        value_of = dict(zip(features(), values))
+        log_odds = ensemble.intercept + sum(
+            weight
+            for rule, weight in ensemble.weights.items()
+            if all((value_of[name] > value) == above for name, above, value in rule)
+        )
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
 
 def test_without_both_classes_or_without_rows_the_results_are_defined(spark):
     statistics = with_statistics(documents(spark, odd_rows()))
@@ -158,3 +187,15 @@ def test_the_classifier_query_is_right_on_held_out_documents(spark, corpus_dir,
         row.predicted == corpus_labels[row.doc_id] for row in found if row.doc_id in corpus_labels
     ]
     assert sum(right) >= 0.97 * len(right) > 50
+
+
+def test_held_out_labels_change_no_score(spark, corpus_dir, corpus_labels, tmp_path):
+    shutil.copy(f"{corpus_dir}/documents.parquet", tmp_path)
+    flipped = [
+        (doc_id, quality ^ (zlib.crc32(str(doc_id).encode()) % 4 == 2))
+        for doc_id, quality in corpus_labels.items()
+    ]
+    labels_of(spark, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    scores = [queries.quality_scores(spark, folder) for folder in (corpus_dir, str(tmp_path))]
+    assert dict(flipped) != corpus_labels
+    assert in_order(scores[0].collect()) == in_order(scores[1].collect())

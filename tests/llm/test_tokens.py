@@ -143,6 +143,52 @@ def test_pieces_carry_their_own_ids(spark):
     assert ids_of(joined) == [*library_encoder(BYTES)(text), 0]
 
 
+def test_a_text_longer_than_a_slice_or_pool_keeps_every_id(spark, tmp_path):
+    # The tokenizers start afresh at each repeat, so the ids repeat as well.
+    phrase, repeats = f" {prose(1, 150).rstrip('.,')}", 9000
+    docs = documents(spark, [(1, phrase * repeats)])
+    assert len(phrase.encode()) * repeats > 8 << 20
+
+    written = write_token_files(docs, str(tmp_path / "ids"), tokenizer_file(WORDS), 70_000)
+    assert ids_of(written.documents().first().ids) == (
+        library_encoder(WORDS)(phrase) * repeats + [70_000]
+    )
+    pieces = pieces_of(pack_examples(docs, tokenizer_file(BYTES), 0)).toArrow().sort_by("start")
+    packed = ids_of(b"".join(pieces["ids"].to_pylist()))
+    assert packed == library_encoder(BYTES)(phrase) * repeats + [0]
+
+
+def test_every_placement_is_the_best_that_still_fits():
+    rng, limits = np.random.default_rng(1), Limits(tokens=100, segments=5, loss_tokens=50)
+    lengths = rng.integers(1, 50, 150)
+    demands = np.column_stack([lengths, np.ones(150, int), rng.integers(0, lengths + 1)])
+    scarcity, waiting = demands.sum(axis=0) / limits, set(range(150))
+    for members in place_by_dot_product(demands, limits):
+        room = np.array(limits)
+        for row in [*members, None]:
+            fits = {
+                other: sum(scarcity * (demands[other] / limits) * (room / limits))
+                for other in waiting
+                if (demands[other] <= room).all()
+            }
+            assert fits.get(row) == pytest.approx(max(fits.values(), default=None))
+            if row is not None:
+                waiting.remove(row)
+                room -= demands[row]
+    assert not waiting
+
+
+def test_all_three_limits_bind_on_conversations(spark, corpus_dir):
+    turns = spark.read.parquet(f"{corpus_dir}/conversations.parquet")
+    asked = turns.where("role = 'user'").selectExpr("conv_id", "turn + 1 AS turn", "text AS ask")
+    examples = turns.join(asked, ["conv_id", "turn"]).withColumnRenamed("conv_id", "doc_id")
+    limits = Limits(tokens=512, segments=4, loss_tokens=384)
+    sequences = pack_examples(examples, tokenizer_file(BYTES), 0, limits, prompt="ask")
+    loss_tokens = "aggregate(segments.loss_tokens, 0L, (total, own) -> total + own)"
+    fullest = sequences.selectExpr("max(n_tokens)", "max(size(segments))", f"max({loss_tokens})")
+    assert tuple(fullest.first()) == limits
+
+
 def crc32(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 

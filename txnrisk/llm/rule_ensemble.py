@@ -107,10 +107,11 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn ``labels.quality`` from at most ``max_rows`` labelled rows, chosen by a hash of the id.
 
-    ``statistics`` comes from ``with_statistics``, so a null text is an empty one. Repeated rows
-    count once; rows without an id or with null or contradictory labels are not learned from, and
-    other columns are ignored. If no rule can be found, as with no labels or only one class, every
-    text gets the smoothed share of good labels.
+    ``statistics`` comes from ``with_statistics``, so a null text is an empty one and a long one
+    counts whole. A statistic that ties with a rule's value is not above it. Repeated rows count
+    once; rows without an id or with null or contradictory labels are not learned from, and other
+    columns are ignored. If no rule can be found, as with no labels or only one class, every text
+    gets the smoothed share of good labels.
     """
     values = features()
     rows = statistics.select("doc_id", *(value.alias(name) for name, value in values.items()))

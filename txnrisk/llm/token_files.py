@@ -31,6 +31,8 @@ from txnrisk.llm.tokenizing import ID_TYPE, shared_encoder, vocabulary_size, wit
 from txnrisk.sources import files
 
 _SLICE_BYTES = 4 << 20
+# A multiple of 8, so that each run of ids fills whole bytes.
+_IDS_AT_ONCE = 1 << 17
 _BLOCK_SCHEMA = (
     "shard int, first_token long, end_token long, "
     "doc_ids array<long>, doc_tokens array<long>, payload binary"
@@ -44,8 +46,11 @@ def bits_needed(vocabulary: int) -> int:
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """Ids below ``2 ** bits`` as a stream of bits, padded with zeros to a whole byte."""
-    all_bits = np.unpackbits(ids.astype(ID_TYPE).view(np.uint8), bitorder="little")
-    return np.packbits(all_bits.reshape(-1, 32)[:, :bits], bitorder="little").tobytes()
+    def packed(some: np.ndarray) -> np.ndarray:
+        all_bits = np.unpackbits(some.astype(ID_TYPE).view(np.uint8), bitorder="little")
+        return np.packbits(all_bits.reshape(-1, 32)[:, :bits], bitorder="little")
+
+    return b"".join(map(packed, np.split(ids, range(_IDS_AT_ONCE, len(ids), _IDS_AT_ONCE))))
 
 
 def unpack_bits(payload: bytes, bits: int, first: int, count: int) -> np.ndarray:
