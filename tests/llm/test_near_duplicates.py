@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, in_order, lower, odd_rows, prose, words_of
-from txnrisk.llm import min_max_hash, queries
+from txnrisk.llm import min_max_hash, near_duplicates, queries
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from txnrisk.llm.scratch import Scratch
@@ -102,6 +102,32 @@ def test_groups_equal_those_of_all_pairs(spark, size, tile_rows):
     assert in_order(found.select(*COLUMNS).collect()) == all_pairs_groups(rows, size)
 
 
+def test_pages_around_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    sent, across = [], near_duplicates._tiles_across_components
+
+    def counted(*arguments):
+        sent.append((tiles := across(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_components", counted)
+    template = prose(0, 200)
+    own_words = [42] * 1500 + [12, 22, 32, 36, 37, 38, 50]
+    rows = [(n, f"{template} {prose(n + 1, words)}") for n, words in enumerate(own_words)]
+    rows.append((2000, edited(rows[7][1], 1, 1)))
+    found = near_duplicate_groups(documents(spark, rows), tile_rows=64).select(*COLUMNS).collect()
+
+    linked = [row for row in all_pairs_groups([*rows[:100], *rows[1500:]], 5) if not row[3]]
+    assert in_order(row for row in found if not row.kept) == linked and len(linked) >= 3
+    assert sum(sent) < len(rows)
+
+
+def test_a_text_longer_than_a_slice_is_linked_as_a_whole(spark):
+    text = prose(1, 190_000)
+    rows = [(1, text), (2, edited(text, 1, 2000)), (3, text[: len(text) * 3 // 4])]
+    found = near_duplicate_groups(documents(spark, rows)).select(*COLUMNS).collect()
+    assert in_order(found) == all_pairs_groups(rows, 5)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [

@@ -8,7 +8,11 @@ not all of its pairs. Buckets are cut into tiles of bounded size and searched in
    component, proposing only enough pairs to join what looks joinable;
 3. if one of these proposals was refuted, every remaining pair that the bitmap bound allows.
 
-No pair that shares a bucket is given up unless that bound or the full sets rule it out.
+Pages around one template fill buckets without being linked, which would make the second sweep
+quadratic. So where more members than a tile holds lie outside the largest component, they are put
+in new buckets by their rarest shingles (Xiao et al., 2008), which a template's are not.
+
+No pair that shares a bucket is given up unless a proven bound or the full sets rule it out.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm import min_max_hash
@@ -77,15 +81,53 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """(bucket, size, node) for the buckets of several texts. Equal buckets count once."""
-    entries = nodes.where("n_shingles > 0").select("node", F.explode("bands").alias("bucket"))
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of buckets of several texts, with their ``size``. Equal buckets count once."""
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
     shared = sizes.where("size > 1")
     distinct = shared.groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
-    return entries.join(distinct, "bucket").select("bucket", "size", "node")
+    return entries.join(distinct.drop("members"), "bucket")
+
+
+def _band_entries(nodes: DataFrame) -> DataFrame:
+    filled = nodes.where("n_shingles > 0")
+    return filled.selectExpr("explode(bands) AS bucket", "node", "bigint(NULL) AS met_in")
+
+
+def _rare_shingle_entries(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Each ``node`` in the ``bucket`` of every shingle that may be the rarest of one of its links.
+
+    All shingles that two sets share are at least as common as the rarest of them. So a set enters
+    a bucket only if it has enough ``remaining`` ones for a link with the smallest set there.
+    ``met_in`` is its next rarer shingle: two sets that share that one are compared elsewhere.
+    """
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_bytes(batch["shingles"])
+            shingles = pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
+            yield batch.set_column(2, "shingles", shingles)
+
+    arrays = sets.select("node", "n_shingles", "shingles").mapInArrow(
+        unpack, "node long, n_shingles long, shingles array<long>"
+    )
+    shingles = arrays.selectExpr("node", "n_shingles", "explode(shingles) AS bucket")
+    counts = scratch.keep(shingles.groupBy("bucket").count().where("count > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    ranked = shingles.join(counts, "bucket").withColumns({
+        "remaining": F.row_number().over(commonest_first).cast("long"),
+        "met_in": F.lead("bucket").over(commonest_first),
+    })
+    prefixes = scratch.keep(ranked.where(f"100 * remaining >= {percent} * n_shingles"))
+
+    def can_link(size: str) -> str:
+        return f"{100 + percent} * remaining >= {percent} * (n_shingles + {size})"
+
+    as_smaller = prefixes.where(can_link("n_shingles")).groupBy("bucket")
+    smallest = scratch.keep(as_smaller.agg(F.min("n_shingles").alias("smallest")))
+    entries = prefixes.join(smallest, "bucket").where("n_shingles >= smallest")
+    return entries.where(can_link("smallest")).select("bucket", "node", "met_in")
 
 
 def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,15 +162,40 @@ def _tiles_within_blocks(members: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _unsettled_members(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and how many lie outside the largest."""
-    labelled = members.join(stars, "node", "left").withColumn("component", F.nvl("root", "node"))
+    """The members of the buckets that have pairs left to compare, with their ``outsiders``.
+
+    Members of one component need no comparing, nor do those that have met in another bucket. An
+    outsider is not in the bucket's largest such circle.
+    """
+    labelled = members.join(stars, "node", "left").selectExpr(
+        *members.columns,
+        "nvl(root, node) AS component",
+        """array_compact(array((0 AS kind, nvl(root, node) AS id),
+                               nvl2(met_in, (1 AS kind, met_in AS id), NULL))) AS circles""",
+    )
     largest = (
-        labelled.groupBy("bucket", "size", "component").count()
-        .where("count < size")
-        .groupBy("bucket", "size").agg(F.max(F.struct("count", "component")).alias("top"))
-        .selectExpr("bucket", "top.component AS largest", "size - top.count AS outsiders")
+        labelled.select("bucket", "size", F.explode("circles").alias("circle"))
+        .groupBy("bucket", "size", "circle").count()
+        .groupBy("bucket", "size").agg(F.max(F.struct("count", "circle")).alias("top"))
+        .selectExpr("bucket", "top.circle", "size - top.count AS outsiders")
+        .where("outsiders > 0")
     )
-    return labelled.drop("root").join(largest, "bucket")
+    is_outsider = "NOT array_contains(circles, circle) AS is_outsider"
+    unsettled = labelled.join(largest, "bucket")
+    return unsettled.selectExpr(*members.columns, "component", "outsiders", is_outsider)
+
+
+def _uncrowded(
+    unsettled: DataFrame, sets: DataFrame, percent: int, tile_rows: int, scratch: Scratch
+) -> DataFrame | None:
+    """The members, with those of crowded buckets in new ones; ``None`` if none is crowded."""
+    is_crowded = F.col("outsiders") > tile_rows
+    crowded = unsettled.where(is_crowded).select("node")
+    if crowded.isEmpty():
+        return None
+    entries = _rare_shingle_entries(sets.join(crowded.distinct(), "node", "semi"), percent, scratch)
+    regrouped = _shared_buckets(entries)
+    return scratch.keep(regrouped.union(unsettled.where(~is_crowded).select(regrouped.columns)))
 
 
 def _tiles_across_components(unsettled: DataFrame, tile_rows: int) -> DataFrame:
@@ -142,7 +209,7 @@ def _tiles_across_components(unsettled: DataFrame, tile_rows: int) -> DataFrame:
         flags = F.lit(probe).alias("probe"), F.lit(not probe).alias("target")
         return rows.select(F.explode(tiles).alias("tile"), "node", "component", *flags)
 
-    outsiders = unsettled.where("component != largest")
+    outsiders = unsettled.where("is_outsider")
     return role(outsiders, as_probe, True).union(role(unsettled, as_target, False))
 
 
@@ -212,15 +279,18 @@ def _link(
 
     links, _, _ = sweep(_tiles_within_blocks(members, tile_rows), every_pair=False)
     stars = connected_components(links, scratch)
+    unsettled = scratch.keep(_unsettled_members(members, stars))
+    if (regrouped := _uncrowded(unsettled, sets, percent, tile_rows, scratch)) is not None:
+        members, unsettled = regrouped, scratch.keep(_unsettled_members(regrouped, stars))
     for every_pair in (False, True):
-        unsettled = scratch.keep(_unsettled_members(members, stars))
         if unsettled.isEmpty():
             break
         links, linked, refuted = sweep(_tiles_across_components(unsettled, tile_rows), every_pair)
         if linked:
             stars = connected_components(stars.unionByName(links), scratch)
-        if not refuted:
+        if every_pair or not refuted:
             break
+        unsettled = scratch.keep(_unsettled_members(members, stars))
     return stars
 
 
@@ -244,7 +314,7 @@ def near_duplicate_groups(
             F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands"))
         )
         nodes = scratch.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = scratch.keep(_shared_buckets(nodes))
+        members = scratch.keep(_shared_buckets(_band_entries(nodes)))
 
         # Joining on the id as well leaves all but one of a text's copies out.
         wanted = nodes.join(members.select("node").distinct(), "node", "semi")
