@@ -42,7 +42,7 @@ _EXPORTED_INPUTS = {"time", "amount", LABEL}
 
 
 class UnusableInputError(ValueError):
-    """A model job found no row to learn from, and has left its last output as it was."""
+    """A model job has nothing to learn from, and has left its last output as it was."""
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class JobSettings:
 
     def __post_init__(self) -> None:
         if needed := self._excluded_names() & _EXPORTED_INPUTS:
-            raise ValueError(f"The exports need {', '.join(sorted(needed))}; do not exclude it")
+            raise UnusableInputError(f"The exports need {', '.join(sorted(needed))}, now excluded")
 
     def _excluded_names(self) -> set[str]:
         return {name.strip().lower() for name in self.exclude}
