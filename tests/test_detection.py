@@ -17,7 +17,7 @@ from txnrisk.plans.inputs import usable_transactions
 from txnrisk.plans.streams import jobs
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.versions import OutputFolder
-from txnrisk.streaming.detection import STATUSES, LiveDetection
+from txnrisk.streaming.detection import FLAGGED, STATUSES, LiveDetection
 from txnrisk.streaming.inputs import watch_parquet
 
 INPUTS = ("txn_feed", "label_updates")
@@ -83,7 +83,7 @@ def test_every_table_is_right_after_each_wave_and_stop(spark, dirty_dir, tmp_pat
     unscorable = [number for number, score in scores.items() if score is None]
     quarantined = detection.quarantine.read().drop("bad_columns")
     assert_same_table(quarantined, all_messages.where(all_messages.message_id.isin(unscorable)))
-    assert len(counts) >= 4 and not spark.streams.active
+    assert set(counts) == set(STATUSES) and not spark.streams.active
 
 
 def test_the_job_detects_fraud_and_resumes_without_retraining(spark, data_root, tmp_path):
@@ -96,4 +96,4 @@ def test_the_job_detects_fraud_and_resumes_without_retraining(spark, data_root,
     scored = first.to_pandas().dropna(subset="fraud_score")
     scored["class"] = (scored.verdict == 1).astype(int)
     assert scored["class"].sum() >= 200 and roc_auc(scored) >= 0.85
-    assert set(scored.status) == set(STATUSES)
+    assert (scored.status.isin(FLAGGED) == (scored.fraud_score > 0.5)).all()
