@@ -8,7 +8,10 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.test_tokens import BYTES, ids_of, library_encoder
+from txnrisk.llm.packing import read_sequences
 from txnrisk.llm.scratch import stored
+from txnrisk.sources import files
 from txnrisk.sources.tables import small_table
 
 PASSAGE = prose(5000, 55)
@@ -42,7 +45,8 @@ def run_stages(spark, rows, folder) -> list[list]:
 
 
 def test_each_stage_removes_its_own_faults_and_nothing_else(spark, labels_dir):
-    rows = CLEAN + PLANTED + odd_rows()
+    # One text is longer than the slices in which the stages' tasks work.
+    rows = CLEAN + PLANTED + odd_rows(long_words=190_000)
     good, distinct, cut, mixed, pieces = run_stages(spark, rows, labels_dir)
 
     def ids(result) -> Counter:
@@ -63,7 +67,30 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, labels_dir, name, st
     assert stage(spark, documents(spark, []), labels_dir).count() == 0
 
 
-def test_the_whole_pipeline_fills_its_sequences(spark, data_root):
-    pieces = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
-    filled = [row[1] for row in pieces.groupBy("sequence_id").sum("length").collect()]
-    assert max(filled) == 1024 and sum(filled) > 0.9 * 1024 * len(filled)
+def test_sequences_are_read_back_in_the_order_of_the_mix(spark, many_partitions, tmp_path):
+    mix = corpus_pipeline.mix_to_weights(spark, documents(spark, CLEAN), "")
+    order, encode = [row.doc_id for row in mix.collect()], library_encoder(BYTES)
+    written = stored(mix)
+    corpus_pipeline.pack_sequences(spark, written, "", str(tmp_path / "sequences"))
+
+    by_file = {}
+    for sequence in read_sequences(spark, str(tmp_path / "sequences")).collect():
+        for piece in sequence.segments:
+            ids = ids_of(sequence.ids)[piece.offset :][: piece.length]
+            assert ids == [*encode(CLEAN[piece.doc_id][1]), 0]
+            by_file.setdefault(sequence.position >> 32, []).append(piece.doc_id)
+    assert len(by_file) == len(written.inputFiles()) > 4
+    for doc_ids in by_file.values():
+        stretch, order = order[: len(doc_ids)], order[len(doc_ids) :]
+        assert sorted(doc_ids) == sorted(stretch) and stretch[0] in doc_ids[:3]
+    assert not order
+
+
+def test_the_pipeline_fills_sequences_that_outlast_it(spark, data_root, tmp_path, monkeypatch):
+    doomed, folder = [], str(tmp_path / "sequences")
+    monkeypatch.setattr(files, "discard_on_exit", lambda _, path: doomed.append(path))
+    pieces = corpus_pipeline.run(spark, str(data_root / "sf0.001"), folder)
+    filled = dict(pieces.groupBy("sequence_id").sum("length").collect())
+    assert max(filled.values()) == 1024 and sum(filled.values()) > 0.9 * 1024 * len(filled)
+    assert dict(read_sequences(spark, folder)["sequence_id", "n_tokens"].collect()) == filled
+    assert pieces.first().folder == folder and doomed and folder not in doomed

@@ -45,7 +45,8 @@ def _baseline(texts: DataFrame, scratch: Scratch) -> DataFrame:
 def _context_tree_bits(texts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     grams = partial(byte_grams, depth=depth)
     counts = scratch.keep(count_units(texts, grams, "long"))
-    model = scratch.keep(code_lengths(corpus_counts(counts), depth, scratch))
+    with Scratch(texts.sparkSession) as weighing:
+        model = scratch.keep(code_lengths(corpus_counts(counts), depth, weighing))
     return scratch.keep(sum_per_text(texts, counts, model, grams))
 
 

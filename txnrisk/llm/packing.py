@@ -4,26 +4,30 @@ A sequence is a bin with room for so many tokens, segments and loss-bearing toke
 by the dot-product heuristic for vector bin packing (Panigrahy et al., 2011): of the pieces that
 still fit, take the one whose demand points most along the room that is left.
 
-Each task packs its own rows in pools of bounded size, so nothing is shuffled.
+Each task packs its own rows in pools of bounded size, so nothing is shuffled. Rows may
+come with their position in a training order, which the sequences then keep from pool to pool.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.batches import binary_column, by_bytes, offsets_of
+from txnrisk.llm.batches import binary_column, by_bytes, offsets_of, run_edges
 from txnrisk.llm.text import utf8
 from txnrisk.llm.tokenizing import ID_TYPE, Encode, shared_encoder, with_end_ids
+from txnrisk.sources import files
 
 _SCHEMA = (
-    "sequence_id long, n_tokens long, ids binary, segments array<struct<"
+    "sequence_id long, position long, n_tokens long, ids binary, segments array<struct<"
     "doc_id long, doc_tokens long, start long, length long, loss_tokens long, offset long>>"
 )
 
@@ -93,7 +97,7 @@ def _pack_pool(
     ids, offsets, prompt_lengths = _encode_examples(batch, encode, end_id)
     pieces = _cut(np.diff(offsets), prompt_lengths, limits)
     demands = np.column_stack([pieces[:, 2], np.ones(len(pieces), np.int64), pieces[:, 3]])
-    bins = place_by_dot_product(demands, limits)
+    bins = sorted(place_by_dot_product(demands, limits), key=min)
 
     example, start, length, loss_tokens = pieces[np.concatenate(bins)].T
     counts = np.array([len(members) for members in bins])
@@ -117,12 +121,40 @@ def _pack_pool(
     })
     return pa.record_batch({
         "sequence_id": first_id + np.arange(len(bins)),
+        "position": batch["position"].take(np.minimum.reduceat(example, first_pieces[:-1])),
         "n_tokens": n_tokens,
         "ids": binary_column(packed, edges),
         "segments": pa.ListArray.from_arrays(first_pieces, segments.to_struct_array()),
     })
 
 
+def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with consecutive positions and a bounded amount of text."""
+    for batch in by_bytes(batches, pool_bytes):
+        runs = run_edges(batch["position"].to_numpy() - np.arange(batch.num_rows))
+        for first, end in pairwise(runs):
+            yield batch.slice(first, end - first)
+
+
+def written_order(table: DataFrame) -> Column:
+    """Each row's position in the order in which Spark wrote a Parquet table.
+
+    A scan hands files out by size, so a sorted table's order is only in its files' numbers. Rows
+    that do not come straight from such files are numbered as they arrive.
+    """
+    def number(pattern: str) -> Column:
+        digits = F.regexp_extract("_metadata.file_name", pattern, 1)
+        return F.nvl(digits.try_cast("long"), F.lit(0))
+
+    task, file = number(r"^part-(\d+)"), number(r"[-.]c(\d+)\.")
+    position = F.shiftleft(task, 42) + F.shiftleft(file, 32) + F.col("_metadata.row_index")
+    try:
+        is_scan = files.count_inputs(table) and table.select(position).columns
+    except AnalysisException:
+        is_scan = False
+    return position if is_scan else F.monotonically_increasing_id()
+
+
 def pack_examples(
     examples: DataFrame,
     tokenizer_path: str,
@@ -130,17 +162,23 @@ def pack_examples(
     limits: Limits = Limits(),
     prompt: str | None = None,
     pool_bytes: int = 8 << 20,
+    position: Column | None = None,
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids`` and ``segments``.
+    """One row per sequence: ``sequence_id``, ``position``, ``n_tokens``, ``ids`` and ``segments``.
 
     An example is the ids of the column that ``prompt`` names, which bear no loss, then those of
     ``text`` and ``end_id``, which do. It stays whole unless it exceeds a limit by itself. ``ids``
     are little-endian uint32, padded with the end id to the token limit unless their number is a
     power of two. The last ``loss_tokens`` ids of a segment bear loss.
 
-    A null text or prompt is empty. Every row is packed, also repeated ones and those with a null
-    ``doc_id``. Other columns are ignored, and an empty table gives no sequences. Sequence ids are
-    unique but not consecutive, and the same for the same input partitions.
+    Only examples of one pool, with consecutive values of ``position``, share a sequence, and it has
+    the position of the earliest. By default the rows are numbered as they arrive.
+
+    A null text or prompt is empty, and a long one is cut into as many pieces as it needs. Of pieces
+    that tie in their fit, the shorter and then the later one is placed first. Every row is packed,
+    also repeated ones and those with a null ``doc_id``. Other columns are ignored, and an empty
+    table gives no sequences. Sequence ids are unique but not consecutive, and the same for the same
+    input partitions.
     """
     if min(limits) < 1:
         raise ValueError(f"Limits must be positive: {limits}")
@@ -148,18 +186,25 @@ def pack_examples(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 32
-        for pool in by_bytes(batches, pool_bytes):
+        for pool in _pools(batches, pool_bytes):
             sequences = _pack_pool(pool, encode, end_id, limits, next_id)
             next_id += sequences.num_rows
             yield sequences
 
     prompts = utf8(prompt) if prompt else F.lit(b"")
+    position = F.monotonically_increasing_id() if position is None else position.cast("long")
     rows = examples.select(
-        F.col("doc_id").cast("long"), utf8().alias("text"), prompts.alias("prompt")
+        F.col("doc_id").cast("long"), utf8().alias("text"), prompts.alias("prompt"),
+        position.alias("position"),
     )
     return rows.mapInArrow(pack, _SCHEMA)
 
 
+def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequences of ``pack_examples`` that a Parquet folder holds, in their training order."""
+    return spark.read.parquet(files.escape_glob(folder)).orderBy("position", "sequence_id")
+
+
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per segment of ``pack_examples``, with the ids that its sequence holds there."""
     width = ID_TYPE.itemsize

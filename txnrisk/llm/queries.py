@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import quality_rules, url_filter
@@ -52,9 +52,14 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return stored(with_statistics(docs).select("doc_id", "lang", *COUNTS))
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 1,024 tokens; per piece its place and its ids' CRC-32."""
-    sequences = pack_examples(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, limits=Limits())
+def training_sequences(docs: DataFrame, position: Column | None = None) -> DataFrame:
+    """Documents packed into sequences of 1,024 tokens."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    return pack_examples(docs, tokenizer, end_id=0, limits=Limits(), position=position)
+
+
+def piece_digests(sequences: DataFrame) -> DataFrame:
+    """Per piece of the packed sequences its place and the CRC-32 of its ids."""
     return pieces_of(sequences).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "loss_tokens",
@@ -100,7 +105,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return piece_digests(_documents(spark, data_dir))
+    return piece_digests(training_sequences(_documents(spark, data_dir)))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
