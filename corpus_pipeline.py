@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns of ``documents``. A stage handles nulls, repeated rows, long texts and
-empty tables as its operator does; columns beyond those of ``documents`` are dropped.
+the last return the columns of ``documents``. A stage handles nulls, ties, repeated rows, long texts
+and empty tables as its operator does; columns beyond those of ``documents`` are dropped.
 """
 
 from __future__ import annotations
@@ -12,36 +12,46 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.mixing import mix_sources
 from txnrisk.llm.near_duplicates import Similarity, drop_near_duplicates
+from txnrisk.llm.packing import written_order
 from txnrisk.llm.quality_rules import apply_cutoffs, calibrate_cutoffs
-from txnrisk.llm.queries import SOURCE_WEIGHTS, document_statistics, piece_digests
+from txnrisk.llm.queries import PASSAGE_BYTES, SOURCE_WEIGHTS, piece_digests, training_sequences
 from txnrisk.llm.repeated_spans import kept_text, with_repeated_spans
-from txnrisk.llm.scratch import stored
+from txnrisk.llm.scratch import stored, write_table
 from txnrisk.llm.text import WORD
 from txnrisk.llm.text_statistics import quality_labels, with_statistics
 from txnrisk.sources.tables import read_table
-from txnrisk.sources.workspace import broadcast_if_small
+from txnrisk.sources.workspace import broadcast_if_small, new_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Short enough for any repeated passage of 50 words, and too long for a stock sentence.
-MIN_REPEATED_BYTES = 200
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
-    labels = read_table(spark, sf_dir, "labels")
-    labelled = docs.join(broadcast_if_small(quality_labels(labels)), "doc_id", "semi")
-    cutoffs = calibrate_cutoffs(document_statistics(labelled), labels)
-    return apply_cutoffs(with_statistics(docs), cutoffs).where("kept").select(*COLUMNS)
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A share that ties with its cutoff is rejected. Each text's statistics are computed once.
+    """
+    docs, labels = docs.select(*COLUMNS), read_table(spark, sf_dir, "labels")
+    ids = broadcast_if_small(quality_labels(labels).select("doc_id"))
+    labelled = stored(with_statistics(docs.join(ids, "doc_id", "semi")))
+    statistics = labelled.union(with_statistics(docs.join(ids, "doc_id", "anti")))
+    cutoffs = calibrate_cutoffs(labelled, labels)
+    return apply_cutoffs(statistics, cutoffs).where("kept").select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the lowest id."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the lowest id.
+
+    Where several rows tie for that id, a hash of their content picks the one that stays.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), Similarity(words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage, and drop the documents that this leaves without a word."""
-    marked = with_repeated_spans(docs.select(*COLUMNS), MIN_REPEATED_BYTES)
+    """Cut out every repeated passage, and drop the documents that this leaves without a word.
+
+    No occurrence is preferred, so there are no ties to break.
+    """
+    marked = with_repeated_spans(docs.select(*COLUMNS), PASSAGE_BYTES)
     was_cut = F.size("spans") > 0
     cut = marked.withColumn("text", kept_text()).where(~was_cut | F.col("text").rlike(WORD))
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
@@ -49,13 +59,25 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: up to three times, or not at all."""
+    """Give the documents in the order of the mix, each as often as it is taken: 0 to 3 times.
+
+    A document of which the mix takes exactly half is given whole.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, carry=COLUMNS).whole_documents()
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1,024 tokens, and say where each of its pieces lies."""
-    return piece_digests(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all rows as sequences of 1,024 ids, and say where the files have each of their pieces.
+
+    They go to ``output_dir``, which must be new, or else to a new folder in the shared one; the
+    column ``folder`` names it. It outlasts the application, and ``packing.read_sequences`` reads it
+    in the order in which ``docs`` was written. Sequences that tie in that order come by their id.
+    """
+    folder = output_dir or new_folder(spark, "sequences")
+    sequences = write_table(training_sequences(docs, written_order(docs)), folder)
+    return piece_digests(sequences).withColumn("folder", F.lit(folder))
 
 
 STAGES = [
@@ -67,9 +89,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and write the training sequences to ``output_dir``.
+
+    The result of each earlier stage is written to the shared folder as Parquet and read back.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filtering, (_, pack) = STAGES
+    for _, stage in filtering:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return pack(spark, docs, sf_dir, output_dir)
