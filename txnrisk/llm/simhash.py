@@ -32,6 +32,8 @@ from txnrisk.llm.text import lower_case_words, utf8
 BITS = 64
 _SLICE_BYTES = 1 << 20
 _BLOCK_ROWS = 64
+# A fingerprint becomes 64 rows, so tasks are sized by their number and not by their bytes.
+_NODES_PER_TASK = 1 << 15
 _VARIANT = ["wildcard", "value"]
 
 
@@ -158,7 +160,8 @@ class _Linker:
 
     def components(self, nodes: DataFrame) -> DataFrame:
         """Each fingerprint ``node`` that is not the smallest of its group, with that ``root``."""
-        keep, variants = self.scratch.keep, deletion_variants(nodes, self.max_distance)
+        dealt = nodes.repartition(nodes.count() // _NODES_PER_TASK + 1, "node")
+        keep, variants = self.scratch.keep, deletion_variants(dealt, self.max_distance)
         crowded = keep(variants.groupBy(*_VARIANT).count().where(F.col("count") > self.crowd))
         links = keep(spanning_stars(self.within_blocks(variants, crowded)))
         stars = connected_components(links, self.scratch)
