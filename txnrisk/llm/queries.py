@@ -15,7 +15,7 @@ from txnrisk.llm.language_model import score_texts
 from txnrisk.llm.mixing import mix_sources
 from txnrisk.llm.near_duplicates import Similarity, near_duplicate_groups
 from txnrisk.llm.packing import Limits, pack_examples, pieces_of
-from txnrisk.llm.repeated_spans import covered_bytes, kept_bytes, with_repeated_spans
+from txnrisk.llm.repeated_spans import covered_bytes, kept_bytes, kept_text, with_repeated_spans
 from txnrisk.llm.rule_ensemble import fit_rule_ensemble
 from txnrisk.llm.scratch import stored
 from txnrisk.llm.simhash import simhash_groups
@@ -146,19 +146,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 400 bytes that occur twice.
 
-    A repeated passage of 50 words is often shorter than that, so ``n_passage_bytes`` and
-    ``n_passages`` also say what a cut at ``PASSAGE_BYTES`` would remove.
+    A repeated passage of 50 words is often shorter than that. So ``n_passage_bytes`` and
+    ``n_passages`` say what a cut at ``PASSAGE_BYTES`` removes, and ``text`` is what that leaves.
     """
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    docs = with_repeated_spans(docs, PASSAGE_BYTES).withColumnRenamed("spans", "passages")
-    return with_repeated_spans(docs, min_bytes=400, within="passages").select(
+    return with_repeated_spans(docs, min_bytes=400, short_bytes=PASSAGE_BYTES).select(
         "doc_id",
         F.length(utf8()).cast("long").alias("n_bytes"),
         covered_bytes().alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(kept_bytes(), 256).alias("kept_sha256"),
-        covered_bytes("passages").alias("n_passage_bytes"),
-        F.size("passages").cast("long").alias("n_passages"),
+        covered_bytes("short_spans").alias("n_passage_bytes"),
+        F.size("short_spans").cast("long").alias("n_passages"),
+        kept_text("short_spans").alias("text"),
     )
 
 

@@ -24,7 +24,6 @@ from txnrisk.llm.batches import by_bytes, flat_bytes, run_edges, whole_groups
 from txnrisk.llm.scratch import Scratch, stored
 from txnrisk.llm.suffix_sort import repeated_ranges
 from txnrisk.llm.text import digest, let, utf8
-from txnrisk.sources.workspace import broadcast_if_small
 
 _SLICE_BYTES = 1 << 17
 _CHUNK_WINDOWS = 1 << 16
@@ -151,14 +150,11 @@ class _Search:
         return self.scratch.keep(_merged(spans))
 
 
-def _chunks(docs: DataFrame, window: int, within: str | None) -> DataFrame:
-    """Overlapping pieces of bounded length that hold each window of the searched runs once."""
-    whole = F.array(F.struct(F.lit(0).alias("first"), F.length(utf8()).alias("end")))
-    runs = F.filter(F.col(within) if within else whole, lambda run: run.end - run.first >= window)
-    texts = docs.select(utf8().alias("text"), runs.alias("runs")).where(F.size("runs") > 0)
+def _chunks(texts: DataFrame, window: int) -> DataFrame:
+    """Overlapping pieces of bounded length that hold each window of the texts' ``runs`` once."""
     owned = (
-        texts.withColumn("owner", digest(F.col("text")))
-        .selectExpr("owner", "text", "inline(runs)")
+        texts.selectExpr("key AS owner", "text", "inline(runs)")
+        .where(f"end - first >= {window}")
         .withColumn("start", F.expr(f"explode(sequence(first, end - {window}, {_CHUNK_WINDOWS}))"))
     )
     length = F.least(F.col("end") - F.col("start"), F.lit(_CHUNK_WINDOWS + window - 1))
@@ -169,33 +165,50 @@ def _chunks(docs: DataFrame, window: int, within: str | None) -> DataFrame:
     )
 
 
+def _spans_by_text(texts: DataFrame, window: int, crowd: int) -> DataFrame:
+    """Per ``key`` of the texts that have any, the ``spans`` of repeats within their ``runs``."""
+    if window < 2:
+        raise ValueError("A repeat must have at least 2 bytes")
+    long_anchor = max(window // 2, window - _LONG_ANCHOR_CHOICES + 1)
+    anchor_sizes = sorted({window // 2, long_anchor, window})
+    with Scratch(texts.sparkSession) as scratch:
+        runs = _Search(window, crowd, scratch).spans(_chunks(texts, window), anchor_sizes)
+        ordered = F.sort_array(F.collect_list(F.struct("first", "end")))
+        # This table grows with the corpus, so it is never broadcast.
+        return stored(runs.groupBy("key").agg(ordered.alias("spans"))).hint("merge")
+
+
 def with_repeated_spans(
-    docs: DataFrame, min_bytes: int = 400, crowd: int = 1000, within: str | None = None
+    docs: DataFrame, min_bytes: int = 400, crowd: int = 1000, short_bytes: int | None = None
 ) -> DataFrame:
     """Add ``spans``: the maximal runs of bytes that repeated strings of ``min_bytes`` cover.
 
     A run is a struct of ``first`` and ``end``, offsets in the UTF-8 bytes of ``text``. A string
     is repeated if it also starts anywhere else, in the same text or in another, overlapping or not.
     Every occurrence is covered, the first too. ``crowd`` is the most pieces that are sorted as one
-    group; it changes no result. Nor does ``within``, a column with the spans that the same rows
-    have at a smaller ``min_bytes``: every longer repeat lies in those, so only they are searched.
+    group; it changes no result. With ``short_bytes``, ``short_spans`` gives the same for that
+    smaller length. Every longer repeat lies within those, so only they are searched again.
 
     A null, empty or short text has no spans, and a long one is searched in overlapping chunks.
-    Repeated rows are copies of each other and are all returned. ``doc_id`` plays no part, a column
-    named ``spans`` is replaced, and an empty table stays empty.
+    Repeated rows are copies of each other and are all returned. ``doc_id`` plays no part, columns
+    with the added names are replaced, and an empty table stays empty.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2")
-    long_anchor = max(min_bytes // 2, min_bytes - _LONG_ANCHOR_CHOICES + 1)
-    anchor_sizes = sorted({min_bytes // 2, long_anchor, min_bytes})
-    with Scratch(docs.sparkSession) as scratch:
-        chunks = _chunks(docs, min_bytes, within)
-        runs = _Search(min_bytes, crowd, scratch).spans(chunks, anchor_sizes)
-        ordered = F.sort_array(F.collect_list(F.struct("first", "end")))
-        spans = stored(runs.groupBy("key").agg(ordered.alias("spans")))
-    rows = docs.drop("spans").select(F.struct("*").alias("row"), digest(utf8()).alias("key"))
-    marked = rows.join(broadcast_if_small(spans), "key", "left")
-    return marked.select("row.*", F.nvl("spans", F.array()).alias("spans"))
+    if short_bytes and short_bytes > min_bytes:
+        raise ValueError("short_bytes must not exceed min_bytes")
+    texts = docs.select(digest(utf8()).alias("key"), utf8().alias("text"))
+    whole = texts.selectExpr("*", "array((0 AS first, length(text) AS end)) AS runs")
+    if short_bytes:
+        short = _spans_by_text(whole, short_bytes, crowd)
+        repeating = texts.join(short.withColumnRenamed("spans", "runs"), "key")
+        spans = _spans_by_text(repeating, min_bytes, crowd)
+        both = short.withColumnRenamed("spans", "short_spans").join(spans, "key", "left")
+        found = stored(both).hint("merge")
+    else:
+        found = _spans_by_text(whole, min_bytes, crowd)
+    added = found.drop("key").columns
+    rows = docs.drop(*added).select(F.struct("*").alias("row"), digest(utf8()).alias("key"))
+    marked = rows.join(found, "key", "left")
+    return marked.select("row.*", *(F.nvl(name, F.array()).alias(name) for name in added))
 
 
 def covered_bytes(spans: str = "spans") -> Column:
@@ -203,12 +216,12 @@ def covered_bytes(spans: str = "spans") -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, run: total + run.end - run.first)
 
 
-def kept_parts() -> Column:
+def kept_parts(spans: str = "spans") -> Column:
     """The stretches of ``text`` between its ``spans``, as bytes."""
-    starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
+    starts = F.concat(F.array(F.lit(0)), F.col(spans)["end"])
 
     def cut(data: Column) -> Column:
-        ends = F.concat(F.col("spans.first"), F.array(F.length(data)))
+        ends = F.concat(F.col(spans)["first"], F.array(F.length(data)))
         return F.zip_with(starts, ends, lambda at, end: F.substring(data, at + 1, end - at))
 
     return let(utf8(), cut)
@@ -219,12 +232,12 @@ def kept_bytes() -> Column:
     return F.concat_ws("", kept_parts().cast("array<string>")).cast("binary")
 
 
-def kept_text() -> Column:
+def kept_text(spans: str = "spans") -> Column:
     """``text`` without its ``spans`` and without the characters that a span cuts through."""
     def whole_characters(part: Column) -> Column:
         raw = part.cast("string")
         mended = F.regexp_replace(F.make_valid_utf8(raw), r"\A\uFFFD{1,3}|\uFFFD\z", "")
         return F.when(F.is_valid_utf8(raw), raw).otherwise(mended)
 
-    remaining = F.concat_ws("", F.transform(kept_parts(), whole_characters))
-    return F.when(F.size("spans") == 0, F.col("text")).otherwise(remaining)
+    remaining = F.concat_ws("", F.transform(kept_parts(spans), whole_characters))
+    return F.when(F.size(spans) == 0, F.col("text")).otherwise(remaining)
