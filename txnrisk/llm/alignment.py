@@ -29,7 +29,7 @@ from txnrisk.llm.scratch import Scratch, stored
 from txnrisk.llm.spelling import spelling_encoder
 from txnrisk.llm.text import utf8
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _ID_BITS = 21
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _TEXT_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
@@ -74,8 +74,8 @@ class _Aligned(NamedTuple):
         keys |= self.b.ids[self.links.b]
         keys.sort()
         edges = run_edges(keys)[: len(keys) + 1]
-        keys = keys[edges[:-1]]
-        return keys & (1 << 2 * _ID_BITS) - 1, np.diff(edges), np.diff(np.searchsorted(keys, texts))
+        keys, links = keys[edges[:-1]], np.diff(edges).astype(np.int32)
+        return keys & (1 << 2 * _ID_BITS) - 1, links, np.diff(np.searchsorted(keys, texts))
 
 
 class _Aligner:
@@ -191,39 +191,46 @@ def _decompressed(data: bytes) -> np.ndarray:
     return np.stack(list(planes.reshape(4, -1)), axis=1).view("<u4").ravel().astype(np.int64)
 
 
-def _block_rows(aligner: _Aligner, block: pa.RecordBatch, first_key: int) -> pa.RecordBatch:
-    """A row per text. The first also has the block's ``pairs``, ``documents`` and ``payload``."""
-    slices = map(aligner.describe, by_bytes([block], _SLICE_BYTES))
-    rows, *columns = zip(*((rows, *aligned.id_pairs()) for rows, aligned in slices))
-    pairs, links, pairs_per_text = map(np.concatenate, columns)
+def _summary(id_pairs: list[tuple]) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """A block's distinct pairs, their numbers of texts, and each text's links among them."""
+    pairs, links, pairs_per_text = map(np.concatenate, zip(*id_pairs))
     coded = pa.array(pairs).dictionary_encode()
     distinct, rank = np.unique(coded.dictionary, return_inverse=True)
-    places = rank[coded.indices.to_numpy()]
+    places = rank.astype(np.int32)[coded.indices.to_numpy()]
     # A text's places ascend, so their gaps are small. They wrap around where the next text begins.
-    gaps = np.diff(places, prepend=0) % max(len(distinct), 1)
-    payload = _compressed(np.concatenate([[block.num_rows], pairs_per_text, gaps, links]))
-
-    in_first_row = np.minimum(np.arange(block.num_rows + 1), 1)
-    return _extended(
-        pa.concat_batches(rows),
-        row_key=first_key + np.arange(block.num_rows),
-        pairs=pa.ListArray.from_arrays(in_first_row * len(distinct), distinct),
-        documents=pa.ListArray.from_arrays(in_first_row * len(distinct), np.bincount(places)),
-        payload=binary_column(np.frombuffer(payload, np.uint8), in_first_row * len(payload)),
-    )
+    gaps = np.diff(places, prepend=np.int32(0)) % max(len(distinct), 1)
+    numbers = np.concatenate([[len(pairs_per_text)], pairs_per_text, gaps, links], dtype=np.int32)
+    return distinct, np.bincount(places), _compressed(numbers)
+
+
+def _block_rows(aligner: _Aligner, block: pa.RecordBatch, first: int) -> Iterator[pa.RecordBatch]:
+    """A row per text. The last also has the block's ``pairs``, ``documents`` and ``payload``."""
+    id_pairs, end, nothing = [], first + block.num_rows, np.empty(0, np.int64)
+    for rows, aligned in map(aligner.describe, by_bytes([block], _SLICE_BYTES)):
+        id_pairs.append(aligned.id_pairs())
+        row_keys, first = first + np.arange(rows.num_rows), first + rows.num_rows
+        pairs, documents, payload = _summary(id_pairs) if first == end else (nothing, nothing, b"")
+        in_last_row = np.arange(rows.num_rows + 1) // rows.num_rows
+        yield _extended(
+            rows,
+            row_key=row_keys,
+            pairs=pa.ListArray.from_arrays(in_last_row * len(pairs), pairs),
+            documents=pa.ListArray.from_arrays(in_last_row * len(pairs), documents),
+            payload=binary_column(np.frombuffer(payload, np.uint8), in_last_row * len(payload)),
+        )
 
 
 def _sum_over_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text of each block ``n_best`` and ``count_sum``, from the ``counts`` of its pairs."""
     for batch in batches:
-        for first_key, payload, counts in zip(batch["row_key"], batch["payload"], batch["counts"]):
+        for last_key, payload, counts in zip(batch["row_key"], batch["payload"], batch["counts"]):
             numbers = _decompressed(payload.as_py())
             edges = offsets_of(numbers[1 : numbers[0] + 1])
             gaps, links = numbers[numbers[0] + 1 :].reshape(2, -1)
             pairs, documents, is_best = map(np.array, counts.values.flatten())
             places = np.argsort(pairs)[np.cumsum(gaps) % len(pairs)]
             yield pa.record_batch({
-                "row_key": first_key.as_py() + np.arange(numbers[0]),
+                "row_key": last_key.as_py() + np.arange(1 - numbers[0], 1),
                 "n_best": np.diff(offsets_of(is_best[places] * links)[edges]),
                 "count_sum": np.diff(offsets_of(documents[places] * links)[edges]),
             })
@@ -261,7 +268,7 @@ def link_statistics(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_key = TaskContext.get().partitionId() << 32
         for block in by_bytes(batches, block_bytes):
-            yield _block_rows(aligner(), block, next_key)
+            yield from _block_rows(aligner(), block, next_key)
             next_key += block.num_rows
 
     schema = "row_key long, pairs array<long>, documents array<long>, payload binary"

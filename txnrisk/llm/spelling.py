@@ -15,6 +15,8 @@ from txnrisk.llm.tokenizing import Encoder, WordEncoder
 # Appended to a SentencePiece model, this sets normalizer_spec.add_dummy_prefix to false.
 _WITHOUT_ADDED_SPACE = b"\x1a\x02\x18\x00"
 _PIECE_SPACE = "▁"
+# Two of these encoders share a worker's memory.
+_CACHED_WORDS = 300_000
 
 
 def _byte_level_alphabet() -> dict[str, int]:
@@ -28,7 +30,7 @@ class ByteLevelEncoder(Encoder):
     """A byte-level file of the ``tokenizers`` library, with the ``spellings`` of its ids."""
 
     def __init__(self, definition: bytes):
-        super().__init__(definition.decode())
+        super().__init__(definition.decode(), _CACHED_WORDS)
         alphabet, vocabulary = _byte_level_alphabet(), self._tokenizer.get_vocab()
         spellings = [b""] * (max(vocabulary.values()) + 1)
         for entry, token in vocabulary.items():
@@ -55,7 +57,7 @@ class PieceEncoder(WordEncoder):
         parts = np.ones((256, 256), bool)
         parts[data[inside - 1], data[inside]] = parts[:, 0x80:0xC0] = False
         self._parts_bytes = parts.ravel()
-        super().__init__(by_word=True)
+        super().__init__(by_word=True, cached_words=_CACHED_WORDS)
 
     def _spelling(self, token: int) -> bytes:
         piece = self._model.id_to_piece(token)

@@ -61,8 +61,9 @@ def _byte_level_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordEncoder(ABC):
     """Encodes each distinct word once, if a probe shows that this gives the ids of whole texts."""
 
-    def __init__(self, by_word: bool):
+    def __init__(self, by_word: bool, cached_words: int):
         self._known: dict[bytes, bytes] = {}
+        self._capacity = cached_words
         self._by_word = False
         whole = self._ids_of([_PROBE])
         self._by_word = by_word
@@ -84,7 +85,7 @@ class WordEncoder(ABC):
             some = new[first : first + _WORDS_PER_CALL]
             for index, ids in zip(some, self._ids_of([words[index] for index in some])):
                 found[index] = ids
-                if len(self._known) < _CACHED_WORDS and len(words[index]) <= _CACHED_WORD_BYTES:
+                if len(self._known) < self._capacity and len(words[index]) <= _CACHED_WORD_BYTES:
                     self._known[words[index]] = ids
         return pa.array(found, pa.large_binary())
 
@@ -105,13 +106,13 @@ class Encoder(WordEncoder):
     encoded as U+FFFD.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = _CACHED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        super().__init__(by_word="ByteLevel" in repr(self._tokenizer.pre_tokenizer))
+        super().__init__("ByteLevel" in repr(self._tokenizer.pre_tokenizer), cached_words)
 
     def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return _byte_level_edges(data, offsets)
