@@ -103,19 +103,27 @@ def _rare_shingle_entries(sets: DataFrame, percent: int, scratch: Scratch) -> Da
     a bucket only if it has enough ``remaining`` ones for a link with the smallest set there.
     ``met_in`` is its next rarer shingle: two sets that share that one are compared elsewhere.
     """
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["shingles"])
-            shingles = pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
-            yield batch.set_column(2, "shingles", shingles)
+            shingles = data.view(np.int64)
+            order = np.argsort(shingles)
+            edges = run_edges(shingles[order])
+            owners = np.repeat(np.arange(batch.num_rows), np.diff(offsets) // 8)[order]
+            holders = batch.select(["node", "n_shingles"]).take(owners).to_struct_array()
+            yield pa.record_batch({
+                "bucket": shingles[order[edges[:-1]]],
+                "holders": pa.ListArray.from_arrays(edges, holders),
+            })
 
-    arrays = sets.select("node", "n_shingles", "shingles").mapInArrow(
-        unpack, "node long, n_shingles long, shingles array<long>"
+    # A batch names each shingle once, so a template's shingles are no hot keys in the join.
+    postings = sets.select("node", "n_shingles", "shingles").mapInArrow(
+        invert, "bucket long, holders array<struct<node long, n_shingles long>>"
     )
-    shingles = arrays.selectExpr("node", "n_shingles", "explode(shingles) AS bucket")
-    counts = scratch.keep(shingles.groupBy("bucket").count().where("count > 1"))
+    totals = postings.groupBy("bucket").agg(F.sum(F.size("holders")).alias("count"))
+    counted = postings.join(scratch.keep(totals.where("count > 1")), "bucket")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    ranked = shingles.join(counts, "bucket").withColumns({
+    ranked = counted.select("bucket", "count", F.inline("holders")).withColumns({
         "remaining": F.row_number().over(commonest_first).cast("long"),
         "met_in": F.lead("bucket").over(commonest_first),
     })
@@ -186,16 +194,23 @@ def _unsettled_members(members: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _uncrowded(
-    unsettled: DataFrame, sets: DataFrame, percent: int, tile_rows: int, scratch: Scratch
-) -> DataFrame | None:
-    """The members, with those of crowded buckets in new ones; ``None`` if none is crowded."""
+    unsettled: DataFrame,
+    stars: DataFrame,
+    sets: DataFrame,
+    percent: int,
+    tile_rows: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The unsettled members, with those of crowded buckets in the buckets of rare shingles."""
     is_crowded = F.col("outsiders") > tile_rows
     crowded = unsettled.where(is_crowded).select("node")
     if crowded.isEmpty():
-        return None
-    entries = _rare_shingle_entries(sets.join(crowded.distinct(), "node", "semi"), percent, scratch)
-    regrouped = _shared_buckets(entries)
-    return scratch.keep(regrouped.union(unsettled.where(~is_crowded).select(regrouped.columns)))
+        return unsettled
+    # These sets may be scattered thinly, and are gathered so that each batch holds many.
+    gathered = sets.join(crowded.distinct(), "node", "semi").hint("rebalance")
+    entries = scratch.keep(_rare_shingle_entries(gathered, percent, scratch))
+    regrouped = _unsettled_members(scratch.keep(_shared_buckets(entries)), stars)
+    return scratch.keep(regrouped).unionByName(unsettled.where(~is_crowded))
 
 
 def _tiles_across_components(unsettled: DataFrame, tile_rows: int) -> DataFrame:
@@ -280,8 +295,7 @@ def _link(
     links, _, _ = sweep(_tiles_within_blocks(members, tile_rows), every_pair=False)
     stars = connected_components(links, scratch)
     unsettled = scratch.keep(_unsettled_members(members, stars))
-    if (regrouped := _uncrowded(unsettled, sets, percent, tile_rows, scratch)) is not None:
-        members, unsettled = regrouped, scratch.keep(_unsettled_members(regrouped, stars))
+    unsettled = _uncrowded(unsettled, stars, sets, percent, tile_rows, scratch)
     for every_pair in (False, True):
         if unsettled.isEmpty():
             break
@@ -290,7 +304,8 @@ def _link(
             stars = connected_components(stars.unionByName(links), scratch)
         if every_pair or not refuted:
             break
-        unsettled = scratch.keep(_unsettled_members(members, stars))
+        if linked:
+            unsettled = scratch.keep(_unsettled_members(unsettled.select(members.columns), stars))
     return stars
 
 
