@@ -304,8 +304,9 @@ def _link(
             stars = connected_components(stars.unionByName(links), scratch)
         if every_pair or not refuted:
             break
-        if linked:
-            unsettled = scratch.keep(_unsettled_members(unsettled.select(members.columns), stars))
+        # Components only merge, so the same tiles still cover every pair that is left.
+        relabelled = unsettled.join(stars, "node", "left")
+        unsettled = relabelled.withColumn("component", F.nvl("root", "node")).drop("root")
     return stars
 
 
