@@ -15,7 +15,7 @@ from tests.helpers import assert_same_table, rows_of
 from txnrisk.columns import COMPONENTS, FEATURES, RAW_COLUMNS
 from txnrisk.models import baselines, inspection, promotion, validation
 from txnrisk.models.classifier import ForestSettings, FraudModel, train_forest, training_set
-from txnrisk.models.fitting import partitions_for
+from txnrisk.models.fitting import partitions_for, side_by_side
 from txnrisk.models.promotion import ModelStore
 from txnrisk.operators import splitting, updates
 from txnrisk.operators.features import FeatureOptions, prepare, usable_rows
@@ -30,6 +30,7 @@ from txnrisk.plans.training.model_job import (
     run_model_job,
     run_uploads_to_dashboard,
 )
+from txnrisk.session import temporary_settings
 from txnrisk.sources.exports import METRICS, PREDICTIONS, CsvExport
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.versions import OutputFolder
@@ -95,6 +96,20 @@ def test_training_partitions_are_neither_tiny_nor_huge(rows):
     assert min(rows, 2_000) <= rows / partitions_for(rows) <= 2_000_000
 
 
+def test_training_generates_compilable_methods_and_restores_the_setting(spark, usable):
+    key = "spark.sql.codegen.hugeMethodLimit"
+
+    def limit_in_force(rows):
+        with training_set(rows):
+            return spark.conf.get(key)
+
+    assert limit_in_force(usable) == "8000"
+    assert side_by_side(spark, limit_in_force, [usable.limit(5), usable]) == ["8000", "8000"]
+    assert spark.conf.get(key, None) is None
+    with temporary_settings(spark, {key: "4000"}):
+        assert limit_in_force(usable) == "4000"
+
+
 def test_the_default_forest_has_its_stated_shape(usable):
     fitted = train_forest(usable)
     assert fitted.features == FEATURES
