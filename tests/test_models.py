@@ -395,6 +395,39 @@ def test_both_importances_find_the_telling_features(spark, model, held_out):
     assert len(shuffled) == 32 and shuffled.brier_rise["is_weekend_approx"] == 0
 
 
+def test_shuffling_applies_the_whole_forest_once_per_row(model, held_out, monkeypatch):
+    score_scaled, scored = FraudModel.score_scaled, []
+
+    def counting(self, rows, *args):
+        scored.append(rows.count())
+        return score_scaled(self, rows, *args)
+
+    monkeypatch.setattr(FraudModel, "score_scaled", counting)
+    inspection.permutation_importance(model, held_out)
+    assert scored == [held_out.count()]
+
+
+@pytest.mark.parametrize("kind", ["forest", "roots_only", "two_rows", "boosted"])
+def test_the_rise_is_that_of_scoring_the_swapped_rows_afresh(spark, usable, model, kind):
+    # Shuffling two rows can only exchange their values.
+    pair = usable.where("class = 0").limit(1).union(usable.where("class = 1").limit(1)).toPandas()
+    held_out = spark.createDataFrame(pair)
+    if kind == "roots_only":
+        model = train_forest(usable, ForestSettings(3, 0))
+    elif kind == "two_rows":
+        model = train_forest(held_out, ForestSettings(30, 2))
+    elif kind == "boosted":
+        with training_set(usable) as training:
+            model = training.fit_boosted_trees(trees=3)
+
+    variants = [pair.assign(**{name: pair[name][::-1].values}, swap=name) for name in FEATURES]
+    scored = model.score(spark.createDataFrame(pd.concat([pair.assign(swap=""), *variants])))
+    brier = dict(scored.groupBy("swap").agg(F.expr("avg(pow(fraud_score - class, 2))")).collect())
+    found = inspection.permutation_importance(model, held_out).select("feature", "brier_rise")
+    expected = {name: brier[name] - brier[""] for name in FEATURES}
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-14)
+
+
 def walk_the_trees(model, scaled):
     """Each feature's mean change of the fraud share along the row's paths, node by node."""
     moved = dict.fromkeys(model.features, 0.0)

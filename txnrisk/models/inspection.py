@@ -7,6 +7,7 @@ from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,15 +58,11 @@ def permutation_importance(model: FraudModel, held_out: DataFrame, seed: int = S
     paired = model.score_scaled(spread, F.col("own"), "base_score").withColumn(
         "other", F.coalesce(F.lead("own").over(in_turn), F.first("own").over(in_turn))
     )
-    swapped = ", ".join(
-        f"if(feature_no = {index + 1}, other, own)[{index}]" for index in range(len(features))
-    )
-    variants = paired.selectExpr("*", f"explode(sequence(1, {len(features)})) AS feature_no")
 
     base_error = F.pow(F.col("base_score") - F.col(LABEL), 2)
     error = F.pow(F.col("fraud_score") - F.col(LABEL), 2)
     losses = sorted(
-        model.score_scaled(variants, F.expr(f"array({swapped})"))
+        _swapped_scores(model, paired)
         .groupBy("feature_no")
         .agg(F.avg(base_error).alias("base"), F.avg(error - base_error).alias("rise"))
         .collect()
@@ -75,15 +72,78 @@ def permutation_importance(model: FraudModel, held_out: DataFrame, seed: int = S
     return small_table(spark, report, "feature string, base_brier double, brier_rise double")
 
 
-def _leaf_contributions(spark: SparkSession, model: FraudModel) -> DataFrame:
-    """Per ``tree`` and ``leaf``: how far each feature's splits on the way moved the fraud share.
+def _swapped_scores(model: FraudModel, paired: DataFrame) -> DataFrame:
+    """Per row and ``feature_no``: the ``fraud_score`` with that feature taken from ``other``."""
+    width = len(model.features)
+    if not isinstance(model.classifier, RandomForestClassificationModel):
+        swapped = ", ".join(f"if(feature_no = {at + 1}, other, own)[{at}]" for at in range(width))
+        variants = paired.selectExpr("*", f"explode(sequence(1, {width})) AS feature_no")
+        return model.score_scaled(variants, F.expr(f"array({swapped})"))
+
+    table = _forest_nodes(paired.sparkSession, model)
+    nodes = {name: table[name].to_numpy() for name in table.column_names}
+
+    @F.arrow_udf("array<double>")
+    def shifts(own: pa.Array, other: pa.Array) -> pa.Array:
+        matrices = (values.flatten().to_numpy().reshape(-1, width) for values in (own, other))
+        found = _score_shifts(nodes, *matrices).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(found) + 1, width, dtype=np.int32), found)
+
+    shifted = paired.select(
+        LABEL, "base_score", F.posexplode(shifts("own", "other")).alias("position", "shift")
+    )
+    return shifted.selectExpr(
+        LABEL, "base_score", "position + 1 AS feature_no", "base_score + shift AS fraud_score"
+    )
+
+
+def _score_shifts(nodes: dict[str, np.ndarray], own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How far each row's score moves when one feature at a time takes its value in ``other``.
+
+    A swap changes a tree's vote only if a split on the row's path then sends it the other way. So
+    each tree is walked once per row, and again only from the first such split of each feature.
+    """
+    feature, threshold, share = nodes["feature"], nodes["threshold"], nodes["share"]
+    first = np.arange(len(share)) - nodes["id"]
+    children = np.column_stack([first + nodes["leftChild"], first + nodes["rightChild"]]).ravel()
+    splits = nodes["leftChild"] >= 0
+    # A tree that drew no rows has no vote.
+    roots = np.flatnonzero((nodes["id"] == 0) & (nodes["weight"] > 0))
+    rows, width = own.shape
+    shifts, own, other = np.zeros(own.shape), own.ravel(), other.ravel()
+
+    for root in roots if rows else ():
+        # A walk has the first cell of its row and the cell that it swaps, or -1 for the row itself.
+        node, start, swap = np.full(rows, root), np.arange(rows) * width, np.full(rows, -1)
+        branched, vote, ends = np.zeros(len(own), bool), np.empty(rows), []
+        while len(node):
+            if not (goes_on := splits[node]).all():
+                ends.append((start[~goes_on] // width, swap[~goes_on], share[node[~goes_on]]))
+                node, start, swap = node[goes_on], start[goes_on], swap[goes_on]
+            cell, limit = start + feature[node], threshold[node]
+            right, other_right = own[cell] > limit, other[cell] > limit
+            turns = right != other_right
+            new = np.flatnonzero(turns & (swap < 0) & ~branched[cell])
+            branched[cell[new]] = True
+            side = 2 * node + (right ^ (turns & (cell == swap)))
+            node = children[np.concatenate([side, side[new] ^ 1])]
+            start, swap = np.concatenate([start, start[new]]), np.concatenate([swap, cell[new]])
+        row, swap, reached = map(np.concatenate, zip(*ends))
+        swapped = swap >= 0
+        vote[row[~swapped]] = reached[~swapped]
+        shifts.ravel()[swap[swapped]] += reached[swapped] - vote[row[swapped]]
+    return shifts / max(len(roots), 1)
+
+
+def _forest_nodes(spark: SparkSession, model: FraudModel) -> pa.Table:
+    """The nodes of all trees, in the order of ``tree`` and ``id``.
 
     The table's size is set by the forest's settings, not by the data.
     """
     folder = new_folder(spark, "forest")
     model.classifier.write().session(spark).save(folder)
     files.discard_on_exit(spark, folder)
-    nodes = (
+    return (
         spark.read.parquet(files.join(folder, "data"))
         .selectExpr("treeID AS tree", "nodeData.*")
         .selectExpr(
@@ -93,11 +153,18 @@ def _leaf_contributions(spark: SparkSession, model: FraudModel) -> DataFrame:
             "split.featureIndex AS feature",
             "leftChild",
             "rightChild",
+            "nvl(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "impurityStats[0] + impurityStats[1] AS weight",
         )
         .toArrow()
         .sort_by([("tree", "ascending"), ("id", "ascending")])
     )
 
+
+def _leaf_contributions(spark: SparkSession, model: FraudModel) -> DataFrame:
+    """Per ``tree`` and ``leaf``: how far each feature's splits on the way moved the fraud share."""
+    nodes = _forest_nodes(spark, model).drop_columns(["threshold", "weight"])
+
     # Ids count a tree's nodes from the root, depth first; leaves are numbered in the same order.
     trees, leaves, contributions = [], [], []
     parents = {}
