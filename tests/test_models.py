@@ -516,6 +516,19 @@ def test_a_backtest_redoes_the_weeks_that_new_classes_affect(spark, usable, tmp_
     assert [len(output.versions()) for output in outputs] == [1, 2, 2]
 
 
+def test_a_backtest_prepares_each_row_once(spark, usable, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = usable.mapInArrow(counted, usable.schema)
+    validation.backtest_weeks(rows, str(tmp_path), ForestSettings(2, 2))
+    assert reads.value == usable.count()
+
+
 def test_a_week_without_earlier_rows_scores_zero(usable, tmp_path):
     last_days = usable.where(F.col("time_seconds") >= 21 * made_up.DAY)
     scores = validation.backtest_weeks(last_days, str(tmp_path), SMALL)
