@@ -8,6 +8,7 @@ import sys
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -67,6 +68,20 @@ def model(usable):
     return train_forest(splitting.sides(usable, splitting.keyed_side())[0], ForestSettings(30, 6))
 
 
+@pytest.fixture
+def scoring_limits(spark, monkeypatch):
+    """The limit on generated methods in each Parquet write of scores; the first computes them."""
+    limits, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **kwargs):
+        if any(name.endswith("_score") for name in writer._df.columns):
+            limits.append(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return limits
+
+
 def test_the_model_job_detects_fraud_and_exports_what_it_scored(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
     scores = jobs.fraud_model_job(spark, data_dir, str(tmp_path))
@@ -110,6 +125,30 @@ def test_training_generates_compilable_methods_and_restores_the_setting(spark, u
         assert limit_in_force(usable) == "4000"
 
 
+def test_training_prepares_each_row_once(spark, usable):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    train_forest(usable.mapInArrow(counted, usable.schema), ForestSettings(2, 2))
+    assert reads.value == usable.count()
+
+
+def test_training_holds_one_copy_of_the_rows_and_none_in_memory(spark, usable):
+    def cached_since(earlier):
+        held = spark.sparkContext._jsc.getPersistentRDDs()
+        return [held[key].getStorageLevel() for key in held if key not in earlier]
+
+    earlier = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with training_set(usable):
+        levels = [(level.useDisk(), level.useMemory()) for level in cached_since(earlier)]
+    assert levels == [(True, False)]
+    assert not cached_since(earlier)
+
+
 def test_the_default_forest_has_its_stated_shape(usable):
     fitted = train_forest(usable)
     assert fitted.features == FEATURES
@@ -565,6 +604,11 @@ def test_new_payments_count_only_once_verdicts_have_had_time(spark, tmp_path):
     assert classes(as_of=made_up.instant(16 * day)) == [(1, None), (2, 1), (3, 0), (4, 1), (5, 0)]
 
 
+def test_models_are_compared_in_compilable_methods(model, held_out, scoring_limits):
+    promotion.compare_models(model, model, held_out)
+    assert scoring_limits[0] == "8000"
+
+
 def test_only_a_better_model_is_put_in_use(spark, dirty_dir, usable, tmp_path):
     store = ModelStore(spark, str(tmp_path / "models"))
     store.publish(train_forest(usable.withColumn("class", F.col("txn_id") % 2), SMALL))
