@@ -111,6 +111,11 @@ def test_training_partitions_are_neither_tiny_nor_huge(rows):
     assert min(rows, 2_000) <= rows / partitions_for(rows) <= 2_000_000
 
 
+def test_the_model_job_scores_in_compilable_methods(spark, dirty_dir, tmp_path, scoring_limits):
+    run_small_job(spark, transactions(spark, str(dirty_dir)), tmp_path)
+    assert scoring_limits[0] == "8000"
+
+
 def test_training_generates_compilable_methods_and_restores_the_setting(spark, usable):
     key = "spark.sql.codegen.hugeMethodLimit"
 

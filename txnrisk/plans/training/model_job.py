@@ -26,6 +26,7 @@ from txnrisk.operators.features import (
 )
 from txnrisk.plans.ingest.uploads import crawl_folder
 from txnrisk.plans.reporting.outputs import refresh_dashboard
+from txnrisk.session import compilable_methods
 from txnrisk.sources import files
 from txnrisk.sources.addresses import FixedAddresses
 from txnrisk.sources.exports import METRICS, PREDICTIONS
@@ -234,7 +235,8 @@ def _train_and_publish(
     exports = predictions, metrics = settings.predictions_folder, settings.metrics_folder
     with output.publish() as version, addresses.replacing(exports) as staging:
         # Both exports derive from the stored scores, so the forest is applied only once.
-        version.write("scores", scores)
+        with compilable_methods(spark):
+            version.write("scores", scores)
         stored = version.read("scores")
         PREDICTIONS.write(stored, files.join(staging, predictions), settings.single_file)
         METRICS.write(metrics_table(stored), files.join(staging, metrics))
