@@ -424,6 +424,11 @@ def test_forest_and_boosted_trees_are_judged_side_by_side(spark, data_root, tmp_
     assert detected.boosted == ((rows.boosted_score > 0.5) & (rows["class"] == 1)).sum()
 
 
+def test_both_challengers_score_in_compilable_methods(spark, dirty_dir, scoring_limits):
+    jobs.forest_versus_boosted_trees(spark, str(dirty_dir))
+    assert scoring_limits[0] == "8000"
+
+
 def test_both_importances_find_the_telling_features(spark, model, held_out):
     impurity = inspection.impurity_importance(spark, model).toPandas().set_index("feature")
     assert set(impurity.index[impurity.importance_rank <= 3]) == TELLING

@@ -32,6 +32,7 @@ from txnrisk.plans.training.model_job import (
     run_model_job,
     run_uploads_to_dashboard,
 )
+from txnrisk.session import compilable_methods
 from txnrisk.sources import files
 from txnrisk.sources.exports import METRICS
 from txnrisk.sources.tables import read_table
@@ -115,9 +116,11 @@ def forest_versus_boosted_trees(
     both = boosted.add_score(with_forest, "boosted_score")
     flags = {name: prediction_of(f"{name}_score") for name in ("forest", "boosted")}
     disagree = (flags["forest"] != flags["boosted"]).alias("disagree")
+    compared = both.select(KEY, LABEL, "forest_score", "boosted_score", disagree)
 
     with OutputFolder(spark, output_folder(spark, output_dir, "challenger")).publish() as version:
-        version.write("scores", both.select(KEY, LABEL, "forest_score", "boosted_score", disagree))
+        with compilable_methods(spark):
+            version.write("scores", compared)
         scores = version.read("scores")
         by_model = scores.withColumns(flags).unpivot(LABEL, list(flags), "model", "prediction")
         long_form = metrics_table(by_model, by=["model"])
