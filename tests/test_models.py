@@ -23,7 +23,7 @@ from txnrisk.operators.features import FeatureOptions, prepare, usable_rows
 from txnrisk.plans.ingest import jobs as ingest
 from txnrisk.plans.inputs import repaired_transactions, transactions, usable_transactions
 from txnrisk.plans.streams import jobs as stream_jobs
-from txnrisk.plans.training import jobs
+from txnrisk.plans.training import jobs, model_job
 from txnrisk.plans.training.model_job import (
     JobSettings,
     UnusableInputError,
@@ -116,6 +116,23 @@ def test_the_model_job_scores_in_compilable_methods(spark, dirty_dir, tmp_path,
     assert scoring_limits[0] == "8000"
 
 
+def test_the_model_job_splits_rows_before_it_repairs_them(spark, dirty_dir, tmp_path, monkeypatch):
+    sides, plans = splitting.sides(transactions(spark, str(dirty_dir)), splitting.keyed_side()), []
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(model_job, "spread_for_scoring", recorded)
+    monkeypatch.setattr(model_job, "train_forest", lambda df, *a: train_forest(recorded(df), *a))
+    version = run_small_job(spark, transactions(spark, str(dirty_dir)), tmp_path)
+
+    filters = [line for plan in plans for line in plan.splitlines() if " Filter " in line]
+    assert [line.index("md5") < line.index("RLIKE") for line in filters] == [True, True]
+    counts = dict(version.read("row_counts").select("kind", "txns").collect())
+    assert [counts["training"], counts["test"]] == [usable_rows(prepare(s)).count() for s in sides]
+
+
 def test_training_generates_compilable_methods_and_restores_the_setting(spark, usable):
     key = "spark.sql.codegen.hugeMethodLimit"
 

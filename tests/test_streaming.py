@@ -7,11 +7,12 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.helpers import assert_same_table, rows_of
 from txnrisk.models.classifier import ForestSettings, train_forest
-from txnrisk.operators import velocity
+from txnrisk.operators import cleaning, velocity
 from txnrisk.operators.features import prepare
 from txnrisk.plans.inputs import model_runs, usable_transactions
 from txnrisk.plans.streams import jobs
@@ -75,6 +76,26 @@ def test_feature_rows_survive_stops(spark, dirty_dir, tmp_path):
     assert quarantine.count() > 20 and quarantine.where("size(bad_columns) = 0").isEmpty()
 
 
+def test_faults_are_listed_only_for_rejected_messages(spark, dirty_dir, tmp_path, monkeypatch):
+    faulty_columns = cleaning.faulty_columns
+
+    def never_empty(*args):
+        faults = faulty_columns(*args)
+        return F.when(F.size(faults) > 0, faults).otherwise(F.raise_error("Listed in vain"))
+
+    monkeypatch.setattr(cleaning, "faulty_columns", never_empty)
+    model = train_forest(usable_transactions(spark, str(dirty_dir)), ForestSettings(2, 2))
+    deliver(tmp_path / "feed", pq.read_table(dirty_dir / "txn_feed.parquet"), 0)
+    stream = inputs.watch_parquet(spark, str(tmp_path / "feed"), inputs.FEED_SCHEMA)
+    table = AppendTable(spark, str(tmp_path / "table"))
+    table.start(feed.scores(stream, model), SCHEDULE).awaitTermination()
+
+    messages = read_table(spark, str(dirty_dir), "txn_feed").distinct()
+    judged = messages.withColumn("bad_columns", faulty_columns(messages))
+    assert_same_table(feed.quarantined(table.read()), judged.where("size(bad_columns) > 0"))
+    assert feed.accepted(table.read()).count() == judged.where("size(bad_columns) = 0").count() > 0
+
+
 def test_waiting_messages_and_verdicts_survive_stops(spark, dirty_dir, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"))
     run_with_stops(

@@ -221,7 +221,8 @@ def _train_and_publish(
     output, addresses = OutputFolder(spark, output_dir), FixedAddresses(spark, output_dir)
     if settings.split_key:
         side = splitting.keyed_side(settings.split_key)
-    training, test = splitting.sides(usable_rows(prepared), side)
+    # Each side scans the whole table. Splitting first spares it repairing the other side's rows.
+    training, test = map(usable_rows, splitting.sides(prepared, side))
     model, training_rows = _train(training, settings)
     if not training_rows and test.isEmpty():
         _refuse_unusable(prepared, output)

@@ -41,14 +41,14 @@ def _once(messages: DataFrame, horizon: str | None) -> DataFrame:
 def _triage(feed: DataFrame, options: FeatureOptions, horizon: str | None) -> DataFrame:
     """Each message once, prepared, with its ``status`` and, if it can't be scored, its original."""
     scorable = is_scorable(feature_columns(prepare(feed, options)))
-    originals = _once(feed, horizon).withColumns(
-        {"message": F.struct(*feed.columns), "bad_columns": cleaning.faulty_columns(feed)}
-    )
+    originals = _once(feed, horizon).withColumn("message", F.struct(*feed.columns))
     rejected = F.col("status") == QUARANTINED
+    # Listing the faults repairs a message once more, so only the rejected ones go through it.
+    details = {"message": F.col("message"), "bad_columns": cleaning.faulty_columns(feed, "message")}
     return (
         prepare(originals, options)
         .withColumn("status", F.when(scorable, ACCEPTED).otherwise(QUARANTINED))
-        .withColumns({name: F.when(rejected, F.col(name)) for name in ("message", "bad_columns")})
+        .withColumns({name: F.when(rejected, detail) for name, detail in details.items()})
     )
 
 
