@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from tests import made_up
 from txnrisk.session import build_session
@@ -46,6 +47,16 @@ def many_partitions(spark):
     spark.conf.unset(key)
 
 
+@pytest.fixture
+def batch_scoring_only(monkeypatch):
+    """Fail if a forest is applied one row at a time."""
+
+    def refuse(*args):
+        raise AssertionError("The forest was applied row by row")
+
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", refuse)
+
+
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory) -> Path:
     """A data folder of small tables with every kind of dirt."""

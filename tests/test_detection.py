@@ -86,6 +86,11 @@ def test_every_table_is_right_after_each_wave_and_stop(spark, dirty_dir, tmp_pat
     assert set(counts) == set(STATUSES) and not spark.streams.active
 
 
+def test_the_job_scores_a_batch_at_a_time(spark, dirty_dir, batch_scoring_only):
+    statuses = jobs.live_detection_job(spark, str(dirty_dir)).select("status").distinct()
+    assert {status for (status,) in statuses.collect()} == set(STATUSES)
+
+
 def test_the_job_detects_fraud_and_resumes_without_retraining(spark, data_root, tmp_path):
     arguments = spark, str(data_root / "sf0.1"), str(tmp_path)
     first = jobs.live_detection_job(*arguments).toArrow()

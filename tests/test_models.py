@@ -33,7 +33,7 @@ from txnrisk.plans.training.model_job import (
 )
 from txnrisk.session import temporary_settings
 from txnrisk.sources.exports import METRICS, PREDICTIONS, CsvExport
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import read_table, small_table
 from txnrisk.sources.versions import OutputFolder
 
 SMALL = ForestSettings(trees=10, max_depth=5)
@@ -334,6 +334,28 @@ def test_a_saved_model_scores_exactly_as_before(spark, dirty_dir, tmp_path):
         )
 
 
+@pytest.mark.parametrize("kind", ["deep", "balanced", "roots_only", "two_rows"])
+def test_batch_scores_equal_those_of_mllib_to_the_last_digit(spark, usable, tmp_path, kind):
+    # Of two rows, some trees draw none.
+    pair = usable.where("class = 0").limit(1).union(usable.where("class = 1").limit(1))
+    with training_set(pair if kind == "two_rows" else usable) as training:
+        settings = ForestSettings(30, 0 if kind == "roots_only" else 30)
+        fitted = training.fit_forest(settings, balanced=kind == "balanced")
+    fitted.save(spark, str(tmp_path))
+    loaded = FraudModel.load(spark, str(tmp_path))
+
+    # Values on, just above and far from the thresholds, in more rows than one walk takes.
+    on = loaded.flat.threshold
+    pool = np.concatenate([on, np.nextafter(on, np.inf), [-np.inf, np.inf]])
+    values = np.random.default_rng(0).choice(pool, (5_000, len(FEATURES))).tolist()
+    rows = small_table(spark, enumerate(values), "id int, scaled array<double>").coalesce(1)
+    by_row, by_batch = (
+        rows_of(model.score_scaled(rows, F.col("scaled")).drop("scaled"))
+        for model in (fitted, loaded)
+    )
+    assert fitted.flat is None and by_batch == by_row
+
+
 @pytest.mark.parametrize(("label", "score"), [(0, 0.0), (1, 1.0)])
 def test_one_class_alone_gives_a_constant_score(spark, usable, tmp_path, label, score):
     store = ModelStore(spark, str(tmp_path))

@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.columns import KEY, LABEL
 from txnrisk.functions.numbers import quoted
 from txnrisk.models.fitting import cached, stable_layout
+from txnrisk.models.flat_forest import FlatForest
 from txnrisk.operators.features import FeatureOptions, feature_columns, is_scorable
 from txnrisk.operators.scaling import Scaler, fit_scaler_with_label
 from txnrisk.operators.splitting import SEED
@@ -62,11 +63,13 @@ class FraudModel:
     """A scaler, which also fixes the order of the features, and a classifier on its output.
 
     A model that had no fraud to learn from has no classifier, and scores every payment 0.
+    A loaded forest is also held ``flat``, which gives the same scores faster, a batch at a time.
     """
 
     scaler: Scaler
     classifier: Classifier | None
     options: FeatureOptions = FeatureOptions()
+    flat: FlatForest | None = field(default=None, repr=False, compare=False)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -86,6 +89,8 @@ class FraudModel:
         """Add the fraud probability of an array of finite features that are already scaled."""
         if self.classifier is None:
             return rows.withColumn(name, F.lit(0.0))
+        if self.flat:
+            return rows.withColumn(name, self.flat.score(scaled, len(self.features)))
         scored = self.classifier.transform(rows.withColumn(_VECTOR, array_to_vector(scaled)))
         probability = vector_to_array(F.col(_PROBABILITY))[1]
         return scored.withColumn(name, probability).drop(_VECTOR, _PROBABILITY)
@@ -121,17 +126,18 @@ class FraudModel:
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
         """Read a model that :meth:`save` wrote."""
         description = json.loads(files.read_text(spark, files.join(folder, "model.json")))
-        classifier = None
+        classifier, flat, saved = None, None, files.join(folder, "classifier")
         if description["classifier"]:
-            reader = _CLASSIFIERS[description["classifier"]].read().session(spark)
-            classifier = reader.load(files.join(folder, "classifier"))
+            classifier = _CLASSIFIERS[description["classifier"]].read().session(spark).load(saved)
+        if isinstance(classifier, RandomForestClassificationModel):
+            flat = FlatForest.read(spark, saved)
         scaler = Scaler(
             **{
                 name: tuple(value) if isinstance(value, list) else value
                 for name, value in description["scaler"].items()
             }
         )
-        return cls(scaler, classifier, FeatureOptions(**description["options"]))
+        return cls(scaler, classifier, FeatureOptions(**description["options"]), flat)
 
 
 @dataclass(frozen=True)

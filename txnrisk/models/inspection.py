@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.models.classifier import FLAG_ABOVE, FraudModel
+from txnrisk.models.flat_forest import read_nodes
 from txnrisk.operators.features import feature_name, feature_vector
 from txnrisk.operators.splitting import SEED
 from txnrisk.sources import files
@@ -143,22 +144,7 @@ def _forest_nodes(spark: SparkSession, model: FraudModel) -> pa.Table:
     folder = new_folder(spark, "forest")
     model.classifier.write().session(spark).save(folder)
     files.discard_on_exit(spark, folder)
-    return (
-        spark.read.parquet(files.join(folder, "data"))
-        .selectExpr("treeID AS tree", "nodeData.*")
-        .selectExpr(
-            "tree",
-            "id",
-            "nvl(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS share",
-            "split.featureIndex AS feature",
-            "leftChild",
-            "rightChild",
-            "nvl(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "impurityStats[0] + impurityStats[1] AS weight",
-        )
-        .toArrow()
-        .sort_by([("tree", "ascending"), ("id", "ascending")])
-    )
+    return read_nodes(spark, folder).drop_columns("normal_share")
 
 
 def _leaf_contributions(spark: SparkSession, model: FraudModel) -> DataFrame:
