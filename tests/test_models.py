@@ -379,6 +379,18 @@ def test_only_new_payments_are_scored_from_their_latest_message(spark, dirty_dir
     assert (scores.prediction.notna() == scores.scorable).all() and not scores.scorable.all()
 
 
+def test_new_payments_are_scored_a_batch_at_a_time(spark, dirty_dir, batch_scoring_only):
+    assert not jobs.score_with_saved_model(spark, str(dirty_dir)).where("prediction = 1").isEmpty()
+
+
+def test_training_rows_have_each_text_parsed_once(spark, dirty_dir, usable):
+    raw = transactions(spark, str(dirty_dir))
+    with temporary_settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = usable._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == sum(kind == "string" for _, kind in raw.dtypes) > 0
+    assert_same_table(usable, usable_rows(prepare(raw)))
+
+
 def test_class_weights_offset_the_rarity_of_fraud(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     rows = jobs.class_weighted_forest(spark, data_dir).toPandas()

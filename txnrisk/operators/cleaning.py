@@ -70,6 +70,20 @@ def coerce_numeric(df: DataFrame, exclude: Collection[str] = (*IDENTIFIERS, "tim
     )
 
 
+def coerce_before_filter(df: DataFrame) -> DataFrame:
+    """Like :func:`coerce_numeric`, for rows that are then filtered by the numbers.
+
+    Spark copies a column's expression into a later filter, which would parse every text twice.
+    Coming from a generator, the numbers are worked out once.
+    """
+    coerced, columns = coerce_numeric(df), [quoted(name) for name in df.columns]
+    parsed = [name for name, old, new in zip(columns, df.dtypes, coerced.dtypes) if old != new]
+    if not parsed:
+        return coerced
+    others = [name for name in columns if name not in parsed]
+    return coerced.select(*others, F.inline(F.array(F.struct(*parsed)))).select(*columns)
+
+
 def time_seconds(df: DataFrame, recover: bool = False) -> Column:
     """The ``time`` column as a number, whether it is stored as a struct, as text or as a number.
 

@@ -43,7 +43,7 @@ def repaired_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card transactions that a model can learn from, with their features."""
-    return usable_rows(prepare(transactions(spark, data_dir)))
+    return usable_rows(prepare(cleaning.coerce_before_filter(transactions(spark, data_dir))))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
