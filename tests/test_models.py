@@ -116,6 +116,16 @@ def test_the_model_job_scores_in_compilable_methods(spark, dirty_dir, tmp_path,
     assert scoring_limits[0] == "8000"
 
 
+def test_a_large_model_job_gives_the_same_scores_in_batches(
+    spark, dirty_dir, tmp_path, monkeypatch, request
+):
+    txns = transactions(spark, str(dirty_dir))
+    by_row = rows_of(run_small_job(spark, txns, tmp_path).read("scores"))
+    request.getfixturevalue("batch_scoring_only")
+    monkeypatch.setattr(model_job, "_FLATTEN_FROM_ROWS", 1)
+    assert rows_of(run_small_job(spark, txns, tmp_path).read("scores")) == by_row
+
+
 def test_the_model_job_splits_rows_before_it_repairs_them(spark, dirty_dir, tmp_path, monkeypatch):
     sides, plans = splitting.sides(transactions(spark, str(dirty_dir)), splitting.keyed_side()), []
 

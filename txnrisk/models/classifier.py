@@ -28,6 +28,7 @@ from txnrisk.operators.scaling import Scaler, fit_scaler_with_label
 from txnrisk.operators.splitting import SEED
 from txnrisk.session import compilable_methods
 from txnrisk.sources import files
+from txnrisk.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -109,6 +110,15 @@ class FraudModel:
         judged = prepared.withColumn(_SCORABLE, is_scorable(self.features))
         return judged.withColumn(_SCALED, scaled)
 
+    def flattened(self, spark: SparkSession) -> FraudModel:
+        """The same model with its forest held flat, as after loading. This takes a few seconds."""
+        if self.flat or not isinstance(self.classifier, RandomForestClassificationModel):
+            return self
+        folder = new_folder(spark, "forest")
+        self.classifier.write().session(spark).save(folder)
+        files.discard_on_exit(spark, folder)
+        return replace(self, flat=FlatForest.read(spark, folder))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that scoring needs into a new folder."""
         if self.classifier:

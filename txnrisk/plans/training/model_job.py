@@ -40,6 +40,8 @@ logger = logging.getLogger(__name__)
 # What the model needs of the uploads, even if the files that have come so far suggest otherwise.
 _MODEL_INPUT_TYPES = {"time": MIXED_TYPE, **dict.fromkeys(MEASURES, "double"), LABEL: "bigint"}
 _EXPORTED_INPUTS = {"time", "amount", LABEL}
+# With fewer training rows, the test rows are scored before a forest could be flattened.
+_FLATTEN_FROM_ROWS = 1_000_000
 
 
 class UnusableInputError(ValueError):
@@ -226,6 +228,8 @@ def _train_and_publish(
     model, training_rows = _train(training, settings)
     if not training_rows and test.isEmpty():
         _refuse_unusable(prepared, output)
+    if training_rows >= _FLATTEN_FROM_ROWS:
+        model = model.flattened(spark)
     scores = model.score(spread_for_scoring(test)).selectExpr(
         KEY,
         *(f"double({name}) AS {name}" for name in ("time_seconds", "amount", LABEL)),
