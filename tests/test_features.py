@@ -16,7 +16,7 @@ from txnrisk.operators.features import (
     prepare,
     usable_rows,
 )
-from txnrisk.operators.scaling import fit_scaler
+from txnrisk.operators.scaling import feature_moments, fit_scaler
 from txnrisk.plans.features import jobs
 from txnrisk.plans.inputs import usable_transactions
 from txnrisk.sources.tables import small_table
@@ -121,6 +121,24 @@ def test_a_constant_has_no_spread_however_it_is_partitioned(spark):
     assert (scaler.means, scaler.deviations) == ((0.1,), (0.0,))
 
 
+@pytest.mark.parametrize(("width", "groups"), [(11, 1), (12, 2), (33, 3)])
+def test_a_scaler_is_fitted_in_groups_with_the_same_moments(spark, monkeypatch, width, groups):
+    names = [f"x.{number}" for number in range(width)]
+    values = (f"id % {number + 1} AS `{name}`" for number, name in enumerate(names))
+    rows = spark.range(0, 100, numPartitions=1).selectExpr(*values)
+    one_by_one = feature_moments(rows, names).orderBy("feature_no").collect()
+    collect, collected = type(rows).collect, []
+
+    def recorded(df):
+        collected.extend(found := collect(df))
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", recorded)
+    scaler = fit_scaler(rows, names)
+    assert list(zip(scaler.means, scaler.deviations)) == [(row.mean, row.std) for row in one_by_one]
+    assert scaler.rows == 100 and len(collected) == groups
+
+
 def test_random_split_is_complete_fair_and_reported(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
     drawn = jobs.random_split(spark, data_dir, str(tmp_path))

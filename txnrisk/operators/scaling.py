@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from txnrisk.columns import LABEL
 from txnrisk.functions.numbers import literal, quoted
 from txnrisk.operators.features import feature_name, melt
 
+# A feature's moments take eight running values, and Spark compiles an aggregation of up to 100.
+_FEATURES_PER_GROUP = 11
+
 
 def exact_mean(value: str) -> Column:
     """Aggregate: the mean, which for a constant is that constant to the last digit."""
@@ -63,16 +67,37 @@ class Scaler:
         return F.expr(f"array({', '.join(entries)})")
 
 
+def _grouped_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Like :func:`feature_moments`, with arrays of ``means`` and ``stds`` per group of features.
+
+    A row then looks up its running values once per group instead of once per feature. Nulls fill
+    the last group.
+    """
+    values = [*map(quoted, features), *["NULL"] * (-len(features) % _FEATURES_PER_GROUP)]
+    groups = list(batched((f"double({value})" for value in values), _FEATURES_PER_GROUP))
+    cells = ", ".join(f"{number}, {', '.join(group)}" for number, group in enumerate(groups))
+    slots = [f"value_{slot}" for slot in range(_FEATURES_PER_GROUP)]
+    return (
+        rows.selectExpr(f"stack({len(groups)}, {cells}) AS (group_no, {', '.join(slots)})")
+        .groupBy("group_no")
+        .agg(
+            F.count("*").alias("txns"),
+            F.array(*map(exact_mean, slots)).alias("means"),
+            F.array(*(F.coalesce(exact_std(slot), F.lit(0.0)) for slot in slots)).alias("stds"),
+        )
+    )
+
+
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> Scaler:
     """Fit a scaler to rows whose features are all finite."""
-    moments = sorted(feature_moments(rows, features).collect(), key=lambda row: row.feature_no)
+    moments = sorted(_grouped_moments(rows, features).collect(), key=lambda row: row.group_no)
     if not moments:
         zeros = (0.0,) * len(features)
         return Scaler(tuple(features), zeros, zeros, rows=0)
     return Scaler(
         features=tuple(features),
-        means=tuple(row.mean for row in moments),
-        deviations=tuple(row.std for row in moments),
+        means=tuple(mean for row in moments for mean in row.means)[: len(features)],
+        deviations=tuple(std for row in moments for std in row.stds)[: len(features)],
         rows=moments[0].txns,
     )
 
