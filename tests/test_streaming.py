@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.helpers import assert_same_table, rows_of
 from txnrisk.models.classifier import ForestSettings, train_forest
+from txnrisk.models.promotion import ModelStore
 from txnrisk.operators import cleaning, velocity
 from txnrisk.operators.features import prepare
 from txnrisk.plans.inputs import model_runs, usable_transactions
@@ -129,6 +130,15 @@ def test_streamed_scores_equal_batch_scores(spark, dirty_dir, tmp_path):
     assert_same_table(feed.accepted(table.read()), expected)
 
 
+def test_the_feed_is_scored_a_batch_at_a_time_as_before_saving(spark, dirty_dir, tmp_path, request):
+    model = train_forest(usable_transactions(spark, str(dirty_dir)), ForestSettings(10, 4))
+    messages = read_table(spark, str(dirty_dir), "txn_feed")
+    by_row = rows_of(feed.accepted(feed.scores(messages, model)))
+    ModelStore(spark, str(tmp_path / "models")).publish(model)
+    request.getfixturevalue("batch_scoring_only")
+    assert rows_of(jobs.stream_score_feed(spark, str(dirty_dir), str(tmp_path))) == by_row
+
+
 def month_of_traffic(month):
     """Twenty payments within one minute, each with a verdict an hour later."""
     rng, start = random.Random(month), month * 30 * made_up.DAY
