repeated_span_removal: keep the distinct texts in buckets

Symptom: Finding repeated passages shuffled almost ten times as much as it read.
Evidence: On 0.51 GB, five stages each sent the whole corpus's text, 2,782 of 4,992 MB. One regrouped texts by the key they were already grouped on, and two fetched them again for the longer search.
Fix: Store the distinct chunks bucketed by key, and let both searches send their cuts and spans to them. The buckets are an external table of the current database while the search runs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 914 -> 970 s, shuffle 5.07 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.22 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 343 -> 168 MB; at 6 GB of input CPU 5217 -> 4806 s, shuffle 58.13 -> 34.37 GB, spill 0.99 -> 1.48 GB, read 56.06 -> 51.73 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 0.6 GB of input CPU 717 -> 835 s, shuffle 1.84 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.74 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 307 -> 269 MB.

@@ -8,11 +8,14 @@ are shuffled, and the suffixes of each anchor are sorted in a task (``suffix_sor
 Equal pieces are counted and collapsed first. The pieces of an anchor that is still crowded are
 cut again by longer anchors, and at last by whole windows, where one anchor means one piece. So no
 task sees a large group, however common a passage is.
+
+The whole corpus is shuffled twice: to collapse equal texts, and to give each row its spans. In
+between, the distinct texts stay in buckets and the places to cut are sent to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,6 +113,17 @@ def _merged(spans: DataFrame) -> DataFrame:
     return numbered.groupBy("key", "run").agg(*extent).drop("run")
 
 
+def _copied(distinct: DataFrame) -> DataFrame:
+    """One span over the whole of each text that was counted more than once."""
+    return distinct.where("count > 1").selectExpr("key", "0L AS first", "length(text) AS end")
+
+
+def _in_owners(places: DataFrame, found: DataFrame) -> DataFrame:
+    """The runs that the spans ``found`` in pieces cover in the texts that they were cut from."""
+    spans = places.join(found, "key")
+    return _merged(spans.selectExpr("owner AS key", "start + first AS first", "start + end AS end"))
+
+
 @dataclass(frozen=True)
 class _Search:
     window: int
@@ -138,44 +152,77 @@ class _Search:
         """The repeated runs of the pieces' owners, given that no window is in two pieces."""
         copies = pieces.groupBy("key", "anchor", "lead", "crowded", "text").count()
         distinct = self.scratch.keep(copies)
-        found = distinct.where("count > 1").selectExpr("key", "0L AS first", "length(text) AS end")
+        found = _copied(distinct)
         crowded, others = distinct.agg(F.count_if("crowded"), F.count_if(~F.col("crowded"))).first()
         if others:
             found = found.union(_sorted_spans(distinct.where("NOT crowded"), self.window))
         if crowded:
             finer = self.cut(distinct.where("crowded"), anchor_sizes[0])
             found = found.union(self.spans(finer, anchor_sizes[1:]))
-        places = pieces.select("owner", "start", "key").distinct().join(found, "key")
-        spans = places.selectExpr("owner AS key", "start + first AS first", "start + end AS end")
-        return self.scratch.keep(_merged(spans))
+        places = pieces.select("owner", "start", "key").distinct()
+        return self.scratch.keep(_in_owners(places, found))
+
 
+def _chunks(texts: DataFrame, window: int, longest: int) -> DataFrame:
+    """Overlapping pieces of bounded length from the texts' stretches ``first`` to ``end``.
 
-def _chunks(texts: DataFrame, window: int) -> DataFrame:
-    """Overlapping pieces of bounded length that hold each window of the texts' ``runs`` once."""
-    owned = (
-        texts.selectExpr("key AS owner", "text", "inline(runs)")
-        .where(f"end - first >= {window}")
-        .withColumn("start", F.expr(f"explode(sequence(first, end - {window}, {_CHUNK_WINDOWS}))"))
+    Each window starts within the first ``_CHUNK_WINDOWS`` bytes of exactly one of them, which goes
+    on far enough to hold a window of ``longest`` bytes from there.
+    """
+    owned = texts.where(f"end - first >= {window}").withColumn(
+        "start", F.expr(f"explode(sequence(first, end - {window}, {_CHUNK_WINDOWS}))")
     )
-    length = F.least(F.col("end") - F.col("start"), F.lit(_CHUNK_WINDOWS + window - 1))
+    length = F.least(F.col("end") - F.col("start"), F.lit(_CHUNK_WINDOWS + longest - 1))
     chunk = F.substring("text", F.col("start") + 1, length)
-    return owned.select(
-        "owner", "start", chunk.alias("text"), digest(chunk).alias("key"),
-        F.lit(0).alias("anchor"), F.lit(0).alias("lead"), F.lit(True).alias("crowded"),
-    )
+    owner = F.col("key").alias("owner")
+    return owned.select(owner, "start", "count", chunk.alias("text"), digest(chunk).alias("key"))
 
 
-def _spans_by_text(texts: DataFrame, window: int, crowd: int) -> DataFrame:
-    """Per ``key`` of the texts that have any, the ``spans`` of repeats within their ``runs``."""
-    if window < 2:
-        raise ValueError("A repeat must have at least 2 bytes")
+def _repeated_runs(
+    texts: DataFrame, windows: Sequence[int], crowd: int, scratch: Scratch
+) -> list[DataFrame]:
+    """For each of some ascending lengths, the runs that its repeats cover in the texts.
+
+    A row of ``texts`` stands for ``count`` copies, and is searched from ``first`` to ``end``.
+    """
+    window, *longer = windows
+    chunks = _chunks(texts, window, windows[-1])
+    copies = chunks.groupBy("key").agg(F.sum("count").alias("count"), F.first("text").alias("text"))
+    distinct = scratch.keep_bucketed(copies, "key")
+
+    own_bytes = _CHUNK_WINDOWS + window - 1
+    own = distinct.withColumn("text", F.substring("text", 1, own_bytes))
     long_anchor = max(window // 2, window - _LONG_ANCHOR_CHOICES + 1)
-    anchor_sizes = sorted({window // 2, long_anchor, window})
+    anchor_bytes, *anchor_sizes = sorted({window // 2, long_anchor, window})
+    with Scratch(texts.sparkSession) as working:
+        search = _Search(window, crowd, working)
+        shared = search.spans(search.cut(own, anchor_bytes), anchor_sizes)
+        runs = scratch.keep(_merged(_copied(own).union(shared)))
+
+    found = [runs]
+    if longer:
+        # A run that takes in a chunk's last window may go on in the next chunk.
+        end = F.expr(f"if(end = {own_bytes}, length(text), end)")
+        repeating = distinct.join(runs.hint("merge"), "key").withColumn("end", end)
+        found += _repeated_runs(repeating, longer, crowd, scratch)
+    places = scratch.keep(chunks.select("owner", "start", "key").distinct())
+    return [scratch.keep(_in_owners(places, spans)) for spans in found]
+
+
+def _spans_by_text(texts: DataFrame, windows: Mapping[str, int], crowd: int) -> DataFrame:
+    """Per ``key`` of the texts that have repeats, a column of spans for each named length."""
+    if min(windows.values()) < 2:
+        raise ValueError("A repeat must have at least 2 bytes")
     with Scratch(texts.sparkSession) as scratch:
-        runs = _Search(window, crowd, scratch).spans(_chunks(texts, window), anchor_sizes)
+        found = _repeated_runs(texts, list(windows.values()), crowd, scratch)
         ordered = F.sort_array(F.collect_list(F.struct("first", "end")))
-        # This table grows with the corpus, so it is never broadcast.
-        return stored(runs.groupBy("key").agg(ordered.alias("spans"))).hint("merge")
+        # These tables grow with the corpus, so they are never broadcast.
+        spans, *longer = (
+            runs.groupBy("key").agg(ordered.alias(name)) for name, runs in zip(windows, found)
+        )
+        for other in longer:
+            spans = spans.join(other.hint("merge"), "key", "left")
+        return stored(spans).hint("merge")
 
 
 def with_repeated_spans(
@@ -196,15 +243,9 @@ def with_repeated_spans(
     if short_bytes and short_bytes > min_bytes:
         raise ValueError("short_bytes must not exceed min_bytes")
     texts = docs.select(digest(utf8()).alias("key"), utf8().alias("text"))
-    whole = texts.selectExpr("*", "array((0 AS first, length(text) AS end)) AS runs")
-    if short_bytes:
-        short = _spans_by_text(whole, short_bytes, crowd)
-        repeating = texts.join(short.withColumnRenamed("spans", "runs"), "key")
-        spans = _spans_by_text(repeating, min_bytes, crowd)
-        both = short.withColumnRenamed("spans", "short_spans").join(spans, "key", "left")
-        found = stored(both).hint("merge")
-    else:
-        found = _spans_by_text(whole, min_bytes, crowd)
+    whole = texts.selectExpr("*", "1 AS count", "0 AS first", "length(text) AS end")
+    shorter = {"short_spans": short_bytes} if short_bytes else {}
+    found = _spans_by_text(whole, shorter | {"spans": min_bytes}, crowd)
     added = found.drop("key").columns
     rows = docs.drop(*added).select(F.struct("*").alias("row"), digest(utf8()).alias("key"))
     marked = rows.join(found, "key", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from txnrisk.sources.workspace import new_folder
 # Small row groups keep a reader's batches small when the rows are whole texts.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task holds one bucket or a few small ones, and need not sort its rows to write them.
+_UNSORTED_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:
@@ -38,13 +41,37 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "work")
         self._numbers = itertools.count()
+        self._in_catalog: list[str] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        files.discard(self._spark, self._folder)
+        try:
+            for name in self._in_catalog:
+                self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        finally:
+            files.discard(self._spark, self._folder)
+
+    def _next_folder(self) -> str:
+        return files.join(self._folder, str(next(self._numbers)))
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute a table once and cut its lineage."""
-        return write_table(df, files.join(self._folder, str(next(self._numbers))))
+        return write_table(df, self._next_folder())
+
+    def keep_bucketed(self, df: DataFrame, key: str) -> DataFrame:
+        """Like :meth:`keep`, for a grouping by ``key``. A later join on it needs no new shuffle.
+
+        There is one bucket per shuffle partition. Spark knows of buckets only through its catalog,
+        so the table is listed in the current database until the ``with`` block ends.
+        """
+        name = f"txnrisk_work_{uuid.uuid4().hex}"
+        self._in_catalog.append(name)
+        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        # The catalog would otherwise take the folder's name for a pattern.
+        place = {"path": files.qualify(self._spark, self._next_folder()), "__globPaths__": "false"}
+        writer = df.write.format("parquet").options(**_PARQUET_OPTIONS, **place)
+        with temporary_settings(self._spark, _DROP_SHUFFLE_FILES | _UNSORTED_BUCKETS):
+            writer.bucketBy(buckets, key).saveAsTable(name)
+        return self._spark.table(name)
