@@ -2,10 +2,15 @@
 
 import random
 
+import pytest
+
 from tests import made_up
-from tests.helpers import rows_of
-from txnrisk.operators.history import as_known_at
+from tests.helpers import assert_same_table, rows_of, run_sql
+from txnrisk.operators.history import as_known_at, payment_history
+from txnrisk.plans.expected import expected_sql
 from txnrisk.plans.upkeep.jobs import payment_audit_trail
+from txnrisk.session import temporary_settings
+from txnrisk.sources.tables import read_table
 from txnrisk.sources.versions import OutputFolder
 
 
@@ -55,3 +60,55 @@ def test_a_payment_with_events_in_many_blocks(spark, many_partitions, tmp_path):
     assert [row.version_no for row in trail] == list(range(1, 403))
     assert [row.amount for row in trail] == [10.0] + [20.0] * 401
     assert [row.valid_to for row in trail] == [row.valid_from for row in trail[1:]] + [None]
+
+
+def test_stored_payments_are_read_once_for_their_ids_and_once_in_full(spark, tmp_path):
+    write_events(tmp_path, [(7, 1, 5, 20.0)], [(1, 1, 10, 1)])
+    txns, feed, updates = (
+        read_table(spark, str(tmp_path), name)
+        for name in ("card_txns", "txn_feed", "label_updates")
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert len(payment_history(txns.mapInArrow(counted, txns.schema), feed, updates).collect()) == 3
+    assert read.value <= 2
+
+
+@pytest.mark.parametrize("blocks", [1, 30])
+def test_repeated_ids_and_events_without_a_time(spark, many_partitions, tmp_path, blocks):
+    rng = random.Random(1)
+
+    def sometime():
+        return None if rng.random() < 0.2 else made_up.instant(rng.randrange(40))
+
+    stored = [
+        made_up.payment(rng, 0, txn_id=key, amount=float(key)) | {"class": key % 2}
+        for key in range(1, 9)
+    ]
+    made_up.write_table(tmp_path, "card_txns", stored + stored[:2] + [stored[2] | {"txn_id": None}])
+    feed = [
+        made_up.payment(rng, 0, message_id=number, txn_id=key, received_at=sometime())
+        for number, key in enumerate([1] * 12 + [3, 4, 4, 21] + [20] * 10)
+    ]
+    feed.append(made_up.payment(rng, 0, message_id=50, txn_id=2, received_at=None))
+    feed.append(made_up.payment(rng, 0, message_id=51, txn_id=None, received_at=made_up.instant(1)))
+    made_up.write_table(tmp_path, "txn_feed", feed + feed[::3])
+    updates = [
+        {"update_id": number, "txn_id": key, "reported_at": sometime(), "class": number % 3}
+        for number, key in enumerate([1, 2, 5, 20, 99] * 30 + [4, 6, None])
+    ]
+    # An earlier verdict on an unknown payment does not displace one with the same id.
+    updates += [
+        {"update_id": 500, "txn_id": key, "reported_at": made_up.instant(at), "class": 1}
+        for key, at in [(99, 1), (7, 2)]
+    ]
+    made_up.write_table(tmp_path, "label_updates", updates + updates[::3])
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(blocks)}):
+        trail = payment_audit_trail(spark, str(tmp_path))
+    assert_same_table(trail, run_sql(tmp_path, expected_sql()["payment_audit_trail"]))

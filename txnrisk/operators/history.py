@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import COMPONENTS, KEY, LABEL
@@ -14,9 +14,11 @@ from txnrisk.operators.ordering import ordered_blocks
 _PAYMENT = f"(merchant_id, time, {', '.join(COMPONENTS)}, amount) AS payment"
 # The stored row has no time and so comes first; at equal times "message" sorts before "verdict".
 _ORDER = ("valid_from", "source", "source_id")
+_CARRIED = ("payment", LABEL)
 
 
-def _events(txns: DataFrame, feed: DataFrame, updates: DataFrame) -> DataFrame:
+def _events(txns: DataFrame, feed: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows, and the messages and verdicts without their redeliveries."""
     stored = txns.selectExpr(KEY, "'stored' AS source", _PAYMENT, LABEL)
     messages = feed.selectExpr(
         KEY, "'message' AS source", "message_id AS source_id", "received_at AS valid_from", _PAYMENT
@@ -29,13 +31,28 @@ def _events(txns: DataFrame, feed: DataFrame, updates: DataFrame) -> DataFrame:
     # A limit on row_number applies before the shuffle, so a retry storm sends one row per task.
     copy_no = F.row_number().over(Window.partitionBy("source", "source_id").orderBy("valid_from"))
     once = later.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
-    return once.unionByName(stored, allowMissingColumns=True)
+    return stored, once
 
 
-def _across_blocks(blocks: DataFrame) -> DataFrame:
-    """For the first and last payment of each block, what the blocks around it add."""
+def _block_ends(blocks: DataFrame) -> DataFrame:
+    """The first and last payment of each block. No other can go on in another block."""
     ends = blocks.groupBy("block").agg(F.array(F.min(KEY), F.max(KEY)).alias("ends"))
-    ends = F.broadcast(ends.select("block", F.explode("ends").alias(KEY)))
+    return F.broadcast(ends.select("block", F.explode(F.array_distinct("ends")).alias(KEY)))
+
+
+def _placed(events: DataFrame, ends: DataFrame) -> DataFrame:
+    """Put each event without a time, such as the stored row, with the others of its payment.
+
+    A payment in ``ends`` gets a copy of it in each of its blocks. Any other has a null ``block``.
+    """
+    belongs = F.expr(f"{KEY} = end_key AND (block = end_block OR valid_from IS NULL)")
+    named = ends.withColumnsRenamed({KEY: "end_key", "block": "end_block"})
+    placed = events.join(named, belongs, "left").drop("end_key", "block")
+    return placed.withColumnRenamed("end_block", "block")
+
+
+def _across_blocks(blocks: DataFrame, ends: DataFrame) -> DataFrame:
+    """For the first and last payment of each block, what the blocks around it add."""
 
     def latest(name: str):
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*_ORDER))).alias(name)
@@ -51,7 +68,7 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
         "block",
         F.sum("events").over(earlier).alias("events_before"),
         F.lead("first").over(in_order).alias("next_from"),
-        *(F.last(name, True).over(earlier).alias(f"{name}_before") for name in ("payment", LABEL)),
+        *(F.last(name, True).over(earlier).alias(f"{name}_before") for name in _CARRIED),
     )
 
 
@@ -59,34 +76,51 @@ def payment_history(txns: DataFrame, feed: DataFrame, updates: DataFrame) -> Dat
     """One numbered row per stored payment, message and verdict, with all that was known then.
 
     A version holds from ``valid_from`` until ``valid_to``; null is open-ended. Redeliveries count
-    once, and undecided verdicts and those on unknown payments not at all. Events are numbered in
-    blocks, so a payment with countless events does not pass through one task.
+    once, and undecided verdicts and those on unknown payments not at all. Messages and verdicts are
+    numbered in blocks, so a payment with countless events does not pass through one task. The
+    stored rows, one per payment, need no blocks of their own and are shuffled only once.
     """
-    blocks = ordered_blocks(_events(txns, feed, updates), [KEY], [F.col(name) for name in _ORDER])
+    stored, later = _events(txns, feed, updates)
+    blocks = ordered_blocks(later, [KEY], [F.col(name) for name in _ORDER])
+    events = blocks.unionByName(stored, allowMissingColumns=True)
+    timed = events.where("block IS NOT NULL AND valid_from IS NOT NULL")
+    ends = _block_ends(timed)
+
     in_order = Window.partitionBy(KEY, "block").orderBy(*_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = blocks.withColumns(
+
+    def changed(name: str) -> Column:
+        return F.bool_or(F.isnotnull(name) & F.isnotnull("valid_from")).over(so_far)
+
+    def current(name: str) -> Column:
+        """The value from this block's events, else from earlier blocks, else as it was stored."""
+        return F.expr(f"if({name}_changed, {name}, nvl({name}_before, {name}))")
+
+    within = _placed(events, ends).withColumns(
         {
             "event_no": F.row_number().over(in_order),
             "valid_to": F.lead("valid_from").over(in_order),
-            **{name: F.last(name, True).over(so_far) for name in ("payment", LABEL)},
+            **{f"{name}_changed": changed(name) for name in _CARRIED},
+            **{name: F.last(name, True).over(so_far) for name in _CARRIED},
         }
     )
     # The broadcast side has two rows per block at most.
-    joined = within.join(F.broadcast(_across_blocks(blocks)), [KEY, "block"], "left")
-    return joined.withColumn("payment", F.nvl("payment", "payment_before")).selectExpr(
+    joined = within.join(F.broadcast(_across_blocks(timed, ends)), [KEY, "block"], "left")
+    # Of the copies of an event without a time, the one in its payment's first block stays.
+    versions = joined.where("valid_from IS NOT NULL OR events_before IS NULL")
+    return versions.withColumns({name: current(name) for name in _CARRIED}).selectExpr(
         KEY,
         "event_no + nvl(events_before, 0L) AS version_no",
         "source",
         "source_id",
         "valid_from",
-        "nvl(valid_to, next_from) AS valid_to",
+        "if(valid_from IS NULL, valid_to, nvl(valid_to, next_from)) AS valid_to",
         "payment.merchant_id",
         "payment.time.long AS time_seconds",
         "payment.time",
         *(f"payment.{name}" for name in COMPONENTS),
         "payment.amount",
-        f"nvl({LABEL}, {LABEL}_before) AS {LABEL}",
+        LABEL,
     )
 
 
