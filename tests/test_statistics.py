@@ -157,6 +157,29 @@ def test_a_huge_amount_spoils_only_its_own_hour(spark):
     ]
 
 
+def test_the_last_hour_reaches_across_hours_and_days(spark, many_partitions):
+    times = [hour * 3_600 + offset for hour in range(-26, 27) for offset in (-1, 0, 1, 1_800)]
+    events = [(7, time) for time in times] + [(8, time) for time in times[::7]]
+    events += [(7, None), (None, 0), (None, 1), (9, 2**63 - 1)]
+    amounts = [1.0, 2.5, None, -3.0, float("inf"), 40.0, float("nan")]
+    rows = [(key, *event, amounts[key % 7]) for key, event in enumerate(events)]
+    rows += rows[::5]
+
+    def measures(merchant, time):
+        if merchant is None or time is None:
+            return None, None, None
+        own = [(at, paid) for _, other, at, paid in rows if other == merchant and at is not None]
+        hour = [paid or 0.0 for at, paid in own if time - 3_600 <= at < time]
+        gap = min((time - at for at, _ in own if at < time), default=None)
+        return len(hour), sum(paid for paid in hour if 0 < paid < float("inf")), gap
+
+    txns = small_table(
+        spark, rows, "txn_id int, merchant_id int, time_seconds bigint, amount double"
+    )
+    expected = sorted((key, *measures(merchant, time)) for key, merchant, time, _ in rows)
+    assert rows_of(velocity.last_hour_activity(txns)) == expected
+
+
 def test_a_burst_can_last_for_days(spark):
     seconds = [*range(86_000, 3 * 86_400, 60), *(400_000, 400_060, 400_121), *[500_000] * 3]
     events = small_table(

@@ -18,6 +18,8 @@ BURST_GAP_SECONDS = 60
 BURST_MIN_EVENTS = 3
 
 _SALTS = 32
+# Longer periods send fewer seconds twice; shorter ones spread a busy merchant over more tasks.
+_PERIOD_HOURS = 6
 
 
 def _salted(txns: DataFrame) -> DataFrame:
@@ -37,6 +39,26 @@ def _join_back(salted: DataFrame, measures: DataFrame, keys: list[str]) -> DataF
     return salted.join(repeated.where("getbit(salts, salt) = 1"), [*keys, "salt"], "left")
 
 
+def _in_hours(seconds: DataFrame) -> DataFrame:
+    """Each second in its own clock hour and ``carried`` into the next, by merchant and period.
+
+    The carried row is made after the shuffle, so only the last hour of a period is sent twice.
+    """
+    second = F.col("time_seconds")
+    hour_no = clock.period_no(second, clock.HOUR)
+    periods = F.sequence(*(clock.period_no(hour, _PERIOD_HOURS) for hour in (hour_no, hour_no + 1)))
+    # The rows double after the shuffle, which Spark would not allow for in sizing the partitions.
+    partitions = 2 * int(seconds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        seconds.withColumn("period_no", F.explode(periods))
+        .repartition(partitions, "merchant_id", "period_no")
+        .withColumn("carried", F.explode(F.lit([False, True])))
+        .withColumn("hour_no", hour_no + F.col("carried").cast("int"))
+        .withColumn("offset", F.pmod(second, F.lit(clock.HOUR)))
+        .where(clock.period_no(F.col("hour_no"), _PERIOD_HOURS) == F.col("period_no"))
+    )
+
+
 def last_hour_activity(txns: DataFrame) -> DataFrame:
     """For each payment, its merchant's payments in the hour before, and the gap to the last one.
 
@@ -44,7 +66,6 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
     a time.
     """
     second = F.col("time_seconds")
-    hour_no = clock.period_no(second, clock.HOUR)
     salted = _salted(txns)
     known = salted.where("merchant_id IS NOT NULL AND time_seconds IS NOT NULL")
     seconds = known.groupBy("merchant_id", "time_seconds").agg(
@@ -56,13 +77,8 @@ def last_hour_activity(txns: DataFrame) -> DataFrame:
     # The hour before a payment is the start of its own clock hour and the end of the previous one.
     # With each second also carried into the next clock hour, both are running sums, from opposite
     # ends. That takes linear time, and nothing is subtracted, so a huge amount spoils no other sum.
-    placed = seconds.withColumn("carried", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "hour_no": hour_no + F.col("carried").cast("int"),
-            "offset": F.pmod(second, F.lit(clock.HOUR)),
-        }
-    )
-    hour = Window.partitionBy("merchant_id", "hour_no")
+    placed = _in_hours(seconds)
+    hour = Window.partitionBy("merchant_id", "period_no", "hour_no")
     earlier = hour.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     not_earlier = hour.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
 
