repeated_span_removal: send no redundant rows back to the texts

Symptom: Turning the pieces' spans into spans of their texts shuffled millions of rows that added nothing.
Evidence: On 0.51 GB, 167 MB went to removing duplicates from places that are already distinct. Pieces with copies also got a second span inside their first, so 7.3 million places gave 11.8 million spans to merge.
Fix: Join the places as they are, and keep a sorted span only for a piece without copies. Pieces with copies still take part in the sort.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 914 -> 970 s, shuffle 5.07 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.22 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 343 -> 168 MB; at 6 GB of input CPU 5217 -> 4806 s, shuffle 58.13 -> 34.37 GB, spill 0.99 -> 1.48 GB, read 56.06 -> 51.73 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 0.6 GB of input CPU 717 -> 835 s, shuffle 1.84 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.74 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 307 -> 269 MB.

@@ -84,7 +84,10 @@ def _anchor_places(texts: DataFrame, window: int, anchor_bytes: int) -> DataFram
 
 
 def _sorted_spans(pieces: DataFrame, window: int) -> DataFrame:
-    """The span of each distinct piece that it has in common with others of its anchor."""
+    """The span of each piece without a copy that it has in common with others of its anchor.
+
+    A piece with copies is repeated as a whole, and is only here for the others to be compared with.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor"):
             groups = batch["anchor"].to_numpy()
@@ -98,9 +101,9 @@ def _sorted_spans(pieces: DataFrame, window: int) -> DataFrame:
                 spans = {"key": batch["key"].take(rows), "first": first, "end": end}
                 yield pa.record_batch(spans).filter(end > 0)
 
-    grouped = pieces.select("key", "anchor", "lead", "text").repartition("anchor")
-    ordered = grouped.sortWithinPartitions("anchor")
-    return ordered.mapInArrow(compare, "key binary, first long, end long")
+    keyed = pieces.selectExpr("if(count = 1, key, NULL) AS key", "anchor", "lead", "text")
+    ordered = keyed.repartition("anchor").sortWithinPartitions("anchor")
+    return ordered.mapInArrow(compare, "key binary, first long, end long").where("key IS NOT NULL")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -159,8 +162,7 @@ class _Search:
         if crowded:
             finer = self.cut(distinct.where("crowded"), anchor_sizes[0])
             found = found.union(self.spans(finer, anchor_sizes[1:]))
-        places = pieces.select("owner", "start", "key").distinct()
-        return self.scratch.keep(_in_owners(places, found))
+        return self.scratch.keep(_in_owners(pieces.select("owner", "start", "key"), found))
 
 
 def _chunks(texts: DataFrame, window: int, longest: int) -> DataFrame:
